@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.text import digits_only, lower
 from weirhouse.operators.components import connected_components
-from weirhouse.operators.joins import lookup, union_all
+from weirhouse.operators.joins import salted_lookup, union_all
 from weirhouse.operators.near_matches import one_edit_apart
 from weirhouse.session import checkpoint
 from weirhouse.sources.datasets import read_table
@@ -60,12 +60,12 @@ def linked_accounts(users: DataFrame) -> DataFrame:
         .agg(F.min("uid").alias("least"), F.max("uid").alias("greatest"))
         .where(F.col("least") != F.col("greatest"))
     )
-    links = lookup(held, shared, ["field", "number"], "inner").select("uid", "least")
+    links = salted_lookup(held, shared, ["field", "number"], "inner").select("uid", "least")
     members = connected_components(links).toDF("uid", "cluster_uid")
 
     sizes = members.groupBy("cluster_uid").agg((F.count("*") + 1).alias("cluster_size"))
     roots = sizes.withColumn("uid", F.col("cluster_uid"))
-    clustered = lookup(members, sizes, ["cluster_uid"]).unionByName(roots)
+    clustered = salted_lookup(members, sizes, ["cluster_uid"]).unionByName(roots)
     return (
         named.select("uid")
         .distinct()

@@ -7,6 +7,7 @@ labels are independent.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -25,11 +26,15 @@ class Draws:
     row_no: Column
 
     def _bits(self, label: str) -> Column:
-        return F.xxhash64(F.lit(f"{self.seed}:{label}"), self.row_no)
+        stream = hashlib.blake2b(f"{self.seed}:{label}".encode(), digest_size=8).digest()
+        return F.xxhash64(F.lit(int.from_bytes(stream, "big", signed=True)), self.row_no)
+
+    def _below(self, label: str, limit: int | Column) -> Column:
+        return F.pmod(self._bits(label), F.lit(limit))
 
     def integer(self, label: str, low: int, high: int) -> Column:
         """A whole number from ``low`` to ``high``, both included."""
-        return F.pmod(self._bits(label), F.lit(high - low + 1)) + low
+        return self._below(label, high - low + 1) + low
 
     def uniform(self, label: str, low: float, high: float) -> Column:
         """A double between ``low`` and ``high``."""
@@ -39,11 +44,11 @@ class Draws:
     def choice(self, label: str, options: Sequence[str]) -> Column:
         """One of ``options``, which may hold no line break."""
         listed = F.split(F.lit("\n".join(options)), "\n")
-        return F.element_at(listed, self.integer(label, 1, len(options)).cast("int"))
+        return F.get(listed, self._below(label, len(options)).cast("int"))
 
     def digits(self, label: str, length: int) -> Column:
         """A text of up to 16 digits, which may start with zeros."""
-        return F.lpad(self.integer(label, 0, 10**length - 1).cast("string"), length, "0")
+        return F.lpad(self._below(label, 10**length).cast("string"), length, "0")
 
     def hex_digits(self, label: str) -> Column:
         """Sixteen lower-case hex digits."""
@@ -65,4 +70,4 @@ class Draws:
     def birth_date(self, label: str, on: date, oldest: int) -> Column:
         """A date that gives an age of 0 to ``oldest`` on the day ``on``."""
         days = F.datediff(F.lit(on), F.add_months(F.lit(on), -12 * (oldest + 1)))
-        return F.date_sub(F.lit(on), F.pmod(self._bits(label), days).cast("int"))
+        return F.date_sub(F.lit(on), self._below(label, days).cast("int"))

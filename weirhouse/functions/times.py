@@ -51,13 +51,14 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(slot_number(instant, _DAY).cast("int"))
 
 
+def day_end(day: date) -> Column:
+    """The first instant after a UTC day. Comparing times with it reaches the file scan."""
+    return slot_start(F.unix_date(F.lit(day)).cast("long") + 1, _DAY)
+
+
 def within_days(instant: Column, first_day: date, last_day: date) -> Column:
-    """Whether ``instant`` falls in a range of UTC days, in a form that reaches the file scan."""
-    start, end = (
-        slot_start(F.unix_date(F.lit(day)).cast("long"), _DAY)
-        for day in (first_day, last_day + _DAY)
-    )
-    return (instant >= start) & (instant < end)
+    """Whether ``instant`` falls in a range of UTC days, both included."""
+    return (instant >= day_end(first_day - _DAY)) & (instant < day_end(last_day))
 
 
 def week_start(day: Column) -> Column:

@@ -52,8 +52,8 @@ def learn_centres(
 
 
 def _rough_centres(points: DataFrame, grid: tuple[int, int]) -> list[Point]:
-    """Run Lloyd's method on the totals of one-degree cells, of which the area has under 2,000."""
-    totals = points.groupBy(F.floor("lat"), F.floor("lng")).agg(
+    """Run Lloyd's method on the totals of half-degree cells, of which the area has 7,381."""
+    totals = points.groupBy(F.floor(F.col("lat") * 2), F.floor(F.col("lng") * 2)).agg(
         F.avg("lat").alias("lat"), F.avg("lng").alias("lng"), F.count("*").alias("points")
     )
     cells = np.array(sorted(totals.select("lat", "lng", "points").collect()))
@@ -87,20 +87,17 @@ def _farthest_points(points: DataFrame, centres: Sequence[Point]) -> list[Point]
 
 def with_region(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the ``squared_distance`` to the nearest centre, its ``region_no`` and its place."""
-    nowhere = F.lit(None).cast(f"struct<squared_distance double, {_CENTRE}>")
-    options = []
-    for number, (lat, lng) in enumerate(centres):
-        north, east = F.col("lat") - lat, F.col("lng") - lng
-        options.append(
-            F.struct(
-                (north * north + east * east).alias("squared_distance"),
-                F.lit(number).alias("region_no"),
-                F.lit(lat).alias("centre_lat"),
-                F.lit(lng).alias("centre_lng"),
-            )
-        )
-    nearest = F.least(nowhere, *options) if options else nowhere
-    return points.withColumn("_nearest", nearest).select(*points.columns, "_nearest.*")
+    lats, lngs = (F.lit([c[axis] for c in centres]).cast("array<double>") for axis in (0, 1))
+    offsets = [(F.col("lat") - lat, F.col("lng") - lng) for lat, lng in centres]
+    distances = F.array([north * north + east * east for north, east in offsets])
+    region_no = (F.array_position("_distances", F.col("squared_distance")) - 1).cast("int")
+    return (
+        points.withColumn("_distances", distances.cast("array<double>"))
+        .withColumn("squared_distance", F.array_min("_distances"))
+        .withColumn("region_no", region_no)
+        .withColumns({"centre_lat": lats[region_no], "centre_lng": lngs[region_no]})
+        .drop("_distances")
+    )
 
 
 def train_regions(points: DataFrame, model: Table) -> Table:

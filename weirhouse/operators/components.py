@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import salted_lookup
 from weirhouse.session import checkpoint
 
 # The collapsing step travels with its tasks, so executors need no copy of this package.
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = checkpoint(edges.distinct().mapInArrow(_collapse_held_edges, edges.schema))
         if _are_stars(edges):
             return edges
-        edges = _link_smaller_neighbours(_link_larger_neighbours(edges))
+        edges = _link_smaller_neighbours(checkpoint(_link_larger_neighbours(edges)))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -49,13 +49,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the least node around it."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return lookup(edges, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
+    around = salted_lookup(edges, least, ["root"])
+    return around.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    around = lookup(edges, _least_neighbours(edges), ["node"])
+    around = salted_lookup(edges, _least_neighbours(edges), ["node"])
     return around.select(moved.alias("node"), F.col("least").alias("root"))
 
 

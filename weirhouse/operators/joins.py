@@ -5,24 +5,51 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it has a thousandth of the rows, so at most a thousand keys are.
+_MOST_HOT_KEYS = 1000
+_FEWEST_HOT_ROWS = 500
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per key. Null matches null.
 
-    Adaptive execution splits a hot key over several tasks only if both sides of a join come
-    straight from a shuffle and nothing after it relies on that shuffle. A plain join with an
-    aggregate on the same key fails that test, because it reuses the aggregate's partitioning.
-    Null-safe keys are hashed differently, so this join gets shuffles of its own and can be split.
-    Spark still broadcasts ``table`` where it finds it small enough.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts ``table`` where
+    it finds it small enough, and shuffles both sides otherwise.
     """
     renamed = {key: f"_looked_up_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` for ``rows`` of which a few keys may hold a large share.
+
+    A sketch of the key columns finds those keys, so ``rows`` is read twice. Their rows are spread
+    over all tasks, and only their rows of ``table`` are copied. The salt is the partition that a
+    row comes from: it parts even exact copies, and a retried task gives it the same value.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.array_contains(_hot_hashes(rows, keys), F.xxhash64(*keys))
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    copies = table.withColumn("_salt", every_salt).withColumn("_salt", F.explode("_salt"))
+    return lookup(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> Column:
+    sketch = rows.select(F.xxhash64(*keys).alias("hash")).agg(
+        F.expr(f"approx_top_k(hash, {_MOST_HOT_KEYS})").alias("top"),
+        F.greatest(F.count("*") / _MOST_HOT_KEYS, F.lit(_FEWEST_HOT_ROWS)).alias("fewest"),
+    )
+    hot = F.filter("top", lambda key: key["count"] >= F.col("fewest"))
+    return sketch.select(hot["item"]).scalar()
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of ``frames``, matched by column name. Missing columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -34,5 +61,5 @@ def side_by_side(key: str, *counts: DataFrame) -> DataFrame:
     Counts of the same name add up. One shuffle does the work of a chain of outer joins.
     """
     rows = union_all(*counts)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns if name != key]
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != key]
     return rows.groupBy(key).agg(*totals)

@@ -7,15 +7,17 @@ other field. An unreadable message still gives one row, with every field null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from weirhouse.functions.nested import field_types, narrowed, quoted
+from weirhouse.functions.nested import field_types, narrowed, plain_name, quoted
 from weirhouse.functions.payloads import (
     FAULT,
+    STRICT_JSON,
     digest,
     evaluated_once,
     is_json_object,
@@ -113,30 +115,40 @@ def with_mistyped(parsed: DataFrame, schema: StructType) -> DataFrame:
     It is null for faultless and unreadable messages, which are not parsed again.
     """
     typed_paths = [path for path, kind in field_types(schema) if kind != StringType()]
-    depths = {path.count(".") for path in typed_paths}
-    typed_part = narrowed(schema, *typed_paths)
-    readings = {
-        f"_text_{depth}": F.from_json(record_field(FAULT), _text_at(typed_part, depth))
-        for depth in depths
-    }
-    entries = []
-    for path in typed_paths:
-        sent = F.col(quoted(f"_text_{path.count('.')}", *path.split(".")))
-        entries += [F.lit(path), F.when(record_field(path).isNull(), sent)]
-    lost = F.map_filter(F.create_map(*entries), lambda _, text: text.isNotNull())
+    sent = {f"_sent_{number}": path.split(".") for number, path in enumerate(typed_paths)}
+    texts = [F.when(record_field(path).isNull(), F.col(s)) for path, s in zip(typed_paths, sent)]
+    lost = F.map_filter(
+        F.map_from_arrays(F.lit(typed_paths), F.array(texts)), lambda _, text: text.isNotNull()
+    )
     return (
-        parsed.withColumns(readings)
+        with_texts(parsed, record_field(FAULT), sent)
         .withColumn("mistyped", evaluated_once(F.when(has_mistyped_field(), lost)))
-        .drop(*readings)
+        .drop(*sent)
     )
 
 
-def _text_at(schema: StructType, depth: int) -> StructType:
-    """A schema that reads every typed field at one depth as text, whatever it holds."""
-    fields = []
-    for field in schema:
-        if depth == 0 and field.dataType != StringType():
-            fields.append(StructField(field.name, StringType()))
-        elif depth > 0 and isinstance(field.dataType, StructType):
-            fields.append(StructField(field.name, _text_at(field.dataType, depth - 1)))
-    return StructType(fields)
+def with_texts(rows: DataFrame, json: Column, paths: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a column per entry of ``paths``: whatever ``json`` holds there, as text.
+
+    A path is a list of field names of any spelling. One may lead into another, so the paths of each
+    length get a parse of their own.
+    """
+    readings, columns = {}, {}
+    for length in sorted(set(map(len, paths.values()))):
+        group = {column: names for column, names in paths.items() if len(names) == length}
+        reading = f"_texts_{length}"
+        # Spark resolves names without regard to case, so the fields are renamed before use.
+        as_sent, renamed = (_text_schema(list(group.values()), name) for name in (str, plain_name))
+        readings[reading] = F.from_json(json, as_sent, STRICT_JSON).cast(renamed)
+        for column, names in group.items():
+            columns[column] = F.col(quoted(reading, *map(plain_name, names)))
+    return rows.withColumns(readings).withColumns(columns).drop(*readings)
+
+
+def _text_schema(paths: Sequence[Sequence[str]], rename: Callable[[str], str]) -> DataType:
+    if not paths[0]:
+        return StringType()
+    below = defaultdict(list)
+    for name, *rest in paths:
+        below[name].append(rest)
+    return StructType([StructField(rename(k), _text_schema(v, rename)) for k, v in below.items()])

@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_UNCUT = 0
+
 
 def one_edit_apart(texts: DataFrame, groups: Sequence[str], text: str) -> DataFrame:
     """The pairs of a group's distinct texts that differ by one code point, each pair once.
 
-    Gives the ``groups`` columns, ``text_a`` and ``text_b``. Two texts differ by a replacement if
-    cutting the same position out of both leaves the same rest, and by an insertion if cutting one
-    leaves the other. Both are equi-joins that meet only true matches, so the work follows the
-    size of the input and of the result, however large a group is.
+    Gives the ``groups`` columns, ``text_a`` and ``text_b``. Every text is keyed by itself and by
+    what is left when one position is cut out. Two texts differ by a replacement if the same cut
+    gives the same key, and by an insertion if a cut of one is the other. Only texts within one edit
+    of a key meet at it, so the work does not grow with the size of a group.
     """
-    whole, at = F.col(text), F.col("_at")
-    rest = F.overlay(whole, F.lit(""), at, F.lit(1))
-    positions = F.explode(F.sequence(F.lit(1), F.length(whole)))
-    cuts = texts.where(whole != "").withColumn("_at", positions)
-
-    def keyed(rows: DataFrame, name: str, *key: Column) -> DataFrame:
-        return rows.select(*groups, F.xxhash64(*key).alias("_key"), whole.alias(name))
-
-    on = ["_key", *groups]
-    replaced = keyed(cuts, "text_a", rest, at).join(keyed(cuts, "text_b", rest, at), on)
-    inserted = keyed(texts, "text_a", whole).join(keyed(cuts, "text_b", rest), on)
-    candidates = replaced.where(F.col("text_a") < F.col("text_b")).unionByName(inserted)
+    whole, cut = F.col(text), F.col("cut")
+    rest = F.when(cut == _UNCUT, whole).otherwise(F.overlay(whole, F.lit(""), cut, F.lit(1)))
+    keyed = texts.withColumn("cut", F.explode(F.sequence(F.lit(_UNCUT), F.length(whole)))).select(
+        F.xxhash64(*groups, rest).alias("key"), *groups, cut, whole
+    )
+    on = ["key", *groups]
+    met = keyed.toDF(*on, "cut_a", "text_a").join(keyed.toDF(*on, "cut_b", "text_b"), on)
+    replaced = (F.col("cut_a") == F.col("cut_b")) & (F.col("text_a") < F.col("text_b"))
+    inserted = (F.col("cut_a") == _UNCUT) & (F.col("cut_b") != _UNCUT)
+    pairs = met.where(replaced | inserted).select(*groups, "text_a", "text_b")
     # The distance is checked again only to rule out collisions of the hash.
-    return candidates.drop("_key").where(F.levenshtein("text_a", "text_b", 1) == 1).distinct()
+    return pairs.where(F.levenshtein("text_a", "text_b", 1) == 1).distinct()

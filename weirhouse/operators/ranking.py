@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import salted_lookup
 from weirhouse.operators.sequences import Sequences, sum_before
 
 
@@ -38,4 +38,5 @@ def rank_descending(rows: DataFrame, score: str, name: str) -> DataFrame:
     """
     ties = rows.groupBy(score).count().withColumn("_negated", -F.col(score))
     ahead = Sequences.by_blocks(ties, [], "_negated").scan(ahead=sum_before(F.col("count")))
-    return lookup(rows, ahead.rows.select(score, (F.col("ahead") + 1).alias(name)), [score])
+    ranks = ahead.rows.select(score, (F.col("ahead") + 1).alias(name))
+    return salted_lookup(rows, ranks, [score])

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from weirhouse.session import cached, checkpoint
 
-_SLICE = "_slice"
+_RANGE, _SLICE = "_range", "_slice"
+
+# A slice has up to 2**16 rows, so a key with a billion rows has some 15,000 summaries.
+_BLOCK_BITS = 16
 
 
 class Scan(NamedTuple):
@@ -73,7 +76,7 @@ class Sequences:
 
     @classmethod
     def by_blocks(
-        cls, rows: DataFrame, keys: Sequence[str], position: str, block_bits: int = 16
+        cls, rows: DataFrame, keys: Sequence[str], position: str, block_bits: int = _BLOCK_BITS
     ) -> Sequences:
         """Slice by fixed blocks of an integer ``position`` that rarely repeats, like an offset."""
         sliced = rows.withColumn(_SLICE, F.shiftright(position, block_bits))
@@ -81,22 +84,23 @@ class Sequences:
 
     @classmethod
     def by_ranges(
-        cls, rows: DataFrame, key: str, order: Sequence[str], slices: int | None = None
+        cls, rows: DataFrame, key: str, order: Sequence[str], block_bits: int = _BLOCK_BITS
     ) -> Sequences:
-        """Slice into ranges of about equal size, however bursty or tied the times are.
+        """Slice by place in a distributed sort, which is even however bursty or tied the times are.
 
-        ``order`` must tell all rows of a key apart. Without ``slices``, Spark sizes the ranges as
-        it does any shuffle.
+        ``order`` must tell all rows of a key apart.
         """
-        count = () if slices is None else (slices,)
-        # Choosing the ranges reads the rows a first time. The checkpoint pins the choice.
+        places = {
+            _RANGE: F.spark_partition_id(),
+            _SLICE: F.shiftright(F.monotonically_increasing_id(), block_bits),
+        }
+        # Sorting samples the rows first, to choose its ranges. The checkpoint pins that choice.
         with cached(rows):
-            ranges = rows.repartitionByRange(*count, key, *order)
-            ranged = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        # Only the last key of a range can go on in the next, so all others need no summary.
-        last_keys = sorted(ranged.groupBy(_SLICE).agg(F.max(key)).collect())
+            placed = checkpoint(rows.orderBy(key, *order).withColumns(places))
+        # Only the last key of a range can go on in the next; all others fit one task as they are.
+        last_keys = sorted(placed.groupBy(_RANGE).agg(F.max(key)).collect())
         spans_ranges = F.col(key).isin(list({last_key for _, last_key in last_keys[:-1]}))
-        sliced = ranged.withColumn(_SLICE, F.when(spans_ranges, F.col(_SLICE)))
+        sliced = placed.withColumn(_SLICE, F.when(spans_ranges, F.col(_SLICE))).drop(_RANGE)
         return cls(sliced, (key,), tuple(order))
 
     @property

@@ -1,36 +1,33 @@
 """Finding out which fields messages carry, without a declared schema.
 
-A message's *shape* is its JSON with the values blanked. Feeds have few shapes, so messages are
-grouped by shape in the JVM, and only the distinct shapes are walked field by field.
+A message's *shape* is the type that Spark infers for it, such as ``OBJECT<id: BIGINT>``. Feeds have
+few shapes, so messages are grouped by shape in the JVM, and only the distinct shapes are listed
+field by field.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.payloads import is_json_object
 from weirhouse.operators.messages import value_text
 
 # ``_fields_of`` travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
-_UP_TO_VALUE = rf'(?:[^"0-9-]++|"{_IN_QUOTES}"\s*+:)*+'
-# Keeps names and punctuation, the quotes of a string and the first digit of a number.
-_NEXT_VALUE = rf'\G({_UP_TO_VALUE})(?:("){_IN_QUOTES}(")|-?([0-9])[0-9.eE+-]*+)'
+_FIELD_OR_BRACKET = re.compile(r"(?:`((?:[^`]|``)*)`|(\w+)): ([A-Z]+)|([<>])")
 
+# All other inferred types are numbers.
 _JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    bool: "boolean",
-    type(None): "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
 
@@ -41,8 +38,7 @@ def fields_by_shape(messages: DataFrame, *aggregates: Column) -> DataFrame:
     ``json_type`` is its type. ``first_of_path`` is false for a field whose dotted path and type
     another field of the shape has already, as ``{"a.b": 1, "a": {"b": 2}}`` brings about.
     """
-    shape = F.regexp_replace(value_text(), _NEXT_VALUE, "$1$2$3$4")
-    shapes = messages.groupBy(F.when(is_json_object(value_text()), shape).alias("_shape"))
+    shapes = messages.groupBy(F.schema_of_variant(F.try_parse_json(value_text())).alias("_shape"))
     field_type = "struct<names: array<string>, json_type: string, first_of_path: boolean>"
     fields = F.udf(_fields_of, f"array<{field_type}>", useArrow=True)
     return shapes.agg(*aggregates).select("*", F.inline(fields("_shape"))).drop("_shape")
@@ -50,15 +46,17 @@ def fields_by_shape(messages: DataFrame, *aggregates: Column) -> DataFrame:
 
 def _fields_of(shape: str | None) -> list[tuple[list[str], str, bool]]:
     fields, seen = [], set()
-    top, _ = json.JSONDecoder().raw_decode((shape or "{}").lstrip())
-    objects = [([], top)]
-    while objects:
-        parents, members = objects.pop()
-        for name, value in members.items():
-            names = [*parents, name.encode(errors="replace").decode()]
-            path_and_type = ".".join(names), _JSON_TYPES[type(value)]
-            fields.append((names, path_and_type[1], path_and_type not in seen))
-            seen.add(path_and_type)
-            if isinstance(value, dict):
-                objects.append((names, value))
+    # The path of each open bracket, and of the one that may open next; None within an array.
+    around, opening = [], [] if shape and shape.startswith("OBJECT") else None
+    for quoted_name, name, kind, bracket in _FIELD_OR_BRACKET.findall(shape or ""):
+        if bracket == "<":
+            around.append(opening)
+        elif bracket == ">":
+            around.pop()
+        elif around[-1] is not None:
+            names = [*around[-1], name or quoted_name.replace("``", "`")]
+            json_type = _JSON_TYPES.get(kind, "number")
+            fields.append((names, json_type, (".".join(names), json_type) not in seen))
+            seen.add((".".join(names), json_type))
+            opening = names if kind == "OBJECT" else None
     return fields

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.payloads import (
-    evaluated_once,
     is_json,
     json_field_count,
     json_record_count,
     json_records,
     json_type,
 )
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import lookup, salted_lookup
 from weirhouse.operators.messages import key_text, pick
 from weirhouse.schemas import SENT_USER, USER_TOPIC
+from weirhouse.session import checkpoint
 from weirhouse.sources.datasets import read_table, scratch_broker
 from weirhouse.sources.services import RecordedService, Service
 from weirhouse.sources.topics import Broker
@@ -25,6 +26,8 @@ from weirhouse.sources.warehouse import Warehouse
 
 OUTCOMES = "fetch_outcomes"
 
+_ATTEMPT = ("request_id", "attempt", "response_id")
+
 
 def has_good_status() -> Column:
     """Whether a response has a status below 400; null if it has none."""
@@ -36,27 +39,26 @@ def is_successful() -> Column:
     return F.when(has_good_status(), is_json(F.col("body"))).otherwise(False)
 
 
-def call_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def call_outcomes(
+    requests: DataFrame, responses: DataFrame, keep: Sequence[str] = ("url",)
+) -> DataFrame:
     """How each request ended, judged by its first successful response, or else by its last.
 
     ``outcome`` is ``no_response``, ``no_answer``, ``http_error``, ``bad_json``, ``empty`` or
-    ``ok``. ``attempts`` counts the responses up to the deciding one. No body is shuffled.
+    ``ok``. ``attempts`` counts the responses up to the deciding one, and ``keep`` names further
+    columns of ``requests`` to return. No body is shuffled.
     """
     records = F.col("record_count")
     counted = F.when(is_successful(), json_record_count(F.col("body")))
     response = F.struct("attempt", "response_id", "http_status", "record_count")
-    judged = responses.select(
-        "request_id",
-        "attempt",
-        "response_id",
-        "http_status",
-        evaluated_once(counted).alias("record_count"),
-    ).distinct()
+    judged = checkpoint(
+        responses.select(*_ATTEMPT, "http_status", counted.alias("record_count")).distinct()
+    )
     deciding = judged.groupBy("request_id").agg(
         F.coalesce(F.min(F.when(records.isNotNull(), response)), F.max(response)).alias("deciding")
     )
     decided = (
-        lookup(judged, deciding, ["request_id"])
+        salted_lookup(judged, deciding, ["request_id"])
         .groupBy("request_id", "deciding")
         .agg(F.count_if(response <= F.col("deciding")).cast("int").alias("attempts"))
         .select("request_id", "attempts", "deciding.*")
@@ -71,7 +73,7 @@ def call_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
     return requests.join(decided, "request_id", "left").select(
         "request_id",
-        "url",
+        *keep,
         F.zeroifnull("attempts").alias("attempts"),
         "http_status",
         outcome.alias("outcome"),

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.nested import leaf_name
-from weirhouse.operators.joins import lookup
+from weirhouse.functions.times import day_end
+from weirhouse.operators.joins import salted_lookup
+from weirhouse.operators.ranking import latest
 from weirhouse.operators.sequences import Sequences, following, previous, sum_before
 from weirhouse.plans.marts import DIMENSION, user_dimension
-from weirhouse.schemas import DIMENSION_COLUMNS, TIME_ORDER
+from weirhouse.schemas import DIMENSION_COLUMNS, DIMENSION_PATHS, TIME_ORDER
 from weirhouse.sources.datasets import read_table, user_log
-from weirhouse.sources.feeds import user_updates
+from weirhouse.sources.feeds import user_events, user_updates
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
 
@@ -59,14 +62,27 @@ def merge_users(dimension: Table, users: DataFrame) -> None:
     batch = user_dimension(users).where(F.col("uid").isNotNull())
 
     def merged(stored: DataFrame) -> DataFrame:
-        kept = lookup(stored, batch.select("uid").distinct(), ["uid"], "left_anti")
+        kept = salted_lookup(stored, batch.select("uid").distinct(), ["uid"], "left_anti")
         known = stored.select("uid").distinct().withColumn("origin", F.lit("updated"))
-        added = lookup(batch.distinct(), known, ["uid"]).fillna({"origin": "inserted"})
+        added = salted_lookup(batch, known, ["uid"]).fillna({"origin": "inserted"}).distinct()
         return kept.withColumn("origin", F.lit("kept")).unionByName(added)
 
     dimension.rewrite(merged)
 
 
+def users_as_of(messages: DataFrame, day: date) -> DataFrame:
+    """The dimension as it stood at the end of a UTC day, late messages included."""
+    sent_by_then = messages.where(F.col("msg_ts") < day_end(day))
+    events = user_events(sent_by_then, DIMENSION_PATHS, *TIME_ORDER)
+    return present_users(latest(events, ["uid"], TIME_ORDER))
+
+
+def present_users(states: DataFrame) -> DataFrame:
+    """The dimension rows of those latest user events that are no deletions."""
+    present = states.where(~F.col("deleted"))
+    return present.select(*DIMENSION_COLUMNS, F.col("msg_ts").alias("updated_at"), "message_id")
+
+
 def state_changes(updates: DataFrame, columns: Sequence[str]) -> Sequences:
     """Each user's first update, and every later one in which any of ``columns`` changed.
 
@@ -127,6 +143,12 @@ def dim_users_merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.read()
 
 
+def dim_users_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 16)) -> DataFrame:
+    """Store and return the users of the user topics as they were at the end of ``day``."""
+    table = Warehouse.scratch(spark).marts.table(f"dim_users_{day:%Y%m%d}")
+    return table.replace(users_as_of(user_log(spark, data_dir).read(), day)).read()
+
+
 def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return when each user held each job title and place."""
     table = Warehouse.scratch(spark).marts.table("dim_users_history")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from weirhouse.functions.nested import leaf_name, leaf_types
 from weirhouse.functions.text import digits_only
 from weirhouse.operators.constants import constant_table
-from weirhouse.operators.joins import lookup, side_by_side, union_all
+from weirhouse.operators.joins import salted_lookup, side_by_side, union_all
 from weirhouse.plans.marts import Marts, rows_per_country
 from weirhouse.schemas import USER_TOPIC
 from weirhouse.session import checkpoint
@@ -72,7 +72,7 @@ def erase(raw: Table, uids: DataFrame, marts: Marts) -> DataFrame:
     unwanted = checkpoint(uids.select("uid").dropna().distinct())
 
     def rows_of_unwanted(rows: DataFrame) -> DataFrame:
-        return lookup(rows, unwanted, ["uid"], "left_semi")
+        return salted_lookup(rows, unwanted, ["uid"], "left_semi")
 
     raw.finish_rewrite()
     erased = checkpoint(

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import COLLECTION_INTERVAL, slot_number, slot_start, utc_day
-from weirhouse.plans.collect import has_good_status, is_successful
+from weirhouse.operators.joins import salted_lookup
+from weirhouse.plans.collect import call_outcomes, has_good_status, is_successful
 from weirhouse.sources.datasets import read_table
 
+# The numbers of records, ends included, that one call to the user API may ask for.
+COUNT_RANGE = (1, 100_000)
+
 _COLLECTOR_DAY = ["collector", "request_date"]
 
 
@@ -34,7 +38,8 @@ def daily_health(requests: DataFrame, responses: DataFrame) -> DataFrame:
         )
     )
     timings = responses.select("request_id", "response_id", "elapsed_ms").dropna().distinct()
-    return counts.join(_p95(timings.join(calls, "request_id")), _COLLECTOR_DAY, "left")
+    latency = _p95(salted_lookup(timings, calls, ["request_id"], "inner"))
+    return counts.join(latency, _COLLECTOR_DAY, "left")
 
 
 def _p95(timings: DataFrame) -> DataFrame:
@@ -90,6 +95,31 @@ def missed_slots(
     )
 
 
+def shortfalls(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per collector, the records that calls asked for with ``?count=`` against those delivered.
+
+    A count that the API does not accept makes an ``invalid_call`` and asks for nothing. A
+    ``short_call`` is a valid one that brought fewer records than it asked for, or none.
+    """
+    count = F.try_parse_url("url", F.lit("QUERY"), F.lit("count"))
+    number = F.when(count.rlike(r"\A[0-9]+\z"), count.try_cast("int"))
+    asked, delivered = F.col("asked"), F.col("record_count")
+    counted = requests.where(count.isNotNull()).withColumn(
+        "asked", F.when(number.between(*COUNT_RANGE), number)
+    )
+    return (
+        call_outcomes(counted, responses, keep=["collector", "asked"])
+        .groupBy("collector")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(asked.isNull()).alias("invalid_calls"),
+            F.count_if(delivered < asked).alias("short_calls"),
+            F.zeroifnull(F.sum(asked)).alias("records_asked"),
+            F.sum(delivered).alias("records_delivered"),
+        )
+    )
+
+
 def _calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "api_responses")
 
@@ -99,6 +129,11 @@ def collector_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_health(*_calls(spark, data_dir))
 
 
+def collector_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the records that each collector asked for in the recorded calls never came."""
+    return shortfalls(*_calls(spark, data_dir))
+
+
 def missed_collection_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute slots that the collectors in the recorded calls missed."""
     return missed_slots(*_calls(spark, data_dir))

@@ -6,11 +6,11 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import COLLECTION_INTERVAL, floor_div, micros, micros_between
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import salted_lookup
 from weirhouse.operators.messages import key_text, send_id
 from weirhouse.operators.sequences import Sequences, max_before, previous, sum_before
 from weirhouse.session import checkpoint
@@ -23,6 +23,28 @@ _SIZE_PERCENTILES = (50, 90, 99)
 _COUNTERS_PER_HEAVY_KEY = 20
 
 
+def partition_summary(messages: DataFrame, groups: Sequence[str] = ("topic",)) -> DataFrame:
+    """Each topic partition's volume, offsets and share of its topic, and how stale it is.
+
+    ``idle_seconds`` is how far its newest message lies behind the newest of the topic.
+    """
+    topic = Window.partitionBy(*groups)
+    idle = micros_between(F.col("newest_ts"), F.max("newest_ts").over(topic))
+    return (
+        messages.groupBy(*groups, "msg_partition")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count("msg_key").alias("keyed_messages"),
+            F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("value_bytes"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.max("msg_ts").alias("newest_ts"),
+        )
+        .withColumn("topic_share", F.col("message_count") / F.sum("message_count").over(topic))
+        .withColumn("idle_seconds", floor_div(idle, 1_000_000))
+    )
+
+
 def repeated_deliveries(messages: DataFrame) -> DataFrame:
     """Every copy of a send after the first, with its number and the first's ``message_id``."""
     deliveries = checkpoint(messages.select("message_id", "topic", send_id()))
@@ -31,7 +53,7 @@ def repeated_deliveries(messages: DataFrame) -> DataFrame:
         .agg(F.min("message_id").alias("first_message_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    later = lookup(deliveries, repeated, ["send_id"], "inner").where(
+    later = salted_lookup(deliveries, repeated, ["send_id"], "inner").where(
         F.col("message_id") > F.col("first_message_id")
     )
     numbered = Sequences.by_blocks(checkpoint(later), ["send_id"], "message_id").scan(
@@ -112,6 +134,11 @@ def heavy_keys(messages: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
+def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance and freshness of every partition of the user and chart topics."""
+    return partition_summary(both_logs(spark, data_dir), ("flow", "topic"))
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that sender retries added to the user topics."""
     return repeated_deliveries(user_log(spark, data_dir).read())

@@ -71,7 +71,10 @@ def field_losses(messages: DataFrame, schema: StructType) -> DataFrame:
         F.sum(F.when(F.col("fate") == name, F.col("count")).otherwise(0)).alias(name)
         for name in ("unreadable", "mistyped", "missing", "filled")
     ]
-    per_leaf = patterns.select("*", F.posexplode(F.lit(leaves)).alias("leaf_no", "field_path"))
+    # One pattern of no messages makes sure that every leaf gets a row, even for an empty log.
+    no_messages = constant_table(messages.sparkSession, [(0,)], "count bigint")
+    each_leaf = F.posexplode(F.lit(leaves)).alias("leaf_no", "field_path")
+    per_leaf = union_all(patterns, no_messages).select("*", each_leaf)
     return per_leaf.withColumn("fate", fate).groupBy("field_path").agg(*totals)
 
 

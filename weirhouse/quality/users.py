@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from weirhouse.functions import text
 from weirhouse.functions.payloads import digest
 from weirhouse.functions.times import REPORT_DAY
-from weirhouse.operators.joins import lookup, union_all
+from weirhouse.operators.joins import salted_lookup, union_all
 from weirhouse.plans.marts import user_dimension
 from weirhouse.schemas import DIMENSION_COLUMNS, GENDERS, ID_RANGE
 from weirhouse.sources.datasets import read_table
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
 
+FAILURES = "dim_users_failures"
+
 _UUID4 = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
 
@@ -40,7 +42,7 @@ def check_dimension(dimension: DataFrame, failures: Table, on: date = REPORT_DAY
     uid_rows = dimension.dropna(subset="uid").groupBy("uid").agg(F.count("*").alias("_uid_rows"))
     failed_tests = F.array(*(F.when(fails, name) for name, fails in conditions.items()))
     failures.replace(
-        lookup(dimension, uid_rows.where(conditions["uid_unique"]), ["uid"])
+        salted_lookup(dimension, uid_rows.where(conditions["uid_unique"]), ["uid"])
         .select(F.explode(failed_tests).alias("test_name"), *dimension.columns)
         .dropna(subset="test_name")
     )
@@ -108,7 +110,7 @@ def unexpected_addresses(users: DataFrame, domain: str = text.EMAIL_DOMAIN) -> D
 
 def mart_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the dimension of ``raw_users``."""
-    failures = Warehouse.scratch(spark).marts.table("dim_users_failures")
+    failures = Warehouse.scratch(spark).marts.table(FAILURES)
     return check_dimension(user_dimension(read_table(spark, data_dir, "raw_users")), failures)
 
 

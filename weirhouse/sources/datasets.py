@@ -6,16 +6,22 @@ that store tables do so in a scratch warehouse of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import union_all
-from weirhouse.session import scratch_folder
+from weirhouse.session import concurrently, scratch_folder
+from weirhouse.sources.paths import SharedPath
 from weirhouse.sources.topics import FileBroker
 
+# Parsing costs far more than reading, so copies of a log get row groups that many tasks can share.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -62,13 +68,34 @@ def arrival_periods(log: DataFrame, count: int) -> list[Column]:
     return [begun & ~ended for begun, ended in pairwise(reached)]
 
 
-def replay(log: DataFrame, periods: Iterable[Column] | int = 3) -> Iterator[DataFrame]:
-    """Deliver an exported log period by period, and yield the growing stream after each.
+def replay(log: DataFrame, periods: Sequence[Column] | int = 3) -> Iterator[DataFrame]:
+    """Deliver a copy of a log period by period, and yield the growing stream after each.
+
+    An export has lost the order in which its messages arrived; this gives it back to jobs that
+    depend on it. Run the job once on each stream that is yielded.
+    """
+    spark = log.sparkSession
+    conditions = arrival_periods(log, periods) if isinstance(periods, int) else periods
+    folder = SharedPath(spark, scratch_folder(spark, "replay"))
+    held_back, delivered = folder / "held-back", folder / "delivered"
+
+    def hold_back(number: int) -> None:
+        writer = log.where(conditions[number]).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(str(held_back / str(number)))
+
+    concurrently(spark, *(partial(hold_back, number) for number in range(len(conditions))))
+    for number in range(len(conditions)):
+        (held_back / str(number)).move_to(delivered / str(number))
+        yield FileBroker(spark, str(delivered)).subscribe()
+
+
+def in_batches(log: FileBroker, *topics: str, batches: int = 3) -> Iterator[DataFrame]:
+    """Streams that bring an export in several batches. Run the job once on each.
 
-    An export arrives as one batch. Replaying it bounds the size of a batch, and lets jobs that
-    depend on the order of arrival see it again. Run the job once on each stream that is yielded.
+    An export of many files is read where it lies. Only one of too few files is copied to cut it.
     """
-    broker = scratch_broker(log.sparkSession)
-    for period in arrival_periods(log, periods) if isinstance(periods, int) else periods:
-        log.where(period).write.mode("append").parquet(broker.path)
-        yield broker.subscribe()
+    files_per_batch = len(log.read().inputFiles()) // batches
+    if files_per_batch:
+        yield replace(log, options={"maxFilesPerTrigger": str(files_per_batch)}).subscribe(*topics)
+    else:
+        yield from replay(log.read(*topics), batches)

@@ -7,16 +7,17 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from weirhouse.operators.constants import constant_table
 from weirhouse.session import checkpoint
 
 # The functions below travel with their tasks, so executors need no copy of this package.
@@ -25,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TIME_LIMIT_SECONDS = 10
 
 _READ_BYTES = 1 << 16
+_REQUEST = (
+    "request_id bigint, url string, headers array<struct<header_name string, header_value string>>"
+)
 _ATTEMPT = pa.schema(
     {
         "request_id": pa.int64(),
@@ -41,6 +45,14 @@ _ATTEMPT = pa.schema(
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
 
 
+def requests_for(
+    spark: SparkSession, urls: Sequence[str], headers: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    """A table of requests for a few URLs, numbered from 1."""
+    rows = [(number, url, list(headers)) for number, url in enumerate(urls, start=1)]
+    return constant_table(spark, rows, _REQUEST)
+
+
 class Service(Protocol):
     """Answers requests, each a row of ``request_id``, ``url`` and ``headers``."""
 

@@ -25,8 +25,8 @@ _CITY_ENDINGS = "bridge burg haven mouth port stead ville".split()
 _STATE_ENDINGS = "mark moor shire vale".split()
 _COUNTRY_ENDINGS = "ania avia eland esia ia istan onia ora ovia ugal".split()
 _STREET_KINDS = "Avenue Close Court Lane Road Street Terrace Way".split()
-_TRADES = "Archive Bridge Canal Film/Radio Forest Harbour Market Orchard Quarry Rail".split()
-_ROLES = "Analyst Clerk Co-Ordinator Designer Engineer Inspector Keeper Manager Planner".split()
+_TRADES = "archive bridge canal film/radio forest harbour market orchard quarry rail".split()
+_ROLES = "analyst clerk co-ordinator designer engineer inspector keeper manager planner".split()
 
 
 def generate_users(
@@ -79,7 +79,7 @@ def _word(draw: Draws, label: str, endings: list[str]) -> Column:
 
 def _employment(draw: Draws) -> Column:
     title = F.concat_ws(" ", draw.choice("trade", _TRADES), draw.choice("role", _ROLES))
-    return F.struct(title.alias("title"))
+    return F.struct(text.title_case(title).alias("title"))
 
 
 def _address(draw: Draws) -> Column:

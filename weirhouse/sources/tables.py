@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.nested import quoted
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import lookup, salted_lookup
 from weirhouse.session import checkpoint
 from weirhouse.sources.paths import OwnFolder, SharedPath
 
@@ -119,13 +119,20 @@ class Table:
 
     def layout(self) -> Layout:
         """Ask the catalog how the table is stored."""
-        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
-        details = json.loads(description[0])
+        lines = [row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()]
+        # The description has the columns first, then sections that each begin with a heading.
+        sections = {"": (section := {})}
+        for name, value in lines:
+            if name.startswith("# ") and not value:
+                sections[name] = section = {}
+            elif name and name != "# col_name":
+                section[name] = value
+        details = sections["# Detailed Table Information"]
         return Layout(
-            SharedPath(self.spark, details["location"]),
-            details["provider"].lower(),
-            details.get("partition_columns", []),
-            [column["name"] for column in details["columns"]],
+            SharedPath(self.spark, details["Location"]),
+            details["Provider"].lower(),
+            list(sections.get("# Partition Information", ())),
+            list(sections[""]),
         )
 
     def read(self) -> DataFrame:
@@ -226,17 +233,18 @@ class Table:
         """
         partition_by = self.layout().partition_by
         if not partition_by:
-            self.rewrite(lambda stored: lookup(stored, keys, keys.columns, "left_anti"))
+            self.rewrite(lambda stored: salted_lookup(stored, keys, keys.columns, "left_anti"))
             return
 
         self.finish_rewrite()
-        marked = lookup(self.read(), keys.withColumn("_match", F.lit(1)), keys.columns)
+        marked = salted_lookup(self.read(), keys.withColumn("_match", F.lit(1)), keys.columns)
         share = (F.count("_match") / F.count("*")).alias("_share")
         touched = checkpoint(marked.groupBy(*partition_by).agg(share).where("_share > 0"))
 
         def survivors(stored: DataFrame) -> DataFrame:
             rows = lookup(stored, touched, partition_by, "left_semi")
-            return lookup(rows, keys, keys.columns, "left_anti").hint("rebalance", *partition_by)
+            kept = salted_lookup(rows, keys, keys.columns, "left_anti")
+            return kept.hint("rebalance", *partition_by)
 
         self.rewrite(survivors)
         # A rewrite reaches only the partitions that still have rows.

@@ -15,7 +15,7 @@ from weirhouse.functions.times import (
     micros_between,
     utc_day,
 )
-from weirhouse.operators.joins import lookup, union_all
+from weirhouse.operators.joins import salted_lookup, union_all
 from weirhouse.sources.datasets import stream_table
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
@@ -43,10 +43,10 @@ def call_events(requests: DataFrame, responses: DataFrame, patience: timedelta)
 def matched_calls(events: DataFrame, patience: timedelta) -> DataFrame:
     """One row per call and response within ``patience``; a call without any has null for them."""
     calls = events.where(F.col("requested_at").isNotNull()).select(*_CALL, _DAY)
-    answers = events.where(F.col("response_id").isNotNull()).select(*_ANSWER).distinct()
+    answers = events.where(F.col("response_id").isNotNull()).select(*_ANSWER)
     wait = micros_between(F.col("requested_at"), F.col("finished_at"))
     in_time = wait.between(0, micros(patience))
-    matches = lookup(answers, calls, ["request_id"], "inner").where(in_time)
+    matches = salted_lookup(answers, calls, ["request_id"], "inner").where(in_time).distinct()
     unmatched = calls.join(matches.select("request_id").distinct(), "request_id", "left_anti")
     wait_ms = floor_div(wait, 1000).alias("wait_ms")
     return union_all(matches, unmatched).select(

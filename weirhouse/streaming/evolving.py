@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.nested import field_types, flattened, leaf_types, plain_name
-from weirhouse.operators.messages import parse, record_columns, value_text, with_record
+from weirhouse.operators.messages import parse, record_columns, value_text, with_record, with_texts
 from weirhouse.operators.shapes import fields_by_shape
 from weirhouse.schemas import STORED_USER
 from weirhouse.sources.datasets import replay, user_log
@@ -48,34 +48,38 @@ def start_evolving_ingest(
     def widen_and_append(batch: DataFrame, change_id: str) -> None:
         leaves = undeclared_leaves(batch, schema).take(max_extra_columns + 1)
         sent = {extra_column(names): names for (names,) in leaves}
-        stored = [name for name in table.layout().columns if name.startswith(EXTRA_PREFIX)]
-        room = max(max_extra_columns - len(stored), 0)
-        new = [name for name in sent if name not in stored]
-        if new[:room]:
-            table.add_text_columns(new[:room])
-        extras = {
-            name: _text_at(sent[name]) if name in sent else no_text for name in stored + new[:room]
-        }
-        extras[OVERFLOW] = value_text() if len(new) > room else no_text
-        rows = with_record(batch, schema).withColumn("_fields", _members(_readable_text()))
-        declared = *_ORIGIN, *record_columns(schema)
-        table.append(rows.withColumns(extras).select(*declared, *extras), change_id)
+        extras = _widen(table, list(sent), max_extra_columns)
+        paths = {column: sent[column] for column in extras if column in sent}
+        readable_text = F.when(F.col("record").isNotNull(), value_text())
+        rows = (
+            with_texts(with_record(batch, schema), readable_text, paths)
+            .withColumns({column: no_text for column in extras if column not in sent})
+            .withColumn(OVERFLOW, readable_text if len(paths) < len(sent) else no_text)
+        )
+        table.append(rows.select(*_ORIGIN, *record_columns(schema), OVERFLOW, *extras), change_id)
 
     return for_each_batch(messages, position_of(table), widen_and_append, every=every)
 
 
+def _widen(table: Table, wanted: Sequence[str], limit: int) -> list[str]:
+    """Add as many of the ``wanted`` columns as fit, and return all extra columns of the table."""
+    stored = [column for column in table.layout().columns if column.startswith(EXTRA_PREFIX)]
+    added = [column for column in wanted if column not in stored][: max(limit - len(stored), 0)]
+    if added:
+        table.add_text_columns(added)
+    return stored + added
+
+
 def undeclared_leaves(messages: DataFrame, schema: StructType) -> DataFrame:
     """The ``names`` that lead to each value for which ``schema`` has no place, commonest first."""
     names = F.col("names")
-    declared = [names == F.lit(path.split(".")) for path, _ in field_types(schema)]
-    inside_a_leaf = [
-        F.slice(names, 1, path.count(".") + 1) == F.lit(path.split("."))
-        for path in leaf_types(schema)
-    ]
+    fields = F.lit([path.split(".") for path, _ in field_types(schema)])
+    leaves = F.lit([path.split(".") for path in leaf_types(schema)])
+    inside_a_leaf = F.exists(leaves, lambda leaf: F.slice(names, 1, F.size(leaf)) == leaf)
     return (
         fields_by_shape(messages, F.count("*").alias("messages"))
         .where(~F.col("json_type").isin("object", "null"))
-        .where(~F.greatest(*declared, *inside_a_leaf))
+        .where(~F.array_contains(fields, names) & ~inside_a_leaf)
         .groupBy(names)
         .agg(F.sum("messages").alias("messages"))
         .orderBy(F.desc("messages"), names)
@@ -88,20 +92,6 @@ def extra_column(names: Sequence[str]) -> str:
     return EXTRA_PREFIX + "__".join(map(plain_name, names))
 
 
-def _readable_text() -> Column:
-    return F.when(F.col("record").isNotNull(), value_text())
-
-
-def _members(text: Column) -> Column:
-    return F.from_json(text, "map<string, string>")
-
-
-def _text_at(names: Sequence[str]) -> Column:
-    *parents, name = names
-    members = _members(_text_at(parents)) if parents else F.col("_fields")
-    return F.try_element_at(members, F.lit(name))
-
-
 def ingest_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the user topics into a widening table, and return it flattened."""
     table = Warehouse.scratch(spark).raw.table("users_evolving")

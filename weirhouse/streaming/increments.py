@@ -11,7 +11,7 @@ from weirhouse.operators.messages import pick
 from weirhouse.plans.marts import Marts, rows_per_country
 from weirhouse.schemas import DIMENSION_PATHS, STORED_USER, USER_TOPIC
 from weirhouse.session import cached, concurrently
-from weirhouse.sources.datasets import read_table, replay, user_log
+from weirhouse.sources.datasets import in_batches, read_table, user_log
 from weirhouse.sources.warehouse import Warehouse
 from weirhouse.streaming.sinks import for_each_batch, position_of
 
@@ -48,10 +48,10 @@ def start_incremental_refresh(
 
 
 def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the marts from ``raw_users``, replay the user topic into them, and reconcile them."""
+    """Build the marts from ``raw_users``, stream the user topic into them, and reconcile them."""
     users = read_table(spark, data_dir, "raw_users")
     marts = Marts(Warehouse.scratch(spark)).build_from(users)
-    for messages in replay(user_log(spark, data_dir).read(USER_TOPIC)):
+    for messages in in_batches(user_log(spark, data_dir), USER_TOPIC):
         start_incremental_refresh(messages, marts).awaitTermination()
     counts = side_by_side(
         "country",

@@ -136,9 +136,10 @@ def archive_decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the user topics, and return each message's text from the archive."""
     table = Warehouse.scratch(spark).raw.table("message_archive")
     start_archive(user_log(spark, data_dir).subscribe(), table).awaitTermination()
-    return table.read().select(
-        "message_id", "topic", "msg_date", "key_text", "value_text", "value_bytes"
-    )
+    # A folder cannot be named by empty text, so Spark reads such a topic back as null.
+    archive = table.read().fillna({"topic": ""})
+    columns = "message_id", "topic", "msg_date", "key_text", "value_text", "value_bytes"
+    return archive.select(*columns)
 
 
 def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:

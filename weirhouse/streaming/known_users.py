@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import lookup, salted_lookup
 from weirhouse.session import cached, checkpoint
 from weirhouse.sources.datasets import read_table, user_log
 from weirhouse.sources.feeds import user_updates
@@ -14,27 +15,28 @@ from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
 from weirhouse.streaming.sinks import for_each_batch, position_of
 
+_CLAIM = ("uid", "country")
+_MARKED = "message_id bigint, uid string, country string, stored_rows bigint, verdict string"
+
 
 def known_places(users: DataFrame) -> DataFrame:
     """The ``count`` of nested user rows per ``uid`` and ``country``."""
     return users.where(F.col("uid").isNotNull()).groupBy("uid", "address.country").count()
 
 
-def with_verdict(updates: DataFrame, places: DataFrame) -> DataFrame:
-    """Mark each update as ``new_user``, ``known`` or ``new_country`` against ``known_places``."""
-    named = places.join(updates.select("uid").distinct(), "uid", "left_semi")
+def verdicts(claims: DataFrame, places: DataFrame) -> DataFrame:
+    """Mark each distinct ``uid`` and ``country`` as ``new_user``, ``known`` or ``new_country``."""
+    named = places.join(claims, "uid", "left_semi")
     totals = named.groupBy("uid").agg(F.sum("count").alias("stored_rows"))
     verdict = (
         F.when(F.col("stored_rows").isNull(), "new_user")
         .when(F.col("count").isNull(), "new_country")
         .otherwise("known")
     )
-    return lookup(lookup(updates, totals, ["uid"]), named, ["uid", "country"]).select(
-        "message_id",
-        "uid",
-        "country",
-        F.zeroifnull("stored_rows").alias("stored_rows"),
-        verdict.alias("verdict"),
+    return (
+        lookup(claims, named, _CLAIM)
+        .join(totals, "uid", "left")
+        .select(*_CLAIM, F.zeroifnull("stored_rows").alias("stored_rows"), verdict.alias("verdict"))
     )
 
 
@@ -43,16 +45,16 @@ def start_known_user_lookup(
 ) -> StreamingQuery:
     """Append each update with its verdict. ``users`` is summarised once, as of the start."""
     places = checkpoint(known_places(users))
-    updates = user_updates(messages, ["address.country"], "message_id")
-    table.create(with_verdict(updates, places).schema)
+    table.create(StructType.fromDDL(_MARKED))
 
     def mark(batch: DataFrame, change_id: str) -> None:
-        with cached(batch):
-            # Filling the cache tells Spark the batch's true size. If that is small, it broadcasts
-            # the batch's uids, and the known users are filtered without being shuffled.
-            if batch.count():
-                table.append(with_verdict(batch, places), change_id)
+        with cached(batch), cached(batch.select(*_CLAIM).distinct()) as claims:
+            # Filling the cache tells Spark the true size of the claims. If that is small, it
+            # broadcasts them, and the known users are filtered without being shuffled.
+            if claims.count():
+                table.append(salted_lookup(batch, verdicts(claims, places), _CLAIM), change_id)
 
+    updates = user_updates(messages, ["address.country"], "message_id")
     return for_each_batch(updates, position_of(table), mark, every=every)
 
 

@@ -6,9 +6,7 @@ share its time, so a batch is checked only against the days that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,16 +15,27 @@ from weirhouse.schemas import LOG_POSITION, STORED_USER
 from weirhouse.sources.datasets import user_log
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
-from weirhouse.streaming.sinks import TOPIC_FEED, for_each_batch, partitions_of, position_of
+from weirhouse.streaming.sinks import for_each_batch, partitions_of, position_of
+
+_DAY = "msg_date"
 
 
 def start_retry_free_ingest(
     messages: DataFrame, table: Table, *, every: str | None = None
 ) -> StreamingQuery:
     """Append one row per send, however late or far apart its copies arrive."""
-    sends = messages.select("*", send_id())
-    origin = "topic", "msg_ts", key_text().alias("msg_key")
-    return _start_appending_unseen(sends, table, ["send_id"], origin, TOPIC_FEED, every)
+
+    def as_rows(sends: DataFrame) -> DataFrame:
+        origin = "send_id", "topic", "msg_ts", key_text().alias("msg_key"), message_day()
+        return parse(sends, STORED_USER, *origin)
+
+    def append_new_sends(batch: DataFrame, change_id: str) -> None:
+        sends = batch.select("*", send_id()).dropDuplicates(["send_id"])
+        new = sends.join(_stored_on_days_of(batch, table), "send_id", "left_anti")
+        table.append(as_rows(new).hint("rebalance", _DAY), change_id)
+
+    table.create(as_rows(messages.select("*", send_id())).schema, partition_by=[_DAY])
+    return for_each_batch(messages, position_of(table), append_new_sends, every=every)
 
 
 def start_replayable_ingest(
@@ -37,29 +46,22 @@ def start_replayable_ingest(
     Each ``load_number`` has a stream position of its own. When one is lost, start the next number:
     it reads the topics from the start and adds only what is missing.
     """
-    origin = [F.lit(load_number).alias("load_number")]
-    feed = f"load-{load_number}"
-    return _start_appending_unseen(messages, table, LOG_POSITION, origin, feed, every)
-
-
-def _start_appending_unseen(
-    messages: DataFrame,
-    table: Table,
-    identity: Sequence[str],
-    origin: Sequence[str | Column],
-    feed: str,
-    every: str | None,
-) -> StreamingQuery:
-    kept = *identity, *origin, message_day()
-    table.create(parse(messages, STORED_USER, *kept).schema, partition_by=["msg_date"])
 
-    def append_unseen(batch: DataFrame, change_id: str) -> None:
-        days = partitions_of(batch.select(message_day()), "msg_date")
-        seen = table.read().where(days).select(*identity)
-        unseen = batch.dropDuplicates(identity).join(seen, list(identity), "left_anti")
-        table.append(parse(unseen, STORED_USER, *kept).hint("rebalance", "msg_date"), change_id)
+    def as_rows(missing: DataFrame) -> DataFrame:
+        load = F.lit(load_number).alias("load_number")
+        return parse(missing, STORED_USER, *LOG_POSITION, load, message_day())
+
+    def append_missing(batch: DataFrame, change_id: str) -> None:
+        missing = batch.join(_stored_on_days_of(batch, table), list(LOG_POSITION), "left_anti")
+        table.append(as_rows(missing).hint("rebalance", _DAY), change_id)
+
+    table.create(as_rows(messages).schema, partition_by=[_DAY])
+    position = position_of(table, f"load-{load_number}")
+    return for_each_batch(messages, position, append_missing, every=every)
+
 
-    return for_each_batch(messages, position_of(table, feed), append_unseen, every=every)
+def _stored_on_days_of(batch: DataFrame, table: Table) -> DataFrame:
+    return table.read().where(partitions_of(batch.select(message_day()), _DAY))
 
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:

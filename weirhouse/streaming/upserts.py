@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.operators.messages import key_text, message_day, pick
 from weirhouse.operators.ranking import latest
-from weirhouse.schemas import DIMENSION_COLUMNS, DIMENSION_PATHS, TIME_ORDER, chart_entry
-from weirhouse.sources.datasets import chart_log, replay, user_log
+from weirhouse.plans.dimensions import present_users
+from weirhouse.schemas import DIMENSION_PATHS, TIME_ORDER, chart_entry
+from weirhouse.sources.datasets import chart_log, in_batches, user_log
 from weirhouse.sources.feeds import user_events, with_chart_columns
 from weirhouse.sources.paths import SharedPath
 from weirhouse.sources.tables import Table
@@ -42,8 +43,7 @@ def start_user_upsert(
 
 def current_users(table: Table) -> DataFrame:
     """The dimension that ``start_user_upsert`` keeps, without deleted users."""
-    present = table.read().where(~F.col("deleted"))
-    return present.select(*DIMENSION_COLUMNS, F.col("msg_ts").alias("updated_at"), "message_id")
+    return present_users(table.read())
 
 
 def start_chart_upsert(
@@ -72,19 +72,19 @@ def _start_upsert(
 
 
 def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the user topics into a dimension of latest states, and return it."""
+    """Stream the user topics into a dimension of latest states, and return it."""
     log = user_log(spark, data_dir)
     buckets = 1 + SharedPath(spark, log.path).size() // _BUCKET_BYTES
     table = Warehouse.scratch(spark).marts.table("dim_users_latest")
-    for messages in replay(log.read()):
+    for messages in in_batches(log):
         start_user_upsert(messages, table, buckets=buckets).awaitTermination()
     return current_users(table)
 
 
 def chart_entries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the chart topics into a table of current entries, and return it."""
+    """Stream the chart topics into a table of current entries, and return it."""
     table = Warehouse.scratch(spark).marts.table("chart_entries")
-    for messages in replay(chart_log(spark, data_dir).read()):
+    for messages in in_batches(chart_log(spark, data_dir)):
         start_chart_upsert(messages, table).awaitTermination()
     return table.read().select(
         "chart_key", "chart_date", "artist_and_title", "message_id", "pos", "pts", "total_pts"

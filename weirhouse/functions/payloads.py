@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -76,6 +80,14 @@ def is_json(text: Column) -> Column:
     return is_json_object(F.concat(F.lit('{"value":'), text, F.lit("}")))
 
 
+def holds_object(text: Column, names: Sequence[str]) -> Column:
+    """Whether the JSON object ``text`` has another object at the path of field ``names``."""
+    schema = StructType()
+    for name in reversed(names):
+        schema = StructType([StructField(name, schema)])
+    return reduce(getitem, names, F.from_json(text, schema, STRICT_JSON)).isNotNull()
+
+
 def json_type(text: Column) -> Column:
     """The type of well-formed JSON: object, array, string, number, boolean or null."""
     first = F.substring(F.ltrim(text, F.lit(_JSON_WHITE_SPACE)), 1, 1)

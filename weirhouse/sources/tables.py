@@ -9,7 +9,6 @@ Several jobs may append to a table at once. Run nothing else on a table while it
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -22,7 +21,8 @@ from pyspark.sql.types import StructType
 from weirhouse.functions.nested import quoted
 from weirhouse.operators.joins import lookup, salted_lookup
 from weirhouse.session import checkpoint
-from weirhouse.sources.paths import OwnFolder, SharedPath
+from weirhouse.sources.paths import SharedPath
+from weirhouse.sources.rewrites import RewriteNotes, StagedRewrite
 
 FILE_FORMATS = ("parquet", "orc")
 
@@ -34,9 +34,10 @@ _ONE_TASK_PER_FILE = {
 log = logging.getLogger(__name__)
 
 
-def sql_text(text: object) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _sql_literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Layout(NamedTuple):
@@ -51,9 +52,12 @@ class Layout(NamedTuple):
         """Whether Spark's streaming file sink lists the files, which hides all others."""
         return (self.folder / "_spark_metadata").exists()
 
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in the table's order."""
+        return rows.selectExpr(*map(quoted, self.columns))
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.selectExpr(*map(quoted, self.columns))
-        return ordered.write.format(self.table_format).partitionBy(self.partition_by)
+        return self.fitted(rows).write.format(self.table_format).partitionBy(self.partition_by)
 
 
 class Namespace:
@@ -66,9 +70,8 @@ class Namespace:
         self.table_format = table_format
 
     def create(self) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {sql_text(self.folder)}"
-        )
+        location = _sql_literal(self.folder)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
 
     def table(self, name: str) -> Table:
         return Table(self, name)
@@ -90,39 +93,37 @@ class Table:
         self.work_folder = namespace.folder / "_work" / name
         self._namespace = namespace
         self._home = namespace.folder / name
+        self._rewrites = RewriteNotes(self.work_folder / "rewrites")
 
     def exists(self) -> bool:
         """Whether the table exists. Files that the catalog has forgotten are registered again."""
         if self.spark.catalog.tableExists(self.name):
             return True
-        if not any(self._home.data_files()):
+        if rewrite := self._rewrites.unfinished():
+            staged = self.spark.read.parquet(str(rewrite.folder))
+            self._register(staged.schema, rewrite.partition_by)
+        elif any(self._home.data_files()):
+            self._namespace.create()
+            self.spark.catalog.createTable(
+                self.name, str(self._home), self._namespace.table_format, mergeSchema="true"
+            )
+        else:
             return False
-        self._namespace.create()
-        self.spark.catalog.createTable(
-            self.name, str(self._home), self._namespace.table_format, mergeSchema="true"
-        )
         self._refresh(self.layout())
         return True
 
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
         """Create the namespace and an empty table, unless they exist."""
         if not self.exists():
-            self._namespace.create()
-            self._home.make_folder()
-            partitions = ", ".join(map(quoted, partition_by))
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()})"
-                f" USING {self._namespace.table_format} LOCATION {sql_text(self._home)}"
-                + (f" PARTITIONED BY ({partitions})" if partitions else "")
-            )
+            self._register(schema, partition_by)
         return self
 
     def layout(self) -> Layout:
         """Ask the catalog how the table is stored."""
-        lines = [row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()]
+        self._require_exists()
         # The description has the columns first, then sections that each begin with a heading.
-        sections = {"": (section := {})}
-        for name, value in lines:
+        sections = {"columns": (section := {})}
+        for name, value, _ in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect():
             if name.startswith("# ") and not value:
                 sections[name] = section = {}
             elif name and name != "# col_name":
@@ -132,38 +133,40 @@ class Table:
             SharedPath(self.spark, details["Location"]),
             details["Provider"].lower(),
             list(sections.get("# Partition Information", ())),
-            list(sections[""]),
+            list(sections["columns"]),
         )
 
     def read(self) -> DataFrame:
         """The rows as of now. A rewrite that stopped half-way reads as if it had finished."""
-        if not self.exists():
-            raise LookupError(f"Table {self.name} does not exist.")
+        self._require_exists()
         self.spark.catalog.refreshTable(self.name)
         stored = self.spark.table(self.name)
-        unfinished = self._unfinished_rewrite()
-        if unfinished is None:
+        rewrite = self._rewrites.unfinished()
+        if rewrite is None:
             return stored
-        staged = self.spark.read.schema(stored.schema).parquet(str(unfinished.folder))
-        partition_by = self.layout().partition_by
-        if not partition_by:
+        staged = self.spark.read.parquet(str(rewrite.folder))
+        if not rewrite.partition_by:
             return staged
-        replaced = staged.select(*partition_by).distinct()
-        return lookup(stored, replaced, partition_by, "left_anti").unionByName(staged)
+        replaced = staged.select(*rewrite.partition_by).distinct()
+        return lookup(stored, replaced, rewrite.partition_by, "left_anti").unionByName(staged)
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream, for a table that is only ever appended to."""
+        self._require_exists()
+        return self.spark.readStream.table(self.name)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Build the table anew, schema included, from ``rows`` that do not depend on it."""
         self._namespace.create()
+        if rewrite := self._rewrites.unfinished():
+            self._rewrites.mark_done(rewrite)
         (
             rows.write.format(self._namespace.table_format)
             .mode("overwrite")
-            .options(path=str(self._home), overwriteSchema="true")
+            .options(path=str(self._home), overwriteSchema="true", partitionOverwriteMode="STATIC")
             .partitionBy(list(partition_by))
             .saveAsTable(self.name)
         )
-        unfinished = self._unfinished_rewrite()
-        if unfinished is not None:
-            self._applied(unfinished.change_id).write_text("")
         return self
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -171,25 +174,20 @@ class Table:
 
         ``rows`` must not depend on this table; ``rewrite`` is for those that do.
         """
-        layout = self.layout()
-        writer = layout.writer(rows).mode("overwrite")
-        if layout.partition_by:
-            self._require_no_sink_log(layout)
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.save(str(layout.folder))
-        self._refresh(layout)
+        self.finish_rewrite()
+        self._overwrite(rows, self.layout())
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add ``rows``. A second call with the same ``change_id`` adds nothing twice."""
         change_id = change_id or uuid.uuid4().hex
+        self.finish_rewrite()
         layout = self.layout()
         if layout.table_format in FILE_FORMATS:
-            self._require_no_sink_log(layout)
+            self.require_shared(layout)
             staged = self.work_folder / "appends" / change_id
             if not (staged / "_WRITTEN").exists():
-                layout.writer(rows).mode("overwrite").save(
-                    str(staged), partitionOverwriteMode="static"
-                )
+                writer = layout.writer(rows).option("partitionOverwriteMode", "STATIC")
+                writer.mode("overwrite").save(str(staged))
                 (staged / "_WRITTEN").write_text("")
             for file in staged.data_files():
                 (staged / file).move_to(layout.folder / file)
@@ -211,21 +209,29 @@ class Table:
         """
         change_id = change_id or uuid.uuid4().hex
         self.finish_rewrite()
-        if self._applied(change_id).exists():
+        if self._rewrites.is_done(change_id):
             return
-        staging = OwnFolder(self.work_folder / "rewrites")
+        layout = self.layout()
+        if layout.partition_by:
+            self.require_shared(layout)
+        rows = layout.fitted(change(self.read()))
+        staging = self._rewrites.new_staging_folder()
         try:
-            rows = change(self.read())
             rows.write.mode("append").parquet(str(staging.path))
             if audit is not None:
                 audit(self.spark.read.schema(rows.schema).parquet(str(staging.path)))
         except Exception:
             staging.remove()
             raise
-        self._last_rewrite.write_text(json.dumps([change_id, staging.name]))
-        self._publish(_Rewrite(change_id, staging.path), rows.schema)
+        self._publish(self._rewrites.begin(change_id, staging, layout.partition_by), layout)
         staging.remove()
 
+    def finish_rewrite(self) -> None:
+        """Publish the rewrite that an earlier run wrote out but did not finish, if there is one."""
+        if rewrite := self._rewrites.unfinished():
+            self._publish(rewrite, self.layout())
+            log.warning("Finished a stopped rewrite; %s is no longer needed.", rewrite.folder)
+
     def delete_matching(self, keys: DataFrame) -> None:
         """Delete the rows that equal one of the distinct ``keys`` in its columns.
 
@@ -236,7 +242,6 @@ class Table:
             self.rewrite(lambda stored: salted_lookup(stored, keys, keys.columns, "left_anti"))
             return
 
-        self.finish_rewrite()
         marked = salted_lookup(self.read(), keys.withColumn("_match", F.lit(1)), keys.columns)
         share = (F.count("_match") / F.count("*")).alias("_share")
         touched = checkpoint(marked.groupBy(*partition_by).agg(share).where("_share > 0"))
@@ -251,67 +256,59 @@ class Table:
         for emptied in touched.where("_share = 1").drop("_share").collect():
             self._empty_partition(emptied.asDict())
 
-    def _empty_partition(self, values: Mapping[str, object]) -> None:
-        partition = ", ".join(
-            f"{quoted(column)} = {'NULL' if value is None else sql_text(value)}"
-            for column, value in values.items()
-        )
-        nulls = ", ".join("NULL" for column in self.layout().columns if column not in values)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false"
-        )
-
     def add_text_columns(self, names: Sequence[str]) -> None:
         """Widen the table. Rows stored before read as null in the new columns."""
         columns = ", ".join(f"{quoted(name)} STRING" for name in names)
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
 
-    def finish_rewrite(self) -> None:
-        """Publish the rewrite that an earlier run wrote out but did not finish, if there is one."""
-        unfinished = self._unfinished_rewrite()
-        if unfinished is not None:
-            schema = self.spark.read.parquet(str(unfinished.folder)).schema
-            self.create(schema)._publish(unfinished, schema)
-            log.warning("Finished a stopped rewrite; %s is no longer needed.", unfinished.folder)
-
-    @property
-    def _last_rewrite(self) -> SharedPath:
-        return self.work_folder / "last-rewrite.json"
-
-    def _applied(self, change_id: str) -> SharedPath:
-        return self.work_folder / "applied" / change_id
-
-    def _unfinished_rewrite(self) -> _Rewrite | None:
-        note = self._last_rewrite.read_text() if self._last_rewrite.exists() else ""
-        if not note:
-            return None
-        change_id, folder = json.loads(note)
-        if self._applied(change_id).exists():
-            return None
-        return _Rewrite(change_id, self.work_folder / "rewrites" / folder)
-
-    def _publish(self, rewrite: _Rewrite, schema: StructType) -> None:
+    def require_shared(self, layout: Layout) -> None:
+        """Refuse to add or replace files that readers of the table would not see."""
+        if layout.has_sink_log():
+            raise ValueError(
+                f"{self.name} belongs to the stream that created it, and readers would not see"
+                " other writes. Ingest with shared=True into tables that several jobs change."
+            )
+
+    def _require_exists(self) -> None:
+        if not self.exists():
+            raise LookupError(f"Table {self.name} does not exist.")
+
+    def _register(self, schema: StructType, partition_by: Sequence[str]) -> None:
+        self._namespace.create()
+        self._home.make_folder()
+        partitions = ", ".join(map(quoted, partition_by))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()})"
+            f" USING {self._namespace.table_format} LOCATION {_sql_literal(self._home)}"
+            + (f" PARTITIONED BY ({partitions})" if partitions else "")
+        )
+
+    def _overwrite(self, rows: DataFrame, layout: Layout) -> None:
+        writer = layout.writer(rows).mode("overwrite")
+        if layout.partition_by:
+            self.require_shared(layout)
+            writer = writer.option("partitionOverwriteMode", "DYNAMIC")
+        writer.save(str(layout.folder))
+        self._refresh(layout)
+
+    def _publish(self, rewrite: StagedRewrite, layout: Layout) -> None:
         # Copying file by file keeps the sizes and the order that the change chose.
         copier = self.spark.newSession()
         for setting, value in _ONE_TASK_PER_FILE.items():
             copier.conf.set(setting, value)
-        self.overwrite(copier.read.schema(schema).parquet(str(rewrite.folder)))
-        self._applied(rewrite.change_id).write_text("")
+        schema = self.spark.table(self.name).schema
+        self._overwrite(copier.read.schema(schema).parquet(str(rewrite.folder)), layout)
+        self._rewrites.mark_done(rewrite)
+
+    def _empty_partition(self, values: Mapping[str, object]) -> None:
+        partition = ", ".join(f"{quoted(name)} = {_sql_literal(v)}" for name, v in values.items())
+        nulls = ", ".join("NULL" for column in self.layout().columns if column not in values)
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false"
+        )
 
     def _refresh(self, layout: Layout) -> None:
         if layout.partition_by and layout.table_format in FILE_FORMATS:
             self.spark.catalog.recoverPartitions(self.name)
         else:
             self.spark.catalog.refreshTable(self.name)
-
-    def _require_no_sink_log(self, layout: Layout) -> None:
-        if layout.has_sink_log():
-            raise ValueError(
-                f"{self.name} belongs to one stream, and readers would not see other writes."
-                " Ingest with shared=True into tables that several jobs change."
-            )
-
-
-class _Rewrite(NamedTuple):
-    change_id: str
-    folder: SharedPath

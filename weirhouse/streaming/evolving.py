@@ -7,14 +7,15 @@ A column's name follows from its path alone, so a restart needs nothing but the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.nested import field_types, flattened, leaf_types, plain_name
+from weirhouse.functions.payloads import holds_object
 from weirhouse.operators.messages import parse, record_columns, value_text, with_record, with_texts
 from weirhouse.operators.shapes import fields_by_shape
 from weirhouse.schemas import STORED_USER
@@ -42,25 +43,34 @@ def start_evolving_ingest(
     A sender that makes up names without end cannot widen the table beyond ``max_extra_columns``.
     The rows of a batch whose fields do not all fit keep their whole text in ``overflow_json``.
     """
-    no_text = F.lit(None).cast("string")
-    table.create(parse(messages, schema, *_ORIGIN).withColumn(OVERFLOW, no_text).schema)
+    table.create(parse(messages, schema, *_ORIGIN).withColumn(OVERFLOW, F.lit("")).schema)
 
     def widen_and_append(batch: DataFrame, change_id: str) -> None:
         leaves = undeclared_leaves(batch, schema).take(max_extra_columns + 1)
         sent = {extra_column(names): names for (names,) in leaves}
         extras = _widen(table, list(sent), max_extra_columns)
-        paths = {column: sent[column] for column in extras if column in sent}
-        readable_text = F.when(F.col("record").isNotNull(), value_text())
-        rows = (
-            with_texts(with_record(batch, schema), readable_text, paths)
-            .withColumns({column: no_text for column in extras if column not in sent})
-            .withColumn(OVERFLOW, readable_text if len(paths) < len(sent) else no_text)
-        )
-        table.append(rows.select(*_ORIGIN, *record_columns(schema), OVERFLOW, *extras), change_id)
+        table.append(_wide_rows(batch, schema, extras, sent), change_id)
 
     return for_each_batch(messages, position_of(table), widen_and_append, every=every)
 
 
+def _wide_rows(
+    batch: DataFrame, schema: StructType, extras: Sequence[str], sent: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The batch as rows of a table with the ``extras``. ``sent`` has the batch's own, by path."""
+    json = F.when(F.col("record").isNotNull(), value_text())
+    paths = {column: sent[column] for column in extras if column in sent}
+    values = dict.fromkeys([OVERFLOW, *extras], F.lit(None).cast("string"))
+    for column, names in paths.items():
+        # Where a message has an object instead, its members have columns of their own.
+        is_object = F.col(column).startswith("{") & holds_object(json, names)
+        values[column] = F.when(~is_object, F.col(column))
+    if len(paths) < len(sent):
+        values[OVERFLOW] = json
+    rows = with_texts(with_record(batch, schema), json, paths).withColumns(values)
+    return rows.select(*_ORIGIN, *record_columns(schema), *values)
+
+
 def _widen(table: Table, wanted: Sequence[str], limit: int) -> list[str]:
     """Add as many of the ``wanted`` columns as fit, and return all extra columns of the table."""
     stored = [column for column in table.layout().columns if column.startswith(EXTRA_PREFIX)]

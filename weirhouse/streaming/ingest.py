@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from weirhouse.sources.feeds import raw_chart_rows, with_chart_columns
 from weirhouse.sources.tables import Table
 from weirhouse.sources.topics import Broker
 from weirhouse.sources.warehouse import Warehouse
-from weirhouse.streaming.sinks import append_stream, await_all
+from weirhouse.streaming.sinks import append_stream, run_side_by_side
 
 
 def start_user_ingest(
@@ -102,12 +103,12 @@ def ingest_topics(
     Blocks until the streams end, and returns the tables in the order of ``subscriptions``.
     """
     topics = [subscription.topic for subscription in subscriptions]
-    tables, queries = [], []
+    tables, starts = [], []
     for flow, broker, topic in subscriptions:
         table = warehouse.topic_table(topic if topics.count(topic) == 1 else f"{flow}/{topic}")
         tables.append(table)
-        queries.append(FLOWS[flow].start(broker.subscribe(topic), table, every=every))
-    await_all(queries)
+        starts.append(partial(FLOWS[flow].start, broker.subscribe(topic), table, every=every))
+    run_side_by_side(starts)
     return tables
 
 

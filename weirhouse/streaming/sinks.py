@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,7 @@ def append_stream(
     layout = table.create(rows.schema, partition_by).layout()
     position = position_of(table, feed)
     if layout.table_format in FILE_FORMATS and (shared or not _sink_may_own(layout, position)):
+        table.require_shared(layout)
         return for_each_batch(rows, position, table.append, every=every)
     writer = _writer(rows, position, every).format(layout.table_format)
     return writer.toTable(table.name, partitionBy=layout.partition_by or None)
@@ -135,15 +136,15 @@ def partitions_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).isin([value for (value,) in rows.select(column).distinct().collect()])
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for streams that run side by side. If one fails, stop the others and raise."""
-    try:
-        running = list(queries)
+def run_side_by_side(starts: Iterable[Callable[[], StreamingQuery]]) -> None:
+    """Start several streams and wait for all. If one fails, stop the others and raise."""
+    with ExitStack() as cleanup:
+        running = []
+        for start in starts:
+            running.append(start())
+            cleanup.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
 
 
 def _writer(rows: DataFrame, position: SharedPath, every: str | None) -> DataStreamWriter:

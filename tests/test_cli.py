@@ -74,6 +74,32 @@ def test_every_stream_starts_and_resumes(run, tmp_path, job):
     assert list(tmp_path.glob("warehouse/*/_work/t*/positions/*/commits/1"))
 
 
+def test_jobs_with_further_inputs(spark, run, stored, datasets):
+    def table(name):
+        return datasets / "sf0.001" / f"{name}.parquet"
+
+    users = spark.read.parquet(str(table("user_records")))
+    run("publish", table("user_records"), "--topic", "people", "--key", "uid")
+    run("ingest-feed", "people", "uid string, address struct<country string>")
+    assert stored("raw/people").where("msg_key <=> uid").count() == users.count()
+
+    run("mark-users", "--topic", "people", "--table", "people")
+    assert stored("raw_marts/people_verdicts").select("verdict").distinct().first() == ("known",)
+
+    for load_number in (1, 2):
+        run("replay", "--topic", "people", "--load-number", load_number)
+    assert stored("raw/people_by_position").count() == users.count()
+
+    run("refresh-marts", "--table", "people_by_position", "--staging-view")
+    run("merge-users", table("user_records"))
+    merged = stored("raw_marts/dim_users").dropna(subset="uid")
+    assert merged.count() == merged.distinct().count() > 0
+
+    run("match-calls", table("api_requests"), table("api_responses"))
+    calls = spark.read.parquet(str(table("api_requests"))).count()
+    assert stored("raw_marts/call_matches").select("request_id").distinct().count() == calls
+
+
 def test_a_report_is_listed_and_can_be_written_out(spark, run, datasets, tmp_path, capsys):
     run("list")
     assert "geo_rollup" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def test_daily_and_weekly_users(spark, data_dir):
     estimates = {row[:2]: row[2:] for row in approx_rolling_users(spark, data_dir).collect()}
     assert estimates.keys() == exact.keys()
     for (topic, day), uids in exact.items():
-        week = {u for (t, d), us in exact.items() if t == topic and 0 <= (day - d).days < 7 for u in us}
+        week = {uid for back in range(7) for uid in exact.get((topic, day - timedelta(back)), [])}
         assert estimates[topic, day] == (len(uids), roughly(len(set(uids))), roughly(len(week)))
 
 

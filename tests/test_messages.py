@@ -34,7 +34,8 @@ def test_a_mistyped_value_spoils_no_other_field(spark):
 
 
 def test_text_takes_any_value_and_keeps_leading_zeros(spark):
-    record = {"uid": True, "date_of_birth": "1990-01-02", "address": {"zip_code": 501, "city": "01"}}
+    address = {"zip_code": 501, "city": "01"}
+    record = {"uid": True, "date_of_birth": "1990-01-02", "address": address}
     assert filled_fields(spark, STORED_USER, record) == [
         {"uid": "true", "date_of_birth": date(1990, 1, 2), "zip_code": "501", "city": "01"}
     ]

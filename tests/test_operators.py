@@ -130,7 +130,8 @@ def test_sessions_do_not_depend_on_how_events_are_batched(spark, chance):
 
     earlier = merge_spans(spans(times[:70]), ["key"], gap)
     found = merge_spans(earlier.union(spans(times[70:])), ["key"], gap).toArrow().to_pylist()
-    assert bag([row.values() for row in found]) == bag([("k", s[0], s[-1], len(s)) for s in sessions])
+    expected = [("k", session[0], session[-1], len(session)) for session in sessions]
+    assert bag([row.values() for row in found]) == bag(expected)
 
 
 @pytest.mark.parametrize("base", [0, 2**31 - 10])

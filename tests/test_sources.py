@@ -4,6 +4,7 @@ import io
 import json
 import re
 import urllib.error
+import uuid
 from collections import Counter
 from datetime import date
 from itertools import count
@@ -68,7 +69,9 @@ def test_kafka_is_asked_for_durable_writes_and_the_whole_backlog(spark):
 
 
 def test_kafka_records_read_as_messages(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    columns = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     places = [(0, 1), (1, 0), (1, 1)]
     messages = from_kafka(frame(spark, columns, [(None, b"{}", "t", *p, MONDAY) for p in places]))
     assert messages.dtypes == frame(spark, schemas.MESSAGE, []).dtypes
@@ -155,7 +158,8 @@ def test_http_get_gives_up_on_slow_answers_and_other_schemes(_):
 def test_generated_users_depend_on_the_seed_alone(spark):
     one, many = (generate_users(spark, 200, partitions=n).collect() for n in (1, 7))
     assert one == many
-    assert not {row.uid for row in one} & {row.uid for row in generate_users(spark, 200, 2).collect()}
+    reseeded = generate_users(spark, 200, seed=2).collect()
+    assert not {row.uid for row in one} & {row.uid for row in reseeded}
     with pytest.raises(ValueError):
         generate_users(spark, 0)
 
@@ -175,7 +179,7 @@ def test_generated_users_have_the_form_and_spread_of_real_ones(spark, datasets):
     assert len({u.uid for u in users}) == len(users)
     for u in users:
         assert None not in u and "" not in u
-        assert re.fullmatch(r"\w{8}-\w{4}-4\w{3}-[89ab]\w{3}-\w{12}".replace(r"\w", "[0-9a-f]"), u.uid)
+        assert u.uid == str(uuid.UUID(u.uid, version=4))
         assert u.email == f"{u.username}@example.com"
         assert u.username == f"{u.first_name}.{u.last_name.lower()}"
         assert re.fullmatch(r"\d{9} \d{5}", f"{u.social_insurance_number} {u.zip_code}")

@@ -52,7 +52,13 @@ def test_a_new_catalog_finds_the_tables_again(spark, tmp_path, table_format, par
 def test_an_append_that_stopped_is_completed_once(spark, warehouse, partition_by):
     rows = frame(spark, COLUMNS, ROWS).repartition(3)
     table = warehouse.raw.table("t").create(rows.schema, partition_by)
-    with stopped_after(SharedPath, "move_to"):
+
+    def move_one_and_stop(staged, folder):
+        file = next(staged.data_files())
+        (staged / file).move_to(folder / file)
+        raise OSError
+
+    with mock.patch.object(SharedPath, "move_data_into", move_one_and_stop), pytest.raises(OSError):
         table.append(rows, "first")
     for _ in range(2):
         table.append(rows, "first")

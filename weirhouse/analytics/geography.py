@@ -11,12 +11,10 @@ from weirhouse.functions.sketches import distinct_sketch
 from weirhouse.functions.text import lower, squeeze_white_space
 from weirhouse.functions.unicode import composed
 from weirhouse.operators.joins import union_all
-from weirhouse.operators.subtotals import subtotals
 from weirhouse.schemas import LAT_RANGE, LNG_RANGE
 from weirhouse.sources.datasets import read_table
 
 _PLACE = ("country", "state", "city")
-_GEO_LEVELS = {0b000: "city", 0b001: "state", 0b011: "country", 0b111: "total"}
 
 
 def counts_by_place(users: DataFrame) -> DataFrame:
@@ -24,19 +22,24 @@ def counts_by_place(users: DataFrame) -> DataFrame:
 
     ``geo_level`` tells a subtotal from a place that is null in the data.
     """
-    places = users.select("uid", "address.*")
-    counts = subtotals(places, _PLACE, _GEO_LEVELS, "uid", {"row_count": F.count("*")})
-    # No rows give no subtotals, but an empty table still has a total.
+    level = F.lit([*reversed(_PLACE), "total"])[F.bit_count(F.grouping_id())]
+    levels = (
+        users.select("uid", "address.*")
+        .rollup(*_PLACE)
+        .agg(
+            level.alias("geo_level"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("uid").alias("distinct_users"),
+        )
+    )
+    # A rollup of no rows has no total, so an empty table gets one of its own.
     empty_total = users.agg(
-        F.lit(max(_GEO_LEVELS)).alias("rolled_up"), F.count("*").alias("row_count")
+        F.lit("total").alias("geo_level"),
+        F.count("*").alias("row_count"),
+        F.lit(0).alias("distinct_users"),
     ).where(F.col("row_count") == 0)
-    level_names = F.map_from_arrays(F.lit(list(_GEO_LEVELS)), F.lit(list(_GEO_LEVELS.values())))
-    return union_all(counts, empty_total).select(
-        level_names[F.col("rolled_up")].alias("geo_level"),
-        *_PLACE,
-        "row_count",
-        F.zeroifnull("members").alias("distinct_users"),
-    )
+    columns = "geo_level", *_PLACE, "row_count", "distinct_users"
+    return union_all(levels, empty_total).select(*columns)
 
 
 def merged_countries(users: DataFrame) -> DataFrame:

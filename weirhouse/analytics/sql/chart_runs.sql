@@ -1,7 +1,8 @@
 WITH entries AS (
     SELECT chart_name, chart_date, artist_and_title, min(pos) AS pos,
         dense_rank() OVER (PARTITION BY chart_name ORDER BY chart_date)
-            - row_number() OVER (PARTITION BY chart_name, artist_and_title ORDER BY chart_date) AS run,
+            - row_number() OVER (PARTITION BY chart_name, artist_and_title ORDER BY chart_date)
+            AS run,
         chart_date = max(chart_date) OVER (PARTITION BY chart_name) AS in_last_edition
     FROM chart_rows
     GROUP BY chart_name, chart_date, artist_and_title

@@ -1,6 +1,7 @@
 SELECT country,
-    CAST(row_number() OVER (PARTITION BY country ORDER BY count(DISTINCT uid) DESC, title) AS INTEGER)
-        AS title_rank,
+    CAST(row_number() OVER (
+        PARTITION BY country ORDER BY count(DISTINCT uid) DESC, title
+    ) AS INTEGER) AS title_rank,
     title, count(DISTINCT uid) AS user_count
 FROM ({{flat_raw_users}})
 WHERE uid IS NOT NULL AND country IS NOT NULL AND title IS NOT NULL

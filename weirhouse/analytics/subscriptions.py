@@ -11,7 +11,7 @@ from weirhouse.functions.times import micros, micros_between, utc_day
 from weirhouse.operators.messages import message_day
 from weirhouse.operators.ranking import latest
 from weirhouse.operators.sequences import previous
-from weirhouse.operators.subtotals import subtotals
+from weirhouse.operators.subtotals import cube_with_members
 from weirhouse.plans.dimensions import state_changes
 from weirhouse.schemas import ACTIVE, STATUSES, TIME_ORDER
 from weirhouse.sources.datasets import read_table, user_log
@@ -31,9 +31,8 @@ def subscribers_by_terms(users: DataFrame) -> DataFrame:
         "active": F.count_if(F.col("status") == ACTIVE),
         "with_status": F.count_if(F.col("status").isin(*STATUSES)),
     }
-    all_subsets = range(2 ** len(TERMS_OF_SUBSCRIPTION))
     subscribers = users.select("uid", "subscription.*")
-    return subtotals(subscribers, TERMS_OF_SUBSCRIPTION, all_subsets, "uid", counts).select(
+    return cube_with_members(subscribers, TERMS_OF_SUBSCRIPTION, "uid", counts).select(
         "rolled_up",
         *TERMS_OF_SUBSCRIPTION,
         "row_count",

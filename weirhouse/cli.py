@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from weirhouse import catalogue
 from weirhouse.functions.nested import plain_name
@@ -20,6 +21,7 @@ from weirhouse.plans.marts import Marts
 from weirhouse.quality.users import FAILURES, check_dimension
 from weirhouse.schemas import CHART_TOPIC, USER_TOPIC
 from weirhouse.session import build_session
+from weirhouse.sources.datasets import stream_files
 from weirhouse.sources.feeds import deleted_uids
 from weirhouse.sources.services import HttpService, RecordedService, Service, requests_for
 from weirhouse.sources.synthetic import generate_users
@@ -28,12 +30,14 @@ from weirhouse.sources.topics import Broker, FileBroker, KafkaBroker
 from weirhouse.sources.warehouse import TABLE_FORMATS, Warehouse
 from weirhouse.streaming import (
     bursts,
+    calls,
     counts,
     cutoff,
     dumps,
     evolving,
     increments,
     ingest,
+    known_users,
     quarantine,
     repeats,
     upserts,
@@ -227,6 +231,34 @@ def _ingest_topics(run: Run) -> None:
     ingest.ingest_topics(subscriptions, run.warehouse, every=run.args.every)
 
 
+@_command(
+    "ingest-feed", _option("topic"), _option("schema", help="as DDL: 'id int, at date'"), _EVERY
+)
+def _ingest_feed(run: Run) -> None:
+    """Ingest a topic under any declared schema."""
+    args = run.args
+    messages, table = run.broker.subscribe(args.topic), run.warehouse.topic_table(args.topic)
+    schema = StructType.fromDDL(args.schema)
+    ingest.start_feed_ingest(messages, table, schema, every=args.every).awaitTermination()
+
+
+@_command("mark-users", _RAW_TABLE, _USER_TOPIC, _EVERY)
+def _mark_users(run: Run) -> None:
+    """Mark a topic's users as new, known or moved against a raw table."""
+    args = run.args
+    table = run.warehouse.marts.table(plain_name(args.topic) + "_verdicts")
+    messages, users = run.broker.subscribe(args.topic), run.raw_table.read()
+    known_users.start_known_user_lookup(messages, users, table, every=args.every).awaitTermination()
+
+
+@_command("match-calls", _option("requests"), _option("responses"), _EVERY)
+def _match_calls(run: Run) -> None:
+    """Match the API requests and responses that arrive in two Parquet folders."""
+    sides = (stream_files(run.spark, path) for path in (run.args.requests, run.args.responses))
+    tables = run.warehouse.raw.table(calls.EVENTS), run.warehouse.marts.table(calls.MATCHES)
+    calls.start_call_matching(*sides, *tables, every=run.args.every).awaitTermination()
+
+
 @_command("replay", _option("--load-number", type=int, default=1), _USER_TOPIC, _EVERY)
 def _replay(run: Run) -> None:
     """Ingest users with their log position; raise the load number after losing the position."""

@@ -17,12 +17,13 @@ _SHARED_PARTS = Path(__file__).parent / "sources" / "sql"
 def expected_sql(query: Callable) -> str | None:
     """The SQL for ``query``, or ``None`` if SQL cannot state its result."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return _assembled(file) if file.exists() else None
+    return read_sql(file) if file.exists() else None
 
 
-def _assembled(file: Path) -> str:
+def read_sql(file: Path) -> str:
+    """The statement in ``file``, with its shared parts filled in."""
     return re.sub(
         r"\{\{(\w+)\}\}",
-        lambda part: _assembled(_SHARED_PARTS / f"{part[1]}.sql"),
+        lambda part: read_sql(_SHARED_PARTS / f"{part[1]}.sql"),
         file.read_text(encoding="utf-8").strip(),
     )

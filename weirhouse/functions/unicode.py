@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ``_composed`` travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from weirhouse.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def composed(text: Column) -> Column:

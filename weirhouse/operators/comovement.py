@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from functools import partial
@@ -10,13 +9,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# The summing step travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from weirhouse.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _SUMS = ("both", "either", "a", "b", "aa", "bb", "ab")
 _PAIR_SUMS = pa.schema(

@@ -8,21 +8,18 @@ that it happens to hold, which saves passes without any shuffle.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import salted_lookup
-from weirhouse.session import checkpoint
+from weirhouse.session import checkpoint, ship_with_tasks
 
-# The collapsing step travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _EDGES_HELD_AT_ONCE = 1_000_000
 

@@ -36,7 +36,8 @@ def rank_descending(rows: DataFrame, score: str, name: str) -> DataFrame:
     Equals ``rank()`` over all rows, without sorting them in one task. Reads ``rows`` more than
     once, so checkpoint them if they are costly.
     """
-    ties = rows.groupBy(score).count().withColumn("_negated", -F.col(score))
-    ahead = Sequences.by_blocks(ties, [], "_negated").scan(ahead=sum_before(F.col("count")))
+    one_sequence = {"_all": F.lit(0), "_negated": -F.col(score)}
+    ties = rows.groupBy(score).count().withColumns(one_sequence)
+    ahead = Sequences.by_ranges(ties, "_all", ["_negated"]).scan(ahead=sum_before(F.col("count")))
     ranks = ahead.rows.select(score, (F.col("ahead") + 1).alias(name))
     return salted_lookup(rows, ranks, [score])

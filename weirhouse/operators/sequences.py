@@ -78,7 +78,7 @@ class Sequences:
     def by_blocks(
         cls, rows: DataFrame, keys: Sequence[str], position: str, block_bits: int = _BLOCK_BITS
     ) -> Sequences:
-        """Slice by fixed blocks of an integer ``position`` that rarely repeats, like an offset."""
+        """Slice by fixed blocks of a mostly consecutive ``position``, such as an offset."""
         sliced = rows.withColumn(_SLICE, F.shiftright(position, block_bits))
         return cls(sliced, tuple(keys), (position,))
 

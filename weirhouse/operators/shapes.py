@@ -8,16 +8,14 @@ field by field.
 from __future__ import annotations
 
 import re
-import sys
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.messages import value_text
+from weirhouse.session import ship_with_tasks
 
-# ``_fields_of`` travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _FIELD_OR_BRACKET = re.compile(r"(?:`((?:[^`]|``)*)`|(\w+)): ([A-Z]+)|([<>])")
 

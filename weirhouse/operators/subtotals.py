@@ -1,42 +1,39 @@
-"""Rollups and cubes with an exact count of distinct members at every level."""
+"""Cubes with an exact count of distinct members in every cell."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def subtotals(
-    rows: DataFrame,
-    dimensions: Sequence[str],
-    levels: Iterable[int],
-    member: str,
-    counts: Mapping[str, Column],
+def cube_with_members(
+    rows: DataFrame, categories: Sequence[str], member: str, counts: Mapping[str, Column]
 ) -> DataFrame:
-    """Additive ``counts`` and the distinct non-null ``members`` per group of each level.
+    """Additive ``counts`` and the distinct non-null ``members`` for each subset of ``categories``.
 
-    A level is a bit mask of the dimensions that it leaves out, the last being bit 0, as in
-    ``grouping_id``. It is returned as ``rolled_up``.
+    ``rolled_up`` is a bit mask of the categories that a row leaves out, as ``grouping_id`` is.
 
-    ``cube`` with a distinct count shuffles every member once per level. Here a member's rows are
-    first reduced to its distinct groups, of which there are no more than the result has rows.
-    Those meet in one task, where the levels are spread and reduced again without a shuffle.
+    ``cube`` with a distinct count shuffles every member once per subset. Here a member is first
+    reduced to the combinations that it has, which are few however many rows it has. Those meet in
+    one task, where the subsets are spread and reduced again without a shuffle. For columns with
+    many values, such as cities, use ``cube`` itself.
     """
     totals = [F.sum(name).alias(name) for name in counts]
+    subsets = F.sequence(F.lit(0), F.lit(2 ** len(categories) - 1))
     blanked = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(dimensions))
+        for bit, name in enumerate(reversed(categories))
     }
     return (
-        rows.groupBy(member, *dimensions)
+        rows.groupBy(member, *categories)
         .agg(*(count.alias(name) for name, count in counts.items()))
         .repartition(member)
-        .withColumn("rolled_up", F.explode(F.lit(list(levels))))
+        .withColumn("rolled_up", F.explode(subsets))
         .withColumns(blanked)
-        .groupBy(member, "rolled_up", *dimensions)
+        .groupBy(member, "rolled_up", *categories)
         .agg(*totals)
-        .groupBy("rolled_up", *dimensions)
+        .groupBy("rolled_up", *categories)
         .agg(*totals, F.count(member).alias("members"))
     )

@@ -63,7 +63,7 @@ class Marts:
         return self._warehouse.staging.define_view(STAGING, f"SELECT * FROM {raw.name}")
 
     def dimension_counts(self) -> DataFrame:
-        """The stored dimension's rows and distinct users per country, to reconcile the fact with."""
+        """The stored dimension's rows and distinct users per country, to check the fact by."""
         return (
             self.dimension.read()
             .groupBy("country")

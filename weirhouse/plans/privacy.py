@@ -12,7 +12,7 @@ from weirhouse.operators.constants import constant_table
 from weirhouse.operators.joins import salted_lookup, side_by_side, union_all
 from weirhouse.plans.marts import Marts, rows_per_country
 from weirhouse.schemas import USER_TOPIC
-from weirhouse.session import checkpoint
+from weirhouse.session import checkpoint, written
 from weirhouse.sources.datasets import read_table, user_log
 from weirhouse.sources.feeds import deleted_uids
 from weirhouse.sources.tables import Table
@@ -69,7 +69,7 @@ def erase(raw: Table, uids: DataFrame, marts: Marts) -> DataFrame:
     table only the partitions that hold such rows are rewritten. Let the table's stream finish its
     batch and stop first. Topics, archives and other tables are not changed.
     """
-    unwanted = checkpoint(uids.select("uid").dropna().distinct())
+    unwanted = written(uids.select("uid").dropna().distinct())
 
     def rows_of_unwanted(rows: DataFrame) -> DataFrame:
         return salted_lookup(rows, unwanted, ["uid"], "left_semi")

@@ -33,7 +33,7 @@ def publish_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``user_records``, and return each message read back, as text and flattened."""
     broker = scratch_broker(spark)
     publish_rows(read_table(spark, data_dir, "user_records"), broker, USER_TOPIC)
-    return flattened(parse(broker.read(USER_TOPIC), SENT_USER, *_wire_form()))
+    return flattened(parse(broker.read(USER_TOPIC), SENT_USER, *_wire_form(), non_finite=True))
 
 
 def publish_users_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

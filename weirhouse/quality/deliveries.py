@@ -53,10 +53,12 @@ def repeated_deliveries(messages: DataFrame) -> DataFrame:
         .agg(F.min("message_id").alias("first_message_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    later = salted_lookup(deliveries, repeated, ["send_id"], "inner").where(
-        F.col("message_id") > F.col("first_message_id")
+    later = (
+        salted_lookup(deliveries, repeated, ["send_id"], "inner")
+        .where(F.col("message_id") > F.col("first_message_id"))
+        .withColumn("send_id", F.hex("send_id"))
     )
-    numbered = Sequences.by_blocks(checkpoint(later), ["send_id"], "message_id").scan(
+    numbered = Sequences.by_ranges(later, "send_id", ["message_id"]).scan(
         earlier_repeats=sum_before(F.lit(1))
     )
     copy_number = (F.col("earlier_repeats") + 2).cast("int").alias("copy_number")

@@ -1,6 +1,8 @@
 WITH calls AS (
-    SELECT collector, CAST(floor(epoch(requested_at) / 600) AS BIGINT) AS slot, count(*) AS requests,
-        bool_or(request_id IN (SELECT request_id FROM api_responses WHERE http_status < 400)) AS served
+    SELECT collector, CAST(floor(epoch(requested_at) / 600) AS BIGINT) AS slot,
+        count(*) AS requests,
+        bool_or(request_id IN (SELECT request_id FROM api_responses WHERE http_status < 400))
+            AS served
     FROM api_requests
     GROUP BY ALL
 ), due AS (

@@ -13,6 +13,7 @@ from weirhouse.functions.times import REPORT_DAY
 from weirhouse.operators.joins import salted_lookup, union_all
 from weirhouse.plans.marts import user_dimension
 from weirhouse.schemas import DIMENSION_COLUMNS, GENDERS, ID_RANGE
+from weirhouse.session import written
 from weirhouse.sources.datasets import read_table
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
@@ -42,7 +43,7 @@ def check_dimension(dimension: DataFrame, failures: Table, on: date = REPORT_DAY
     uid_rows = dimension.dropna(subset="uid").groupBy("uid").agg(F.count("*").alias("_uid_rows"))
     failed_tests = F.array(*(F.when(fails, name) for name, fails in conditions.items()))
     failures.replace(
-        salted_lookup(dimension, uid_rows.where(conditions["uid_unique"]), ["uid"])
+        salted_lookup(dimension, written(uid_rows.where(conditions["uid_unique"])), ["uid"])
         .select(F.explode(failed_tests).alias("test_name"), *dimension.columns)
         .dropna(subset="test_name")
     )

@@ -32,8 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    return reader.parquet(table_path(data_dir, name), recursiveFileLookup=True)
+    return stream_files(spark, table_path(data_dir, name))
+
+
+def stream_files(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or a growing folder as a stream, under the schema that it has now."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def user_log(spark: SparkSession, data_dir: str) -> FileBroker:

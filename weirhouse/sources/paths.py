@@ -5,9 +5,12 @@ from __future__ import annotations
 import copy
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 32
+
 
 class SharedPath:
     """A file or folder. Only names and small markers pass through here; Spark moves the rows."""
@@ -78,6 +81,11 @@ class SharedPath:
         if not self._files.rename(self._path, destination):
             raise OSError(f"Could not move {self} to {target}.")
 
+    def move_data_into(self, folder: SharedPath) -> None:
+        """Move each data file to the same place below ``folder``, many at a time."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda file: (self / file).move_to(folder / file), self.data_files()))
+
 
 class OwnFolder:
     """A folder made just now under a new name. It is the only kind that this library removes."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import http.client
-import sys
 import time
 import urllib.error
 import urllib.request
@@ -12,16 +11,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weirhouse.operators.constants import constant_table
-from weirhouse.session import checkpoint
+from weirhouse.session import checkpoint, ship_with_tasks
 
-# The functions below travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 TIME_LIMIT_SECONDS = 10
 

@@ -189,8 +189,7 @@ class Table:
                 writer = layout.writer(rows).option("partitionOverwriteMode", "STATIC")
                 writer.mode("overwrite").save(str(staged))
                 (staged / "_WRITTEN").write_text("")
-            for file in staged.data_files():
-                (staged / file).move_to(layout.folder / file)
+            staged.move_data_into(layout.folder)
         else:
             writer = layout.writer(rows).options(txnAppId=change_id, txnVersion=0)
             writer.mode("append").save(str(layout.folder))

@@ -21,6 +21,9 @@ from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
 from weirhouse.streaming.sinks import for_each_batch, partitions_of, position_of
 
+EVENTS = "call_events"
+MATCHES = "call_matches"
+
 _DAY = "request_date"
 _CALL = ("request_id", "collector", "requested_at")
 _ANSWER = ("request_id", "response_id", "http_status", "finished_at")
@@ -84,11 +87,11 @@ def start_call_matching(
 def stream_request_response_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded calls and responses, and return the matches and unmatched calls."""
     warehouse = Warehouse.scratch(spark)
-    matches = warehouse.marts.table("call_matches")
+    matches = warehouse.marts.table(MATCHES)
     start_call_matching(
         stream_table(spark, data_dir, "api_requests"),
         stream_table(spark, data_dir, "api_responses"),
-        warehouse.raw.table("call_events"),
+        warehouse.raw.table(EVENTS),
         matches,
     ).awaitTermination()
     return matches.read().drop(_DAY)

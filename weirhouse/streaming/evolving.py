@@ -19,7 +19,7 @@ from weirhouse.functions.payloads import holds_object
 from weirhouse.operators.messages import parse, record_columns, value_text, with_record, with_texts
 from weirhouse.operators.shapes import fields_by_shape
 from weirhouse.schemas import STORED_USER
-from weirhouse.sources.datasets import replay, user_log
+from weirhouse.sources.datasets import in_batches, user_log
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
 from weirhouse.streaming.sinks import for_each_batch, position_of
@@ -103,8 +103,8 @@ def extra_column(names: Sequence[str]) -> str:
 
 
 def ingest_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the user topics into a widening table, and return it flattened."""
+    """Stream the user topics into a widening table, and return it flattened."""
     table = Warehouse.scratch(spark).raw.table("users_evolving")
-    for messages in replay(user_log(spark, data_dir).read()):
+    for messages in in_batches(user_log(spark, data_dir)):
         start_evolving_ingest(messages, table).awaitTermination()
     return flattened(table.read())

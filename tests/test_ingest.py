@@ -151,6 +151,16 @@ def test_retries_are_recognised_across_batches_and_stops(warehouse, feed):
     assert uids(table) == [None, None, "a", "a"]
 
 
+def test_a_large_day_is_written_by_several_tasks(warehouse, feed, settings):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    table = warehouse.raw.table("users")
+    for file in range(8):
+        messages = feed.send(*users(*(f"{file}-{number}" for number in range(500))))
+    start_replayable_ingest(messages, table).awaitTermination()
+    assert table.layout().folder.names() == ["msg_date=2025-03-03"]
+    assert len(table.read().inputFiles()) > 1
+
+
 def test_a_replay_adds_only_missing_positions(warehouse, feed):
     table = warehouse.raw.table("users")
     messages = feed.send(*users("a", "b", "b"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.making import MONDAY, bag, frame
 from weirhouse.operators.comovement import compare_columns
 from weirhouse.operators.components import connected_components
-from weirhouse.operators.joins import lookup, salted_lookup
+from weirhouse.operators.joins import lookup, salted_lookup, tiled_join
 from weirhouse.operators.near_matches import one_edit_apart
 from weirhouse.operators.ranking import rank_descending
 from weirhouse.operators.sequences import Sequences, following, max_before, previous, sum_before
@@ -90,6 +90,16 @@ def test_salting_spreads_exact_copies_over_tasks(spark, settings):
     assert largest_task_share(salted_lookup(rows, table, ["key"], "inner")) < 0.1
 
 
+def test_a_key_with_many_rows_on_both_sides_is_joined_by_many_tasks(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    settings("spark.sql.shuffle.partitions", "32")
+    left = spark.range(300).selectExpr("if(id < 150, 0, id) AS key", "id AS a")
+    right = left.toDF("key", "b").where("b % 7 > 0")
+    joined = tiled_join(left, right, ["key"], by="a")
+    assert bag(joined) == bag(left.join(right, "key"))
+    assert largest_task_share(joined) < 0.25
+
+
 def test_components_of_long_chains_hubs_and_cycles(spark, chance):
     nodes = [f"n{number}" for number in chance.sample(range(10_000), 1500)]
     chain, hub, ring = nodes[:700], nodes[700:1400], nodes[1400:]

@@ -11,7 +11,9 @@ from itertools import count
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.making import MONDAY, bag, frame, message, user
 from weirhouse import schemas
@@ -23,7 +25,7 @@ from weirhouse.session import shared_folder
 from weirhouse.sources.datasets import in_batches, read_table
 from weirhouse.sources.services import HttpService, http_get, requests_for
 from weirhouse.sources.synthetic import generate_users, synthetic_users
-from weirhouse.sources.topics import FileBroker, KafkaBroker, from_kafka
+from weirhouse.sources.topics import FileBroker, KafkaBroker
 
 
 def test_a_key_keeps_its_partition_and_offsets_rise_across_publishes(spark, broker):
@@ -56,26 +58,41 @@ def test_a_failed_publish_raises(spark, tmp_path):
         publish_rows(spark.range(1), FileBroker(spark, str(tmp_path / "file" / "topics")), "t")
 
 
-def test_kafka_is_asked_for_durable_writes_and_the_whole_backlog(spark):
-    kafka = KafkaBroker(spark, "broker.example:9092", {"maxOffsetsPerTrigger": "5"})
-    common = {"kafka.bootstrap.servers": "broker.example:9092", "maxOffsetsPerTrigger": "5"}
-    producer = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "gzip"}
-    assert kafka.write_options("t") == {**common, **producer, "topic": "t"}
-    assert kafka.read_options("a", "b") == {
-        **common,
-        "subscribe": "a,b",
-        "startingOffsets": "earliest",
+def test_kafka_is_asked_for_durable_writes(spark):
+    with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:
+        publish_rows(spark.range(1), KafkaBroker(spark, "broker.example:9092"), "t", key="id")
+    assert save.call_args.kwargs == {
+        "format": "kafka",
+        "mode": "append",
+        "topic": "t",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "kafka.acks": "all",
+        "kafka.retries": "3",
+        "kafka.compression.type": "gzip",
     }
+    assert save.call_args.args[0]._df.first().asDict() == {"key": b"0", "value": b'{"id":0}'}
 
 
-def test_kafka_records_read_as_messages(spark):
-    columns = (
-        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    )
+@pytest.mark.parametrize(
+    "reader, read", [(DataFrameReader, KafkaBroker.read), (DataStreamReader, KafkaBroker.subscribe)]
+)
+def test_kafka_is_read_from_the_start_as_messages(spark, reader, read):
+    columns = "key binary, value binary, topic string, partition int, offset long"
     places = [(0, 1), (1, 0), (1, 1)]
-    messages = from_kafka(frame(spark, columns, [(None, b"{}", "t", *p, MONDAY) for p in places]))
+    records = frame(spark, columns, [(None, b"{}", "a", *place) for place in places])
+    kafka = KafkaBroker(spark, "broker.example:9092", {"minPartitions": "5"})
+    with mock.patch.object(reader, "load") as load:
+        load.return_value = records.withColumn("timestamp", F.lit(MONDAY))
+        messages = read(kafka, "a", "b")
+    assert load.call_args.kwargs == {
+        "format": "kafka",
+        "subscribe": "a,b",
+        "startingOffsets": "earliest",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "minPartitions": "5",
+    }
     assert messages.dtypes == frame(spark, schemas.MESSAGE, []).dtypes
-    assert len(bag(messages, "message_id")) == 3
+    assert len(bag(messages, "message_id")) == len(places)
 
 
 @pytest.mark.parametrize("files", [1, 6])

@@ -112,6 +112,19 @@ def test_a_rejected_rewrite_leaves_no_trace(spark, warehouse):
     assert not list(local(table.work_folder).rglob("*.parquet"))
 
 
+@either_layout
+def test_a_failed_build_keeps_the_old_table_and_a_good_one_may_reshape_it(
+    spark, warehouse, partition_by
+):
+    table = stored(spark, warehouse, ["part"])
+    rows = spark.range(2).selectExpr("id", "'new' AS part")
+    with pytest.raises(Exception, match="on purpose"):
+        table.replace(rows.where("isnull(assert_true(id = 0, 'on purpose'))"), partition_by)
+    assert bag(table.read()) == bag(ROWS)
+    assert bag(table.replace(rows, partition_by).read(), "id", "part") == bag(rows)
+    assert not list(local(table.work_folder).rglob("*.parquet"))
+
+
 def test_replacing_a_table_discards_a_stopped_rewrite(spark, warehouse):
     table = stored(spark, warehouse)
     with stopped_after(Table, "_overwrite"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.text import digits_only, lower
 from weirhouse.operators.components import connected_components
-from weirhouse.operators.joins import salted_lookup, union_all
+from weirhouse.operators.joins import salted_lookup, tiled_join
 from weirhouse.operators.near_matches import one_edit_apart
 from weirhouse.session import checkpoint
 from weirhouse.sources.datasets import read_table
@@ -29,16 +29,15 @@ def similar_accounts(users: DataFrame) -> DataFrame:
     accounts = checkpoint(complete.select("date_of_birth", name, "uid").distinct())
     names = accounts.groupBy("date_of_birth", "name").count()
 
-    shared = names.where(F.col("count") > 1).withColumns(
-        {"text_a": F.col("name"), "text_b": F.col("name"), "name_distance": F.lit(0)}
+    shared = names.where(F.col("count") > 1).selectExpr(
+        "date_of_birth", "name AS text_a", "name AS text_b", "0 AS name_distance"
     )
     close = one_edit_apart(names, ["date_of_birth"], "name").withColumn("name_distance", F.lit(1))
-    pairs = union_all(shared, close)
-    for side in "ab":
-        holders = accounts.withColumnsRenamed({"name": f"text_{side}", "uid": side})
-        pairs = pairs.join(holders, ["date_of_birth", f"text_{side}"])
+    first, second = (accounts.toDF("date_of_birth", f"text_{side}", side) for side in "ab")
+    half_pairs = checkpoint(shared.unionByName(close).join(first, ["date_of_birth", "text_a"]))
     return (
-        pairs.where(F.col("a") != F.col("b"))
+        tiled_join(half_pairs, second, ["date_of_birth", "text_b"], by="a")
+        .where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("uid_a"), F.greatest("a", "b").alias("uid_b"))
         .agg(F.min("name_distance").alias("name_distance"))
     )

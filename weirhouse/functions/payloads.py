@@ -90,7 +90,7 @@ def holds_object(text: Column, names: Sequence[str]) -> Column:
 
 def json_type(text: Column) -> Column:
     """The type of well-formed JSON: object, array, string, number, boolean or null."""
-    first = F.substring(F.ltrim(text, F.lit(_JSON_WHITE_SPACE)), 1, 1)
+    first = F.substring(F.btrim(text, F.lit(_JSON_WHITE_SPACE)), 1, 1)
     types = F.create_map(*(F.lit(x) for pair in _TYPE_BY_FIRST_CHARACTER.items() for x in pair))
     return F.when(text.isNotNull(), F.coalesce(F.try_element_at(types, first), F.lit("number")))
 

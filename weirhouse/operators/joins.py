@@ -33,7 +33,7 @@ def salted_lookup(
     over all tasks, and only their rows of ``table`` are copied. The salt is the partition that a
     row comes from: it parts even exact copies, and a retried task gives it the same value.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _task_count(rows)
     is_hot = F.array_contains(_hot_hashes(rows, keys), F.xxhash64(*keys))
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -50,6 +50,24 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> Column:
     return sketch.select(hot["item"]).scalar()
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Such a key is small to shuffle but large to join, which Spark cannot see. Its left rows are
+    dealt over the tasks by the column ``by``, and its right rows are copied only to the tasks that
+    got some. ``left`` is read twice.
+    """
+    tiles = left.withColumn("_tile", F.pmod(F.xxhash64(by), F.lit(_task_count(left))))
+    copies = tiles.select(*keys, "_tile").distinct().join(right, list(keys))
+    # A fixed number of tasks keeps adaptive execution from merging the small inputs again.
+    spread = tiles.repartition(_task_count(left), *keys, "_tile")
+    return spread.join(copies, [*keys, "_tile"]).drop("_tile")
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of ``frames``, matched by column name. Missing columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -65,12 +65,11 @@ def scratch_broker(spark: SparkSession) -> FileBroker:
 
 
 def arrival_periods(log: DataFrame, count: int) -> list[Column]:
-    """Conditions that cut a log into ``count`` parts of about equal size, in order of arrival."""
-    message_id = F.col("message_id")
-    fractions = [part / count for part in range(count)]
-    starts = log.agg(F.percentile_approx(message_id, fractions)).first()[0] or [0] * count
-    reached = [F.lit(True), *(message_id >= start for start in starts[1:]), F.lit(False)]
-    return [begun & ~ended for begun, ended in pairwise(reached)]
+    """Conditions that cut a whole log into ``count`` parts, in order of arrival."""
+    place = F.col("message_id")
+    first, last = log.agg(F.zeroifnull(F.min(place)), F.zeroifnull(F.max(place))).first()
+    starts = [first + (last + 1 - first) * part // count for part in range(count + 1)]
+    return [place.between(start, following - 1) for start, following in pairwise(starts)]
 
 
 def replay(log: DataFrame, periods: Sequence[Column] | int = 3) -> Iterator[DataFrame]:

@@ -156,17 +156,22 @@ class Table:
         return self.spark.readStream.table(self.name)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
-        """Build the table anew, schema included, from ``rows`` that do not depend on it."""
-        self._namespace.create()
-        if rewrite := self._rewrites.unfinished():
-            self._rewrites.mark_done(rewrite)
-        (
-            rows.write.format(self._namespace.table_format)
-            .mode("overwrite")
-            .options(path=str(self._home), overwriteSchema="true", partitionOverwriteMode="STATIC")
-            .partitionBy(list(partition_by))
-            .saveAsTable(self.name)
-        )
+        """Build the table anew, schema included, from ``rows`` that do not depend on it.
+
+        Earlier contents stay readable until the new ones are written, and survive a failed build.
+        """
+        table_format = self._namespace.table_format
+        if table_format not in FILE_FORMATS or not any(self._home.data_files()):
+            self._build(rows, partition_by)
+            return self
+        staging = self._rewrites.new_staging_folder()
+        try:
+            rows.write.save(str(staging.path), table_format, "append", list(partition_by))
+            self._build(rows.limit(0), partition_by)
+            staging.path.move_data_into(self._home)
+        finally:
+            staging.remove()
+        self._refresh(self.layout())
         return self
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -282,6 +287,18 @@ class Table:
             + (f" PARTITIONED BY ({partitions})" if partitions else "")
         )
 
+    def _build(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        self._namespace.create()
+        if overtaken := self._rewrites.unfinished():
+            self._rewrites.mark_done(overtaken)
+        (
+            rows.write.format(self._namespace.table_format)
+            .mode("overwrite")
+            .options(path=str(self._home), overwriteSchema="true", partitionOverwriteMode="STATIC")
+            .partitionBy(list(partition_by))
+            .saveAsTable(self.name)
+        )
+
     def _overwrite(self, rows: DataFrame, layout: Layout) -> None:
         writer = layout.writer(rows).mode("overwrite")
         if layout.partition_by:

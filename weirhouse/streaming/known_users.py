@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weirhouse.operators.joins import lookup, salted_lookup
-from weirhouse.session import cached, checkpoint
+from weirhouse.session import cached, written
 from weirhouse.sources.datasets import read_table, user_log
 from weirhouse.sources.feeds import user_updates
 from weirhouse.sources.tables import Table
@@ -20,23 +20,27 @@ _MARKED = "message_id bigint, uid string, country string, stored_rows bigint, ve
 
 
 def known_places(users: DataFrame) -> DataFrame:
-    """The ``count`` of nested user rows per ``uid`` and ``country``."""
-    return users.where(F.col("uid").isNotNull()).groupBy("uid", "address.country").count()
+    """The ``count`` of nested user rows per uid and ``place``, and per uid ``anywhere``."""
+    homes = users.where(F.col("uid").isNotNull()).selectExpr("uid", "address.country AS place")
+    return homes.groupingSets([["uid", "place"], ["uid"]], "uid", "place").agg(
+        F.grouping("place").cast("boolean").alias("anywhere"), F.count("*").alias("count")
+    )
 
 
 def verdicts(claims: DataFrame, places: DataFrame) -> DataFrame:
-    """Mark each distinct ``uid`` and ``country`` as ``new_user``, ``known`` or ``new_country``."""
-    named = places.join(claims, "uid", "left_semi")
-    totals = named.groupBy("uid").agg(F.sum("count").alias("stored_rows"))
-    verdict = (
-        F.when(F.col("stored_rows").isNull(), "new_user")
-        .when(F.col("count").isNull(), "new_country")
-        .otherwise("known")
+    """Mark the distinct claims of known users as ``known`` or ``new_country``.
+
+    Each claim of a ``uid`` and a ``country`` asks for that place and for the user anywhere, so one
+    pass over ``known_places`` answers both.
+    """
+    questions = claims.withColumn("anywhere", F.explode(F.lit([True, False]))).withColumn(
+        "place", F.when(~F.col("anywhere"), F.col("country"))
     )
+    verdict = F.when(F.bool_and("anywhere"), "new_country").otherwise("known")
     return (
-        lookup(claims, named, _CLAIM)
-        .join(totals, "uid", "left")
-        .select(*_CLAIM, F.zeroifnull("stored_rows").alias("stored_rows"), verdict.alias("verdict"))
+        lookup(questions, places, ["uid", "place", "anywhere"], "inner")
+        .groupBy(*_CLAIM)
+        .agg(F.max("count").alias("stored_rows"), verdict.alias("verdict"))
     )
 
 
@@ -44,15 +48,16 @@ def start_known_user_lookup(
     messages: DataFrame, users: DataFrame, table: Table, *, every: str | None = None
 ) -> StreamingQuery:
     """Append each update with its verdict. ``users`` is summarised once, as of the start."""
-    places = checkpoint(known_places(users))
+    places = written(known_places(users))
     table.create(StructType.fromDDL(_MARKED))
 
     def mark(batch: DataFrame, change_id: str) -> None:
         with cached(batch), cached(batch.select(*_CLAIM).distinct()) as claims:
             # Filling the cache tells Spark the true size of the claims. If that is small, it
-            # broadcasts them, and the known users are filtered without being shuffled.
+            # broadcasts them, and the known users are scanned without being shuffled.
             if claims.count():
-                table.append(salted_lookup(batch, verdicts(claims, places), _CLAIM), change_id)
+                marked = salted_lookup(batch, verdicts(claims, places), _CLAIM)
+                table.append(marked.fillna({"stored_rows": 0, "verdict": "new_user"}), change_id)
 
     updates = user_updates(messages, ["address.country"], "message_id")
     return for_each_batch(updates, position_of(table), mark, every=every)

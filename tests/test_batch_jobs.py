@@ -48,10 +48,12 @@ def test_no_mart_is_built_if_staging_fails(spark, warehouse):
 
 def test_the_staging_view_follows_a_stream(spark, warehouse, feed):
     raw = warehouse.raw.table("users").create(STORED_USER)
-    view = Marts(warehouse).define_staging_view(raw)
+    marts = Marts(warehouse)
+    view = marts.define_staging_view(raw)
     for rows in (1, 2):
         start_user_ingest(feed.send(message(user("a"))), raw).awaitTermination()
         assert spark.table(view).count() == rows
+    assert marts.refresh(raw.read()).dimension.read().count() == 2
     assert spark.catalog.getTable(view).tableType == "VIEW"
 
 
@@ -128,6 +130,27 @@ def test_a_backfill_replaces_only_its_days(spark, warehouse):
     assert monday and monday <= files(table)
 
 
+def test_a_backfill_refuses_to_lose_rows(spark, warehouse):
+    log = log_of(spark, message({}, 0), message({}, 1), message({}, DAY))
+    rows = maintenance.users_by_day(log)
+    divided = warehouse.raw.table("divided").replace(rows, [maintenance.DAY])
+    whole = warehouse.raw.table("whole").replace(rows)
+    with pytest.raises(maintenance.RowLossError, match=str(MONDAY)):
+        maintenance.backfill(divided, log.where("msg_offset > 0"), MONDAY, TUESDAY)
+    with pytest.raises(ValueError, match="not divided"):
+        maintenance.backfill(whole, log, MONDAY, MONDAY)
+    assert divided.read().count() == whole.read().count() == 3
+
+
+def test_a_streams_undivided_table_can_be_compacted_between_runs(warehouse, feed):
+    raw = warehouse.raw.table("users")
+    for uid in "abc":
+        start_user_ingest(feed.send(message(user(uid))), raw).awaitTermination()
+    assert (maintenance.compact(raw), len(files(raw))) == ([""], 1)
+    start_user_ingest(feed.send(message(user("d"))), raw).awaitTermination()
+    assert bag(raw.read(), "uid") == bag(list("abcd"))
+
+
 @pytest.fixture
 def fragmented(spark, warehouse):
     day = F.when(F.col("id") % 100 == 0, F.lit(MONDAY)).otherwise(F.lit(TUESDAY))
@@ -139,7 +162,7 @@ def fragmented(spark, warehouse):
 
 def test_compaction_gives_each_day_files_near_the_target(fragmented):
     before, target = bag(fragmented.read()), 500_000
-    assert maintenance.compact(fragmented, target) == [MONDAY, TUESDAY]
+    assert maintenance.compact(fragmented, target) == [str(MONDAY), str(TUESDAY)]
     inventory = maintenance.file_inventory(fragmented)
     assert bag(inventory, "msg_date", "files") == bag([(MONDAY, 1), (TUESDAY, 3)])
     assert max(file.stat().st_size for file in files(fragmented)) <= target
@@ -151,7 +174,7 @@ def test_compaction_replaces_nothing_if_the_counts_differ(fragmented):
     before = files(fragmented)
     miscounted = maintenance.file_inventory(fragmented).withColumn("rows", F.col("rows") + 1)
     with mock.patch.object(maintenance, "file_inventory", return_value=miscounted):
-        with pytest.raises(maintenance.CompactionError):
+        with pytest.raises(maintenance.RowLossError):
             maintenance.compact(fragmented)
     assert files(fragmented) == before
 

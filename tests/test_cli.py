@@ -60,7 +60,7 @@ def test_a_daily_table_can_be_backfilled_and_compacted(run, stored):
         run("generate", "--count", 10, "--seed", seed)
         run("stream", "users-by-day")
     run("backfill", "2000-01-01", "2999-12-31")
-    run("compact")
+    run("compact", "--table", "dev_api_data_by_day")
     users = stored("raw/dev_api_data_by_day")
     assert users.where("address.coordinate IS NOT NULL").count() == 20
     assert len(users.inputFiles()) == users.select("msg_date").distinct().count()

@@ -10,7 +10,7 @@ from tests.making import plan_of
 from weirhouse.analytics.charts import chart_weekly_ranking
 from weirhouse.analytics.people import top_titles_by_country
 from weirhouse.functions.times import within_days
-from weirhouse.operators.messages import encode, parse
+from weirhouse.operators.messages import encode, parse, pick
 from weirhouse.plans.marts import rows_per_country, user_dimension
 from weirhouse.quality.deliveries import late_message_report, offset_gap_audit
 from weirhouse.schemas import STORED_USER
@@ -49,6 +49,13 @@ def test_a_filter_on_a_parsed_field_does_not_parse_again(spark, data_dir):
     assert "avatar" not in plan
 
 
+@pytest.mark.parametrize("path", ["uid", "address.country"])
+def test_counting_by_a_single_field_parses_once(spark, data_dir, path):
+    values = pick(user_log(spark, data_dir).read(), STORED_USER, [path])
+    plan = plan_of(values.groupBy(*values.columns).count())
+    assert plan.count(f"from_json(StructField({path.partition('.')[0]}") == 1
+
+
 def test_topic_and_day_filters_reach_the_scan(spark, data_dir):
     day = date(2025, 3, 10)
     messages = user_log(spark, data_dir).read("t").where(within_days(F.col("msg_ts"), day, day))

@@ -280,9 +280,8 @@ def _refresh_marts(run: Run) -> None:
     """Rebuild staging, the user dimension and the country fact."""
     marts = Marts(run.warehouse)
     if run.args.staging_view:
-        marts.build_from(run.spark.table(marts.define_staging_view(run.raw_table)))
-    else:
-        marts.refresh(run.raw_table.read())
+        marts.define_staging_view(run.raw_table)
+    marts.refresh(run.raw_table.read())
 
 
 @_command("update-marts", _USER_TOPIC, _EVERY)
@@ -350,11 +349,11 @@ def _backfill(run: Run) -> None:
 
 @_command(
     "compact",
-    _DAILY_TABLE,
+    _RAW_TABLE,
     _option("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES),
 )
 def _compact(run: Run) -> None:
-    """Rewrite each day's small files into few large ones."""
+    """Rewrite a raw table's small files into few large ones."""
     maintenance.compact(run.raw_table, run.args.target_bytes)
 
 

@@ -45,9 +45,10 @@ def evaluated_once(value: Column) -> Column:
     """Select a costly ``value`` so that later filters on it do not compute it again.
 
     Catalyst copies a projected expression into every filter that it pushes down, but it pushes no
-    filter through a generator, even one that yields exactly one row.
+    filter through a generator, even one that yields exactly one row. The generator is an outer
+    one, because from any other Catalyst infers a filter of its own.
     """
-    return F.explode(F.array(value))
+    return F.explode_outer(F.array(value))
 
 
 def utf8_text(data: Column) -> Column:

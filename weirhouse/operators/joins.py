@@ -37,7 +37,7 @@ def salted_lookup(
     is_hot = F.array_contains(_hot_hashes(rows, keys), F.xxhash64(*keys))
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copies = table.withColumn("_salt", every_salt).withColumn("_salt", F.explode("_salt"))
+    copies = table.withColumn("_salt", every_salt).withColumn("_salt", F.explode_outer("_salt"))
     return lookup(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,4 +1,4 @@
-"""Upkeep of raw tables that are divided by day: backfills and compaction."""
+"""Upkeep of raw tables: rebuilding days from the topic, and merging small files."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from weirhouse.functions.times import within_days
+from weirhouse.operators.joins import side_by_side
 from weirhouse.operators.messages import message_day, parse
 from weirhouse.schemas import SENT_USER, STORED_USER
 from weirhouse.sources.datasets import user_log
@@ -30,8 +31,8 @@ _USER_WITH_BOTH_POINTS = StructType(
 )
 
 
-class CompactionError(RuntimeError):
-    """The rewritten files do not hold the rows that they would replace."""
+class RowLossError(RuntimeError):
+    """New files would not hold all the rows that they replace, so nothing was replaced."""
 
 
 def users_by_day(messages: DataFrame) -> DataFrame:
@@ -49,52 +50,66 @@ def users_with_points_by_day(messages: DataFrame) -> DataFrame:
 def backfill(table: Table, messages: DataFrame, first_day: date, last_day: date) -> None:
     """Rebuild a range of days from the topic, with the points that the first reading lost.
 
-    Other days are not read or written. Days for which the topic has no messages stay as they are.
+    Other days are not read or written. If the topic no longer has as many messages for a day as the
+    table has rows, nothing is replaced.
     """
     if last_day < first_day:
         raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}.")
+    table.require_divided_by([DAY])
     in_range = messages.where(within_days(F.col("msg_ts"), first_day, last_day))
+    counts = side_by_side(
+        DAY,
+        in_range.select(message_day(), F.lit(1).alias("sent")),
+        table.read().where(F.col(DAY).between(first_day, last_day)).selectExpr(DAY, "1 AS stored"),
+    )
+    expired = sorted(str(day) for (day,) in counts.where("sent < stored").select(DAY).collect())
+    if expired:
+        raise RowLossError(f"The topic lacks messages of {', '.join(expired)}.")
     table.overwrite(users_with_points_by_day(in_range))
 
 
 def file_inventory(table: Table) -> DataFrame:
-    """The ``files``, ``bytes`` and ``rows`` of each day. No column of the data is read."""
-    files = table.read().groupBy(DAY, "_metadata.file_path", "_metadata.file_size").count()
-    return files.groupBy(DAY).agg(
+    """The ``files``, ``bytes`` and ``rows`` of each partition. No column of the data is read."""
+    partition = table.layout().partition_by
+    files = table.read().groupBy(*partition, "_metadata.file_path", "_metadata.file_size").count()
+    return files.groupBy(*partition).agg(
         F.count("*").alias("files"),
         F.sum("file_size").alias("bytes"),
         F.sum("count").alias("rows"),
     )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
-    """Rewrite the days that have more files than their size calls for, and return those days.
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Rewrite the partitions that have more files than their size calls for, and name them.
 
-    A large day is spread over as many tasks as it gets files. The new files are counted before
-    they replace anything, and a run that stops leaves the table whole.
+    An undivided table counts as one partition, named ``""``. A large partition is spread over as
+    many tasks as it gets files. The new files are counted before they replace anything, and a run
+    that stops leaves the table whole.
     """
     table.finish_rewrite()
+    partition = F.concat_ws("/", *table.layout().partition_by)
+    inventory = file_inventory(table).select(partition, "files", "bytes", "rows")
     row_counts, file_ranges, file_total = {}, [], 0
-    for day, files, size, rows in file_inventory(table).collect():
+    for name, files, size, rows in inventory.where(F.col("files") > 1).collect():
         needed = math.ceil(size / target_bytes)
         if files > needed:
-            row_counts[day] = rows
-            file_ranges += [F.lit(day), F.lit([file_total, needed])]
+            row_counts[name] = rows
+            file_ranges += [F.lit(name), F.lit([file_total, needed])]
             file_total += needed
     if not row_counts:
         return []
 
     def regrouped(stored: DataFrame) -> DataFrame:
-        file_range = F.create_map(*file_ranges)[F.col(DAY)]
+        file_range = F.create_map(*file_ranges)[partition]
         # A row's place in the scan picks its file, so copies of one row spread like any others.
         place = F.xxhash64(F.monotonically_increasing_id())
         file_no = (file_range[0] + F.pmod(place, file_range[1])).cast("int")
-        placed = stored.where(F.col(DAY).isin(list(row_counts))).withColumn("_file_no", file_no)
-        return placed.repartitionById(file_total, "_file_no").drop("_file_no")
+        placed = stored.where(partition.isin(list(row_counts))).withColumn("_file_no", file_no)
+        return placed.repartitionById(file_total, "_file_no")
 
     def require_same_counts(rewritten: DataFrame) -> None:
-        if dict(rewritten.groupBy(DAY).count().collect()) != row_counts:
-            raise CompactionError(f"Row counts of {table.name} changed; nothing was replaced.")
+        if dict(rewritten.groupBy(partition).count().collect()) != row_counts:
+            raise RowLossError(f"The row counts of {table.name} changed in the rewrite.")
 
     table.rewrite(regrouped, audit=require_same_counts)
     return sorted(row_counts)

@@ -38,8 +38,14 @@ class Marts:
         self.country_fact = warehouse.marts.table(COUNTRY_FACT)
 
     def refresh(self, raw: DataFrame) -> Marts:
-        """Snapshot ``raw`` as staging, then rebuild both marts from that one snapshot."""
-        return self.build_from(self.staging.replace(raw).read())
+        """Snapshot ``raw`` as staging, then rebuild both marts from that one snapshot.
+
+        Staging that was defined as a view stays one, and is read as it is.
+        """
+        catalog, name = self._warehouse.spark.catalog, self.staging.name
+        if not (catalog.tableExists(name) and catalog.getTable(name).tableType == "VIEW"):
+            self.staging.replace(raw)
+        return self.build_from(self.staging.read())
 
     def build_from(self, staged: DataFrame) -> Marts:
         """Rebuild both marts, at the same time, from staged rows."""

@@ -116,6 +116,8 @@ class Table:
         """Create the namespace and an empty table, unless they exist."""
         if not self.exists():
             self._register(schema, partition_by)
+        elif partition_by:
+            self.require_divided_by(partition_by)
         return self
 
     def layout(self) -> Layout:
@@ -265,6 +267,11 @@ class Table:
         columns = ", ".join(f"{quoted(name)} STRING" for name in names)
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
 
+    def require_divided_by(self, columns: Sequence[str]) -> None:
+        """Refuse a table of which replacing some such partitions would replace other rows too."""
+        if self.layout().partition_by != list(columns):
+            raise ValueError(f"{self.name} is not divided by {', '.join(columns)}.")
+
     def require_shared(self, layout: Layout) -> None:
         """Refuse to add or replace files that readers of the table would not see."""
         if layout.has_sink_log():

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_dataset
 from tests.making import Feed
 from weirhouse.sources.topics import FileBroker
 from weirhouse.sources.warehouse import Warehouse
@@ -40,6 +41,16 @@ def datasets() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), size=400)
+
+
+@pytest.fixture(params=["ordinary", "awkward"])
+def any_data(request, datasets, awkward) -> str:
+    return awkward if request.param == "awkward" else str(datasets / "sf0.1")
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -11,11 +11,6 @@ EXACT = [name for name, query in BY_NAME.items() if expected_sql(query)]
 OPEN = [name for name in BY_NAME if name not in EXACT]
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("awkward"), size=400)
-
-
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), size=0)
@@ -38,6 +33,5 @@ def test_empty_data(spark, empty, name):
 
 
 @pytest.mark.parametrize("name", OPEN)
-def test_results_without_sql_cope_with_awkward_and_empty_data(spark, awkward, empty, name):
-    assert BY_NAME[name](spark, awkward).collect()
+def test_results_without_sql_are_empty_for_empty_data(spark, empty, name):
     assert not BY_NAME[name](spark, empty).collect()

@@ -17,11 +17,6 @@ from weirhouse.sources.datasets import both_logs, read_table, user_log
 from weirhouse.sources.feeds import user_updates
 
 
-@pytest.fixture
-def data_dir(datasets):
-    return str(datasets / "sf0.1")
-
-
 def roughly(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
@@ -33,9 +28,9 @@ def grouped(rows):
     return groups
 
 
-def test_users_per_country(spark, data_dir):
-    exact = grouped(read_table(spark, data_dir, "raw_users").select("address.country", "uid"))
-    estimates = {row[:1]: row[1:] for row in approx_users_by_country(spark, data_dir).collect()}
+def test_users_per_country(spark, any_data):
+    exact = grouped(read_table(spark, any_data, "raw_users").select("address.country", "uid"))
+    estimates = {row[:1]: row[1:] for row in approx_users_by_country(spark, any_data).collect()}
     assert estimates == {k: (len(v), roughly(len(set(v) - {None}))) for k, v in exact.items()}
 
 
@@ -44,19 +39,19 @@ def test_an_empty_uid_is_a_user_and_a_null_one_is_not(spark):
     assert sorted(estimated_users(users).collect()) == [("X", 2, 1), ("Y", 1, 0)]
 
 
-def test_daily_and_weekly_users(spark, data_dir):
-    exact = grouped(user_updates(user_log(spark, data_dir).read(), [], "topic", message_day()))
-    estimates = {row[:2]: row[2:] for row in approx_rolling_users(spark, data_dir).collect()}
+def test_daily_and_weekly_users(spark, any_data):
+    exact = grouped(user_updates(user_log(spark, any_data).read(), [], "topic", message_day()))
+    estimates = {row[:2]: row[2:] for row in approx_rolling_users(spark, any_data).collect()}
     assert estimates.keys() == exact.keys()
     for (topic, day), uids in exact.items():
         week = {uid for back in range(7) for uid in exact.get((topic, day - timedelta(back)), [])}
         assert estimates[topic, day] == (len(uids), roughly(len(set(uids))), roughly(len(week)))
 
 
-def test_size_quantiles_are_close_in_rank(spark, data_dir):
-    log = both_logs(spark, data_dir)
+def test_size_quantiles_are_close_in_rank(spark, any_data):
+    log = both_logs(spark, any_data)
     exact = grouped(log.select("flow", "topic", F.octet_length("msg_value")).dropna())
-    estimates = approx_message_size_quantiles(spark, data_dir).collect()
+    estimates = approx_message_size_quantiles(spark, any_data).collect()
     assert len(estimates) == len(exact)
     for flow, topic, count, largest, *quantiles in estimates:
         sizes = sorted(exact[flow, topic])

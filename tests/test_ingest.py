@@ -1,17 +1,26 @@
 """Streams append each message once, through restarts, stops and lost positions."""
 
+import json
+from contextlib import suppress
 from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.making import DAY, bag, frame, local, message, stopped_after, user
 from weirhouse.schemas import SENT_USER, STORED_USER
+from weirhouse.sources.datasets import user_log
 from weirhouse.sources.tables import Table
 from weirhouse.streaming import ingest
 from weirhouse.streaming.dumps import start_dump_load, write_dump
-from weirhouse.streaming.evolving import OVERFLOW, extra_column, start_evolving_ingest
+from weirhouse.streaming.evolving import (
+    OVERFLOW,
+    extra_column,
+    ingest_evolving_schema,
+    start_evolving_ingest,
+)
 from weirhouse.streaming.quarantine import start_reprocessing, start_validating_ingest
 from weirhouse.streaming.repeats import start_replayable_ingest, start_retry_free_ingest
 from weirhouse.streaming.sinks import append_stream, position_of
@@ -201,3 +210,28 @@ def test_fields_beyond_the_column_limit_are_kept_as_text(warehouse, feed):
     start_evolving_ingest(messages, table, max_extra_columns=1).awaitTermination()
     assert ("2", '{"x": 1, "y": 2}') in bag(table.read(), "extra__y", OVERFLOW)
     assert "extra__x" not in table.read().columns
+
+
+def undeclared_values(record, schema, parents=()):
+    for name, value in record.items():
+        kind = schema[name].dataType if name in schema.names else None
+        if isinstance(value, dict) and (kind is None or isinstance(kind, StructType)):
+            yield from undeclared_values(value, kind or StructType(), (*parents, name))
+        elif kind is None and value is not None:
+            yield extra_column([*parents, name]), value
+
+
+def test_a_widened_table_has_every_undeclared_value_of_every_message(spark, awkward):
+    stored = ingest_evolving_schema(spark, awkward).collect()
+    rows = {row.message_id: row.asDict() for row in stored}
+    messages = user_log(spark, awkward).read().collect()
+    assert len(stored) == len(messages)
+    for sent in messages:
+        record = None
+        with suppress(TypeError, ValueError):
+            record = json.loads(sent.msg_value)
+        expected = dict(undeclared_values(record, STORED_USER)) if isinstance(record, dict) else {}
+        row = rows[sent.message_id]
+        assert {c for c in row if c.startswith("extra__") and row[c] is not None} == set(expected)
+        for column, value in expected.items():
+            assert value == (row[column] if isinstance(value, str) else json.loads(row[column]))

@@ -1,12 +1,13 @@
 """The models on held-out data, and on inputs that give them little to learn from."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.making import bag, frame, user
+from weirhouse.analytics.charts import ENTRY
 from weirhouse.analytics.geography import valid_points
 from weirhouse.functions.nested import flattened
 from weirhouse.learning import forecast, inactivity, regions
@@ -21,9 +22,9 @@ def data_dir(datasets):
     return str(datasets / "sf0.1")
 
 
-def test_regions_are_settled_and_beat_a_plain_grid(spark, data_dir):
-    result = regions.user_geo_clusters(spark, data_dir)
-    all_points = valid_points(read_table(spark, data_dir, "user_records")).distinct()
+def test_regions_are_settled_and_beat_a_plain_grid(spark, any_data):
+    result = regions.user_geo_clusters(spark, any_data)
+    all_points = valid_points(read_table(spark, any_data, "user_records")).distinct()
     assert bag(result, "uid", "lat", "lng") == bag(all_points)
 
     rows = result.toPandas()
@@ -70,6 +71,17 @@ def test_inactivity_beats_the_share_per_terms_on_held_out_users(spark, data_dir)
     assert error < ((shares - label)[held_out] ** 2).mean()
 
 
+def test_every_named_row_is_scored_and_labelled(spark, any_data):
+    named = read_table(spark, any_data, "user_records").dropna(subset="uid")
+    expected = [
+        (uid, {"Inactive": True, "Active": False}.get(status), uid.endswith(("0", "1", "2")))
+        for uid, status in named.select("uid", "subscription.status").collect()
+    ]
+    scores = inactivity.subscription_status_model(spark, any_data).collect()
+    assert bag([row[:-1] for row in scores]) == bag(expected)
+    assert all(0 < row.p_inactive < 1 for row in scores)
+
+
 def test_held_out_labels_change_no_score(spark, datasets, tmp_path):
     data_dir = str(datasets / "sf0.01")
     status = F.when(inactivity.is_held_out(), "Inactive").otherwise(F.col("subscription.status"))
@@ -100,6 +112,23 @@ def test_the_forecast_beats_repeating_yesterday(spark, data_dir):
     assert error(rows.predicted_pts) < 0.8 * error(rows.previous_pts)
 
 
+def test_every_entry_of_the_last_week_with_a_day_before_is_forecast(spark, any_data):
+    points = {}
+    rows = read_table(spark, any_data, "chart_rows").select(*ENTRY, "pts").dropna()
+    for chart, day, song, pts in rows.collect():
+        if pts >= points.get((chart, day, song), 1):
+            points[chart, day, song] = pts
+    last_day = max(day for _, day, _ in points)
+    expected = [
+        (chart, day, song, before, pts)
+        for (chart, day, song), pts in points.items()
+        if (last_day - day).days < 7 and (before := points.get((chart, day - timedelta(1), song)))
+    ]
+    result = forecast.chart_points_forecast(spark, any_data).collect()
+    assert bag([row[:-1] for row in result]) == bag(expected)
+    assert all(0 <= row.predicted_pts < np.inf for row in result)
+
+
 def test_a_forecast_uses_nothing_from_its_own_day_or_later(spark, datasets, warehouse):
     rows, day = read_table(spark, str(datasets / "sf0.01"), "chart_rows"), date(2025, 3, 27)
     factor = F.when(F.col("chart_date") >= F.lit(day), 3).otherwise(1)

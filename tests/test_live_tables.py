@@ -158,14 +158,13 @@ def test_closed_hours_never_change_and_late_messages_are_kept(warehouse, feed):
     assert bag(late.read(), minute("msg_ts")) == {(59,): 1}
 
 
-def test_every_message_is_either_counted_or_late(spark, datasets):
-    data_dir = str(datasets / "sf0.01")
-    report = stream_late_cutoff(spark, data_dir)
+def test_every_message_is_either_counted_or_late(spark, any_data):
+    report = stream_late_cutoff(spark, any_data)
     accounted = report.selectExpr("hour_start", "country", "message_count + late_messages AS n")
     sent = run_sql(
         "SELECT date_trunc('hour', msg_ts) AS hour_start, country, count(*) AS n"
         f" FROM ({expected_sql(ingest_users_full_schema)}) GROUP BY ALL",
-        data_dir,
+        any_data,
     )
     assert_same_table(accounted.toArrow(), sent)
     assert set(bag(report.where("late_messages > 0"), "closed")) == {(True,)}

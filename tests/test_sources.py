@@ -41,10 +41,9 @@ def test_a_key_keeps_its_partition_and_offsets_rise_across_publishes(spark, brok
     assert broker.read("another").isEmpty()
 
 
-def test_keyed_users_come_back_whole(spark, datasets):
-    data_dir = str(datasets / "sf0.01")
-    messages = publish_users_keyed(spark, data_dir)
-    records = read_table(spark, data_dir, "user_records")
+def test_keyed_users_come_back_whole(spark, any_data):
+    messages = publish_users_keyed(spark, any_data)
+    records = read_table(spark, any_data, "user_records")
     assert bag(messages.drop("msg_partition")) == bag(
         records, "uid", "id", "uid", "email", "address.country"
     )

@@ -50,8 +50,8 @@ def _market_entries(rows: DataFrame) -> DataFrame:
 
 def store_market_positions(rows: DataFrame, table: Table) -> Table:
     """Replace the fact with one row per entry and market in which it is listed, divided by day."""
-    # Entries are grouped by day while they are still one row each rather than 23.
-    wide = _market_entries(rows).hint("rebalance", "chart_date")
+    # Ranges give a day few files, and a large day several tasks. Entries move before they grow.
+    wide = _market_entries(rows).repartitionByRange(*ENTRY)
     positions = wide.unpivot(ENTRY, MARKETS, "market", "market_pos").dropna(subset="market_pos")
     return table.replace(positions, partition_by=["chart_date"])
 

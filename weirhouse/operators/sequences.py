@@ -18,8 +18,8 @@ from weirhouse.session import cached, checkpoint
 
 _RANGE, _SLICE = "_range", "_slice"
 
-# A slice has up to 2**16 rows, so a key with a billion rows has some 15,000 summaries.
-_BLOCK_BITS = 16
+# A slice has up to 2**14 rows, so a key with a billion rows has some 60,000 summaries.
+_BLOCK_BITS = 14
 
 
 class Scan(NamedTuple):

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import union_all
 from weirhouse.session import concurrently, scratch_folder
-from weirhouse.sources.paths import SharedPath
+from weirhouse.sources.paths import OwnFolder, SharedPath
 from weirhouse.sources.topics import FileBroker
 
 # Parsing costs far more than reading, so copies of a log get row groups that many tasks can share.
@@ -76,12 +76,12 @@ def replay(log: DataFrame, periods: Sequence[Column] | int = 3) -> Iterator[Data
     """Deliver a copy of a log period by period, and yield the growing stream after each.
 
     An export has lost the order in which its messages arrived; this gives it back to jobs that
-    depend on it. Run the job once on each stream that is yielded.
+    depend on it. Run the job once on each stream that is yielded; the copy is removed at the end.
     """
     spark = log.sparkSession
     conditions = arrival_periods(log, periods) if isinstance(periods, int) else periods
-    folder = SharedPath(spark, scratch_folder(spark, "replay"))
-    held_back, delivered = folder / "held-back", folder / "delivered"
+    copy = OwnFolder(SharedPath(spark, scratch_folder(spark, "replay")))
+    held_back, delivered = copy.path / "held-back", copy.path / "delivered"
 
     def hold_back(number: int) -> None:
         writer = log.where(conditions[number]).write.option("parquet.block.size", _ROW_GROUP_BYTES)
@@ -91,6 +91,7 @@ def replay(log: DataFrame, periods: Sequence[Column] | int = 3) -> Iterator[Data
     for number in range(len(conditions)):
         (held_back / str(number)).move_to(delivered / str(number))
         yield FileBroker(spark, str(delivered)).subscribe()
+    copy.remove()
 
 
 def in_batches(log: FileBroker, *topics: str, batches: int = 3) -> Iterator[DataFrame]:
@@ -98,8 +99,9 @@ def in_batches(log: FileBroker, *topics: str, batches: int = 3) -> Iterator[Data
 
     An export of many files is read where it lies. Only one of too few files is copied to cut it.
     """
-    files_per_batch = len(log.read().inputFiles()) // batches
-    if files_per_batch:
-        yield replace(log, options={"maxFilesPerTrigger": str(files_per_batch)}).subscribe(*topics)
-    else:
+    folder = SharedPath(log.spark, log.path)
+    if len(list(islice(folder.data_files(), batches))) < batches:
         yield from replay(log.read(*topics), batches)
+    else:
+        pace = {"maxFilesPerTrigger": str(folder.file_count() // batches)}
+        yield replace(log, options=pace).subscribe(*topics)

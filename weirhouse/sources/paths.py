@@ -40,6 +40,10 @@ class SharedPath:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files below this folder, markers included, without listing them here."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def names(self) -> list[str]:
         """The entries of this folder in order, without those that Spark treats as hidden."""
         return sorted(name for name, _ in self._entries())

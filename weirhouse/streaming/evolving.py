@@ -62,9 +62,11 @@ def _wide_rows(
     paths = {column: sent[column] for column in extras if column in sent}
     values = dict.fromkeys([OVERFLOW, *extras], F.lit(None).cast("string"))
     for column, names in paths.items():
-        # Where a message has an object instead, its members have columns of their own.
-        is_object = F.col(column).startswith("{") & holds_object(json, names)
-        values[column] = F.when(~is_object, F.col(column))
+        # Where a message has an object instead, its members have columns of their own. Telling it
+        # from a string takes another parse, which only texts that begin like one are worth.
+        text = F.col(column)
+        unless_object = F.when(~holds_object(json, names), text)
+        values[column] = F.when(text.startswith("{"), unless_object).otherwise(text)
     if len(paths) < len(sent):
         values[OVERFLOW] = json
     rows = with_texts(with_record(batch, schema), json, paths).withColumns(values)

@@ -21,6 +21,7 @@ from weirhouse.streaming.sinks import for_each_batch, merge, position_of
 
 _BUCKET_PREFIX = "bucket_of_"
 _BUCKET_BYTES = 256 * 1024 * 1024
+_MOST_BUCKETS = 4096
 
 
 def start_user_upsert(
@@ -74,7 +75,7 @@ def _start_upsert(
 def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the user topics into a dimension of latest states, and return it."""
     log = user_log(spark, data_dir)
-    buckets = 1 + SharedPath(spark, log.path).size() // _BUCKET_BYTES
+    buckets = min(1 + SharedPath(spark, log.path).size() // _BUCKET_BYTES, _MOST_BUCKETS)
     table = Warehouse.scratch(spark).marts.table("dim_users_latest")
     for messages in in_batches(log):
         start_user_upsert(messages, table, buckets=buckets).awaitTermination()

@@ -13,7 +13,7 @@ from weirhouse.plans.marts import Marts
 from weirhouse.quality.users import check_dimension
 from weirhouse.schemas import DIMENSION_COLUMNS, STORED_USER
 from weirhouse.sources.tables import Table
-from weirhouse.streaming.ingest import start_daily_user_ingest, start_user_ingest
+from weirhouse.streaming.ingest import start_archive, start_daily_user_ingest, start_user_ingest
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 
@@ -109,6 +109,24 @@ def test_erased_users_are_in_no_file_and_the_stream_goes_on(spark, warehouse, fe
     assert bag(raw.read(), "uid") == bag([("kept",), (None,), ("new",)])
 
 
+def test_messages_are_erased_by_key_or_by_uid_and_deletions_stay(spark, warehouse, feed):
+    archive = warehouse.raw.table("archive")
+    messages = feed.send(
+        message(user("gone"), key="someone else"),
+        message(b'{"cut', DAY, key="gone"),
+        message(None, key="gone"),
+        message(user("kept")),
+    )
+    start_archive(messages, archive, shared=True).awaitTermination()
+    for _ in range(2):
+        privacy.erase_messages(archive, frame(spark, "uid string", [("gone",), (None,)]))
+        assert bag(archive.read(), "msg_offset") == bag([(2,), (3,)])
+
+    restored = warehouse.raw.table("restored")
+    start_user_ingest(archive.stream(), restored).awaitTermination()
+    assert bag(restored.read(), "uid") == bag([(None,), ("kept",)])
+
+
 def test_erasure_fails_if_a_layer_still_holds_a_user(spark, warehouse):
     raw = warehouse.raw.table("users").replace(users(spark, user("gone")))
     marts = Marts(warehouse).refresh(raw.read())

@@ -38,7 +38,9 @@ def test_generated_users_reach_the_marts(run, stored, tmp_path, monkeypatch):
 
     monkeypatch.setenv(cli.SECRET_VARIABLE, "made up for the test")
     run("mask")
-    run("erase")
+    run("stream", "archive")
+    run("erase", "--messages", "dev_api_data_archive")
+    assert stored("raw/dev_api_data_archive").count() == 30
     assert stored("raw_staging/stg_masked").count() == stored("raw_marts/dim_users").count() == 50
 
 

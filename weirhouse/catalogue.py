@@ -60,6 +60,7 @@ BY_THEME = {
         upserts.chart_entries_upsert,
         privacy.masked_staging,
         privacy.erase_users,
+        privacy.erase_archived_messages,
         maintenance.backfill_raw_days,
     ),
     "Live facts": (

@@ -69,7 +69,7 @@ STREAMS = {
     "users-repaired": Stream(
         quarantine.start_reprocessing, [("raw", "_valid"), ("raw", "_beyond_repair")]
     ),
-    "archive": Stream(ingest.start_archive, [("raw", "_archive")]),
+    "archive": Stream(partial(ingest.start_archive, shared=True), [("raw", "_archive")]),
     "latest-users": Stream(upserts.start_user_upsert, [("marts", "_latest_users")]),
     "country-counts": Stream(counts.start_country_counts, [("marts", "_country_counts")]),
     "current-users": Stream(counts.start_current_country_counts, [("marts", "_current_users")]),
@@ -301,7 +301,7 @@ def _merge_users(run: Run) -> None:
 def _test_marts(run: Run) -> None:
     """Test the user dimension, keep the failing rows, and fail if there are any."""
     failures = run.warehouse.marts.table(FAILURES)
-    check_dimension(Marts(run.warehouse).dimension.read(), failures).show()
+    check_dimension(Marts(run.warehouse).dimension.read(), failures, on=date.today()).show()
     if not failures.read().isEmpty():
         raise SystemExit(f"Some tests failed; their rows are in {failures.name}.")
 
@@ -327,11 +327,18 @@ def _mask(run: Run) -> None:
     privacy.build_masked_staging(run.raw_table.read(), run.warehouse, secret)
 
 
-@_command("erase", _RAW_TABLE, _USER_TOPIC)
+@_command(
+    "erase",
+    _RAW_TABLE,
+    _USER_TOPIC,
+    _option("--messages", nargs="*", default=[], metavar="TABLE", help="archives or quarantines"),
+)
 def _erase(run: Run) -> None:
     """Erase the users named by a topic's deletions from the raw table, staging and marts."""
     uids = deleted_uids(run.broker.read(run.args.topic))
     privacy.erase(run.raw_table, uids, Marts(run.warehouse))
+    for name in run.args.messages:
+        privacy.erase_messages(run.warehouse.raw.table(name), uids)
 
 
 @_command(

@@ -10,13 +10,15 @@ from weirhouse.functions.nested import leaf_name, leaf_types
 from weirhouse.functions.text import digits_only
 from weirhouse.operators.constants import constant_table
 from weirhouse.operators.joins import salted_lookup, side_by_side, union_all
+from weirhouse.operators.messages import key_text, message_day, pick
 from weirhouse.plans.marts import Marts, rows_per_country
-from weirhouse.schemas import USER_TOPIC
-from weirhouse.session import checkpoint, written
+from weirhouse.schemas import LOG_POSITION, STORED_USER, USER_TOPIC
+from weirhouse.session import cached, checkpoint, written
 from weirhouse.sources.datasets import read_table, user_log
 from weirhouse.sources.feeds import deleted_uids
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
+from weirhouse.streaming.ingest import start_archive
 
 MASKED_STAGING = "stg_masked"
 CLEAR_TEXT_FIELDS = ("password", "social_insurance_number", "cc_number")
@@ -67,9 +69,9 @@ def erase(raw: Table, uids: DataFrame, marts: Marts) -> DataFrame:
 
     Returns ``rows_erased`` and ``users_erased`` per country; a rerun returns no rows. Of a divided
     table only the partitions that hold such rows are rewritten. Let the table's stream finish its
-    batch and stop first. Topics, archives and other tables are not changed.
+    batch and stop first. Topics and other tables are not changed; see ``erase_messages``.
     """
-    unwanted = written(uids.select("uid").dropna().distinct())
+    unwanted = _distinct_uids(uids)
 
     def rows_of_unwanted(rows: DataFrame) -> DataFrame:
         return salted_lookup(rows, unwanted, ["uid"], "left_semi")
@@ -92,6 +94,27 @@ def erase(raw: Table, uids: DataFrame, marts: Marts) -> DataFrame:
     return erased
 
 
+def erase_messages(messages: Table, uids: DataFrame) -> None:
+    """Remove the messages of some users from an archive, a quarantine or a table of late messages.
+
+    A message is a user's if its key or its ``uid`` field names them, so even their unreadable ones
+    go where they have a key. Deletions stay: they hold nothing but the uid, and whoever replays the
+    table needs them.
+    """
+    stored = messages.read().where(F.col("msg_value").isNotNull())
+    named = pick(stored, STORED_USER, ["uid"], *LOG_POSITION, key_text().alias("key"))
+    owner = F.explode(F.array_distinct(F.array("key", "uid"))).alias("uid")
+    owners = named.select(*LOG_POSITION, owner).dropna(subset="uid")
+    with cached(owners):
+        theirs = salted_lookup(owners, _distinct_uids(uids), ["uid"], "left_semi")
+        positions = written(theirs.select(*LOG_POSITION).distinct())
+    messages.delete_matching(positions)
+
+
+def _distinct_uids(uids: DataFrame) -> DataFrame:
+    return written(uids.select("uid").dropna().distinct())
+
+
 def masked_staging(spark: SparkSession, data_dir: str, secret: str = "demo") -> DataFrame:
     """Store ``raw_users`` masked, and return who each row is with its two masks."""
     users = read_table(spark, data_dir, "raw_users")
@@ -108,3 +131,16 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     erased = erase(raw, deleted_uids(user_log(spark, data_dir).read()), marts)
     before = rows_per_country(users, "rows_before")
     return side_by_side("country", before, erased, marts.country_fact.read())
+
+
+def erase_archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the user topics, erase the deleted users from the archive, and count what is left."""
+    log = user_log(spark, data_dir)
+    archive = Warehouse.scratch(spark).raw.table("message_archive")
+    start_archive(log.subscribe(), archive, shared=True).awaitTermination()
+    erase_messages(archive, deleted_uids(log.read()))
+    return side_by_side(
+        "msg_date",
+        log.read().groupBy(message_day()).agg(F.count("*").alias("messages_sent")),
+        archive.read().groupBy("msg_date").agg(F.count("*").alias("messages_kept")),
+    )

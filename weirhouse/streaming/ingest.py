@@ -61,8 +61,14 @@ def start_feed_ingest(
     return append_stream(rows, table, every=every)
 
 
-def start_archive(messages: DataFrame, table: Table, *, every: str | None = None) -> StreamingQuery:
-    """Keep every message, as bytes and as text, in folders by topic and day."""
+def start_archive(
+    messages: DataFrame, table: Table, *, shared: bool = False, every: str | None = None
+) -> StreamingQuery:
+    """Keep every message, as bytes and as text, in folders by topic and day.
+
+    The archive has a message's columns, so it can stand in for an expired topic. Users can be
+    erased only from one that is ``shared``.
+    """
     rows = messages.select(
         "*",
         message_day(),
@@ -70,7 +76,8 @@ def start_archive(messages: DataFrame, table: Table, *, every: str | None = None
         value_text().alias("value_text"),
         F.octet_length("msg_value").alias("value_bytes"),
     )
-    return append_stream(rows, table, partition_by=["topic", "msg_date"], every=every)
+    folders = "topic", "msg_date"
+    return append_stream(rows, table, partition_by=folders, shared=shared, every=every)
 
 
 class Flow(NamedTuple):

@@ -23,7 +23,7 @@ START = datetime(2025, 3, 8, tzinfo=timezone.utc)
 UUID = "00000000-0000-4000-8000-00000000000"
 
 _NUMBERS = ["000-000-000", "12345678", "123456789", "(123) 456 789", "0123456789", "٩٨٧٦٥٤٣٢١", ""]
-_TEXTS = ["", " ", "a", "A", 'say "hi"\\', "two\nlines", " ", "\U0001f600", "Ａ", "007"]
+_TEXTS = ["", " ", "a", "A", 'say "hi"\\', "two\nlines", "\u2028", "\U0001f600", "Ａ", "007"]
 _LEAVES = {
     "id": [999, 1000, 1000, 9999, 10000, -1, INT_MAX],
     "uid": [*(UUID + end for end in "0123aA"), f"{UUID}b\n", "", "Ａ", "\U0001f600", *"pqrstu"],
@@ -41,7 +41,7 @@ _LEAVES = {
         date(2025, 4, 1),
     ],
     "title": ["b2b cargo/kite keeper's aide", "ÉCOLE\tchef", "", "a", "Ａ", "\U0001f600x"],
-    "country": ["Côte", "Côte", " CÔTE\r\n", "a  b", "A\tb", "", " ", " ", "null"],
+    "country": ["Côte", "Co\u0302te", " CÔTE\r\n", "a  b", "A\tb", "", " ", "\u00a0", "null"],
     "lat": [20.0, 50.0, 19.999, 20.5, 21.5, 22.0, 0.0, -0.0],
     "lng": [-130.0, -70.0, -70.5, -71.0, -69.999, 1e-7],
     "plan": ["Gold", "Silver", "gold", ""],

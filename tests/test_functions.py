@@ -49,7 +49,7 @@ def test_leading_digits(spark):
 
 
 def test_composed(spark):
-    assert_maps(spark, composed, {"é": "é", "": "", None: None})
+    assert_maps(spark, composed, {"e\u0301": "é", "": "", None: None})
     assert_maps(spark, composed, {None: None})
 
 

@@ -122,7 +122,7 @@ def test_collection_calls_once_retries_and_records_failures(spark, broker, wareh
         with calls.open("a") as file:
             file.write(f"{url}\n")
         if url == "silent":
-            raise TimeoutError
+            raise TimeoutError("too slow")
         if url == "flaky" and calls.read_text().count(url) == 1:
             return 503, "{}"
         answers = {"missing": (404, "[1]"), "cut": (200, '[{"a"'), "empty": (200, " { } ")}
@@ -141,6 +141,7 @@ def test_collection_calls_once_retries_and_records_failures(spark, broker, wareh
         "cut": ("bad_json", 1),
         "empty": ("empty", 1),
     }
+    assert bag(outcomes.dropna(subset="failure"), "failure") == {("TimeoutError: too slow",): 1}
     assert Counter(calls.read_text().split()) == Counter([*urls, "flaky", "silent"])
     values = [value for (value,) in broker.read().select(value_text()).collect()]
     assert Counter(values) == {'{"Accept":"text/json"}': 2, "10": 2, '"good"': 1, '"flaky"': 1}

@@ -43,6 +43,7 @@ BY_THEME = {
         quarantine.ingest_users_quarantine,
         quarantine.reprocess_mistyped_users,
         repeats.stream_drop_retries,
+        repeats.replay_after_lost_position,
         evolving.ingest_evolving_schema,
     ),
     "Marts and upkeep": (

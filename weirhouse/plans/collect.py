@@ -15,7 +15,7 @@ from weirhouse.functions.payloads import (
     json_records,
     json_type,
 )
-from weirhouse.operators.joins import lookup, salted_lookup
+from weirhouse.operators.joins import salted_lookup
 from weirhouse.operators.messages import key_text, pick
 from weirhouse.schemas import SENT_USER, USER_TOPIC
 from weirhouse.session import checkpoint
@@ -26,7 +26,8 @@ from weirhouse.sources.warehouse import Warehouse
 
 OUTCOMES = "fetch_outcomes"
 
-_ATTEMPT = ("request_id", "attempt", "response_id")
+# What is kept of a response. The first two give the order of a request's responses.
+_RESPONSE = ("attempt", "response_id", "http_status", "failure", "record_count")
 
 
 def has_good_status() -> Column:
@@ -50,9 +51,9 @@ def call_outcomes(
     """
     records = F.col("record_count")
     counted = F.when(is_successful(), json_record_count(F.col("body")))
-    response = F.struct("attempt", "response_id", "http_status", "record_count")
+    response = F.struct(*_RESPONSE)
     judged = checkpoint(
-        responses.select(*_ATTEMPT, "http_status", counted.alias("record_count")).distinct()
+        responses.withColumn("record_count", counted).select("request_id", *_RESPONSE).distinct()
     )
     deciding = judged.groupBy("request_id").agg(
         F.coalesce(F.min(F.when(records.isNotNull(), response)), F.max(response)).alias("deciding")
@@ -79,15 +80,17 @@ def call_outcomes(
         outcome.alias("outcome"),
         F.zeroifnull(records).alias("record_count"),
         "response_id",
+        "failure",
     )
 
 
-def split_records(responses: DataFrame) -> DataFrame:
-    """One row per record of successful ``responses``, in body order and with no schema applied.
+def distinct_bodies(responses: DataFrame) -> DataFrame:
+    """``response_id`` and ``body``, with the copies of a response reduced to one."""
+    return responses.select("response_id", "body").dropDuplicates(["response_id"])
 
-    Copies of a response count once.
-    """
-    bodies = responses.select("response_id", "body").dropDuplicates(["response_id"])
+
+def split_records(bodies: DataFrame) -> DataFrame:
+    """One row per record of well-formed ``bodies``, in body order and with no schema applied."""
     records = F.posexplode(json_records(F.col("body"))).alias("record_index", "record_json")
     return bodies.select("response_id", records)
 
@@ -117,8 +120,9 @@ def run_collection(
     responses = service.fetch(requests)
     outcomes = record_outcomes(requests, responses, warehouse)
     delivered = outcomes.where(F.col("outcome") == "ok").select("response_id")
-    records = split_records(lookup(responses, delivered, ["response_id"], "left_semi"))
-    messages = records.select(
+    # Dropping copies first lets the join reuse that shuffle, so bodies move only once.
+    bodies = distinct_bodies(responses.where(has_good_status()))
+    messages = split_records(bodies.join(delivered, "response_id", "left_semi")).select(
         F.lit(None).cast("binary").alias("msg_key"),
         F.col("record_json").cast("binary").alias("msg_value"),
     )
@@ -136,14 +140,14 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return how each recorded call ended."""
     requests, service = recorded_calls(spark, data_dir)
     outcomes = record_outcomes(requests, service.fetch(requests), Warehouse.scratch(spark))
-    return outcomes.drop("response_id")
+    return outcomes.drop("response_id", "failure")
 
 
 def split_response_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every successful response, with its JSON type, size and uid."""
     record = F.col("record_json")
     successful = read_table(spark, data_dir, "api_responses").where(is_successful())
-    return split_records(successful).select(
+    return split_records(distinct_bodies(successful)).select(
         "response_id",
         "record_index",
         json_type(record).alias("record_kind"),

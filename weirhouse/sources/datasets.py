@@ -72,23 +72,21 @@ def arrival_periods(log: DataFrame, count: int) -> list[Column]:
     return [place.between(start, following - 1) for start, following in pairwise(starts)]
 
 
-def replay(log: DataFrame, periods: Sequence[Column] | int = 3) -> Iterator[DataFrame]:
+def replay(log: DataFrame, periods: Sequence[Column]) -> Iterator[DataFrame]:
     """Deliver a copy of a log period by period, and yield the growing stream after each.
 
-    An export has lost the order in which its messages arrived; this gives it back to jobs that
-    depend on it. Run the job once on each stream that is yielded; the copy is removed at the end.
+    Run a job once on each stream that is yielded. The copy is removed after the last.
     """
     spark = log.sparkSession
-    conditions = arrival_periods(log, periods) if isinstance(periods, int) else periods
     copy = OwnFolder(SharedPath(spark, scratch_folder(spark, "replay")))
     held_back, delivered = copy.path / "held-back", copy.path / "delivered"
 
     def hold_back(number: int) -> None:
-        writer = log.where(conditions[number]).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer = log.where(periods[number]).write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.parquet(str(held_back / str(number)))
 
-    concurrently(spark, *(partial(hold_back, number) for number in range(len(conditions))))
-    for number in range(len(conditions)):
+    concurrently(spark, *(partial(hold_back, number) for number in range(len(periods))))
+    for number in range(len(periods)):
         (held_back / str(number)).move_to(delivered / str(number))
         yield FileBroker(spark, str(delivered)).subscribe()
     copy.remove()
@@ -101,7 +99,8 @@ def in_batches(log: FileBroker, *topics: str, batches: int = 3) -> Iterator[Data
     """
     folder = SharedPath(log.spark, log.path)
     if len(list(islice(folder.data_files(), batches))) < batches:
-        yield from replay(log.read(*topics), batches)
+        messages = log.read(*topics)
+        yield from replay(messages, arrival_periods(messages, batches))
     else:
         pace = {"maxFilesPerTrigger": str(folder.file_count() // batches)}
         yield replace(log, options=pace).subscribe(*topics)

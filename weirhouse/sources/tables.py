@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -315,14 +316,18 @@ class Table:
         self._refresh(layout)
 
     def _publish(self, rewrite: StagedRewrite, layout: Layout) -> None:
-        # Copying file by file keeps the sizes and the order that the change chose.
-        copier = self.spark.newSession()
-        for setting, value in _ONE_TASK_PER_FILE.items():
-            copier.conf.set(setting, value)
         schema = self.spark.table(self.name).schema
-        self._overwrite(copier.read.schema(schema).parquet(str(rewrite.folder)), layout)
+        self._overwrite(self._copier.read.schema(schema).parquet(str(rewrite.folder)), layout)
         self._rewrites.mark_done(rewrite)
 
+    @cached_property
+    def _copier(self) -> SparkSession:
+        """A session that copies file by file, which keeps the sizes and order a change chose."""
+        session = self.spark.newSession()
+        for setting, value in _ONE_TASK_PER_FILE.items():
+            session.conf.set(setting, value)
+        return session
+
     def _empty_partition(self, values: Mapping[str, object]) -> None:
         partition = ", ".join(f"{quoted(name)} = {_sql_literal(v)}" for name, v in values.items())
         nulls = ", ".join("NULL" for column in self.layout().columns if column not in values)

@@ -18,10 +18,10 @@ from weirhouse.functions.times import floor_to, micros
 from weirhouse.operators.joins import union_all
 from weirhouse.operators.messages import message_day, pick
 from weirhouse.schemas import STORED_USER
-from weirhouse.sources.datasets import replay, user_log
+from weirhouse.sources.datasets import arrival_periods, user_log
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
-from weirhouse.streaming.sinks import for_each_batch, merge, position_of
+from weirhouse.streaming.sinks import TOPIC_FEED, for_each_batch, merge, position_of
 
 WAITING_TIME = timedelta(hours=2)
 
@@ -35,11 +35,13 @@ def start_hourly_counts(
     late: Table,
     *,
     wait: timedelta = WAITING_TIME,
+    feed: str = TOPIC_FEED,
     every: str | None = None,
 ) -> StreamingQuery:
     """Add messages of open hours to ``counts``, and append the others, unchanged, to ``late``.
 
-    A batch rewrites only days that still have open hours, however old the stream is.
+    A batch rewrites only days that still have open hours, however old the stream is. The clock lies
+    in ``counts``, so a backlog can be worked off in parts, each as a ``feed`` of its own.
     """
     counts.create(_hourly_counts(messages).schema, partition_by=["msg_date"])
     late.create(messages.schema)
@@ -50,7 +52,7 @@ def start_hourly_counts(
         late.append(batch.where(too_late).hint("rebalance"), change_id)
         merge(counts, _hourly_counts(batch.where(~too_late)), _KEYS, _added_up, change_id)
 
-    return for_each_batch(messages, position_of(counts), count_or_divert, every=every)
+    return for_each_batch(messages, position_of(counts, feed), count_or_divert, every=every)
 
 
 def hourly_report(counts: Table, late: Table, wait: timedelta = WAITING_TIME) -> DataFrame:
@@ -88,11 +90,13 @@ def _is_closed(hour_start: Column, counts: Table, wait: timedelta) -> Column:
     return F.unix_micros(hour_start) <= clock - micros(wait + _HOUR)
 
 
-def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the user topics into hourly counts with a cutoff, and account for every message."""
+def stream_late_cutoff(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Stream the user topics in order of arrival into hourly counts; account for each message."""
     warehouse = Warehouse.scratch(spark)
     counts = warehouse.marts.table("fct_hourly_country_count")
     late = warehouse.raw.table("late_messages")
-    for messages in replay(user_log(spark, data_dir).read()):
-        start_hourly_counts(messages, counts, late).awaitTermination()
+    log = user_log(spark, data_dir)
+    for number, period in enumerate(arrival_periods(log.read(), batches)):
+        messages = log.subscribe().where(period)
+        start_hourly_counts(messages, counts, late, feed=f"period-{number}").awaitTermination()
     return hourly_report(counts, late)

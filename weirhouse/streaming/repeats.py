@@ -6,10 +6,13 @@ share its time, so a batch is checked only against the days that it touches.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirhouse.functions.times import day_end
 from weirhouse.operators.messages import key_text, message_day, parse, send_id
 from weirhouse.schemas import LOG_POSITION, STORED_USER
 from weirhouse.sources.datasets import user_log
@@ -69,3 +72,15 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.scratch(spark).raw.table("user_sends")
     start_retry_free_ingest(user_log(spark, data_dir).subscribe(), table).awaitTermination()
     return table.read().select("topic", "msg_ts", "msg_key", "id", "uid", "address.country")
+
+
+def replay_after_lost_position(
+    spark: SparkSession, data_dir: str, lost_after: date = date(2025, 3, 16)
+) -> DataFrame:
+    """Load the user topics up to a day, then whole from a fresh position, and return the table."""
+    table = Warehouse.scratch(spark).raw.table("users_by_position")
+    messages = user_log(spark, data_dir).subscribe()
+    earlier = messages.where(F.col("msg_ts") < day_end(lost_after))
+    start_replayable_ingest(earlier, table, load_number=1).awaitTermination()
+    start_replayable_ingest(messages, table, load_number=2).awaitTermination()
+    return table.read().select(*LOG_POSITION, "load_number", "uid", "address.country")

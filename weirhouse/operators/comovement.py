@@ -17,6 +17,7 @@ from weirhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Per pair: two counts of rows, then sums of values, squares and products over rows that have both.
 _SUMS = ("both", "either", "a", "b", "aa", "bb", "ab")
 _PAIR_SUMS = pa.schema(
     {"column_a": pa.string(), "column_b": pa.string(), **dict.fromkeys(_SUMS, pa.decimal128(38))}
@@ -75,6 +76,7 @@ def _sum_up(names: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _products(batch: pa.RecordBatch) -> np.ndarray:
+    """Count, sum, square and product matrices: in doubles where that is exact, else in integers."""
     values = np.stack([column.fill_null(0).to_numpy() for column in batch.columns])
     present = np.stack([np.asarray(column.is_valid(), dtype=np.int8) for column in batch.columns])
     largest = max(int(values.max(initial=1)), -int(values.min(initial=0)))

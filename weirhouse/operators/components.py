@@ -76,6 +76,7 @@ def _collapse_held_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _as_stars(edges: pa.Table) -> pa.RecordBatch:
+    """Union-find on some edges, with nodes numbered in order so that the least is the root."""
     nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["root"].chunks)).sort()
     left, right = (pc.index_in(end, nodes).to_numpy() for end in edges.columns)
     numbers = np.arange(len(nodes))

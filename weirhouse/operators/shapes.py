@@ -43,10 +43,12 @@ def fields_by_shape(messages: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _fields_of(shape: str | None) -> list[tuple[list[str], str, bool]]:
+    if shape is None or not shape.startswith("OBJECT"):
+        return []
     fields, seen = [], set()
     # The path of each open bracket, and of the one that may open next; None within an array.
-    around, opening = [], [] if shape and shape.startswith("OBJECT") else None
-    for quoted_name, name, kind, bracket in _FIELD_OR_BRACKET.findall(shape or ""):
+    around, opening = [], []
+    for quoted_name, name, kind, bracket in _FIELD_OR_BRACKET.findall(shape):
         if bracket == "<":
             around.append(opening)
         elif bracket == ">":

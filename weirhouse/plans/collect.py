@@ -50,20 +50,6 @@ def call_outcomes(
     columns of ``requests`` to return. No body is shuffled.
     """
     records = F.col("record_count")
-    counted = F.when(is_successful(), json_record_count(F.col("body")))
-    response = F.struct(*_RESPONSE)
-    judged = checkpoint(
-        responses.withColumn("record_count", counted).select("request_id", *_RESPONSE).distinct()
-    )
-    deciding = judged.groupBy("request_id").agg(
-        F.coalesce(F.min(F.when(records.isNotNull(), response)), F.max(response)).alias("deciding")
-    )
-    decided = (
-        salted_lookup(judged, deciding, ["request_id"])
-        .groupBy("request_id", "deciding")
-        .agg(F.count_if(response <= F.col("deciding")).cast("int").alias("attempts"))
-        .select("request_id", "attempts", "deciding.*")
-    )
     outcome = (
         F.when(F.col("attempts").isNull(), "no_response")
         .when(F.col("http_status").isNull(), "no_answer")
@@ -72,7 +58,7 @@ def call_outcomes(
         .when(records == 0, "empty")
         .otherwise("ok")
     )
-    return requests.join(decided, "request_id", "left").select(
+    return requests.join(_deciding_responses(responses), "request_id", "left").select(
         "request_id",
         *keep,
         F.zeroifnull("attempts").alias("attempts"),
@@ -84,6 +70,25 @@ def call_outcomes(
     )
 
 
+def _deciding_responses(responses: DataFrame) -> DataFrame:
+    """One response per request, with a ``record_count`` if it is successful, and ``attempts``."""
+    counted = F.when(is_successful(), json_record_count(F.col("body")))
+    judged = checkpoint(
+        responses.withColumn("record_count", counted).select("request_id", *_RESPONSE).distinct()
+    )
+    response = F.struct(*_RESPONSE)
+    first_success = F.min(F.when(F.col("record_count").isNotNull(), response))
+    deciding = judged.groupBy("request_id").agg(
+        F.coalesce(first_success, F.max(response)).alias("deciding")
+    )
+    return (
+        salted_lookup(judged, deciding, ["request_id"])
+        .groupBy("request_id", "deciding")
+        .agg(F.count_if(response <= F.col("deciding")).cast("int").alias("attempts"))
+        .select("request_id", "attempts", "deciding.*")
+    )
+
+
 def distinct_bodies(responses: DataFrame) -> DataFrame:
     """``response_id`` and ``body``, with the copies of a response reduced to one."""
     return responses.select("response_id", "body").dropDuplicates(["response_id"])

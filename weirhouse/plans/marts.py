@@ -57,9 +57,11 @@ class Marts:
         return self
 
     def build_dimension(self, staged: DataFrame) -> Table:
+        """Replace the user dimension in full."""
         return self.dimension.replace(user_dimension(staged))
 
     def build_country_fact(self, staged: DataFrame) -> Table:
+        """Replace the country fact in full."""
         return self.country_fact.replace(rows_per_country(staged))
 
     def define_staging_view(self, raw: Table) -> str:

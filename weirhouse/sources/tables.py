@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -41,6 +42,17 @@ def _sql_literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _sections(description: DataFrame) -> dict[str, dict[str, str]]:
+    """A table's description by heading. The lines before the first heading are its columns."""
+    heading, sections = "columns", defaultdict(dict)
+    for name, value, _ in description.collect():
+        if name.startswith("# ") and not value:
+            heading = name
+        elif name and name != "# col_name":
+            sections[heading][name] = value
+    return sections
+
+
 class Layout(NamedTuple):
     """How the catalog says that a table is stored."""
 
@@ -124,18 +136,12 @@ class Table:
     def layout(self) -> Layout:
         """Ask the catalog how the table is stored."""
         self._require_exists()
-        # The description has the columns first, then sections that each begin with a heading.
-        sections = {"columns": (section := {})}
-        for name, value, _ in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect():
-            if name.startswith("# ") and not value:
-                sections[name] = section = {}
-            elif name and name != "# col_name":
-                section[name] = value
+        sections = _sections(self.spark.sql(f"DESCRIBE EXTENDED {self.name}"))
         details = sections["# Detailed Table Information"]
         return Layout(
             SharedPath(self.spark, details["Location"]),
             details["Provider"].lower(),
-            list(sections.get("# Partition Information", ())),
+            list(sections["# Partition Information"]),
             list(sections["columns"]),
         )
 
@@ -192,6 +198,7 @@ class Table:
         layout = self.layout()
         if layout.table_format in FILE_FORMATS:
             self.require_shared(layout)
+            # The marker outlives the files, so a retry moves what is left and writes nothing anew.
             staged = self.work_folder / "appends" / change_id
             if not (staged / "_WRITTEN").exists():
                 writer = layout.writer(rows).option("partitionOverwriteMode", "STATIC")
@@ -199,6 +206,7 @@ class Table:
                 (staged / "_WRITTEN").write_text("")
             staged.move_data_into(layout.folder)
         else:
+            # Delta keeps its own record of the writes that it has applied.
             writer = layout.writer(rows).options(txnAppId=change_id, txnVersion=0)
             writer.mode("append").save(str(layout.folder))
         self._refresh(layout)

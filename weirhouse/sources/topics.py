@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from weirhouse.schemas import MESSAGE
 from weirhouse.sources.paths import SharedPath
@@ -15,6 +16,8 @@ from weirhouse.sources.paths import SharedPath
 # Producer settings: wait for all replicas, retry three times, compress with gzip.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "gzip"}
 
+# Every topic but Kafka's own, whose names begin with two underscores.
+_ALL_TOPICS = "(?!__).*"
 _KAFKA_PARTITION_BITS = 16
 _SEGMENT_PREFIX = "from-"
 
@@ -46,20 +49,19 @@ class KafkaBroker:
 
     def publish(self, topic: str, messages: DataFrame) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.save(format="kafka", mode="append", **self.write_options(topic))
+        options = self._options({"topic": topic, **PRODUCER_OPTIONS})
+        records.write.save(format="kafka", mode="append", **options)
 
     def read(self, *topics: str) -> DataFrame:
-        return from_kafka(self.spark.read.load(format="kafka", **self.read_options(*topics)))
+        return self._load(self.spark.read, topics)
 
     def subscribe(self, *topics: str) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.read_options(*topics)))
+        return self._load(self.spark.readStream, topics)
 
-    def write_options(self, topic: str) -> dict[str, str]:
-        return self._options({"topic": topic, **PRODUCER_OPTIONS})
-
-    def read_options(self, *topics: str) -> dict[str, str]:
-        chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "(?!__).*"}
-        return self._options({"startingOffsets": "earliest", **chosen})
+    def _load(self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]) -> DataFrame:
+        chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": _ALL_TOPICS}
+        options = self._options({"startingOffsets": "earliest", **chosen})
+        return from_kafka(reader.load(format="kafka", **options))
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
@@ -128,5 +130,5 @@ class FileBroker:
         return first_id if last_id is None else last_id + 1
 
 
-def _of_topics(log: DataFrame, topics: tuple[str, ...]) -> DataFrame:
+def _of_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
     return log.where(F.col("topic").isin(*topics)) if topics else log

@@ -3,7 +3,7 @@
 The stream's *clock* is the newest sending time in the batches applied so far. An hour is closed
 once it has ended at least the waiting time before the clock, and its counts never change again.
 Spark's watermarks work the same way but discard what is late; here every message is either counted
-or kept.
+or kept. As with a watermark, which of the two can depend on where the batches are cut.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.making import MONDAY, bag, frame
 from weirhouse.operators.comovement import compare_columns
 from weirhouse.operators.components import connected_components
+from weirhouse.operators.frequent import frequent_items
 from weirhouse.operators.joins import lookup, salted_lookup, tiled_join
 from weirhouse.operators.near_matches import one_edit_apart
 from weirhouse.operators.ranking import rank_descending
@@ -82,6 +83,14 @@ def test_salting_changes_no_result(spark, how):
     assert bag(salted_lookup(rows, table, ["key"], how)) == bag(lookup(rows, table, ["key"], how))
 
 
+@pytest.mark.parametrize("rows", [0, 120_000])
+def test_frequent_items_survive_merging_many_sketches(spark, rows):
+    item = F.expr("CASE WHEN id < 3000 THEN -1 WHEN id % 50 = 0 THEN -2 ELSE id END")
+    found = frequent_items(spark.range(0, rows, numPartitions=600), [], item, 0.01).collect()
+    expected = {-1: 3000, -2: 2340} if rows else {}
+    assert {item: count for item, count, _ in found} == pytest.approx(expected, abs=rows * 0.002)
+
+
 def test_salting_spreads_exact_copies_over_tasks(spark, settings):
     settings("spark.sql.shuffle.partitions", "32")
     rows = spark.range(0, 9000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS key")

@@ -12,7 +12,7 @@ from weirhouse.analytics.people import top_titles_by_country
 from weirhouse.functions.times import within_days
 from weirhouse.operators.messages import encode, parse, pick
 from weirhouse.plans.marts import rows_per_country, user_dimension
-from weirhouse.quality.deliveries import late_message_report, offset_gap_audit
+from weirhouse.quality.deliveries import approx_hot_keys, late_message_report, offset_gap_audit
 from weirhouse.schemas import STORED_USER
 from weirhouse.sources.datasets import chart_log, read_table, user_log
 from weirhouse.sources.feeds import raw_chart_rows, user_updates
@@ -63,7 +63,7 @@ def test_topic_and_day_filters_reach_the_scan(spark, data_dir):
     assert all(f in pushed for f in ("EqualTo(topic,t)", "OrEqual(msg_ts", "LessThan(msg_ts"))
 
 
-@pytest.mark.parametrize("report", [late_message_report, offset_gap_audit])
+@pytest.mark.parametrize("report", [approx_hot_keys, late_message_report, offset_gap_audit])
 def test_log_audits_read_no_payload(spark, data_dir, report):
     assert "msg_value" not in plan_of(report(spark, data_dir))
 

@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it has a thousandth of the rows, so at most a thousand keys are.
-_MOST_HOT_KEYS = 1000
+from weirhouse.operators.frequent import frequent_items
+
+# A key is hot if it has about a thousandth of the rows, so at most two thousand keys are.
+_HOT_SHARE = 0.001
 _FEWEST_HOT_ROWS = 500
 
 
@@ -42,12 +44,8 @@ def salted_lookup(
 
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> Column:
-    sketch = rows.select(F.xxhash64(*keys).alias("hash")).agg(
-        F.expr(f"approx_top_k(hash, {_MOST_HOT_KEYS})").alias("top"),
-        F.greatest(F.count("*") / _MOST_HOT_KEYS, F.lit(_FEWEST_HOT_ROWS)).alias("fewest"),
-    )
-    hot = F.filter("top", lambda key: key["count"] >= F.col("fewest"))
-    return sketch.select(hot["item"]).scalar()
+    frequent = frequent_items(rows, [], F.xxhash64(*keys), _HOT_SHARE)
+    return frequent.where(F.col("count") >= _FEWEST_HOT_ROWS).agg(F.collect_list("item")).scalar()
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import COLLECTION_INTERVAL, floor_div, micros, micros_between
+from weirhouse.operators.frequent import frequent_items
 from weirhouse.operators.joins import salted_lookup
 from weirhouse.operators.messages import key_text, send_id
 from weirhouse.operators.sequences import Sequences, max_before, previous, sum_before
@@ -19,9 +19,6 @@ from weirhouse.sources.datasets import both_logs, user_log
 _PARTITION = ("topic", "msg_partition")
 _SIZE_PERCENTILES = (50, 90, 99)
 
-# A frequent-items sketch with this many counters per unit of 1 / share errs by under share / 5.
-_COUNTERS_PER_HEAVY_KEY = 20
-
 
 def partition_summary(messages: DataFrame, groups: Sequence[str] = ("topic",)) -> DataFrame:
     """Each topic partition's volume, offsets and share of its topic, and how stale it is.
@@ -118,21 +115,8 @@ def heavy_keys(messages: DataFrame, share: float = 0.002) -> DataFrame:
     Such a key always appears, and one with less than half that share never does. The sketch has a
     fixed size, so no count is kept or shuffled for the many light keys.
     """
-    most_keys = math.ceil(1 / share)
-    counters = _COUNTERS_PER_HEAVY_KEY * most_keys
-    sketches = (
-        messages.select("topic", key_text().alias("msg_key"))
-        .dropna()
-        .groupBy("topic")
-        .agg(
-            F.count("*").alias("keyed_messages"),
-            F.expr(f"approx_top_k(msg_key, {2 * most_keys}, {counters})").alias("top"),
-        )
-    )
-    return (
-        sketches.select("*", F.inline("top").alias("msg_key", "approx_messages"))
-        .where(F.col("approx_messages") >= 0.75 * share * F.col("keyed_messages"))
-        .select("topic", "msg_key", "keyed_messages", "approx_messages")
+    return frequent_items(messages, ["topic"], key_text(), share).selectExpr(
+        "topic", "item AS msg_key", "total AS keyed_messages", "count AS approx_messages"
     )
 
 

@@ -117,6 +117,8 @@ def test_components_of_long_chains_hubs_and_cycles(spark, chance):
     found = connected_components(frame(spark, "a string, b string", links + links[:50]))
     expected = [(n, min(group)) for group in (chain, hub, ring) for n in group if n != min(group)]
     assert bag(found) == bag(expected)
+    # An estimate that grew with each pass would stall the planner on longer chains.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**9
 
 
 def edit_distance(a, b):

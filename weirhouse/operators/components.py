@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import salted_lookup
-from weirhouse.session import checkpoint, ship_with_tasks
+from weirhouse.session import checkpoint, ship_with_tasks, written
 
 ship_with_tasks(__name__)
 
@@ -33,7 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = edges.where(F.col("node") != F.col("root"))
     while True:
-        edges = checkpoint(edges.distinct().mapInArrow(_collapse_held_edges, edges.schema))
+        # A checkpoint would keep Spark's estimate of the size, whose digits multiply with every
+        # pass until planning takes longer than the work. Files start from their true size.
+        edges = written(edges.distinct().mapInArrow(_collapse_held_edges, edges.schema))
         if _are_stars(edges):
             return edges
         edges = _link_smaller_neighbours(checkpoint(_link_larger_neighbours(edges)))

@@ -54,8 +54,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as files, from which Spark learns the true size of ``rows``.
 
-    Use it for a join side that is usually small. Spark then broadcasts it if it is, and the other
-    side is not shuffled at all.
+    Use it in loops, and for a join side that is usually small: Spark then broadcasts it if it is,
+    and the other side is not shuffled at all.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)

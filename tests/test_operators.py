@@ -136,6 +136,11 @@ def test_all_single_edits_are_found_within_a_group_only(spark):
     assert Counter(map(frozenset, found)) == Counter(map(frozenset, expected))
 
 
+def test_long_runs_of_one_letter_are_matched_whole(spark):
+    texts = frame(spark, "word string", [("x" * length,) for length in (3000, 3001, 3003)])
+    assert one_edit_apart(texts, [], "word").collect() == [("x" * 3000, "x" * 3001)]
+
+
 def test_sessions_do_not_depend_on_how_events_are_batched(spark, chance):
     gap = timedelta(minutes=30)
     times = [MONDAY + timedelta(minutes=10 * chance.randrange(400)) for _ in range(150)]

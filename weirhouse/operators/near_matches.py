@@ -7,26 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UNCUT = 0
-
 
 def one_edit_apart(texts: DataFrame, groups: Sequence[str], text: str) -> DataFrame:
-    """The pairs of a group's distinct texts that differ by one code point, each pair once.
+    """The pairs of a group's distinct texts that differ by one code point, ``text_a < text_b``.
 
-    Gives the ``groups`` columns, ``text_a`` and ``text_b``. Every text is keyed by itself and by
-    what is left when one position is cut out. Two texts differ by a replacement if the same cut
-    gives the same key, and by an insertion if a cut of one is the other. Only texts within one edit
-    of a key meet at it, so the work does not grow with the size of a group.
+    Every text is keyed by itself and by what is left when one position is cut out. Two texts that
+    are one edit apart share such a key. Only texts within one edit of a key meet at it, so the work
+    does not grow with the size of a group.
     """
-    whole, cut = F.col(text), F.col("cut")
-    rest = F.when(cut == _UNCUT, whole).otherwise(F.overlay(whole, F.lit(""), cut, F.lit(1)))
-    keyed = texts.withColumn("cut", F.explode(F.sequence(F.lit(_UNCUT), F.length(whole)))).select(
-        F.xxhash64(*groups, rest).alias("key"), *groups, cut, whole
+    whole, cut, one = F.col(text), F.col("_cut"), F.lit(1)
+    # A cut just past the end leaves the text whole. Cuts within a run of one letter are all alike.
+    keyed = (
+        texts.withColumn("_cut", F.explode(F.sequence(one, F.length(whole) + 1)))
+        .where((cut == 1) | (F.substr(whole, cut, one) != F.substr(whole, cut - 1, one)))
+        .select(F.xxhash64(*groups, F.overlay(whole, F.lit(""), cut, one)), *groups, whole)
+    )
+    on = ["_key", *groups]
+    return (
+        keyed.toDF(*on, "text_a")
+        .join(keyed.toDF(*on, "text_b"), on)
+        .where((F.col("text_a") < F.col("text_b")) & (F.levenshtein("text_a", "text_b", 1) == 1))
+        .drop("_key")
+        .distinct()
     )
-    on = ["key", *groups]
-    met = keyed.toDF(*on, "cut_a", "text_a").join(keyed.toDF(*on, "cut_b", "text_b"), on)
-    replaced = (F.col("cut_a") == F.col("cut_b")) & (F.col("text_a") < F.col("text_b"))
-    inserted = (F.col("cut_a") == _UNCUT) & (F.col("cut_b") != _UNCUT)
-    pairs = met.where(replaced | inserted).select(*groups, "text_a", "text_b")
-    # The distance is checked again only to rule out collisions of the hash.
-    return pairs.where(F.levenshtein("text_a", "text_b", 1) == 1).distinct()

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.functions.nested import quoted
 from weirhouse.operators.frequent import frequent_items
 
 # A key is hot if it has about a thousandth of the rows, so at most two thousand keys are.
@@ -31,21 +32,25 @@ def salted_lookup(
 ) -> DataFrame:
     """``lookup`` for ``rows`` of which a few keys may hold a large share.
 
-    A sketch of the key columns finds those keys, so ``rows`` is read twice. Their rows are spread
-    over all tasks, and only their rows of ``table`` are copied. The salt is the partition that a
+    A sketch of the key columns finds those keys at once, so ``rows`` is read twice. Their rows go
+    to all tasks, and only their rows of ``table`` are copied. The salt is the partition that a
     row comes from: it parts even exact copies, and a retried task gives it the same value.
     """
+    hot = _hot_hashes(rows, keys)
+    if not hot:
+        return lookup(rows, table, keys, how)
     salts = _task_count(rows)
-    is_hot = F.array_contains(_hot_hashes(rows, keys), F.xxhash64(*keys))
+    is_hot = F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(map(str, hot))})")
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = table.withColumn("_salt", every_salt).withColumn("_salt", F.explode_outer("_salt"))
     return lookup(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Fetched once, because two runs of a sketch may differ and both sides must agree."""
     frequent = frequent_items(rows, [], F.xxhash64(*keys), _HOT_SHARE)
-    return frequent.where(F.col("count") >= _FEWEST_HOT_ROWS).agg(F.collect_list("item")).scalar()
+    return [row.item for row in frequent.where(F.col("count") >= _FEWEST_HOT_ROWS).collect()]
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +16,19 @@ from weirhouse.session import written
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 8 MB at a time, unless the session says otherwise.
+
+    Spark's default suits narrow rows. With whole documents it takes memory and gains nothing.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Keep ``rows`` in the shared folder, and free the shuffle files that were needed to get them.
 
@@ -38,6 +48,16 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", F.col("text").isNull(), "text")
 
 
+def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give each document the columns of its row of ``findings``, named by ``document_key``.
+
+    They replace columns of the same name.
+    """
+    key = findings["document_key"]
+    kept = documents.drop(*findings.drop(key).columns)
+    return kept.join(findings, document_key() == key).drop(key)
+
+
 def parts_needed(rows: DataFrame, bytes_per_part: int) -> int:
     """Into how many parts to deal ``rows`` so that each gets about that much ``text``."""
     size = rows.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]

@@ -51,6 +51,10 @@ class Shards:
         """Rows of ``PARCELS`` that take each entry of ``columns`` towards its shard."""
         return self._pack(self._strides()[0], shards, *columns)
 
+    def keep(self, shard: int, *columns: np.ndarray) -> pa.RecordBatch:
+        """A parcel that needs no routing, because all its entries belong to ``shard``."""
+        return self._pack(1, np.full(len(columns[0]), shard), *columns)
+
     def route(self, parcels: DataFrame) -> DataFrame:
         """Split packed ``parcels`` until each holds entries of its own shard only."""
         for stride in self._strides()[1:]:
@@ -74,14 +78,14 @@ class Shards:
         return (self._pack(stride, *entries) for entries in regrouped(_opened(parcels, 0)))
 
     def _pack(self, stride: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        branches = (shards // stride).astype(np.uint16)
+        branches = (shards // stride % self.fan_out).astype(np.uint16)
         order = np.argsort(branches, kind="stable")
-        branches, columns = branches[order], [column[order] for column in (shards, *columns)]
+        columns = [column[order] for column in (shards, *columns)]
         compressor = zstandard.ZstdCompressor(level=1)
         addresses, parcels = [], []
-        for start, end in pairwise(run_bounds(branches)):
+        for start, end in pairwise(run_bounds(branches[order])):
             parcel = [_compressed(column[start:end], compressor) for column in columns]
-            lowest = int(branches[start]) * stride
+            lowest = int(columns[0][start]) // stride * stride
             addresses.append(lowest + zlib.crc32(parcel[0]) % min(stride, self.count - lowest))
             parcels.append(parcel)
         parts = pa.array(addresses, pa.int32()), pa.array(parcels, pa.list_(pa.binary()))

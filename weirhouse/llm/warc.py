@@ -57,7 +57,8 @@ def write_archives(
     that are equal in all three columns give equal records. Other columns are ignored.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    pages = pages.select("page_id", "url", payload.alias("payload"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     pages = pages.withColumn("record_id", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     original = F.max(F.struct("page_id", "record_id"))["record_id"].alias("original")
     repeated = (

@@ -41,14 +41,15 @@ def page_records(page: Mapping, date: str, segment_bytes: int) -> Iterator[bytes
         return
     block = _HTTP_HEAD + chunked(page["payload"])
     for number, start in enumerate(range(0, len(block), segment_bytes), 1):
+        end = start + segment_bytes
         continuation = {
             "WARC-Record-ID": _urn(uuid.uuid5(uuid.UUID(page["record_id"]), str(number)).hex),
             "WARC-Segment-Origin-ID": record_id,
-            "WARC-Segment-Total-Length": len(block) if start + segment_bytes >= len(block) else None,
+            "WARC-Segment-Total-Length": len(block) if end >= len(block) else None,
         }
         kind, own = ("continuation", continuation) if start else ("response", first)
         place = {"WARC-Segment-Number": number if len(block) > segment_bytes else None}
-        yield record(kind, every | own | place, block[start : start + segment_bytes])
+        yield record(kind, every | own | place, block[start:end])
 
 
 def record(kind: str, fields: Mapping[str, object], block: bytes) -> bytes:

@@ -8,30 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.llm.cross_entropy import fit_matched_models, score_against_target
 from weirhouse.llm.decontamination import find_benchmark_spans
-from weirhouse.llm.frames import staged
+from weirhouse.llm.frames import staged, use_small_batches
 from weirhouse.llm.html_text import extract_main_text
+from weirhouse.llm.jaccard import near_duplicate_groups
 from weirhouse.llm.packing import pack
+from weirhouse.llm.quality_classifier import classify_quality
+from weirhouse.llm.quality_rules import apply_quality_rules, language_references
 from weirhouse.llm.sharding import assign_shards, even_topology, grown, shard_of
+from weirhouse.llm.shingles import Similarity
 from weirhouse.llm.spans import spanned_words, without_spans
 from weirhouse.llm.substrings import find_repeated_spans
 from weirhouse.llm.tokens import token_pieces, tokenizer_file
+from weirhouse.llm.trusted import trusted_ids, trusted_sample
 from weirhouse.llm.warc import read_archives, resolve_revisits, write_archives
 from weirhouse.llm.words import WHITE_SPACE_CLASS
 from weirhouse.session import scratch_folder
 from weirhouse.sources.datasets import read_table
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand rows to Python 8 MB at a time, unless the session says otherwise.
-
-    Spark's default suits narrow rows. With whole documents it takes memory and gains nothing.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
-
 
 def _texts(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     use_small_batches(spark)
@@ -51,12 +46,40 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), grown(topology)))
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether it is kept."""
+    documents = _texts(spark, data_dir).select("doc_id", "lang", "text")
+    judged = classify_quality(documents, read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "lang", "n_words", "perplexity", "perplexity_limit", "kept")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = token_pieces(_texts(spark, data_dir), tokenizer_file())
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document resembles the trusted documents than the whole corpus."""
+    documents = _texts(spark, data_dir).select("doc_id", "text")
+    trusted = trusted_ids(read_table(spark, data_dir, "labels"))
+    target = staged(documents.join(trusted, "doc_id", "semi").select("text"))
+    return score_against_target(documents, fit_matched_models(target, documents)).drop("text")
+
+
+def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word statistics and distances from its language, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    trusted = trusted_sample(documents, trusted_ids(read_table(spark, data_dir, "labels")))
+    return apply_quality_rules(documents, language_references(trusted)).drop("lang", "text")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where sets of 3-word shingles link at a similarity of 0.9."""
+    groups = near_duplicate_groups(_texts(spark, data_dir), Similarity(3, 0.9))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word repeats, and a digest of those it keeps."""
     marked = find_repeated_spans(_texts(spark, data_dir).select("doc_id", "text"))
@@ -81,7 +104,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and describe what is read back for each."""
     folder = scratch_folder(spark, "archives")
     write_archives(_texts(spark, data_dir, "pages"), folder)
-    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    digests = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
     records = staged(read_archives(spark, folder).withColumns(digests).drop("payload", "url"))
     return resolve_revisits(records, *digests).select(
         "page_id", *digests, "record_type", F.col("original_page_id").alias("refers_to"), "error"

@@ -8,7 +8,9 @@ that it happens to hold, which saves passes without any shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import salted_lookup
-from weirhouse.session import checkpoint, ship_with_tasks, written
+from weirhouse.session import ship_with_tasks, written_for_now
 
 ship_with_tasks(__name__)
 
@@ -31,14 +33,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = edges.where(F.col("node") != F.col("root"))
+    edges = edges.where(F.col("node") != F.col("root")).distinct()
+    last_pass = ExitStack()
     while True:
         # A checkpoint would keep Spark's estimate of the size, whose digits multiply with every
         # pass until planning takes longer than the work. Files start from their true size.
-        edges = written(edges.distinct().mapInArrow(_collapse_held_edges, edges.schema))
+        this_pass = ExitStack()
+        with last_pass:
+            collapsed = edges.mapInArrow(_collapse_held_edges, edges.schema)
+            edges = this_pass.enter_context(written_for_now(collapsed))
         if _are_stars(edges):
             return edges
-        edges = _link_smaller_neighbours(checkpoint(_link_larger_neighbours(edges)))
+        # The fuller a task is, the more it can collapse.
+        tasks = math.ceil(edges.count() / _EDGES_HELD_AT_ONCE)
+        half_way = this_pass.enter_context(written_for_now(_link_larger_neighbours(edges)))
+        edges = _link_smaller_neighbours(half_way).distinct().coalesce(tasks)
+        last_pass = this_pass
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from weirhouse.sources.paths import OwnFolder, SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
@@ -57,8 +59,22 @@ def written(rows: DataFrame) -> DataFrame:
     Use it in loops, and for a join side that is usually small: Spark then broadcasts it if it is,
     and the other side is not shuffled at all.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    return _through(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def written_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """``written`` for the length of a block, after which the files are removed."""
+    spark = rows.sparkSession
+    folder = OwnFolder(SharedPath(spark, shared_folder(spark)) / "weirhouse")
+    try:
+        yield _through(rows, str(folder.path))
+    finally:
+        folder.remove()
+
+
+def _through(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

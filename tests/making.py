@@ -14,6 +14,7 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -85,6 +86,20 @@ class Feed:
         return self._broker.subscribe()
 
 
+def unreliable(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die half-way on their first attempt."""
+
+    def die_at_first(batches):
+        for batch in batches:
+            half = len(batch) // 2
+            yield batch[:half]
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost on purpose")
+            yield batch[half:]
+
+    return rows.mapInArrow(die_at_first, rows.schema)
+
+
 def local(path: SharedPath) -> Path:
     return Path(urlparse(str(path)).path)
 

@@ -1,9 +1,8 @@
 """Jobs give the same rows when every task that reads their input dies once, half-way."""
 
 import pytest
-from pyspark import TaskContext
 
-from tests.making import bag
+from tests.making import bag, unreliable
 from weirhouse.analytics.identity import linked_accounts
 from weirhouse.plans.dimensions import user_history
 from weirhouse.plans.marts import Marts, user_dimension
@@ -15,18 +14,6 @@ from weirhouse.streaming.repeats import start_retry_free_ingest
 from weirhouse.streaming.upserts import start_user_upsert
 
 
-def unreliable(rows):
-    def die_at_first(batches):
-        for batch in batches:
-            half = len(batch) // 2
-            yield batch[:half]
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("lost on purpose")
-            yield batch[half:]
-
-    return rows.mapInArrow(die_at_first, rows.schema)
-
-
 @pytest.fixture
 def data_dir(datasets):
     return str(datasets / "sf0.001")

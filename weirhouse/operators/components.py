@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import salted_lookup
-from weirhouse.session import ship_with_tasks, written_for_now
+from weirhouse.session import new_folder, ship_with_tasks, written
 
 ship_with_tasks(__name__)
 
@@ -34,19 +33,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = edges.where(F.col("node") != F.col("root")).distinct()
-    last_pass = ExitStack()
+    last_pass = None
     while True:
         # A checkpoint would keep Spark's estimate of the size, whose digits multiply with every
         # pass until planning takes longer than the work. Files start from their true size.
-        this_pass = ExitStack()
-        with last_pass:
-            collapsed = edges.mapInArrow(_collapse_held_edges, edges.schema)
-            edges = this_pass.enter_context(written_for_now(collapsed))
+        this_pass = new_folder(links.sparkSession)
+        collapsed = edges.mapInArrow(_collapse_held_edges, edges.schema)
+        edges = written(collapsed, this_pass.path / "edges")
+        if last_pass:
+            last_pass.remove()
         if _are_stars(edges):
             return edges
         # The fuller a task is, the more it can collapse.
         tasks = math.ceil(edges.count() / _EDGES_HELD_AT_ONCE)
-        half_way = this_pass.enter_context(written_for_now(_link_larger_neighbours(edges)))
+        half_way = written(_link_larger_neighbours(edges), this_pass.path / "half-way")
         edges = _link_smaller_neighbours(half_way).distinct().coalesce(tasks)
         last_pass = this_pass
 

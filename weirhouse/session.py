@@ -45,6 +45,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/weirhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in the shared folder, which the caller may remove again."""
+    return OwnFolder(SharedPath(spark, shared_folder(spark)) / "weirhouse")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
     context = rows.sparkSession.sparkContext
@@ -53,31 +58,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Like ``checkpoint``, but as files, from which Spark learns the true size of ``rows``.
 
     Use it in loops, and for a join side that is usually small: Spark then broadcasts it if it is,
     and the other side is not shuffled at all.
     """
-    return _through(rows, scratch_folder(rows.sparkSession, "rows"))
+    path = str(folder or scratch_folder(rows.sparkSession, "rows"))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def written_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """``written`` for the length of a block, after which the files are removed."""
-    spark = rows.sparkSession
-    folder = OwnFolder(SharedPath(spark, shared_folder(spark)) / "weirhouse")
+    folder = new_folder(rows.sparkSession)
     try:
-        yield _through(rows, str(folder.path))
+        yield written(rows, folder.path / "rows")
     finally:
         folder.remove()
 
 
-def _through(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are computed again from lineage."""

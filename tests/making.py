@@ -97,7 +97,8 @@ def unreliable(rows: DataFrame) -> DataFrame:
                 raise OSError("lost on purpose")
             yield batch[half:]
 
-    return rows.mapInArrow(die_at_first, rows.schema)
+    nested = rows.selectExpr("struct(*) AS row")
+    return nested.mapInArrow(die_at_first, nested.schema).select("row.*")
 
 
 def local(path: SharedPath) -> Path:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.fm_index import PADDING, FMIndex
-from weirhouse.llm.frames import Batches, parts_needed, staged, widened
+from weirhouse.llm.frames import Batches, parts_needed, staged, unnested, widened
 from weirhouse.llm.spans import SPANS, merged_spans
 from weirhouse.llm.words import ALPHANUMERIC_FOLDED, BLOCK_BYTES, Words, split_words, text_blocks
 
@@ -63,7 +63,7 @@ def find_benchmark_spans(
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
         phrases = own.sparkSession.sparkContext.broadcast(tuple(_phrases(own.toArrow(), window)))
-        searched = staged(marked) if part else marked
+        searched = (staged(marked) if part else marked).select(F.struct("*").alias("row"))
         marked = searched.mapInArrow(partial(_search, phrases, shard_bytes), schema)
     return marked
 
@@ -100,7 +100,7 @@ def _search(shared: Broadcast, shard_bytes: int, batches: Batches) -> Batches:
     """Add the matches of one part of the benchmark to those of the parts before."""
     phrases = _Phrases(*shared.value)
     lengths = (phrases.windows != PADDING).sum(axis=1)
-    for shard in text_blocks(batches, shard_bytes):
+    for shard in text_blocks(unnested(batches), shard_bytes):
         words = split_words(shard["text"], ALPHANUMERIC_FOLDED)
         found = _occurrences(words, phrases)
 

@@ -77,6 +77,11 @@ def widened(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.schema.toNullable(), *StructType.fromDDL(columns)])
 
 
+def unnested(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """The caller's own columns, which travel in a struct ``row`` so that any names will do."""
+    return (pa.RecordBatch.from_struct_array(batch["row"]) for batch in batches)
+
+
 def map_groups(
     rows: DataFrame,
     key: str,

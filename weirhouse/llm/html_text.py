@@ -209,9 +209,9 @@ class _Page(HTMLParser):
         labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
         names = {name.lower() for name in _NAME.findall(labels)}
         in_content = element.article or self._open_tags["main"] or names & _ARTICLE_NAMES
-        element.suspect = tag not in ("html", "body", "main") and bool(
-            tag == "form" or names & _FURNITURE_NAMES or "header" in {tag, *names} and not in_content
-        )
+        heads_page = "header" in {tag, *names} and not in_content
+        if tag not in ("html", "body", "main"):
+            element.suspect = bool(tag == "form" or heads_page or names & _FURNITURE_NAMES)
         element.hidden = bool(
             parent.hidden
             or tag in _FURNITURE

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.frames import Batches, map_groups, staged, widened
+from weirhouse.llm.frames import Batches, map_groups, staged, unnested, widened
 
 
 class OpenBins:
@@ -99,8 +99,7 @@ def _lowest_bit(bits: int) -> int:
 
 def _pack_lane(capacity: int, open_bins: int, lanes: int, lane: int, batches: Batches) -> Batches:
     bins = OpenBins(capacity, open_bins)
-    for batch in batches:
-        pieces = pa.RecordBatch.from_struct_array(batch["row"])
+    for pieces in unnested(batches):
         numbers, offsets = np.array(list(map(bins.place, pieces["length"].to_pylist()))).T
         pieces = pieces.append_column("sequence_id", pa.array(numbers * lanes + lane))
         yield pieces.append_column("offset", pa.array(offsets))

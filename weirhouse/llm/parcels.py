@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.llm.arrays import run_bounds, spread, totals
-from weirhouse.llm.frames import Batches, map_groups
+from weirhouse.llm.frames import Batches, map_groups, unnested
 
 PARCELS = "shard int, parcel array<binary>"
 
@@ -143,8 +143,7 @@ def join_by_shard(
             parcel_count = batch["row"].null_count
             held.append(batch.slice(0, parcel_count))
             if parcel_count < len(batch):
-                rest = (part["row"] for part in chain([batch.slice(parcel_count)], batches))
-                yield from function(held, map(pa.RecordBatch.from_struct_array, rest))
+                yield from function(held, unnested(chain([batch.slice(parcel_count)], batches)))
 
     nested = rows.select(shard.cast("int").alias("shard"), F.struct("*").alias("row"))
     both = table.unionByName(nested, allowMissingColumns=True)

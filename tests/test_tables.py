@@ -1,12 +1,15 @@
 """Tables keep their rows through retries and stops."""
 
+from itertools import count
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.making import bag, frame, local, stopped_after
 from weirhouse.sources.paths import SharedPath
+from weirhouse.sources.rewrites import batch_change_id
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
 
@@ -125,6 +128,54 @@ def test_a_failed_build_keeps_the_old_table_and_a_good_one_may_reshape_it(
     assert not list(local(table.work_folder).rglob("*.parquet"))
 
 
+@either_layout
+@pytest.mark.parametrize("good_renames", [0, 2])
+def test_a_table_whose_swap_failed_reads_as_all_new_rows(
+    spark, warehouse, partition_by, good_renames
+):
+    table = stored(spark, warehouse, partition_by)
+    rows = spark.range(40, numPartitions=4).selectExpr("id", "string(id % 2) AS part")
+    renames, move_to = count(), SharedPath.move_to
+
+    def failing(source, target):
+        if next(renames) >= good_renames:
+            raise OSError
+        move_to(source, target)
+
+    with mock.patch.object(SharedPath, "move_to", failing), pytest.raises(OSError):
+        table.replace(rows, partition_by)
+    assert bag(table.read()) == bag(rows)
+    spark.sql(f"DROP TABLE {table.name}")
+    assert bag(table.read()) == bag(rows)
+    table.append(rows)
+    assert bag(spark.table(table.name)) == bag(rows.union(rows))
+
+
+def test_batches_leave_one_note_and_register_only_their_own_partitions(spark, warehouse):
+    rows = frame(spark, COLUMNS, [*ROWS, (5, "é =%25+")])
+    table = warehouse.raw.table("t").create(rows.schema, ["part"])
+    with mock.patch.object(type(spark.catalog), "recoverPartitions") as list_all:
+        for batch_no in (0, 1, 1, 2):
+            table.append(rows, batch_change_id("query", batch_no))
+    assert bag(table.read()) == bag(rows.collect() * 3)
+    assert not list_all.called
+    assert not (table.work_folder / "appends").names()
+    assert (table.work_folder / "appended").names() == ["query"]
+
+
+def test_a_delta_table_is_told_the_id_of_an_append(spark, warehouse):
+    table = stored(spark, warehouse)
+    as_delta = table.layout()._replace(table_format="delta")
+    with (
+        mock.patch.object(Table, "layout", return_value=as_delta),
+        mock.patch.object(DataFrameWriter, "options") as options,
+    ):
+        table.append(frame(spark, COLUMNS, ROWS), "first")
+    assert options.mock_calls == (
+        mock.call(txnAppId="first", txnVersion=0).mode("append").save(str(as_delta.folder))
+    ).call_list()
+
+
 def test_replacing_a_table_discards_a_stopped_rewrite(spark, warehouse):
     table = stored(spark, warehouse)
     with stopped_after(Table, "_overwrite"):

@@ -33,17 +33,13 @@ class SharedPath:
     def _path(self):
         return self._path_class(self._text)
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
-    def file_count(self) -> int:
-        """The number of files below this folder, markers included, without listing them here."""
-        return self._files.getContentSummary(self._path).getFileCount()
-
     def names(self) -> list[str]:
         """The entries of this folder in order, without those that Spark treats as hidden."""
         return sorted(name for name, _ in self._entries())
@@ -85,18 +81,21 @@ class SharedPath:
         if not self._files.rename(self._path, destination):
             raise OSError(f"Could not move {self} to {target}.")
 
-    def move_data_into(self, folder: SharedPath) -> None:
-        """Move each data file to the same place below ``folder``, many at a time."""
+    def move_data_into(self, folder: SharedPath) -> list[str]:
+        """Move each data file to the same place below ``folder``, many at a time, and name them."""
+        files = list(self.data_files())
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(lambda file: (self / file).move_to(folder / file), self.data_files()))
+            list(pool.map(lambda file: (self / file).move_to(folder / file), files))
+        return files
 
 
 class OwnFolder:
     """A folder made just now under a new name. It is the only kind that this library removes."""
 
-    def __init__(self, parent: SharedPath) -> None:
-        self.name = uuid.uuid4().hex
-        self.path = parent / self.name
+    def __init__(self, parent: SharedPath, name: str | None = None) -> None:
+        self.path = parent / (name or uuid.uuid4().hex)
+        if self.path.exists():
+            raise FileExistsError(f"{self.path} exists already.")
         self.path.make_folder()
 
     def remove(self) -> None:

@@ -1,4 +1,4 @@
-"""The notes that let a job finish a table rewrite which an earlier run began."""
+"""The notes that let a job finish a change which an earlier run began, and apply none twice."""
 
 from __future__ import annotations
 
@@ -7,36 +7,66 @@ from typing import NamedTuple
 
 from weirhouse.sources.paths import OwnFolder, SharedPath
 
+_BATCH_MARK = "@"
+
+
+def batch_change_id(query_id: str, batch_no: int) -> str:
+    """The change id of a stream's batch."""
+    return f"{query_id}{_BATCH_MARK}{batch_no}"
+
+
+def batch_number(change_id: str) -> int:
+    return int(change_id.rpartition(_BATCH_MARK)[2])
+
+
+class AppliedChanges:
+    """Ids of finished changes. A stream retries only its last batch, so it needs just one note."""
+
+    def __init__(self, folder: SharedPath) -> None:
+        self._folder = folder
+
+    def add(self, change_id: str) -> None:
+        self._note(change_id).write_text(change_id)
+
+    def __contains__(self, change_id: str) -> bool:
+        note = self._note(change_id)
+        return note.exists() and note.read_text() == change_id
+
+    def _note(self, change_id: str) -> SharedPath:
+        return self._folder / change_id.partition(_BATCH_MARK)[0]
+
 
 class StagedRewrite(NamedTuple):
-    """New rows that lie complete in ``folder`` and wait to replace stored ones."""
+    """New rows that lie complete in ``folder`` and wait to replace stored ones.
+
+    With ``new_columns``, given as DDL, they replace the whole table, and their files are its own.
+    """
 
     change_id: str
     folder: SharedPath
     partition_by: list[str]
+    new_columns: str | None = None
+
+    @property
+    def cleared_mark(self) -> SharedPath:
+        """Exists once the old table is gone, so that any file in its place is a new one."""
+        return self.folder / "_CLEARED"
 
 
 class RewriteNotes:
     """Which rewrites of one table are done, and which one was begun last."""
 
     def __init__(self, folder: SharedPath) -> None:
+        self.done = AppliedChanges(folder / "done")
         self._staged = folder / "staged"
-        self._done = folder / "done"
         self._begun = folder / "begun.json"
 
     def new_staging_folder(self) -> OwnFolder:
         return OwnFolder(self._staged)
 
-    def begin(self, change_id: str, staging: OwnFolder, partition_by: list[str]) -> StagedRewrite:
+    def begin(self, rewrite: StagedRewrite) -> None:
         """Note that the staged rows are complete. From here on they count as the table's."""
-        self._begun.write_text(json.dumps([change_id, staging.name, partition_by]))
-        return StagedRewrite(change_id, staging.path, partition_by)
-
-    def mark_done(self, rewrite: StagedRewrite) -> None:
-        (self._done / rewrite.change_id).write_text("")
-
-    def is_done(self, change_id: str) -> bool:
-        return (self._done / change_id).exists()
+        self._begun.write_text(json.dumps(rewrite._replace(folder=rewrite.folder.name)))
 
     def unfinished(self) -> StagedRewrite | None:
         """The rewrite that was begun but not marked done, if any."""
@@ -44,7 +74,7 @@ class RewriteNotes:
         note = self._begun.read_text() if self._begun.exists() else ""
         if not note:
             return None
-        change_id, name, partition_by = json.loads(note)
-        if self.is_done(change_id):
+        change_id, name, *shape = json.loads(note)
+        if change_id in self.done:
             return None
-        return StagedRewrite(change_id, self._staged / name, partition_by)
+        return StagedRewrite(change_id, self._staged / name, *shape)

@@ -12,19 +12,21 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import cached_property, partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.nested import quoted
-from weirhouse.operators.joins import lookup, salted_lookup
+from weirhouse.operators.joins import lookup, salted_lookup, union_all
 from weirhouse.session import checkpoint
-from weirhouse.sources.paths import SharedPath
-from weirhouse.sources.rewrites import RewriteNotes, StagedRewrite
+from weirhouse.sources.paths import OwnFolder, SharedPath
+from weirhouse.sources.rewrites import AppliedChanges, RewriteNotes, StagedRewrite
 
 FILE_FORMATS = ("parquet", "orc")
 
@@ -33,6 +35,8 @@ _ONE_TASK_PER_FILE = {
     "spark.sql.files.openCostInBytes": "64g",
 }
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 log = logging.getLogger(__name__)
 
 
@@ -42,6 +46,41 @@ def _sql_literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(values: Mapping[str, object]) -> str:
+    return f"PARTITION ({', '.join(f'{quoted(n)} = {_sql_literal(v)}' for n, v in values.items())})"
+
+
+def _partition_of(file: str) -> dict[str, str | None]:
+    """The partition values in the relative path of a data file."""
+    pairs = (map(unquote, folder.split("=")) for folder in file.split("/")[:-1])
+    return {name: None if value == _NULL_FOLDER else value for name, value in pairs}
+
+
+def deliver_once(
+    work_folder: SharedPath,
+    change_id: str,
+    writer: DataFrameWriter,
+    deliver: Callable[[SharedPath, bool], None],
+) -> None:
+    """Write files aside, and let ``deliver(folder, resumed)`` move them to where they belong.
+
+    A retry writes nothing anew. It is ``resumed`` with the files that have not been moved yet.
+    """
+    applied = AppliedChanges(work_folder / "appended")
+    if change_id in applied:
+        return
+    staged = work_folder / "appends" / change_id
+    own = None if staged.exists() else OwnFolder(work_folder / "appends", change_id)
+    resumed = (staged / "_WRITTEN").exists()
+    if not resumed:
+        writer.option("partitionOverwriteMode", "STATIC").mode("overwrite").save(str(staged))
+        (staged / "_WRITTEN").write_text("")
+    deliver(staged, resumed)
+    applied.add(change_id)
+    if own:
+        own.remove()
+
+
 def _sections(description: DataFrame) -> dict[str, dict[str, str]]:
     """A table's description by heading. The lines before the first heading are its columns."""
     heading, sections = "columns", defaultdict(dict)
@@ -113,8 +152,9 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             return True
         if rewrite := self._rewrites.unfinished():
-            staged = self.spark.read.parquet(str(rewrite.folder))
-            self._register(staged.schema, rewrite.partition_by)
+            self._register(self._staged_rows(rewrite).schema, rewrite.partition_by)
+            if rewrite.new_columns:
+                return True
         elif any(self._home.data_files()):
             self._namespace.create()
             self.spark.catalog.createTable(
@@ -146,15 +186,15 @@ class Table:
         )
 
     def read(self) -> DataFrame:
-        """The rows as of now. A rewrite that stopped half-way reads as if it had finished."""
+        """The rows as of now. A change that stopped half-way reads as if it had finished."""
         self._require_exists()
         self.spark.catalog.refreshTable(self.name)
         stored = self.spark.table(self.name)
         rewrite = self._rewrites.unfinished()
         if rewrite is None:
             return stored
-        staged = self.spark.read.parquet(str(rewrite.folder))
-        if not rewrite.partition_by:
+        staged = self._staged_rows(rewrite)
+        if rewrite.new_columns or not rewrite.partition_by:
             return staged
         replaced = staged.select(*rewrite.partition_by).distinct()
         return lookup(stored, replaced, rewrite.partition_by, "left_anti").unionByName(staged)
@@ -167,20 +207,15 @@ class Table:
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Build the table anew, schema included, from ``rows`` that do not depend on it.
 
-        Earlier contents stay readable until the new ones are written, and survive a failed build.
+        Wherever the job stops, the table reads as all its old rows or all the new ones.
         """
+        self.finish_rewrite()
         table_format = self._namespace.table_format
         if table_format not in FILE_FORMATS or not any(self._home.data_files()):
             self._build(rows, partition_by)
             return self
-        staging = self._rewrites.new_staging_folder()
-        try:
-            rows.write.save(str(staging.path), table_format, "append", list(partition_by))
-            self._build(rows.limit(0), partition_by)
-            staging.path.move_data_into(self._home)
-        finally:
-            staging.remove()
-        self._refresh(self.layout())
+        with self._rewriting(uuid.uuid4().hex, partition_by, rows.schema) as staging:
+            rows.write.save(staging, table_format, "append", list(partition_by))
         return self
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -198,18 +233,24 @@ class Table:
         layout = self.layout()
         if layout.table_format in FILE_FORMATS:
             self.require_shared(layout)
-            # The marker outlives the files, so a retry moves what is left and writes nothing anew.
-            staged = self.work_folder / "appends" / change_id
-            if not (staged / "_WRITTEN").exists():
-                writer = layout.writer(rows).option("partitionOverwriteMode", "STATIC")
-                writer.mode("overwrite").save(str(staged))
-                (staged / "_WRITTEN").write_text("")
-            staged.move_data_into(layout.folder)
+            adopt = partial(self.adopt_files, layout)
+            deliver_once(self.work_folder, change_id, layout.writer(rows), adopt)
         else:
             # Delta keeps its own record of the writes that it has applied.
             writer = layout.writer(rows).options(txnAppId=change_id, txnVersion=0)
             writer.mode("append").save(str(layout.folder))
-        self._refresh(layout)
+            self._refresh(layout)
+
+    def adopt_files(self, layout: Layout, folder: SharedPath, resumed: bool) -> None:
+        """Move in the files of ``folder``, and tell the catalog of just their partitions."""
+        files = folder.move_data_into(layout.folder)
+        if resumed:
+            self._refresh(layout)
+            return
+        if layout.partition_by and files:
+            partitions = " ".join({_partition_clause(_partition_of(file)) for file in files})
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.name)
 
     def rewrite(
         self,
@@ -224,27 +265,21 @@ class Table:
         """
         change_id = change_id or uuid.uuid4().hex
         self.finish_rewrite()
-        if self._rewrites.is_done(change_id):
+        if change_id in self._rewrites.done:
             return
         layout = self.layout()
         if layout.partition_by:
             self.require_shared(layout)
         rows = layout.fitted(change(self.read()))
-        staging = self._rewrites.new_staging_folder()
-        try:
-            rows.write.mode("append").parquet(str(staging.path))
+        with self._rewriting(change_id, layout.partition_by) as staging:
+            rows.write.mode("append").parquet(staging)
             if audit is not None:
-                audit(self.spark.read.schema(rows.schema).parquet(str(staging.path)))
-        except Exception:
-            staging.remove()
-            raise
-        self._publish(self._rewrites.begin(change_id, staging, layout.partition_by), layout)
-        staging.remove()
+                audit(self.spark.read.schema(rows.schema).parquet(staging))
 
     def finish_rewrite(self) -> None:
         """Publish the rewrite that an earlier run wrote out but did not finish, if there is one."""
         if rewrite := self._rewrites.unfinished():
-            self._publish(rewrite, self.layout())
+            self._publish(rewrite)
             log.warning("Finished a stopped rewrite; %s is no longer needed.", rewrite.folder)
 
     def delete_matching(self, keys: DataFrame) -> None:
@@ -271,10 +306,10 @@ class Table:
         for emptied in touched.where("_share = 1").drop("_share").collect():
             self._empty_partition(emptied.asDict())
 
-    def add_text_columns(self, names: Sequence[str]) -> None:
-        """Widen the table. Rows stored before read as null in the new columns."""
-        columns = ", ".join(f"{quoted(name)} STRING" for name in names)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+    def add_text_columns(self, comments: Mapping[str, str]) -> None:
+        """Widen the table by some commented columns. Rows stored before read as null in them."""
+        columns = (f"{quoted(n)} STRING COMMENT {_sql_literal(c)}" for n, c in comments.items())
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(columns)})")
 
     def require_divided_by(self, columns: Sequence[str]) -> None:
         """Refuse a table of which replacing some such partitions would replace other rows too."""
@@ -305,8 +340,6 @@ class Table:
 
     def _build(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
         self._namespace.create()
-        if overtaken := self._rewrites.unfinished():
-            self._rewrites.mark_done(overtaken)
         (
             rows.write.format(self._namespace.table_format)
             .mode("overwrite")
@@ -323,10 +356,41 @@ class Table:
         writer.save(str(layout.folder))
         self._refresh(layout)
 
-    def _publish(self, rewrite: StagedRewrite, layout: Layout) -> None:
-        schema = self.spark.table(self.name).schema
-        self._overwrite(self._copier.read.schema(schema).parquet(str(rewrite.folder)), layout)
-        self._rewrites.mark_done(rewrite)
+    @contextmanager
+    def _rewriting(
+        self, change_id: str, partition_by: Sequence[str], new_schema: StructType | None = None
+    ) -> Iterator[str]:
+        """Publish what the block writes into a new folder, which stays until that has succeeded."""
+        staging = self._rewrites.new_staging_folder()
+        try:
+            yield str(staging.path)
+        except Exception:
+            staging.remove()
+            raise
+        new_columns = new_schema.toNullable().toDDL() if new_schema else None
+        rewrite = StagedRewrite(change_id, staging.path, list(partition_by), new_columns)
+        self._rewrites.begin(rewrite)
+        self._publish(rewrite)
+        staging.remove()
+
+    def _publish(self, rewrite: StagedRewrite) -> None:
+        if rewrite.new_columns:
+            if not rewrite.cleared_mark.exists():
+                self._build(self._staged_rows(rewrite).limit(0), rewrite.partition_by)
+                rewrite.cleared_mark.write_text("")
+            self.adopt_files(self.layout(), rewrite.folder, resumed=True)
+        else:
+            layout = self.layout()
+            reader = self._copier.read.schema(self.spark.table(self.name).schema)
+            self._overwrite(reader.parquet(str(rewrite.folder)), layout)
+        self._rewrites.done.add(rewrite.change_id)
+
+    def _staged_rows(self, rewrite: StagedRewrite) -> DataFrame:
+        if not rewrite.new_columns:
+            return self.spark.read.parquet(str(rewrite.folder))
+        reader = self.spark.read.format(self._namespace.table_format).schema(rewrite.new_columns)
+        moved = [self._home] if rewrite.cleared_mark.exists() else []
+        return union_all(*(reader.load(str(folder)) for folder in (rewrite.folder, *moved)))
 
     @cached_property
     def _copier(self) -> SparkSession:
@@ -337,10 +401,9 @@ class Table:
         return session
 
     def _empty_partition(self, values: Mapping[str, object]) -> None:
-        partition = ", ".join(f"{quoted(name)} = {_sql_literal(v)}" for name, v in values.items())
         nulls = ", ".join("NULL" for column in self.layout().columns if column not in values)
         self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false"
+            f"INSERT OVERWRITE {self.name} {_partition_clause(values)} SELECT {nulls} WHERE false"
         )
 
     def _refresh(self, layout: Layout) -> None:

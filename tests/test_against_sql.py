@@ -1,9 +1,10 @@
 """Every dataset function against its SQL, on ordinary, awkward and empty data."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import write_dataset
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_table
 from weirhouse.catalogue import BY_NAME
 from weirhouse.expected import expected_sql
 
@@ -32,6 +33,29 @@ def test_empty_data(spark, empty, name):
     assert_matches_sql(BY_NAME[name], spark, empty)
 
 
+@pytest.fixture(scope="module")
+def in_many_files(awkward, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("many-files")
+    for name in "user_messages.parquet", "chart_messages.parquet", "raw_users.parquet":
+        rows = pq.read_table(f"{awkward}/{name}")
+        (folder / name).mkdir()
+        for number in range(5):
+            pq.write_table(rows[number::5], folder / name / f"{number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["dim_users_upsert", "chart_entries_upsert", "refresh_marts_incremental"]
+)
+def test_batched_jobs_on_an_export_of_many_files(spark, in_many_files, name):
+    assert_matches_sql(BY_NAME[name], spark, in_many_files)
+
+
+def test_a_table_widens_alike_from_one_file_and_from_many(spark, awkward, in_many_files):
+    ingest = BY_NAME["ingest_evolving_schema"]
+    assert_same_table(ingest(spark, in_many_files).toArrow(), ingest(spark, awkward).toArrow())
+
+
 @pytest.mark.parametrize("name", OPEN)
 def test_results_without_sql_are_empty_for_empty_data(spark, empty, name):
     assert not BY_NAME[name](spark, empty).collect()

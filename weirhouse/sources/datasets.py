@@ -6,22 +6,15 @@ that store tables do so in a scratch warehouse of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
-from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import union_all
-from weirhouse.session import concurrently, scratch_folder
-from weirhouse.sources.paths import OwnFolder, SharedPath
+from weirhouse.session import scratch_folder
 from weirhouse.sources.topics import FileBroker
 
-# Parsing costs far more than reading, so copies of a log get row groups that many tasks can share.
-_ROW_GROUP_BYTES = 4 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -64,43 +57,17 @@ def scratch_broker(spark: SparkSession) -> FileBroker:
     return FileBroker(spark, scratch_folder(spark, "topics"))
 
 
-def arrival_periods(log: DataFrame, count: int) -> list[Column]:
-    """Conditions that cut a whole log into ``count`` parts, in order of arrival."""
-    place = F.col("message_id")
-    first, last = log.agg(F.zeroifnull(F.min(place)), F.zeroifnull(F.max(place))).first()
-    starts = [first + (last + 1 - first) * part // count for part in range(count + 1)]
-    return [place.between(start, following - 1) for start, following in pairwise(starts)]
-
-
-def replay(log: DataFrame, periods: Sequence[Column]) -> Iterator[DataFrame]:
-    """Deliver a copy of a log period by period, and yield the growing stream after each.
+def in_batches(log: FileBroker, *topics: str, batches: int = 3) -> dict[str, DataFrame]:
+    """Cut an export into streams by order of arrival. Run a job on each, as the feed that it names.
 
-    Run a job once on each stream that is yielded. The copy is removed after the last.
+    Nothing is copied. Each stream filters the export where it lies, and skips the row groups that
+    belong to the others.
     """
-    spark = log.sparkSession
-    copy = OwnFolder(SharedPath(spark, scratch_folder(spark, "replay")))
-    held_back, delivered = copy.path / "held-back", copy.path / "delivered"
-
-    def hold_back(number: int) -> None:
-        writer = log.where(periods[number]).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(str(held_back / str(number)))
-
-    concurrently(spark, *(partial(hold_back, number) for number in range(len(periods))))
-    for number in range(len(periods)):
-        (held_back / str(number)).move_to(delivered / str(number))
-        yield FileBroker(spark, str(delivered)).subscribe()
-    copy.remove()
-
-
-def in_batches(log: FileBroker, *topics: str, batches: int = 3) -> Iterator[DataFrame]:
-    """Streams that bring an export in several batches. Run the job once on each.
-
-    An export of many files is read where it lies. Only one of too few files is copied to cut it.
-    """
-    folder = SharedPath(log.spark, log.path)
-    if len(list(islice(folder.data_files(), batches))) < batches:
-        messages = log.read(*topics)
-        yield from replay(messages, arrival_periods(messages, batches))
-    else:
-        pace = {"maxFilesPerTrigger": str(folder.file_count() // batches)}
-        yield replace(log, options=pace).subscribe(*topics)
+    place = F.col("message_id")
+    ends = log.read(*topics).agg(F.zeroifnull(F.min(place)), F.zeroifnull(F.max(place)))
+    first, last = ends.first()
+    starts = [first + (last + 1 - first) * part // batches for part in range(batches + 1)]
+    return {
+        f"period-{number}": log.subscribe(*topics).where(place.between(start, following - 1))
+        for number, (start, following) in enumerate(pairwise(starts))
+    }

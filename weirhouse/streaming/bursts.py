@@ -12,7 +12,7 @@ from weirhouse.operators.sessions import event_spans, merge_spans
 from weirhouse.sources.datasets import user_log
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
-from weirhouse.streaming.sinks import for_each_batch, merge, position_of
+from weirhouse.streaming.sinks import COMPACT_EVERY, accumulate, for_each_batch, position_of
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -20,12 +20,17 @@ _DAY_AND_KEY = ("msg_date", "msg_key")
 
 
 def start_key_sessions(
-    messages: DataFrame, table: Table, *, gap: timedelta = SESSION_GAP, every: str | None = None
+    messages: DataFrame,
+    table: Table,
+    *,
+    gap: timedelta = SESSION_GAP,
+    compact_every: int = COMPACT_EVERY,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each key's sessions in ``table``, cut at midnight; ``stored_sessions`` rejoins them.
+    """Keep each key's spans of activity in ``table``; ``stored_sessions`` joins them.
 
     Spark's session windows need a watermark and drop what comes after it. Here a message of any
-    age extends or joins sessions, and a batch rewrites only the days that it touches.
+    age extends or joins sessions, and a batch only appends its own spans.
     """
     keyed = messages.select(message_day(), key_text().alias("msg_key"), "msg_ts").dropna()
 
@@ -36,7 +41,7 @@ def start_key_sessions(
         return merge_spans(spans, _DAY_AND_KEY, gap)
 
     def extend(batch: DataFrame, change_id: str) -> None:
-        merge(table, spans_of(batch), _DAY_AND_KEY, joined, change_id)
+        accumulate(table, spans_of(batch), joined, change_id, compact_every)
 
     table.create(spans_of(keyed).schema, partition_by=["msg_date"])
     return for_each_batch(keyed, position_of(table), extend, every=every)

@@ -16,6 +16,7 @@ from weirhouse.functions.times import (
     utc_day,
 )
 from weirhouse.operators.joins import salted_lookup, union_all
+from weirhouse.session import cached
 from weirhouse.sources.datasets import stream_table
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
@@ -66,24 +67,46 @@ def start_call_matching(
     patience: timedelta = COLLECTION_INTERVAL,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``matches`` current for every call so far, whichever side arrives first.
+    """Match every call so far, whichever side arrives first; ``current_matches`` reads them.
 
     Both sides wait in ``seen``, without their bodies. A stream-to-stream outer join would hold
-    back the latest calls and drop late answers. Here a call shows as unmatched at once, and each
-    batch matches the days that it touches anew.
+    back the latest calls and drop late answers. Here a call shows as unmatched at once. A batch
+    fetches only the other side of its own requests, and appends what it finds.
     """
     events = call_events(requests, responses, patience)
     seen.create(events.schema, partition_by=[_DAY])
     matches.create(matched_calls(seen.read(), patience).schema, partition_by=[_DAY])
 
     def match(batch: DataFrame, change_id: str) -> None:
-        seen.append(batch.hint("rebalance", _DAY), change_id)
-        touched = seen.read().where(partitions_of(batch, _DAY))
-        matches.overwrite(matched_calls(touched, patience).hint("rebalance", _DAY))
+        with cached(batch):
+            seen.append(batch.hint("rebalance", _DAY), change_id)
+            concerned = union_all(batch, _counterparts(seen.read(), batch)).distinct()
+            with cached(concerned):
+                found = matched_calls(concerned, patience)
+                matches.append(found.hint("rebalance", _DAY), change_id)
 
     return for_each_batch(events, position_of(matches), match, every=every)
 
 
+def current_matches(matches: Table) -> DataFrame:
+    """One row per match so far, and one with a null response for each call that has none."""
+    rows = matches.read().drop(_DAY).distinct()
+    is_match = F.col("response_id").isNotNull()
+    answered = rows.where(is_match).select("request_id").distinct()
+    unanswered = rows.where(~is_match).join(answered, "request_id", "left_anti")
+    return union_all(rows.where(is_match), unanswered)
+
+
+def _counterparts(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored responses to a batch's calls, and the stored calls of its responses."""
+    request, is_call = F.col("request_id"), F.col("requested_at").isNotNull()
+    lowest, highest = batch.agg(F.min(request), F.max(request)).first()
+    nearby = stored.where(partitions_of(batch, _DAY) & request.between(lowest, highest))
+    sought = batch.select(request, (~is_call).alias("is_call")).distinct()
+    sides = nearby.withColumn("is_call", is_call)
+    return salted_lookup(sides, sought, sought.columns, "left_semi").drop("is_call")
+
+
 def stream_request_response_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded calls and responses, and return the matches and unmatched calls."""
     warehouse = Warehouse.scratch(spark)
@@ -94,4 +117,4 @@ def stream_request_response_join(spark: SparkSession, data_dir: str) -> DataFram
         warehouse.raw.table(EVENTS),
         matches,
     ).awaitTermination()
-    return matches.read().drop(_DAY)
+    return current_matches(matches)

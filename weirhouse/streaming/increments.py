@@ -13,7 +13,7 @@ from weirhouse.schemas import DIMENSION_PATHS, STORED_USER, USER_TOPIC
 from weirhouse.session import cached, concurrently
 from weirhouse.sources.datasets import in_batches, read_table, user_log
 from weirhouse.sources.warehouse import Warehouse
-from weirhouse.streaming.sinks import for_each_batch, position_of
+from weirhouse.streaming.sinks import TOPIC_FEED, for_each_batch, position_of
 
 
 def apply_increment(marts: Marts, increment: DataFrame, increment_id: str) -> None:
@@ -36,12 +36,12 @@ def apply_increment(marts: Marts, increment: DataFrame, increment_id: str) -> No
 
 
 def start_incremental_refresh(
-    messages: DataFrame, marts: Marts, *, every: str | None = None
+    messages: DataFrame, marts: Marts, *, feed: str = TOPIC_FEED, every: str | None = None
 ) -> StreamingQuery:
     """Apply each batch as an increment to marts that were built without these messages."""
     return for_each_batch(
         pick(messages, STORED_USER, DIMENSION_PATHS),
-        position_of(marts.dimension),
+        position_of(marts.dimension, feed),
         lambda batch, change_id: apply_increment(marts, batch, change_id),
         every=every,
     )
@@ -51,8 +51,8 @@ def refresh_marts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts from ``raw_users``, stream the user topic into them, and reconcile them."""
     users = read_table(spark, data_dir, "raw_users")
     marts = Marts(Warehouse.scratch(spark)).build_from(users)
-    for messages in in_batches(user_log(spark, data_dir), USER_TOPIC):
-        start_incremental_refresh(messages, marts).awaitTermination()
+    for feed, messages in in_batches(user_log(spark, data_dir), USER_TOPIC).items():
+        start_incremental_refresh(messages, marts, feed=feed).awaitTermination()
     counts = side_by_side(
         "country",
         rows_per_country(users, "count_before"),

@@ -18,9 +18,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirhouse.session import cached
 from weirhouse.sources.paths import SharedPath
+from weirhouse.sources.rewrites import batch_change_id, batch_number
 from weirhouse.sources.tables import FILE_FORMATS, Layout, Table
 
 TOPIC_FEED = "topic"
+COMPACT_EVERY = 50
+
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Keeps large state off the heap, and uploads only what each batch changed.
 STATE_ON_DISK = {
@@ -30,6 +34,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark puts one UUID into the names of all files of a write.
+_WRITE_ID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+
 _settings_lock = threading.Lock()
 
 
@@ -73,40 +80,51 @@ def for_each_batch(
     position: SharedPath,
     apply: Callable[[DataFrame, str], None],
     *,
+    mode: str = "append",
+    state_settings: Mapping[str, str] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``apply(batch, change_id)``. A batch that is retried keeps its change id."""
+    """Call ``apply(batch, change_id)``. A batch that is retried keeps its change id.
+
+    ``state_settings`` are fixed at the stream's first start.
+    """
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         # Batch numbers start again when a position is lost, so the id also names the query.
         query_id = json.loads((position / "metadata").read_text())["id"]
-        apply(batch, f"{query_id}-{batch_no}")
+        apply(batch, batch_change_id(query_id, batch_no))
 
-    return _writer(rows, position, every).foreachBatch(apply_batch).start()
+    writer = _writer(rows, position, every).outputMode(mode).foreachBatch(apply_batch)
+    with _starting_with(rows.sparkSession, state_settings or {}):
+        return writer.start()
 
 
-def keep_current(
-    totals: DataFrame,
+def accumulate(
     table: Table,
-    *,
-    state_partitions: int,
-    summarise: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-    state_settings: Mapping[str, str] | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Run a streaming aggregate, and store ``summarise`` of all its groups after each batch.
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    change_id: str,
+    compact_every: int,
+) -> None:
+    """Append a batch's reduced ``changes``, so that a batch writes no more rows than it has.
 
-    The groups live in Spark's state store. ``state_partitions`` is fixed at the first start.
+    Readers apply ``combine`` to what is stored. Every ``compact_every`` batches its result replaces
+    the stored rows, in those partitions that more than one write has added to.
     """
-    table.create(summarise(totals).schema)
-    writer = (
-        _writer(totals, position_of(table), every)
-        .outputMode("complete")
-        .foreachBatch(lambda groups, _: table.overwrite(summarise(groups)))
-    )
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions), **(state_settings or {})}
-    with _starting_with(totals.sparkSession, settings):
-        return writer.start()
+    partition_by = table.layout().partition_by
+    table.append(changes.hint("rebalance", *partition_by) if partition_by else changes, change_id)
+    if (batch_number(change_id) + 1) % compact_every:
+        return
+
+    def compacted(stored: DataFrame) -> DataFrame:
+        if not partition_by:
+            return combine(stored)
+        write = F.regexp_extract("_metadata.file_name", _WRITE_ID, 0)
+        mixed = stored.groupBy(*partition_by).agg(F.count_distinct(write).alias("writes"))
+        rows = stored.where(partitions_of(mixed.where("writes > 1"), *partition_by))
+        return combine(rows).hint("rebalance", *partition_by)
+
+    table.rewrite(compacted, change_id)
 
 
 def merge(

@@ -1,8 +1,13 @@
-"""Tables that hold the latest message per key, by time sent and whatever the order of arrival."""
+"""Tables that hold the latest message per key, by time sent and whatever the order of arrival.
+
+A batch appends its own winners, readers pick the latest row of each key, and superseded rows are
+dropped every ``compact_every`` batches. So a small batch costs little however large the table is.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,79 +19,84 @@ from weirhouse.plans.dimensions import present_users
 from weirhouse.schemas import DIMENSION_PATHS, TIME_ORDER, chart_entry
 from weirhouse.sources.datasets import chart_log, in_batches, user_log
 from weirhouse.sources.feeds import user_events, with_chart_columns
-from weirhouse.sources.paths import SharedPath
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
-from weirhouse.streaming.sinks import for_each_batch, merge, position_of
+from weirhouse.streaming.sinks import (
+    COMPACT_EVERY,
+    TOPIC_FEED,
+    accumulate,
+    for_each_batch,
+    position_of,
+)
 
-_BUCKET_PREFIX = "bucket_of_"
-_BUCKET_BYTES = 256 * 1024 * 1024
-_MOST_BUCKETS = 4096
+_ENTRY = ("chart_date", "chart_key", "artist_and_title")
 
 
 def start_user_upsert(
-    messages: DataFrame, table: Table, *, buckets: int = 64, every: str | None = None
+    messages: DataFrame,
+    table: Table,
+    *,
+    compact_every: int = COMPACT_EVERY,
+    feed: str = TOPIC_FEED,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Merge updates and deletions into a dimension with one row per uid.
+    """Merge updates and deletions into a dimension, which ``current_users`` reads.
 
     A deleted user leaves a row with nothing but the uid and the time, so that an older update
-    cannot revive them; ``current_users`` hides those. Users are spread over ``buckets`` by uid,
-    a number that is fixed when the table is created, and a batch rewrites only its own buckets.
+    cannot revive them. Their earlier rows go with the next compaction.
     """
-    if table.exists():
-        buckets = int(table.layout().partition_by[0].removeprefix(_BUCKET_PREFIX))
-    bucket = f"{_BUCKET_PREFIX}{buckets}"
-    events = user_events(messages, DIMENSION_PATHS, *TIME_ORDER).withColumn(
-        bucket, F.pmod(F.xxhash64("uid"), F.lit(buckets)).cast("int")
-    )
-    return _start_upsert(events, table, [bucket, "uid"], every)
+    events = user_events(messages, DIMENSION_PATHS, *TIME_ORDER)
+    upsert = partial(_upsert, table.create(events.schema), ["uid"], compact_every)
+    return for_each_batch(events, position_of(table, feed), upsert, every=every)
 
 
 def current_users(table: Table) -> DataFrame:
-    """The dimension that ``start_user_upsert`` keeps, without deleted users."""
-    return present_users(table.read())
+    """The dimension that ``start_user_upsert`` keeps: one row per user who is not deleted."""
+    return present_users(latest(table.read(), ["uid"], TIME_ORDER))
 
 
 def start_chart_upsert(
-    messages: DataFrame, table: Table, *, every: str | None = None
+    messages: DataFrame,
+    table: Table,
+    *,
+    compact_every: int = COMPACT_EVERY,
+    feed: str = TOPIC_FEED,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep one entry per chart, day and song. Days that a batch does not touch stay as they are."""
+    """Merge chart entries into a table, which ``current_entries`` reads. Other days stay as is."""
     fields = "Artist and Title", "Pos", "Pts", "TPts"
     origin = key_text().alias("chart_key"), message_day().alias("chart_date"), *TIME_ORDER
     entries = with_chart_columns(pick(messages, chart_entry(), fields, *origin))
-    keys = ["chart_date", "chart_key", "artist_and_title"]
-    return _start_upsert(entries.dropna(subset="artist_and_title"), table, keys, every)
+    named = entries.dropna(subset="artist_and_title")
+    upsert = partial(_upsert, table.create(named.schema, _ENTRY[:1]), _ENTRY, compact_every)
+    return for_each_batch(named, position_of(table, feed), upsert, every=every)
 
 
-def _start_upsert(
-    rows: DataFrame, table: Table, keys: Sequence[str], every: str | None
-) -> StreamingQuery:
-    table.create(rows.schema, partition_by=keys[:1])
-
-    def winners(candidates: DataFrame) -> DataFrame:
-        return latest(candidates, keys, TIME_ORDER)
+def current_entries(table: Table) -> DataFrame:
+    """The entries that ``start_chart_upsert`` keeps: one per chart, day and song."""
+    return latest(table.read(), _ENTRY, TIME_ORDER)
 
-    def upsert(batch: DataFrame, change_id: str) -> None:
-        merge(table, winners(batch), keys, winners, change_id)
 
-    return for_each_batch(rows, position_of(table), upsert, every=every)
+def _upsert(
+    table: Table, keys: Sequence[str], compact_every: int, batch: DataFrame, change_id: str
+) -> None:
+    winners = partial(latest, keys=keys, order=TIME_ORDER)
+    accumulate(table, winners(batch), winners, change_id, compact_every)
 
 
 def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the user topics into a dimension of latest states, and return it."""
-    log = user_log(spark, data_dir)
-    buckets = min(1 + SharedPath(spark, log.path).size() // _BUCKET_BYTES, _MOST_BUCKETS)
     table = Warehouse.scratch(spark).marts.table("dim_users_latest")
-    for messages in in_batches(log):
-        start_user_upsert(messages, table, buckets=buckets).awaitTermination()
+    for feed, messages in in_batches(user_log(spark, data_dir)).items():
+        start_user_upsert(messages, table, feed=feed).awaitTermination()
     return current_users(table)
 
 
 def chart_entries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the chart topics into a table of current entries, and return it."""
     table = Warehouse.scratch(spark).marts.table("chart_entries")
-    for messages in in_batches(chart_log(spark, data_dir)):
-        start_chart_upsert(messages, table).awaitTermination()
-    return table.read().select(
+    for feed, messages in in_batches(chart_log(spark, data_dir)).items():
+        start_chart_upsert(messages, table, feed=feed).awaitTermination()
+    return current_entries(table).select(
         "chart_key", "chart_date", "artist_and_title", "message_id", "pos", "pts", "total_pts"
     )

@@ -2,11 +2,13 @@
 
 Every undeclared leaf gets a text column, so a field that changes its type later loses nothing.
 ``consent.origin.form`` becomes ``extra__consent__origin__form``, and an array is kept as its JSON.
-A column's name follows from its path alone, so a restart needs nothing but the table's schema.
+A column's name follows from its path, and its comment holds that path, so a restart needs nothing
+but the table's schema.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,64 +24,76 @@ from weirhouse.schemas import STORED_USER
 from weirhouse.sources.datasets import in_batches, user_log
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
-from weirhouse.streaming.sinks import for_each_batch, position_of
+from weirhouse.streaming.sinks import TOPIC_FEED, for_each_batch, position_of
 
 EXTRA_PREFIX = "extra__"
-OVERFLOW = "overflow_json"
 
 _ORIGIN = ("message_id", "topic", "msg_ts")
 
 
+class TooManyFieldsError(RuntimeError):
+    """A batch would widen a table beyond what was allowed."""
+
+
 def start_evolving_ingest(
     messages: DataFrame,
     table: Table,
     schema: StructType = STORED_USER,
     *,
-    max_extra_columns: int = 500,
+    max_extra_columns: int = 5000,
+    feed: str = TOPIC_FEED,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append messages under ``schema`` plus a column for each further field that they carry.
 
-    A sender that makes up names without end cannot widen the table beyond ``max_extra_columns``.
-    The rows of a batch whose fields do not all fit keep their whole text in ``overflow_json``.
+    No field is ever left out. If a sender makes up so many names that the table would need more
+    than ``max_extra_columns``, the stream fails before it changes anything. Filter that sender's
+    messages out, or raise the limit, and it resumes with the same batch.
     """
-    table.create(parse(messages, schema, *_ORIGIN).withColumn(OVERFLOW, F.lit("")).schema)
+    table.create(parse(messages, schema, *_ORIGIN).schema)
 
     def widen_and_append(batch: DataFrame, change_id: str) -> None:
-        leaves = undeclared_leaves(batch, schema).take(max_extra_columns + 1)
-        sent = {extra_column(names): names for (names,) in leaves}
-        extras = _widen(table, list(sent), max_extra_columns)
-        table.append(_wide_rows(batch, schema, extras, sent), change_id)
+        paths = _widen(table, undeclared_leaves(batch, schema), max_extra_columns)
+        table.append(_wide_rows(batch, schema, paths), change_id)
+
+    return for_each_batch(messages, position_of(table, feed), widen_and_append, every=every)
+
+
+def _widen(table: Table, leaves: DataFrame, limit: int) -> dict[str, list[str] | None]:
+    """Give each of ``leaves`` a column, and return the paths of all the table's extra columns.
 
-    return for_each_batch(messages, position_of(table), widen_and_append, every=every)
+    A path is unknown only if the table's format has dropped the comment and no leaf has it.
+    """
+    extras = (field for field in table.read().schema if field.name.startswith(EXTRA_PREFIX))
+    stored = {field.name: json.loads(field.metadata.get("comment", "null")) for field in extras}
+    sent = {extra_column(names): names for (names,) in leaves.take(limit + 1)}
+    paths = stored | sent
+    if len(paths) > limit:
+        raise TooManyFieldsError(f"{table.name} would need more than {limit} extra columns.")
+    if added := {column: json.dumps(sent[column]) for column in sent if column not in stored}:
+        table.add_text_columns(added)
+    return paths
 
 
 def _wide_rows(
-    batch: DataFrame, schema: StructType, extras: Sequence[str], sent: Mapping[str, Sequence[str]]
+    batch: DataFrame, schema: StructType, paths: Mapping[str, list[str] | None]
 ) -> DataFrame:
-    """The batch as rows of a table with the ``extras``. ``sent`` has the batch's own, by path."""
-    json = F.when(F.col("record").isNotNull(), value_text())
-    paths = {column: sent[column] for column in extras if column in sent}
-    values = dict.fromkeys([OVERFLOW, *extras], F.lit(None).cast("string"))
-    for column, names in paths.items():
+    """The batch as rows of a table whose extra columns have these ``paths``."""
+    message = F.when(F.col("record").isNotNull(), value_text())
+
+    def value(column: str) -> Column:
+        if paths[column] is None:
+            return F.lit(None).cast("string").alias(column)
         # Where a message has an object instead, its members have columns of their own. Telling it
         # from a string takes another parse, which only texts that begin like one are worth.
         text = F.col(column)
-        unless_object = F.when(~holds_object(json, names), text)
-        values[column] = F.when(text.startswith("{"), unless_object).otherwise(text)
-    if len(paths) < len(sent):
-        values[OVERFLOW] = json
-    rows = with_texts(with_record(batch, schema), json, paths).withColumns(values)
-    return rows.select(*_ORIGIN, *record_columns(schema), *values)
-
-
-def _widen(table: Table, wanted: Sequence[str], limit: int) -> list[str]:
-    """Add as many of the ``wanted`` columns as fit, and return all extra columns of the table."""
-    stored = [column for column in table.layout().columns if column.startswith(EXTRA_PREFIX)]
-    added = [column for column in wanted if column not in stored][: max(limit - len(stored), 0)]
-    if added:
-        table.add_text_columns(added)
-    return stored + added
+        unless_object = F.when(~holds_object(message, paths[column]), text)
+        leaf = F.when(text.startswith("{"), unless_object).otherwise(text)
+        return leaf.alias(column, metadata={"comment": json.dumps(paths[column])})
+
+    known = {column: names for column, names in paths.items() if names is not None}
+    rows = with_texts(with_record(batch, schema), message, known)
+    return rows.select(*_ORIGIN, *record_columns(schema), *map(value, paths))
 
 
 def undeclared_leaves(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -107,6 +121,6 @@ def extra_column(names: Sequence[str]) -> str:
 def ingest_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the user topics into a widening table, and return it flattened."""
     table = Warehouse.scratch(spark).raw.table("users_evolving")
-    for messages in in_batches(user_log(spark, data_dir)):
-        start_evolving_ingest(messages, table).awaitTermination()
+    for feed, messages in in_batches(user_log(spark, data_dir)).items():
+        start_evolving_ingest(messages, table, feed=feed).awaitTermination()
     return flattened(table.read())

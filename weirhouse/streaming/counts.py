@@ -1,4 +1,4 @@
-"""Facts that streams keep current, with their running totals in Spark's state store.
+"""Facts that streams keep current.
 
 None of them has a watermark, because every message must count however late it comes.
 """
@@ -12,18 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.payloads import is_json_object
-from weirhouse.functions.times import COLLECTION_INTERVAL, floor_to
+from weirhouse.functions.times import COLLECTION_INTERVAL, floor_to, utc_day
+from weirhouse.operators.joins import side_by_side
 from weirhouse.operators.messages import pick, value_text
-from weirhouse.operators.ranking import latest
 from weirhouse.schemas import ACTIVE, STORED_USER, TIME_ORDER, USER_TOPIC
+from weirhouse.session import cached
 from weirhouse.sources.datasets import user_log
 from weirhouse.sources.feeds import user_events
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
-from weirhouse.streaming.sinks import STATE_ON_DISK, keep_current
+from weirhouse.streaming.retractions import retractions
+from weirhouse.streaming.sinks import (
+    STATE_ON_DISK,
+    STATE_PARTITIONS,
+    for_each_batch,
+    merge,
+    position_of,
+)
 
-# Tasks send one partial total per country or interval, so these states stay small at any volume.
-_SMALL_STATE_PARTITIONS = 4
+# Tasks send one partial total per country, so that state stays small at any volume.
+_SMALL_STATE = {STATE_PARTITIONS: "4"}
+
+_WINDOW = ("window_date", "topic", "window_start")
 
 
 def start_country_counts(
@@ -32,7 +42,14 @@ def start_country_counts(
     """Keep the number of messages per country, as ingesting and rebuilding the fact would give."""
     countries = pick(messages, STORED_USER, ["address.country"])
     counts = countries.groupBy("country").agg(F.count("*").alias("count_by_country"))
-    return keep_current(counts, table, state_partitions=_SMALL_STATE_PARTITIONS, every=every)
+    return for_each_batch(
+        counts,
+        position_of(table.create(counts.schema)),
+        lambda totals, _: table.overwrite(totals),
+        mode="complete",
+        state_settings=_SMALL_STATE,
+        every=every,
+    )
 
 
 def start_throughput(
@@ -42,13 +59,26 @@ def start_throughput(
     window: timedelta = COLLECTION_INTERVAL,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the messages, unreadable messages and bytes per topic and window of sending time."""
-    totals = messages.groupBy("topic", floor_to(F.col("msg_ts"), window).alias("window_start")).agg(
-        F.count("*").alias("message_count"),
-        F.count_if(~is_json_object(value_text())).alias("unreadable"),
-        F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("value_bytes"),
-    )
-    return keep_current(totals, table, state_partitions=_SMALL_STATE_PARTITIONS, every=every)
+    """Keep the messages, unreadable messages and bytes per topic and window of sending time.
+
+    The table is the only state. A batch adds its own totals to the days on which they fall.
+    """
+    start = floor_to(F.col("msg_ts"), window)
+    measures = {
+        "message_count": F.lit(1),
+        "unreadable": (~is_json_object(value_text())).cast("int"),
+        "value_bytes": F.zeroifnull(F.octet_length("msg_value")),
+    }
+    rows = messages.withColumns({"window_date": utc_day(start), "window_start": start, **measures})
+
+    def added_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in measures))
+
+    def add(batch: DataFrame, change_id: str) -> None:
+        merge(table, added_up(batch), _WINDOW, added_up, change_id)
+
+    table.create(added_up(rows).schema, partition_by=_WINDOW[:1])
+    return for_each_batch(rows.select(*_WINDOW, *measures), position_of(table), add, every=every)
 
 
 def start_current_country_counts(
@@ -61,29 +91,37 @@ def start_current_country_counts(
     """Keep the number of users, and of active ones, by the country of their latest state.
 
     Each user's state lies on disk in one of ``state_partitions``, by default one per core. A batch
-    writes only the users that it names. The counts are then summed where the states lie, so a user
-    who moves or is deleted leaves the old count.
+    reads only the users that it names. One who changes takes 1 from their old count and adds 1 to
+    the new, and the sums of those steps are added to the stored counts.
     """
     events = user_events(messages, ["address.country", "subscription.status"], *TIME_ORDER)
-    active = F.col("status").eqNullSafe(ACTIVE)
-    states = latest(events.withColumn("active", active).drop("status"), ["uid"], TIME_ORDER)
-
-    def per_country(users: DataFrame) -> DataFrame:
-        return (
-            users.where(~F.col("deleted"))
-            .groupBy("country")
-            .agg(F.count("*").alias("user_count"), F.count_if("active").alias("active_users"))
-        )
-
-    return keep_current(
-        states,
-        table,
-        summarise=per_country,
-        state_partitions=state_partitions or table.spark.sparkContext.defaultParallelism,
-        state_settings=STATE_ON_DISK,
-        every=every,
+    states = events.select(
+        "uid",
+        F.unix_micros("msg_ts").alias("sent_at"),
+        "message_id",
+        "deleted",
+        "country",
+        F.col("status").eqNullSafe(ACTIVE).alias("active"),
+    )
+    steps = (
+        retractions(states, "uid", ["sent_at", "message_id"])
+        .where(~F.col("deleted"))
+        .selectExpr("country", "step AS user_count", "step * int(active) AS active_users")
     )
 
+    def add(batch: DataFrame, change_id: str) -> None:
+        with cached(side_by_side("country", batch)) as sums:
+            # The states are saved only by running the batch, even one that is counted already.
+            sums.count()
+            table.rewrite(
+                lambda old: side_by_side("country", old, sums).where("user_count > 0"), change_id
+            )
+
+    partitions = state_partitions or table.spark.sparkContext.defaultParallelism
+    settings = {**STATE_ON_DISK, STATE_PARTITIONS: str(partitions)}
+    position = position_of(table.create(steps.schema))
+    return for_each_batch(steps, position, add, state_settings=settings, every=every)
+
 
 def stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the user topic into the country fact, and return it."""
@@ -96,7 +134,7 @@ def stream_window_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the user topics into ten-minute totals, and return them."""
     table = Warehouse.scratch(spark).marts.table("fct_throughput")
     start_throughput(user_log(spark, data_dir).subscribe(), table).awaitTermination()
-    return table.read()
+    return table.read().drop("window_date")
 
 
 def stream_current_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:

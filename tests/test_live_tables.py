@@ -1,23 +1,31 @@
 """Tables that streams keep current, under late messages, restarts and stops."""
 
 from datetime import timedelta
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_table, run_sql
 from tests.making import DAY, MONDAY, bag, frame, local, message, stopped_after, user
-from weirhouse.expected import expected_sql
 from weirhouse.plans.marts import Marts
 from weirhouse.schemas import STORED_USER
+from weirhouse.sources.datasets import in_batches, user_log
 from weirhouse.sources.tables import Table
 from weirhouse.streaming import counts
 from weirhouse.streaming.bursts import start_key_sessions, stored_sessions
-from weirhouse.streaming.calls import start_call_matching
-from weirhouse.streaming.cutoff import hourly_report, start_hourly_counts, stream_late_cutoff
+from weirhouse.streaming.calls import current_matches, start_call_matching
+from weirhouse.streaming.cutoff import hourly_report, start_hourly_counts
 from weirhouse.streaming.increments import start_incremental_refresh
-from weirhouse.streaming.ingest import ingest_users_full_schema
 from weirhouse.streaming.known_users import start_known_user_lookup
-from weirhouse.streaming.upserts import current_users, start_chart_upsert, start_user_upsert
+from weirhouse.streaming.sinks import for_each_batch
+from weirhouse.streaming.upserts import (
+    current_entries,
+    current_users,
+    start_chart_upsert,
+    start_user_upsert,
+)
+
+HOUR_MICROS = 3600 * 10**6
 
 
 def minute(column):
@@ -27,16 +35,32 @@ def minute(column):
 def test_the_latest_message_decides_whatever_arrives_last(warehouse, feed):
     table = warehouse.marts.table("users")
 
-    def after(*messages, buckets=4):
-        start_user_upsert(feed.send(*messages), table, buckets=buckets).awaitTermination()
+    def after(*messages):
+        start_user_upsert(feed.send(*messages), table, compact_every=4).awaitTermination()
         return dict(current_users(table).select("uid", "country").collect())
 
     assert after(message(user("a", "X"), 5), message(user("b", "X"), 5)) == {"a": "X", "b": "X"}
-    assert after(message(user("a", "old"), 4), message(None, 6, "b"), buckets=9) == {"a": "X"}
+    assert after(message(user("a", "old"), 4), message(None, 6, "b")) == {"a": "X"}
     assert after(message(user("a", None), 5), message(user("b", "old"), 5)) == {"a": None}
     with stopped_after(Table, "_overwrite"):
         after(message(user("b", "back"), 7))
     assert after() == {"a": None, "b": "back"}
+    assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("start", [start_user_upsert, start_chart_upsert, start_key_sessions])
+def test_a_small_batch_on_a_large_table_writes_only_its_own_rows(warehouse, feed, start):
+    def sent(number):
+        return message(user(str(number), **{"Artist and Title": str(number)}), key=str(number))
+
+    table = warehouse.marts.table("large")
+    start(feed.send(*map(sent, range(1000))), table).awaitTermination()
+    before = set(table.read().inputFiles())
+    with stopped_after(Table, "append"):
+        start(feed.send(sent(1), sent(1), sent(1000)), table).awaitTermination()
+    start(feed.send(), table).awaitTermination()
+    assert before < set(table.read().inputFiles())
+    assert table.read().count() == 1002
 
 
 def test_a_chart_correction_leaves_other_days_untouched(warehouse, feed):
@@ -48,7 +72,8 @@ def test_a_chart_correction_leaves_other_days_untouched(warehouse, feed):
     start_chart_upsert(feed.send(entry(1, 0), entry(2, DAY + 5)), table).awaitTermination()
     (first_day,) = local(table.layout().folder).glob("chart_date=2025-03-03/*.parquet")
     start_chart_upsert(feed.send(entry("?", DAY + 9), entry(4, DAY)), table).awaitTermination()
-    start_chart_upsert(feed.send(message(b"{")), table).awaitTermination()
+    assert bag(current_entries(table), "pos") == bag([(1,), (None,)])
+    start_chart_upsert(feed.send(message(b"{")), table, compact_every=3).awaitTermination()
     assert bag(table.read(), "pos") == bag([(1,), (None,)])
     assert first_day.exists()
 
@@ -65,8 +90,13 @@ def test_country_counts_survive_a_stop_and_restore_the_session(spark, warehouse,
 
 def test_a_late_message_revises_its_own_window(warehouse, feed):
     table = warehouse.marts.table("throughput")
-    for batch in ([message(b"{}", 9.99), message(b"{}", 99 * DAY)], [message(b"[1]", 0)]):
-        counts.start_throughput(feed.send(*batch), table).awaitTermination()
+    first = feed.send(message(b"{}", 9.99), message(b"{}", 99 * DAY))
+    counts.start_throughput(first, table).awaitTermination()
+    (last_day,) = local(table.layout().folder).glob("window_date=2025-06-10/*.parquet")
+    with stopped_after(Table, "rewrite"):
+        counts.start_throughput(feed.send(message(b"[1]", 0)), table).awaitTermination()
+    counts.start_throughput(feed.send(), table).awaitTermination()
+    assert last_day.exists()
     totals = bag(table.read(), minute("window_start"), "message_count", "unreadable", "value_bytes")
     assert totals == bag([(0, 2, 1, 5), (99 * DAY, 1, 0, 2)])
 
@@ -80,16 +110,33 @@ def test_users_who_move_or_are_deleted_leave_their_old_count(warehouse, feed):
 
     active = user("a", "X", subscription={"status": "Active"})
     assert after(message(active, 1), message(user("b", "X"), 1)) == bag([("X", 2, 1)])
-    assert after(message(user("a", "Y"), 2), message(None, 2, "b")) == bag([("Y", 1, 0)])
+    with stopped_after(Table, "rewrite"):
+        after(message(user("a", "Y"), 2), message(None, 2, "b"))
+    assert after() == bag([("Y", 1, 0)])
     assert after(message(user("b", "late"), 0), message(None, 3, "a")) == bag([])
 
 
+def test_a_batch_emits_steps_only_for_the_users_that_it_changes(warehouse, feed):
+    table = warehouse.marts.table("users")
+    everyone = feed.send(*(message(user(str(number))) for number in range(200)))
+    counts.start_current_country_counts(everyone, table).awaitTermination()
+    moves = feed.send(message(user("1", "Y"), 1), message(user("2"), 1))
+    steps = []
+
+    def record_steps(rows, position, _, **options):
+        return for_each_batch(rows, position, lambda b, _: steps.extend(b.collect()), **options)
+
+    with mock.patch.object(counts, "for_each_batch", record_steps):
+        counts.start_current_country_counts(moves, table).awaitTermination()
+    assert bag(steps) == bag([(None, -1, 0), ("Y", 1, 0)])
+
+
 def test_a_late_message_joins_sessions_even_across_midnight(warehouse, feed):
     table = warehouse.marts.table("sessions")
 
     def after(*minutes):
         messages = feed.send(*(message(b"", DAY + at, "k") for at in minutes))
-        start_key_sessions(messages, table).awaitTermination()
+        start_key_sessions(messages, table, compact_every=2).awaitTermination()
         ends = (minute(end) - DAY for end in ("session_start", "session_end"))
         return bag(stored_sessions(table), *ends, "message_count")
 
@@ -131,40 +178,59 @@ def test_calls_match_whichever_side_arrives_first(spark, warehouse):
             rows = frame(spark, columns, values)
             table.create(rows.schema).append(rows)
         start_call_matching(requests.stream(), responses.stream(), seen, matches).awaitTermination()
-        return bag(matches.read(), "request_id", "response_id", "wait_ms")
+        return bag(current_matches(matches), "request_id", "response_id", "wait_ms")
 
     early = (20, 2, at(DAY))
     assert after([(1, at(-1))], [early]) == bag([(1, None, None)])
     assert after([(2, at(DAY))], [(10, 1, at(9)), (11, 1, at(9.01)), early]) == bag(
         [(1, 10, 600_000), (2, 20, 0)]
     )
+    stored = matches.read().count()
+    assert after([], [(21, 2, at(DAY + 1))]) == bag([(1, 10, 600_000), (2, 20, 0), (2, 21, 60_000)])
+    assert matches.read().count() == stored + 1
 
 
 def test_closed_hours_never_change_and_late_messages_are_kept(warehouse, feed):
-    hourly, late = warehouse.marts.table("hourly"), warehouse.raw.table("late")
+    tables = _, late, _ = list(map(warehouse.raw.table, ["hourly", "late", "clocks"]))
 
     def after(*minutes):
         messages = feed.send(*(message(user("u", "X"), at) for at in minutes))
-        start_hourly_counts(messages, hourly, late).awaitTermination()
-        report = hourly_report(hourly, late)
+        start_hourly_counts(messages, *tables).awaitTermination()
+        report = hourly_report(*tables)
         return bag(report, minute("hour_start"), "message_count", "late_messages", "closed")
 
-    assert after(0, 60, 180) == bag([(0, 1, 0, True), (60, 1, 0, False), (180, 1, 0, False)])
+    assert after(0, 60, 180, 181) == bag([(0, 1, 0, True), (60, 1, 0, False), (180, 2, 0, False)])
     with stopped_after(Table, "rewrite"):
-        after(59, 61, 240)
+        after(59, 61, 240, 241)
     assert after() == bag(
-        [(0, 1, 1, True), (60, 2, 0, True), (180, 1, 0, False), (240, 1, 0, False)]
+        [(0, 1, 1, True), (60, 2, 0, True), (180, 2, 0, False), (240, 2, 0, False)]
     )
     assert bag(late.read(), minute("msg_ts")) == {(59,): 1}
 
 
-def test_every_message_is_either_counted_or_late(spark, any_data):
-    report = stream_late_cutoff(spark, any_data)
-    accounted = report.selectExpr("hour_start", "country", "message_count + late_messages AS n")
-    sent = run_sql(
-        "SELECT date_trunc('hour', msg_ts) AS hour_start, country, count(*) AS n"
-        f" FROM ({expected_sql(ingest_users_full_schema)}) GROUP BY ALL",
-        any_data,
-    )
-    assert_same_table(accounted.toArrow(), sent)
-    assert set(bag(report.where("late_messages > 0"), "closed")) == {(True,)}
+def test_wrongly_dated_messages_divert_no_other(warehouse, feed):
+    tables = _, late, _ = list(map(warehouse.raw.table, ["hourly", "late", "clocks"]))
+    month, century = 30 * DAY, 36_500 * DAY
+    for minutes in ([300, 301, month], [month, 302, century, century + 1, 303, 304, 0]):
+        messages = feed.send(*(message(user("u"), at) for at in minutes))
+        start_hourly_counts(messages, *tables).awaitTermination()
+    assert bag(late.read(), minute("msg_ts")) == {(0,): 1}
+
+
+def test_the_diverted_messages_are_those_behind_their_partitions_clock(spark, warehouse, datasets):
+    tables = _, late, _ = list(map(warehouse.raw.table, ["hourly", "late", "clocks"]))
+    log = user_log(spark, str(datasets / "sf0.01"))
+    for name, messages in in_batches(log, batches=2).items():
+        start_hourly_counts(messages, *tables, feed=name).awaitTermination()
+
+    expected, clocks, before = [], {}, {}
+    partitions, sent_at = F.struct("topic", "msg_partition"), F.unix_micros("msg_ts")
+    in_order = log.read().orderBy("msg_offset").select("message_id", partitions, sent_at)
+    for message_id, partition, sent in in_order.collect():
+        if clocks.get(partition, 0) // HOUR_MICROS - sent // HOUR_MICROS >= 3:
+            expected.append((message_id,))
+        if before.get(partition, sent) != sent:
+            clocks[partition] = max(clocks.get(partition, 0), min(sent, before[partition]))
+        before[partition] = sent
+    assert bag(late.read(), "message_id") == bag(expected)
+    assert len(expected) > 20

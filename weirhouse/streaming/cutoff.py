@@ -1,9 +1,13 @@
 """Hourly country counts that close after a waiting time, with later messages kept aside.
 
-The stream's *clock* is the newest sending time in the batches applied so far. An hour is closed
-once it has ended at least the waiting time before the clock, and its counts never change again.
-Spark's watermarks work the same way but discard what is late; here every message is either counted
-or kept. As with a watermark, which of the two can depend on where the batches are cut.
+Each topic partition has a *clock*: the latest sending time that two of its messages in a row have
+reached. One message with a wrong date therefore cannot move it, nor can its copies, nor any time
+that lies in the future. A message is late if its hour ended at least the waiting time before its
+own partition's clock, so the outcome depends neither on other partitions nor on where batches are
+cut. An hour is closed once it is late in every partition so far.
+
+Spark's watermarks discard what is late. Here every message is either counted or kept, and the only
+state is one row per partition.
 """
 
 from __future__ import annotations
@@ -17,8 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from weirhouse.functions.times import floor_to, micros
 from weirhouse.operators.joins import union_all
 from weirhouse.operators.messages import message_day, pick
-from weirhouse.schemas import STORED_USER
-from weirhouse.sources.datasets import arrival_periods, user_log
+from weirhouse.operators.ranking import latest
+from weirhouse.operators.sequences import Sequences, max_before, previous
+from weirhouse.schemas import LOG_POSITION, STORED_USER
+from weirhouse.session import written_for_now
+from weirhouse.sources.datasets import in_batches, user_log
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
 from weirhouse.streaming.sinks import TOPIC_FEED, for_each_batch, merge, position_of
@@ -27,12 +34,14 @@ WAITING_TIME = timedelta(hours=2)
 
 _HOUR = timedelta(hours=1)
 _KEYS = ("msg_date", "hour_start", "country")
+_PARTITION = ("topic", "msg_partition")
 
 
 def start_hourly_counts(
     messages: DataFrame,
     counts: Table,
     late: Table,
+    clocks: Table,
     *,
     wait: timedelta = WAITING_TIME,
     feed: str = TOPIC_FEED,
@@ -40,63 +49,79 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Add messages of open hours to ``counts``, and append the others, unchanged, to ``late``.
 
-    A batch rewrites only days that still have open hours, however old the stream is. The clock lies
-    in ``counts``, so a backlog can be worked off in parts, each as a ``feed`` of its own.
+    A batch rewrites only days that still have open hours, however old the stream is. ``clocks``
+    holds each partition's last message and clock, so a backlog can be worked off in parts, each as
+    a ``feed`` of its own.
     """
     counts.create(_hourly_counts(messages).schema, partition_by=["msg_date"])
     late.create(messages.schema)
+    clocks.create(messages.selectExpr(*LOG_POSITION, "msg_ts", "msg_ts AS clock").schema)
 
     def count_or_divert(batch: DataFrame, change_id: str) -> None:
-        too_late = _is_closed(floor_to(F.col("msg_ts"), _HOUR), counts, wait)
-        # The merge moves the clock, so it comes last: a retry finds the late messages stored.
-        late.append(batch.where(too_late).hint("rebalance"), change_id)
-        merge(counts, _hourly_counts(batch.where(~too_late)), _KEYS, _added_up, change_id)
+        with written_for_now(_with_clocks(batch, clocks.read())) as timed:
+            is_late = _is_closed(floor_to(F.col("msg_ts"), _HOUR), F.col("clock"), wait)
+            diverted = timed.where(is_late).select("message_id")
+            with written_for_now(diverted) as ids:
+                late.append(batch.join(ids, "message_id", "semi").hint("rebalance"), change_id)
+                in_time = _hourly_counts(batch.join(ids, "message_id", "anti"))
+                merge(counts, in_time, _KEYS, _added_up, change_id)
+            # The clocks move last, so a retry judges by the same ones or has nothing left to do.
+            clocks.rewrite(lambda _: latest(timed, _PARTITION, ["msg_offset"]), change_id)
 
     return for_each_batch(messages, position_of(counts, feed), count_or_divert, every=every)
 
 
-def hourly_report(counts: Table, late: Table, wait: timedelta = WAITING_TIME) -> DataFrame:
+def hourly_report(
+    counts: Table, late: Table, clocks: Table, wait: timedelta = WAITING_TIME
+) -> DataFrame:
     """Per hour and country: the messages counted, those that came too late, and ``closed``."""
     missed = _hourly_counts(late.read()).withColumnRenamed("message_count", "late_messages")
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("message_count", "late_messages")]
+    (slowest,) = clocks.read().select(F.min(F.struct(F.unix_micros("clock")))).first()
+    clock = F.timestamp_micros(F.lit(slowest and slowest[0]).cast("long"))
     return (
         union_all(counts.read(), missed)
         .groupBy("hour_start", "country")
         .agg(*totals)
-        .withColumn("closed", _is_closed(F.col("hour_start"), counts, wait))
+        .withColumn("closed", _is_closed(F.col("hour_start"), clock, wait))
     )
 
 
+def _with_clocks(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each partition's ``stored`` row and new messages, with the ``clock`` after each."""
+    rows = union_all(stored, batch.select("message_id", *LOG_POSITION, "msg_ts"))
+    sent, before = F.col("msg_ts"), F.col("sent_before")
+    both_reached = F.least(sent, before)
+    is_credible = (sent != before) & (both_reached <= F.current_timestamp())
+    confirmed = F.greatest("clock", F.when(is_credible, both_reached))
+    in_order = Sequences.by_blocks(rows, _PARTITION, "msg_offset")
+    scanned = in_order.scan(sent_before=previous(sent)).scan(reached=max_before(confirmed)).rows
+    return scanned.withColumn("clock", F.greatest(confirmed, "reached")).select(rows.columns)
+
+
 def _hourly_counts(messages: DataFrame) -> DataFrame:
-    measures = (
-        message_day(),
-        floor_to(F.col("msg_ts"), _HOUR).alias("hour_start"),
-        F.lit(1).alias("message_count"),
-        F.col("msg_ts").alias("newest_ts"),
-    )
+    hour = floor_to(F.col("msg_ts"), _HOUR).alias("hour_start")
+    measures = message_day(), hour, F.lit(1).alias("message_count")
     return _added_up(pick(messages, STORED_USER, ["address.country"], *measures))
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_KEYS).agg(
-        F.sum("message_count").alias("message_count"), F.max("newest_ts").alias("newest_ts")
-    )
+    return counts.groupBy(*_KEYS).agg(F.sum("message_count").alias("message_count"))
 
 
-def _is_closed(hour_start: Column, counts: Table, wait: timedelta) -> Column:
-    clock = counts.read().agg(F.unix_micros(F.max("newest_ts"))).first()[0]
-    if clock is None:
-        return F.lit(False)
-    return F.unix_micros(hour_start) <= clock - micros(wait + _HOUR)
+def _is_closed(hour_start: Column, clock: Column, wait: timedelta) -> Column:
+    overdue = F.unix_micros(clock) - F.unix_micros(hour_start) >= micros(wait + _HOUR)
+    return F.coalesce(overdue, F.lit(False))
 
 
-def stream_late_cutoff(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the user topics in order of arrival into hourly counts; account for each message."""
     warehouse = Warehouse.scratch(spark)
-    counts = warehouse.marts.table("fct_hourly_country_count")
-    late = warehouse.raw.table("late_messages")
-    log = user_log(spark, data_dir)
-    for number, period in enumerate(arrival_periods(log.read(), batches)):
-        messages = log.subscribe().where(period)
-        start_hourly_counts(messages, counts, late, feed=f"period-{number}").awaitTermination()
-    return hourly_report(counts, late)
+    tables = (
+        warehouse.marts.table("fct_hourly_country_count"),
+        warehouse.raw.table("late_messages"),
+        warehouse.raw.table("partition_clocks"),
+    )
+    for feed, messages in in_batches(user_log(spark, data_dir)).items():
+        start_hourly_counts(messages, *tables, feed=feed).awaitTermination()
+    return hourly_report(*tables)

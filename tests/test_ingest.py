@@ -13,14 +13,15 @@ from tests.making import DAY, bag, frame, local, message, stopped_after, user
 from weirhouse.schemas import SENT_USER, STORED_USER
 from weirhouse.sources.datasets import user_log
 from weirhouse.sources.tables import Table
-from weirhouse.streaming import ingest
+from weirhouse.streaming import fan_out, ingest
 from weirhouse.streaming.dumps import start_dump_load, write_dump
 from weirhouse.streaming.evolving import (
-    OVERFLOW,
+    TooManyFieldsError,
     extra_column,
     ingest_evolving_schema,
     start_evolving_ingest,
 )
+from weirhouse.streaming.fan_out import Subscription, ingest_topics
 from weirhouse.streaming.quarantine import start_reprocessing, start_validating_ingest
 from weirhouse.streaming.repeats import start_replayable_ingest, start_retry_free_ingest
 from weirhouse.streaming.sinks import append_stream, position_of
@@ -89,23 +90,40 @@ def test_a_fresh_position_cannot_silently_skip_batches(warehouse, feed):
         append_stream(messages, table, feed="after-a-loss")
 
 
-def test_topics_are_ingested_side_by_side(broker, warehouse, feed):
-    flows = {"dev": "user", "Dev": "user", "daily": "chart"}
-    subscriptions = [ingest.Subscription(flow, broker, topic) for topic, flow in flows.items()]
-    for _ in range(2):
-        feed.send(*(message({"uid": topic, "Pos+": "="}, topic=topic) for topic in flows))
-        lower, upper, chart = ingest.ingest_topics(subscriptions, warehouse)
-    assert (uids(lower), uids(upper)) == (["dev"] * 2, ["Dev"] * 2)
-    assert bag(chart.read(), "Pos", "Pos+") == {(None, "="): 2}
+def test_fifty_topics_need_two_streams_and_resume_after_a_stop(broker, warehouse, feed):
+    topics = ["dev", "Dev", "", "a/b=é", *map(str, range(45))]
+    subscriptions = [Subscription("user", broker, topics), Subscription("chart", broker, ["daily"])]
+    messages = [message({"uid": topic, "Pos+": "="}, topic=topic) for topic in [*topics, "daily"]]
+    feed.send(*messages)
+    with stopped_after(Table, "adopt_files"):
+        ingest_topics(subscriptions, warehouse)
+    feed.send(*messages)
+    with mock.patch.object(fan_out, "for_each_batch", wraps=fan_out.for_each_batch) as start:
+        by_topic, charts = ingest_topics(subscriptions, warehouse)
+    assert start.call_count == 2
+    assert all(uids(by_topic[topic]) == [topic] * 2 for topic in topics)
+    assert bag(charts["daily"].read(), "Pos", "Pos+") == {(None, "="): 2}
+
+
+def test_an_added_topic_is_read_from_its_start_and_none_is_left_behind(broker, warehouse, feed):
+    def run(*topics):
+        (tables,) = ingest_topics([Subscription("user", broker, topics)], warehouse)
+        return list(map(uids, tables.values()))
+
+    feed.send(*(message(user(topic), topic=topic) for topic in "abc"))
+    assert run("a", "b") == [["a"], ["b"]]
+    assert run("a", "b", "c") == [["a"], ["b"], ["c"]]
+    with pytest.raises(ValueError, match="Name all topics"):
+        run("a", "c")
 
 
 @pytest.mark.parametrize("column", ["msg_value", "not_a_message"], ids=["running", "starting"])
 def test_one_failing_topic_stops_the_others(spark, broker, warehouse, feed, column):
-    poisoned = feed.send(*users("a")).select(F.raise_error(F.lit("on purpose")).alias(column))
+    poisoned = feed.send(*users("a")).select("topic", F.raise_error("on purpose").alias(column))
     failing = mock.Mock(**{"subscribe.return_value": poisoned})
-    subscriptions = [ingest.Subscription("user", b, t) for b, t in ((broker, "a"), (failing, "b"))]
+    subscriptions = [Subscription("user", b, [t]) for b, t in ((broker, "a"), (failing, "b"))]
     with pytest.raises((StreamingQueryException, AnalysisException)):
-        ingest.ingest_topics(subscriptions, warehouse, every="1 second")
+        ingest_topics(subscriptions, warehouse, every="1 second")
     assert not spark.streams.active
 
 
@@ -204,12 +222,32 @@ def test_the_table_widens_as_fields_appear_and_change_type(warehouse, feed):
         )
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_text(warehouse, feed):
+def test_a_flood_of_invented_names_spoils_neither_old_columns_nor_later_ones(warehouse, feed):
     table = warehouse.raw.table("users")
-    messages = feed.send(message({"x": 1, "y": 2}), message({"y": 3}))
-    start_evolving_ingest(messages, table, max_extra_columns=1).awaitTermination()
-    assert ("2", '{"x": 1, "y": 2}') in bag(table.read(), "extra__y", OVERFLOW)
-    assert "extra__x" not in table.read().columns
+    flood = user("flood", **{f"invented{number}": number for number in range(501)})
+    doubled = b'{"uid": "d", "tier": "iron", "x": 1, "x": 2}'
+    gold, silver, french = user("a", tier="gold"), user("b", tier="silver"), user("c", locale="fr")
+    for batch in [gold], [flood, silver], [french, doubled]:
+        start_evolving_ingest(feed.send(*map(message, batch)), table).awaitTermination()
+        table.spark.sql(f"DROP TABLE {table.name}")
+    assert bag(table.read(), "uid", "extra__tier", "extra__locale", "extra__invented500") == bag(
+        [
+            ("a", "gold", None, None),
+            ("flood", None, None, "500"),
+            ("b", "silver", None, None),
+            ("c", None, "fr", None),
+            ("d", "iron", None, None),
+        ]
+    )
+
+
+def test_too_many_fields_stop_the_stream_and_change_nothing(warehouse, feed):
+    table, messages = warehouse.raw.table("users"), feed.send(message({"x": 1, "y": 2}))
+    with pytest.raises(StreamingQueryException, match=TooManyFieldsError.__name__):
+        start_evolving_ingest(messages, table, max_extra_columns=1).awaitTermination()
+    assert table.read().isEmpty() and "extra__x" not in table.read().columns
+    start_evolving_ingest(messages, table, max_extra_columns=2).awaitTermination()
+    assert bag(table.read(), "extra__x", "extra__y") == {("1", "2"): 1}
 
 
 def undeclared_values(record, schema, parents=()):

@@ -13,6 +13,7 @@ from weirhouse.streaming import (
     counts,
     cutoff,
     evolving,
+    fan_out,
     increments,
     ingest,
     known_users,
@@ -39,7 +40,7 @@ BY_THEME = {
         ingest.ingest_chart,
         ingest.archive_decoded_messages,
         ingest.ingest_users_full_schema,
-        ingest.ingest_all_topics,
+        fan_out.ingest_all_topics,
         quarantine.ingest_users_quarantine,
         quarantine.reprocess_mistyped_users,
         repeats.stream_drop_retries,

@@ -52,13 +52,13 @@ def chart_messages(entries: DataFrame, key: str | None = None) -> DataFrame:
     return encode(entries, key, F.struct(*fields))
 
 
-def raw_chart_rows(messages: DataFrame, *, peak_as_text: bool = False) -> DataFrame:
-    """One row of the raw chart table per message.
+def raw_chart_rows(messages: DataFrame, *keep: str, peak_as_text: bool = False) -> DataFrame:
+    """One row of the raw chart table per message, after the columns to ``keep``.
 
     It has the key and the fields under their wire names, except for ``artist_and_title``. ``Peak``
     is reduced to its leading digits.
     """
-    rows = parse(messages, chart_entry(peak_as_text=peak_as_text), key_text().alias("key"))
+    rows = parse(messages, chart_entry(peak_as_text=peak_as_text), *keep, key_text().alias("key"))
     named = rows.withColumnsRenamed({"Artist and Title": "artist_and_title"})
     return named.withColumns({"Peak": leading_digits(F.col("Peak"))})
 

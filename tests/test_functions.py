@@ -86,6 +86,16 @@ def test_records_of_a_body_keep_their_values_and_types(spark, bodies):
     assert applied(spark, payloads.json_record_count, texts) == [len(records(b)) for b in bodies]
 
 
+def test_records_keep_the_very_text_that_was_sent(spark):
+    deep = "[" * 990 + "]" * 990
+    records = ["1e999", '{"n": 12345678901234567.89}', '"x"', '{"a":1,"a":2}', r'"],\"\\"', deep]
+    long = ['{"a":[{},"' + "\\n" * 100_000 + '"' + ",{}" * 100_000 + "]}", "null"]
+    bodies = [" [" + " ,\n".join(own) + "] " for own in (records, long)]
+    assert applied(spark, payloads.json_records, bodies) == [records, long]
+    broken = [None, "", "[{}", "[{},]", "[{'a':1}]"]
+    assert applied(spark, payloads.json_record_count, bodies + broken) == [6, 2, *[None] * 5]
+
+
 def test_digest_tells_apart_null_empty_and_shifted_bytes(spark):
     pairs = [(None, ""), ("", None), ("", ""), (None, None), ("a", "b"), ("ab", ""), ("1:a", "")]
     rows = frame(spark, "a string, b string", pairs)

@@ -11,6 +11,7 @@ from weirhouse.analytics.charts import chart_weekly_ranking
 from weirhouse.analytics.people import top_titles_by_country
 from weirhouse.functions.times import within_days
 from weirhouse.operators.messages import encode, parse, pick
+from weirhouse.plans.collect import split_records
 from weirhouse.plans.marts import rows_per_country, user_dimension
 from weirhouse.quality.deliveries import approx_hot_keys, late_message_report, offset_gap_audit
 from weirhouse.schemas import STORED_USER
@@ -56,6 +57,11 @@ def test_counting_by_a_single_field_parses_once(spark, data_dir, path):
     assert plan.count(f"from_json(StructField({path.partition('.')[0]}") == 1
 
 
+def test_splitting_an_array_body_does_not_parse_it_again(spark, data_dir):
+    plan = plan_of(split_records(read_table(spark, data_dir, "api_responses")))
+    assert not re.search("from_json|json_array_length|Python", plan)
+
+
 def test_topic_and_day_filters_reach_the_scan(spark, data_dir):
     day = date(2025, 3, 10)
     messages = user_log(spark, data_dir).read("t").where(within_days(F.col("msg_ts"), day, day))

@@ -40,6 +40,15 @@ _TYPE_BY_FIRST_CHARACTER = {
     "n": "null",
 }
 
+# One value of well-formed JSON. Java's patterns cannot refer to themselves, so brackets are spelt
+# out to some depth; of a deeper value only the first bracket matches. No part ever backtracks.
+_PATTERN_DEPTH = 16
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OPENING = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|'
+_BRACKETED = _OPENING * _PATTERN_DEPTH + "(?!)" + r")*+[\]}]" * _PATTERN_DEPTH
+_VALUE = rf'[^\s,"\[\]{{}}]++|{_STRING}|{_BRACKETED}|[\[{{]'
+_TOKEN = rf'[^,"\[\]{{}}]++|{_STRING}|.'
+
 
 def evaluated_once(value: Column) -> Column:
     """Select a costly ``value`` so that later filters on it do not compute it again.
@@ -78,7 +87,7 @@ def is_json_object(text: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is a well-formed JSON value of any type. Never null."""
-    return is_json_object(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return is_json_object(_as_member(text))
 
 
 def holds_object(text: Column, names: Sequence[str]) -> Column:
@@ -102,34 +111,58 @@ def json_field_count(text: Column) -> Column:
 
 
 def json_record_count(body: Column) -> Column:
-    """How many records ``json_records`` finds in a well-formed body, without building them."""
+    """How many records ``json_records`` finds in ``body``; null unless it is well-formed.
+
+    For the usual body, an array of objects, one parse answers both questions.
+    """
+    parsed = parse_with_fault(_as_member(body), StructType.fromDDL("value array<struct<>>"))
+    objects = F.transform(
+        F.array(parsed), lambda own: F.when(own[FAULT].isNull(), F.array_size(own["value"]))
+    )
     one_object = (json_field_count(body) > 0).cast("int")
-    return F.coalesce(F.json_array_length(body), one_object, F.lit(0))
+    of_any_kind = F.coalesce(F.json_array_length(body), one_object, F.lit(0))
+    return F.coalesce(objects[0], F.when(is_json(body), of_any_kind))
 
 
 def json_records(body: Column) -> Column:
     """The records of a well-formed body, as an array of JSON texts.
 
     These are the elements of an array, or a non-empty object itself. Other bodies give null.
+    Elements are cut out of the text, not parsed, so every digit and name stays as it was sent.
     """
-    return F.when(json_type(body) == "array", _elements(body)).when(
-        json_field_count(body) > 0, F.array(body)
-    )
+    whole = F.when(json_field_count(body) > 0, F.array(body))
+    return F.when(json_type(body) == "array", _elements(body)).otherwise(whole)
 
 
 def _elements(array: Column) -> Column:
-    # Read as text, an element keeps the form of its numbers (7.0 stays apart from 7), but a
-    # string loses its quotes. Read as a variant it is the other way about, so variants are built
-    # only for the rare array that holds more than objects, and used only for its strings.
-    texts = F.from_json(array, "array<string>")
-    only_objects = F.from_json(array, "array<struct<>>").isNotNull()
-    variants = F.when(~only_objects, F.from_json(array, "array<variant>"))
-
-    def as_json(text: Column, variant: Column) -> Column:
-        with_quotes = F.when(F.schema_of_variant(variant) == "STRING", F.to_json(variant))
-        return F.coalesce(with_quotes, text, F.lit("null"))
-
-    return F.zip_with(texts, F.coalesce(variants, F.array()), as_json)
+    inside = F.substring(array, F.instr(array, "[") + 1, F.octet_length(array))
+
+    def unless_too_deep(values: Column) -> Column:
+        too_deep = F.arrays_overlap(values, F.lit(["[", "{"]))
+        return F.when(too_deep, _elements_by_counting(inside)).otherwise(values)
+
+    return F.transform(F.array(F.regexp_extract_all(inside, F.lit(_VALUE), 0)), unless_too_deep)[0]
+
+
+def _elements_by_counting(inside: Column) -> Column:
+    """The same elements at any depth, but slowly: by counting brackets, token by token."""
+
+    def state(depth: Column, current: Column, done: Column) -> Column:
+        return F.struct(depth.alias("depth"), current.alias("current"), done.alias("done"))
+
+    def advance(so_far: Column, token: Column) -> Column:
+        depth, current, done = so_far["depth"], so_far["current"], so_far["done"]
+        ended = F.array_append(done, F.btrim(current, F.lit(_JSON_WHITE_SPACE)))
+        deeper = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        between = F.when((depth == 0) & token.isin(",", "]"), state(depth, F.lit(""), ended))
+        return between.otherwise(state(depth + deeper, F.concat(current, token), done))
+
+    start = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    return F.aggregate(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), start, advance)["done"]
+
+
+def _as_member(text: Column) -> Column:
+    return F.concat(F.lit('{"value":'), text, F.lit("}"))
 
 
 def digest(*values: Column) -> Column:

@@ -72,7 +72,7 @@ def call_outcomes(
 
 def _deciding_responses(responses: DataFrame) -> DataFrame:
     """One response per request, with a ``record_count`` if it is successful, and ``attempts``."""
-    counted = F.when(is_successful(), json_record_count(F.col("body")))
+    counted = F.when(has_good_status(), json_record_count(F.col("body")))
     judged = checkpoint(
         responses.withColumn("record_count", counted).select("request_id", *_RESPONSE).distinct()
     )

@@ -10,7 +10,7 @@ from tests.making import DAY, bag, frame, local, log_of, message, stopped_after,
 from weirhouse.plans import maintenance, privacy
 from weirhouse.plans.dimensions import merge_users
 from weirhouse.plans.marts import Marts
-from weirhouse.quality.users import check_dimension
+from weirhouse.quality.users import FAILURES, check_dimension
 from weirhouse.schemas import DIMENSION_COLUMNS, STORED_USER
 from weirhouse.sources.tables import Table
 from weirhouse.streaming.ingest import start_archive, start_daily_user_ingest, start_user_ingest
@@ -97,6 +97,8 @@ def test_erased_users_are_in_no_file_and_the_stream_goes_on(spark, warehouse, fe
     sent = [message(user("gone", "X"), at) for at in (0, DAY)]
     start(feed.send(*sent, message(user("kept")), message(b"{")), raw).awaitTermination()
     marts.refresh(raw.read())
+    privacy.build_masked_staging(raw.read(), warehouse, "made up")
+    check_dimension(marts.dimension.read(), warehouse.marts.table(FAILURES))
     unwanted = frame(spark, "uid string", [("gone",), ("gone",), ("unknown",), (None,)])
 
     assert bag(privacy.erase(raw, unwanted, marts)) == bag([("X", 2, 1)])

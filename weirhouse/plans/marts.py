@@ -32,7 +32,7 @@ class Marts:
     """The staging table and the marts of a warehouse."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self.staging = warehouse.staging.table(STAGING)
         self.dimension = warehouse.marts.table(DIMENSION)
         self.country_fact = warehouse.marts.table(COUNTRY_FACT)
@@ -42,7 +42,7 @@ class Marts:
 
         Staging that was defined as a view stays one, and is read as it is.
         """
-        catalog, name = self._warehouse.spark.catalog, self.staging.name
+        catalog, name = self.warehouse.spark.catalog, self.staging.name
         if not (catalog.tableExists(name) and catalog.getTable(name).tableType == "VIEW"):
             self.staging.replace(raw)
         return self.build_from(self.staging.read())
@@ -50,7 +50,7 @@ class Marts:
     def build_from(self, staged: DataFrame) -> Marts:
         """Rebuild both marts, at the same time, from staged rows."""
         concurrently(
-            self._warehouse.spark,
+            self.warehouse.spark,
             lambda: self.build_dimension(staged),
             lambda: self.build_country_fact(staged),
         )
@@ -68,7 +68,7 @@ class Marts:
         """Offer staging as a view that follows ``raw`` and holds no copy. Returns its name."""
         if not raw.exists():
             raise LookupError(f"Table {raw.name} does not exist.")
-        return self._warehouse.staging.define_view(STAGING, f"SELECT * FROM {raw.name}")
+        return self.warehouse.staging.define_view(STAGING, f"SELECT * FROM {raw.name}")
 
     def dimension_counts(self) -> DataFrame:
         """The stored dimension's rows and distinct users per country, to check the fact by."""

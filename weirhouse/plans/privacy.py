@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,8 +14,9 @@ from weirhouse.operators.constants import constant_table
 from weirhouse.operators.joins import salted_lookup, side_by_side, union_all
 from weirhouse.operators.messages import key_text, message_day, pick
 from weirhouse.plans.marts import Marts, rows_per_country
+from weirhouse.quality.users import FAILURES
 from weirhouse.schemas import LOG_POSITION, STORED_USER, USER_TOPIC
-from weirhouse.session import cached, checkpoint, written
+from weirhouse.session import cached, checkpoint, written_for_now
 from weirhouse.sources.datasets import read_table, user_log
 from weirhouse.sources.feeds import deleted_uids
 from weirhouse.sources.tables import Table
@@ -65,32 +68,31 @@ def _require_no_clear_text(schema: StructType) -> None:
 
 
 def erase(raw: Table, uids: DataFrame, marts: Marts) -> DataFrame:
-    """Remove all rows of the users in the column ``uid`` from ``raw``, staging and both marts.
+    """Remove all rows of the users in the column ``uid`` from ``raw`` and the tables built on it.
 
-    Returns ``rows_erased`` and ``users_erased`` per country; a rerun returns no rows. Of a divided
-    table only the partitions that hold such rows are rewritten. Let the table's stream finish its
-    batch and stop first. Topics and other tables are not changed; see ``erase_messages``.
+    Those are staging, both marts and, where they exist, masked staging and the rows that failed a
+    test. Returns ``rows_erased`` and ``users_erased`` per country; a rerun returns no rows. Of a
+    divided table only the partitions that hold such rows are rewritten. Let the table's stream
+    finish its batch and stop first. Topics and other tables do not change; see ``erase_messages``.
     """
-    unwanted = _distinct_uids(uids)
-
-    def rows_of_unwanted(rows: DataFrame) -> DataFrame:
-        return salted_lookup(rows, unwanted, ["uid"], "left_semi")
-
-    raw.finish_rewrite()
-    erased = checkpoint(
-        rows_of_unwanted(raw.read().select("uid", "address.country"))
-        .groupBy("country")
-        .agg(F.count("*").alias("rows_erased"), F.count_distinct("uid").alias("users_erased"))
-    )
-    if not erased.isEmpty():
-        raw.delete_matching(unwanted)
-    marts.refresh(raw.read())
-
-    layers = raw, marts.staging, marts.dimension
-    held = union_all(*(t.read().select("uid", F.lit(t.name).alias("layer")) for t in layers))
-    left_in = [layer for (layer,) in rows_of_unwanted(held).select("layer").distinct().collect()]
+    optional = marts.warehouse.staging.table(MASKED_STAGING), marts.warehouse.marts.table(FAILURES)
+    copies = [table for table in optional if table.exists()]
+    with _distinct_uids(uids) as unwanted:
+        raw.finish_rewrite()
+        erased = checkpoint(
+            _rows_of(unwanted, raw.read().select("uid", "address.country"))
+            .groupBy("country")
+            .agg(F.count("*").alias("rows_erased"), F.count_distinct("uid").alias("users_erased"))
+        )
+        for table in copies if erased.isEmpty() else [raw, *copies]:
+            table.delete_matching(unwanted)
+        marts.refresh(raw.read())
+
+        layers = raw, marts.staging, marts.dimension, *copies
+        held = union_all(*(t.read().select("uid", F.lit(t.name).alias("layer")) for t in layers))
+        left_in = _rows_of(unwanted, held).select("layer").distinct().collect()
     if left_in:
-        raise PrivacyError(f"Erased users remain in {', '.join(left_in)}.")
+        raise PrivacyError(f"Erased users remain in {', '.join(row.layer for row in left_in)}.")
     return erased
 
 
@@ -105,14 +107,18 @@ def erase_messages(messages: Table, uids: DataFrame) -> None:
     named = pick(stored, STORED_USER, ["uid"], *LOG_POSITION, key_text().alias("key"))
     owner = F.explode(F.array_distinct(F.array("key", "uid"))).alias("uid")
     owners = named.select(*LOG_POSITION, owner).dropna(subset="uid")
-    with cached(owners):
-        theirs = salted_lookup(owners, _distinct_uids(uids), ["uid"], "left_semi")
-        positions = written(theirs.select(*LOG_POSITION).distinct())
-    messages.delete_matching(positions)
+    with cached(owners), _distinct_uids(uids) as unwanted:
+        theirs = _rows_of(unwanted, owners).select(*LOG_POSITION).distinct()
+        with written_for_now(theirs) as positions:
+            messages.delete_matching(positions)
+
+
+def _distinct_uids(uids: DataFrame) -> AbstractContextManager[DataFrame]:
+    return written_for_now(uids.select("uid").dropna().distinct())
 
 
-def _distinct_uids(uids: DataFrame) -> DataFrame:
-    return written(uids.select("uid").dropna().distinct())
+def _rows_of(uids: DataFrame, rows: DataFrame) -> DataFrame:
+    return salted_lookup(rows, uids, ["uid"], "left_semi")
 
 
 def masked_staging(spark: SparkSession, data_dir: str, secret: str = "demo") -> DataFrame:

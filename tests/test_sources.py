@@ -77,8 +77,8 @@ def test_kafka_is_asked_for_durable_writes(spark):
 )
 def test_kafka_is_read_from_the_start_as_messages(spark, reader, read):
     columns = "key binary, value binary, topic string, partition int, offset long"
-    places = [(0, 1), (1, 0), (1, 1)]
-    records = frame(spark, columns, [(None, b"{}", "a", *place) for place in places])
+    places = [("a", 0, 1), ("a", 1, 0), ("a", 1, 1), ("b", 1, 0), ("b", 1, 1)]
+    records = frame(spark, columns, [(None, b"{}", *place) for place in places])
     kafka = KafkaBroker(spark, "broker.example:9092", {"minPartitions": "5"})
     with mock.patch.object(reader, "load") as load:
         load.return_value = records.withColumn("timestamp", F.lit(MONDAY))
@@ -99,9 +99,9 @@ def test_an_export_arrives_whole_in_several_batches(broker, feed, tmp_path, file
     for _ in range(files):
         feed.send(*[message(user("u"))] * (30 // files))
     sizes = []
-    for stream in in_batches(broker):
+    for name, stream in in_batches(broker).items():
         writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-        position = str(tmp_path / "position")
+        position = str(tmp_path / name)
         writer.trigger(availableNow=True).start(checkpointLocation=position).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == 30
 

@@ -16,8 +16,6 @@ from weirhouse.sources.paths import SharedPath
 # Producer settings: wait for all replicas, retry three times, compress with gzip.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "gzip"}
 
-# Every topic but Kafka's own, whose names begin with two underscores.
-_ALL_TOPICS = "(?!__).*"
 _KAFKA_PARTITION_BITS = 16
 _SEGMENT_PREFIX = "from-"
 
@@ -40,12 +38,14 @@ class KafkaBroker:
     """A Kafka cluster, through Spark's Kafka connector, which must be on the class path.
 
     Publishing is at least once: a retried task sends its rows again. ``options`` go to the
-    connector as they are, for instance ``maxOffsetsPerTrigger`` or security settings.
+    connector as they are, for instance ``maxOffsetsPerTrigger`` or security settings. ``topics``
+    are those that are read when none is named.
     """
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    topics: Sequence[str] = ()
 
     def publish(self, topic: str, messages: DataFrame) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
@@ -59,21 +59,24 @@ class KafkaBroker:
         return self._load(self.spark.readStream, topics)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]) -> DataFrame:
-        chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": _ALL_TOPICS}
-        options = self._options({"startingOffsets": "earliest", **chosen})
-        return from_kafka(reader.load(format="kafka", **options))
+        topics = sorted(topics or self.topics)
+        if not topics:
+            raise ValueError("Name the Kafka topics to read.")
+        options = self._options({"startingOffsets": "earliest", "subscribe": ",".join(topics)})
+        return from_kafka(reader.load(format="kafka", **options), topics)
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
+def from_kafka(records: DataFrame, topics: list[str]) -> DataFrame:
     """Name the connector's columns as in ``MESSAGE``.
 
-    ``message_id`` packs offset and partition, so it is unique within a topic and rises in a
-    partition's order of arrival.
+    ``message_id`` packs offset, topic and partition, so it is unique among ``topics`` and rises in
+    a partition's order of arrival.
     """
-    place = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
+    slot = F.col("offset") * len(topics) + F.array_position(F.lit(topics), F.col("topic")) - 1
+    place = F.shiftleft(slot, _KAFKA_PARTITION_BITS) + F.col("partition")
     columns = place, "topic", "partition", "offset", "timestamp", "key", "value"
     return records.select(*columns).toDF(*MESSAGE.names)
 

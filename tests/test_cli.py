@@ -1,10 +1,14 @@
 """The commands, each with a catalog that has forgotten the tables of the one before."""
 
 import uuid
+from functools import partial
+from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from weirhouse import cli
+from weirhouse.session import DELTA_SETTINGS
 
 
 @pytest.fixture
@@ -57,6 +61,28 @@ def test_each_run_of_a_flow_adds_to_the_last(spark, run, stored, datasets):
     assert stored("raw/daily").count() == 2 * spark.read.parquet(str(chart)).count()
 
 
+def test_a_chart_is_collected_from_an_api_with_the_given_settings(run, stored, monkeypatch):
+    def answer(url, _, time_limit):
+        return (200, f'[{{"Pos": {time_limit:.0f}}}]') if url.endswith("chart") else (503, "")
+
+    monkeypatch.setattr(cli, "HttpService", partial(cli.HttpService, transport=answer))
+    urls = "--url", "http://api.example/chart", "--url", "http://api.example/down"
+    run("collect", *urls, "--topic", "daily", "--time-limit", 7, "--attempts", 3, "--retry-wait", 0)
+    run("stream", "chart")
+    assert stored("raw/daily").select("Pos").collect() == [(7,)]
+    outcomes = stored("raw/fetch_outcomes").select("outcome", "attempts")
+    assert dict(outcomes.collect()) == {"ok": 1, "http_error": 3}
+
+
+def test_delta_and_a_metastore_reach_the_sessions_settings():
+    words = ["--format", "delta", "--metastore", "thrift://catalog.example:9083", "list"]
+    with mock.patch.object(SparkSession.Builder, "getOrCreate", lambda builder: builder._options):
+        settings = cli.Run(cli.build_parser().parse_args(words)).spark
+    assert DELTA_SETTINGS.items() <= settings.items()
+    assert settings["spark.sql.catalogImplementation"] == "hive"
+    assert settings["spark.hadoop.hive.metastore.uris"] == words[3]
+
+
 def test_a_daily_table_can_be_backfilled_and_compacted(run, stored):
     for seed in (1, 2):
         run("generate", "--count", 10, "--seed", seed)

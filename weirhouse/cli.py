@@ -35,6 +35,7 @@ from weirhouse.streaming import (
     cutoff,
     dumps,
     evolving,
+    fan_out,
     increments,
     ingest,
     known_users,
@@ -67,7 +68,7 @@ STREAMS = {
         quarantine.start_validating_ingest, [("raw", "_valid"), ("raw", "_quarantine")]
     ),
     "users-repaired": Stream(
-        quarantine.start_reprocessing, [("raw", "_valid"), ("raw", "_beyond_repair")]
+        quarantine.start_reprocessing, [("raw", "_repaired"), ("raw", "_beyond_repair")]
     ),
     "archive": Stream(partial(ingest.start_archive, shared=True), [("raw", "_archive")]),
     "latest-users": Stream(upserts.start_user_upsert, [("marts", "_latest_users")]),
@@ -75,7 +76,9 @@ STREAMS = {
     "current-users": Stream(counts.start_current_country_counts, [("marts", "_current_users")]),
     "throughput": Stream(counts.start_throughput, [("marts", "_throughput")]),
     "sessions": Stream(bursts.start_key_sessions, [("marts", "_sessions")]),
-    "hourly-counts": Stream(cutoff.start_hourly_counts, [("marts", "_hourly"), ("raw", "_late")]),
+    "hourly-counts": Stream(
+        cutoff.start_hourly_counts, [("marts", "_hourly"), ("raw", "_late"), ("raw", "_clocks")]
+    ),
     "chart": Stream(ingest.start_chart_ingest, [("raw", "")], CHART_TOPIC),
     "chart-entries": Stream(upserts.start_chart_upsert, [("marts", "_entries")], CHART_TOPIC),
 }
@@ -89,7 +92,9 @@ class Run:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return build_session(f"weirhouse {self.args.command}")
+        args = self.args
+        name = f"weirhouse {args.command}"
+        return build_session(name, delta=args.format == "delta", metastore=args.metastore)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -123,7 +128,9 @@ class Run:
         requests = (
             requests_for(self.spark, args.url, args.header) if args.url else read(args.requests)
         )
-        return requests, RecordedService(read(args.recording)) if args.recording else HttpService()
+        if args.recording:
+            return requests, RecordedService(read(args.recording))
+        return requests, HttpService(args.time_limit, args.attempts, args.retry_wait, args.callers)
 
 
 def _name_and_value(text: str) -> tuple[str, str]:
@@ -155,6 +162,10 @@ _CALLS = (
     _pairs("--header", "sent with each --url"),
     _option("--requests", help="Parquet rows of request_id, url and headers"),
     _option("--recording", help="Parquet responses to use instead of calling the service"),
+    _option("--time-limit", type=float, default=HttpService.time_limit, help="seconds per call"),
+    _option("--attempts", type=int, default=HttpService.attempts, help="tries per request"),
+    _option("--retry-wait", type=float, default=HttpService.retry_wait_seconds, help="in seconds"),
+    _option("--callers", type=int, help="calls under way at once; by default one per core"),
 )
 
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[Option]]] = {}
@@ -218,17 +229,15 @@ def _stream(run: Run) -> None:
 
 @_command(
     "ingest-topics",
-    *(_option(f"--{flow}", nargs="*", default=[], metavar="TOPIC") for flow in ingest.FLOWS),
+    *(_option(f"--{flow}", nargs="*", default=[], metavar="TOPIC") for flow in fan_out.FLOWS),
     _EVERY,
 )
 def _ingest_topics(run: Run) -> None:
     """Ingest several user and chart topics side by side."""
     subscriptions = [
-        ingest.Subscription(flow, run.broker, topic)
-        for flow in ingest.FLOWS
-        for topic in getattr(run.args, flow)
+        fan_out.Subscription(flow, run.broker, getattr(run.args, flow)) for flow in fan_out.FLOWS
     ]
-    ingest.ingest_topics(subscriptions, run.warehouse, every=run.args.every)
+    fan_out.ingest_topics(subscriptions, run.warehouse, every=run.args.every)
 
 
 @_command(
@@ -393,6 +402,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", help="the root folder of tables and stream positions")
     parser.add_argument("--prefix", default="", help="goes before the names of the namespaces")
     parser.add_argument("--format", choices=TABLE_FORMATS, default="parquet")
+    parser.add_argument("--metastore", metavar="URI", help="a Hive metastore for the catalog")
     brokers = parser.add_mutually_exclusive_group()
     brokers.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     brokers.add_argument("--topic-folder", help="keep topics in this folder instead")

@@ -17,12 +17,27 @@ from weirhouse.sources.paths import OwnFolder, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What the Delta Lake connector asks of a session.
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
 T = TypeVar("T")
 
 
-def build_session(app_name: str = "weirhouse") -> SparkSession:
-    """Start a session. Master, catalog, connectors and sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+def build_session(
+    app_name: str = "weirhouse", *, delta: bool = False, metastore: str | None = None
+) -> SparkSession:
+    """Start a session. Master, connectors and sizes are left to ``spark-submit``.
+
+    ``delta`` switches on the Delta Lake connector. With the URI of a Hive ``metastore``, tables and
+    views are known to other sessions too.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map=DELTA_SETTINGS if delta else {})
+    if metastore:
+        builder = builder.config("spark.hadoop.hive.metastore.uris", metastore).enableHiveSupport()
+    return builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -73,3 +73,14 @@ def test_heavy_keys_stand_out_among_many_light_ones(spark):
     for row in found:
         assert row.keyed_messages == exact.total()
         assert abs(row.approx_messages - exact[row.msg_key]) <= 0.001 * exact.total()
+
+
+def test_each_topic_has_heavy_keys_of_its_own(spark):
+    topic = "IF(id < 2000, 'small', 'large') AS topic"
+    key = "CASE WHEN id < 40 THEN 'a' WHEN id % 3 = 0 THEN 'both' ELSE string(id) END"
+    found = heavy_keys(spark.range(200_000).selectExpr(topic, f"binary({key}) AS msg_key"))
+    assert {(row.topic, row.msg_key, row.keyed_messages) for row in found.collect()} == {
+        ("small", "a", 2000),
+        ("small", "both", 2000),
+        ("large", "both", 198_000),
+    }

@@ -78,8 +78,9 @@ def _word(draw: Draws, label: str, endings: list[str]) -> Column:
 
 
 def _employment(draw: Draws) -> Column:
-    title = F.concat_ws(" ", draw.choice("trade", _TRADES), draw.choice("role", _ROLES))
-    return F.struct(text.title_case(title).alias("title"))
+    trades, roles = ([word.title() for word in words] for words in (_TRADES, _ROLES))
+    title = F.concat_ws(" ", draw.choice("trade", trades), draw.choice("role", roles))
+    return F.struct(title.alias("title"))
 
 
 def _address(draw: Draws) -> Column:

@@ -59,8 +59,11 @@ _FURNITURE_NAMES = {
 }
 _ARTICLE_NAMES = set("article content entry post story".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MERE_PROPERTY = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_MOST_LINES_AFTER_TITLE = 4
+
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Add ``text``, the article in each page's whole ``html``, with one line per block.
@@ -89,7 +92,12 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     ratios = smoothed(lengths / [max(1, line.tags) for line in page.lines], smoothing)
     # The best line counts as dense in any case, however its neighbours outshine it when smoothed.
     dense = (lengths > 0) & (ratios >= min(cluster_threshold(ratios), ratios[lengths > 0].max()))
-    return "\n".join(page.lines[n].text for n in page.region(lengths * dense) if lengths[n])
+    region = page.region(np.ceil(lengths * ratios * dense).astype(np.int64))
+    kept = [number for number in region if lengths[number]]
+    # A last heading with only furniture after it is the heading of that furniture.
+    if len(kept) > 1 and kept[-1] < region[-1] and page.lines[kept[-1]].block.tag in _HEADINGS:
+        kept.pop()
+    return "\n".join(page.lines[number].text for number in kept)
 
 
 def smoothed(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -129,6 +137,12 @@ class _Element:
     block: _Element | None = None
     article: _Element | None = None
     container: _Element | None = None
+    classes: str | None = None
+
+    @property
+    def family(self) -> tuple:
+        """Equal for siblings of the same class, into which an article may be divided."""
+        return self.parent, self.classes or self
 
 
 class _Line(NamedTuple):
@@ -162,17 +176,24 @@ class _Page(HTMLParser):
     def region(self, weights: np.ndarray) -> list[int]:
         """The lines of the innermost container that holds most of the ``weights`` of dense lines.
 
-        An article is taken whole. Elsewhere, containers without any dense line are left out.
+        An article is taken whole. Any other container brings along its like siblings and a title
+        just before it, but not the containers within it that have no dense line.
         """
-        sums = bounds_of(weights)
-        holders = (b for b in reversed(self._blocks) if sums[b.end] - sums[b.first] > sums[-1] / 2)
-        holder = next(holders)
+        sums = bounds_of(weights).tolist()
+        held = Counter()
+        for block in self._blocks:
+            held[block.family] += sums[block.end] - sums[block.first]
+        filled = (block for block in reversed(self._blocks) if sums[block.end] > sums[block.first])
+        holder = next(block for block in filled if held[block.family] > sums[-1] / 2)
         if holder.article:
             return list(range(holder.article.first, holder.article.end))
-        first, end = holder.container.first, holder.container.end
-        dense = {self.lines[n].block.container for n in np.flatnonzero(weights)}
-        title = [first - 1] if first and self.lines[first - 1].block.tag == "h1" else []
-        return title + [n for n in range(first, end) if self.lines[n].block.container in dense]
+        parts = [block for block in self._blocks if block.family == holder.container.family]
+        dense = {*parts, *(self.lines[n].block.container for n in np.flatnonzero(weights))}
+        inside = (number for part in parts for number in range(part.first, part.end))
+        body = [number for number in inside if self.lines[number].block.container in dense]
+        near = range(max(0, body[0] - _MOST_LINES_AFTER_TITLE), body[-1] + 1)
+        titles = [number for number in near if self.lines[number].block.tag == "h1"]
+        return [*range(max(titles, default=body[0]), body[0]), *body]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -206,8 +227,9 @@ class _Page(HTMLParser):
         element = _Element(tag, parent.block, len(self.lines), has_title=tag in ("h1", "main"))
         element.block = element if tag in _BLOCKS else parent.block
         element.article = parent.article or (element if tag == "article" else None)
+        element.classes = None if tag == "article" else attrs.get("class")
         labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        names = {name.lower() for name in _NAME.findall(labels)}
+        names = {name.lower() for name in _NAME.findall(_MERE_PROPERTY.sub("", labels))}
         in_content = element.article or self._open_tags["main"] or names & _ARTICLE_NAMES
         heads_page = "header" in {tag, *names} and not in_content
         if tag not in ("html", "body", "main"):

@@ -94,7 +94,7 @@ def apply_quality_rules(
     word_counts = _with_rest(_occurrences(F.col("common_words")), n_words)
     measures = {
         "n_words": n_words.cast("long"),
-        "word_chars": _word_characters().cast("long"),
+        "word_chars": F.col("word_chars").cast("long"),
         "n_symbols": _count_in_rest(_SYMBOLS).cast("long"),
         "n_dup_lines": _repeated_lines().cast("long"),
         "n_repeat_words": _repeated_words().cast("long"),
@@ -155,7 +155,7 @@ def _with_rest(counts: Column, total: Column) -> Column:
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    """Add the ``words``, the same ``padded`` with a space on either side, and the ``rest``.
+    """Add the ``words``, their number of characters, and the ``rest``.
 
     The rest is the text without white space and small letters. It is short, so counting the other
     classes in it costs little.
@@ -166,12 +166,7 @@ def _with_words(texts: DataFrame) -> DataFrame:
         "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
         "rest": F.regexp_replace(text, f"[{WHITE_SPACE_CLASS}{_SMALL_LETTERS}]+", ""),
     }
-    padded = F.concat(F.lit(" "), F.array_join("words", "  "), F.lit(" "))
-    return texts.withColumns(split).withColumn("padded", padded)
-
-
-def _word_characters() -> Column:
-    return F.length("padded") - 2 * F.greatest(F.size("words"), F.lit(1))
+    return texts.withColumns(split).withColumn("word_chars", F.length(F.array_join("words", "")))
 
 
 def _count_in_rest(characters: str) -> Column:
@@ -180,17 +175,15 @@ def _count_in_rest(characters: str) -> Column:
 
 def _class_counts() -> Column:
     rarer = _with_rest(F.array(*map(_count_in_rest, _RARER_CLASSES)), F.length("rest"))
-    common = F.length("text") - _word_characters(), _word_characters() - F.length("rest")
+    common = F.length("text") - F.col("word_chars"), F.col("word_chars") - F.length("rest")
     return F.concat(F.array(*common).cast("array<double>"), rarer)
 
 
-def _occurrences(words: Column) -> Column:
-    def count(word: Column) -> Column:
-        sought = F.concat(F.lit(" "), word, F.lit(" "))
-        removed = F.octet_length("padded") - F.octet_length(F.replace("padded", sought))
-        return removed / F.octet_length(sought)
+def _occurrences(sought: Column) -> Column:
+    def counts(found: Column) -> Column:
+        return F.transform(sought, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
 
-    return F.transform(words, count)
+    return let(F.filter("words", lambda word: F.array_contains(sought, word)), counts)
 
 
 def _repeated_lines() -> Column:

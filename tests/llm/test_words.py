@@ -4,11 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import words_of
+from tests.making import bag
 from weirhouse.llm.parcels import PARCELS, Shards, summed, unpacked
+from weirhouse.llm.sieve import sieved
 from weirhouse.llm.words import SPACED, split_words, text_blocks
 
 TEXTS = st.lists(st.none() | st.text("ab\x00é😀 \n\x0b\xa0", max_size=60))
@@ -51,3 +54,10 @@ def test_entries_reach_their_shard_in_several_steps(spark):
     for shard in range(shards.count):
         (keys,) = unpacked(routed.filter(routed["shard"].to_numpy() == shard).to_batches(), 1)
         assert sorted(keys) == np.flatnonzero(shards.of(np.arange(4000)) == shard).tolist()
+
+
+@pytest.mark.parametrize("most_bits", [1, 1 << 20], ids=["saturated", "roomy"])
+def test_a_sieve_keeps_just_the_rows_of_its_keys(spark, monkeypatch, most_bits):
+    monkeypatch.setattr("weirhouse.llm.sieve._MOST_BITS", most_bits)
+    keys = spark.range(-70, 7000, 7).selectExpr("int(id) AS id")
+    assert bag(sieved(spark.range(5000), keys)) == bag([(n,) for n in range(0, 5000, 7)])

@@ -18,6 +18,7 @@ from weirhouse.llm.quality_classifier import classify_quality
 from weirhouse.llm.quality_rules import apply_quality_rules, language_references
 from weirhouse.llm.sharding import assign_shards, even_topology, grown, shard_of
 from weirhouse.llm.shingles import Similarity
+from weirhouse.llm.sieve import sieved
 from weirhouse.llm.spans import spanned_words, without_spans
 from weirhouse.llm.substrings import find_repeated_spans
 from weirhouse.llm.tokens import token_pieces, tokenizer_file
@@ -63,7 +64,7 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document resembles the trusted documents than the whole corpus."""
     documents = _texts(spark, data_dir).select("doc_id", "text")
     trusted = trusted_ids(read_table(spark, data_dir, "labels"))
-    target = staged(documents.join(trusted, "doc_id", "semi").select("text"))
+    target = staged(sieved(documents, trusted).select("text"))
     return score_against_target(documents, fit_matched_models(target, documents)).drop("text")
 
 

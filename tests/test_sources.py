@@ -144,7 +144,7 @@ def test_collection_calls_once_retries_and_records_failures(spark, broker, wareh
     assert bag(outcomes.dropna(subset="failure"), "failure") == {("TimeoutError: too slow",): 1}
     assert Counter(calls.read_text().split()) == Counter([*urls, "flaky", "silent"])
     values = [value for (value,) in broker.read().select(value_text()).collect()]
-    assert Counter(values) == {'{"Accept":"text/json"}': 2, "10": 2, '"good"': 1, '"flaky"': 1}
+    assert Counter(values) == {'{"Accept": "text/json"}': 2, "10": 2, '"good"': 1, '"flaky"': 1}
 
 
 class Answer(io.BytesIO):

@@ -133,6 +133,7 @@ def test_a_hot_shard_is_split_without_changing_a_score(spark, model, monkeypatch
 
 def test_each_language_gets_its_own_limit_and_odd_rows_a_verdict(spark, model):
     unseen = [(200 + n, prose(200 + n, 150, lang), lang) for n, lang in enumerate(["en", "de"] * 8)]
+    unseen.append((300, "th on UNHEARD!", "en"))
     rows = CLEAN + unseen + JUNK + ODD_DOCUMENTS
     trusted = {row[0] for row in CLEAN[:10] + unseen[:10]}
     labels = frame(spark, SCHEMAS["labels"], [(doc_id, 1, 0) for doc_id in trusted])

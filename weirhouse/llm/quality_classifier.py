@@ -26,6 +26,7 @@ def classify_quality(
     corpus_quantile: float = 0.25,
     trusted_quantile: float = 0.9,
     tolerance: float = 3.0,
+    forgiven_nats: float = 10.0,
 ) -> DataFrame:
     """Add ``n_words``, ``perplexity``, the language's ``perplexity_limit``, and ``kept``.
 
@@ -33,7 +34,8 @@ def classify_quality(
     that ``labels`` call good. The limit is ``tolerance`` times the greater of two quantiles, one
     over all documents of the ``lang`` and one over all its trusted documents. The first serves a
     language without labels, and the second holds however much of a language is copies. The
-    tolerance keeps a clean corpus from losing a fixed share.
+    tolerance keeps a clean corpus from losing a fixed share. Each text may exceed the limit by
+    ``forgiven_nats`` in total, so that one rare word does not sink a text of five.
 
     A null ``lang`` is a language of its own, and a text without words is rejected. Without trusted
     text all others are kept. Every row is returned, repeated or not, with its other columns; those
@@ -51,8 +53,9 @@ def classify_quality(
     perplexities = losses.select("document_key", "n_words", F.exp("loss").alias("perplexity"))
     rows = documents.drop("perplexity_limit", "kept").select(F.struct("*").alias("row"), "lang")
     limited = salted_lookup(rows, staged(limits), ["lang"]).select("row.*", "perplexity_limit")
-    is_likely = F.col("perplexity") <= F.col("perplexity_limit")
-    return attach(limited, perplexities).withColumn("kept", is_likely & (F.col("n_words") > 0))
+    excess = F.log(F.col("perplexity") / F.col("perplexity_limit")) * (F.col("n_words") + 1)
+    kept = (excess <= forgiven_nats) & (F.col("n_words") > 0)
+    return attach(limited, perplexities).withColumn("kept", kept)
 
 
 def _limits(scored: DataFrame, corpus_quantile: float, trusted_quantile: float) -> DataFrame:

@@ -37,10 +37,11 @@ def _texts(spark: SparkSession, data_dir: str, table: str = "documents") -> Data
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight equal shards, and its shard if a ninth were added."""
     topology = even_topology(8)
+    data = F.coalesce("text", F.lit("")).cast("binary")
     described = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length(data).cast("long") + 1).alias("size"),
+        F.crc32(data).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     placed = assign_shards(described, topology)

@@ -8,6 +8,7 @@ from tests.comparing import assert_matches_sql, assert_same_table, run_sql
 from tests.llm.corpus import ODD_DOCUMENTS, prose, write_tables
 from weirhouse.expected import read_sql
 from weirhouse.llm import queries
+from weirhouse.llm.__main__ import main
 
 SQL = Path(queries.__file__).parent / "sql"
 
@@ -73,3 +74,8 @@ def test_without_trusted_text_every_document_with_words_is_kept(spark, tmp_path)
     verdicts = queries.perplexity_verdicts(spark, folder)
     kept = [row.kept == (row.n_words > 0) for row in verdicts.collect()]
     assert kept == [True] * len(ODD_DOCUMENTS)
+
+
+def test_the_command_line_writes_a_report(spark, odd, tmp_path):
+    main(["page_texts", odd, str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).where("n_chars > 0").count() == 3

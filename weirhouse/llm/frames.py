@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
@@ -53,9 +54,11 @@ def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
     They replace columns of the same name.
     """
-    key = findings["document_key"]
-    kept = documents.drop(*findings.drop(key).columns)
-    return kept.join(findings, document_key() == key).drop(key)
+    # With the key as a column of its own, a text that nobody asks for is not shuffled.
+    key = f"key_{uuid.uuid4().hex}"
+    findings = findings.withColumnRenamed("document_key", key)
+    keyed = documents.drop(*findings.columns).withColumn(key, document_key())
+    return keyed.join(findings, key).drop(key)
 
 
 def parts_needed(rows: DataFrame, bytes_per_part: int) -> int:

@@ -124,11 +124,10 @@ def test_sharded_kneser_ney_gives_the_textbook_losses(spark, model):
         assert row.loss == pytest.approx(expected, abs=1e-3)
 
 
-def test_a_hot_shard_is_split_without_changing_a_score(spark, model, monkeypatch):
+def test_a_hot_shard_is_split_without_changing_a_score(spark, model):
     rows = documents(spark, [(n, prose(n, 5) + " th er" * 20, "en") for n in range(1000)])
     whole = bag(cross_entropies(rows, model, ["loss"]))
-    monkeypatch.setattr("weirhouse.llm.sharded_model._POSITIONS_PER_TASK", 2000)
-    assert bag(cross_entropies(rows, model, ["loss"])) == whole
+    assert bag(cross_entropies(rows, model._replace(positions_per_task=2000), ["loss"])) == whole
 
 
 def test_each_language_gets_its_own_limit_and_odd_rows_a_verdict(spark, model):

@@ -27,6 +27,7 @@ from weirhouse.llm.words import text_blocks
 
 # What a shard holds at most, once a corpus has every pair of tokens.
 _PAIRS_PER_FULL_SHARD = 1 << 20
+_POSITIONS_PER_TASK = 16 * _PAIRS_PER_FULL_SHARD
 
 _MARGINS = "target_count", "background_count", "target_followers", "background_followers"
 
@@ -36,11 +37,12 @@ def fit_matched_models(
     background: DataFrame,
     vocabulary_size: int = 1 << 15,
     least_word_count: int = 5,
-    shard_bytes: int = 16 << 20,
+    shard_bytes: int = 48 << 20,
 ) -> ShardedModel:
     """Models of every ``text`` of ``target`` and of ``background``, which are read a few times.
 
-    A model without any text finds all tokens equally likely.
+    A model without any text finds all tokens equally likely. A shard counts the pairs of about
+    ``shard_bytes`` of text. Shards are large because each sends back a partial sum per document.
     """
     reader = NgramReader(frequent_words(target, vocabulary_size, least_word_count), 2, folds=2)
     other_fold = (1 - reader.fold()).alias("fold")
@@ -57,7 +59,7 @@ def fit_matched_models(
     alone = ((by_fold + 1) / (by_fold.sum(axis=2, keepdims=True) + reader.size - 1)).reshape(2, -1)
     token_weights = _in_units(np.log(alone * followers / (occurrences + followers)))
     table = counts.mapInArrow(partial(_weigh, reader, shards, alone, followers), PARCELS)
-    return ShardedModel(reader, token_weights, shards, table)
+    return ShardedModel(reader, token_weights, shards, table, _POSITIONS_PER_TASK)
 
 
 def score_against_target(documents: DataFrame, models: ShardedModel) -> DataFrame:

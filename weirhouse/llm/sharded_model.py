@@ -39,7 +39,6 @@ from weirhouse.operators.constants import constant_table
 # Weights are whole numbers, so that their sum does not depend on the order of adding.
 UNITS_PER_NAT = 1 << 12
 
-_POSITIONS_PER_TASK = 1 << 22
 _SHARE_SAMPLED_FOR_LOAD = 0.01
 
 
@@ -47,13 +46,15 @@ class ShardedModel(NamedTuple):
     """One or more models over the same n-grams.
 
     ``token_weights`` has a row per model and a column per token id. ``table`` holds routed parcels
-    of the longer n-grams, each followed by its weight in every model.
+    of the longer n-grams, each followed by its weight in every model. A shard is copied for every
+    ``positions_per_task`` that ask for it, which should be many times its number of n-grams.
     """
 
     reader: NgramReader
     token_weights: np.ndarray
     shards: Shards
     table: DataFrame
+    positions_per_task: int = 1 << 22
 
 
 def shard_of_grams(reader: NgramReader, shards: Shards, grams: np.ndarray) -> np.ndarray:
@@ -91,7 +92,7 @@ def _slice_bounds(texts: DataFrame, model: ShardedModel) -> np.ndarray:
     loads = sample.mapInArrow(count_load, "shard long, n long")
     slices = np.ones(model.shards.count, np.int64)
     for shard, load in loads.groupBy("shard").sum("n").collect():
-        slices[shard] += int(load / _SHARE_SAMPLED_FOR_LOAD) // _POSITIONS_PER_TASK
+        slices[shard] += int(load / _SHARE_SAMPLED_FOR_LOAD) // model.positions_per_task
     return bounds_of(slices)
 
 

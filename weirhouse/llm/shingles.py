@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from weirhouse.llm.arrays import bounds_of, ranges, run_bounds, totals
 from weirhouse.llm.frames import Batches, document_key, parts_needed, staged
 from weirhouse.llm.parcels import PARCELS, Shards, summed, unpacked
+from weirhouse.llm.sieve import sieved
 from weirhouse.llm.words import SPACED_FOLDED, split_words, text_blocks
 from weirhouse.operators.joins import salted_lookup
 
@@ -67,7 +68,7 @@ def candidate_sets(
     unshared = shards.reduce(by_shard, _add_unshared, "set_key long, unshared long")
 
     size, (part, whole) = F.col("n_shingles"), similarity.ratio
-    chosen = staged(
+    chosen = (
         described.where(size > 0)
         .groupBy("set_key", "set_id", size)
         .agg(F.min("document_key").alias("document_key"))
@@ -75,7 +76,7 @@ def candidate_sets(
         .where((size - F.zeroifnull("unshared")) * whole >= size * part)
         .select("document_key")
     )
-    sets = texts.join(chosen, "document_key", "semi").dropDuplicates(["document_key"])
+    sets = sieved(texts, chosen).dropDuplicates(["document_key"])
     schema = f"{_DESCRIPTION}, shingles array<long>"
     return staged(sets.mapInArrow(partial(_describe, similarity, True), schema))
 

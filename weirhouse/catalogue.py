@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from weirhouse.analytics import activity, charts, geography, identity, people, subscriptions
 from weirhouse.learning import forecast, inactivity, regions
-from weirhouse.plans import collect, dimensions, flows, maintenance, marts, privacy, publish
+from weirhouse.plans import collect, dimensions, flows, maintenance, marts, privacy, publish, star
 from weirhouse.quality import collectors, deliveries, fields, profile, users
 from weirhouse.sources import synthetic
 from weirhouse.streaming import (
@@ -58,6 +58,7 @@ BY_THEME = {
         dimensions.dim_users_history,
         dimensions.user_field_changes,
         dimensions.dim_users_as_of,
+        star.user_star_schema,
         upserts.dim_users_upsert,
         upserts.chart_entries_upsert,
         privacy.masked_staging,

@@ -28,15 +28,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup`` for ``rows`` of which a few keys may hold a large share.
 
     A sketch of the key columns finds those keys at once, so ``rows`` is read twice. Their rows go
     to all tasks, and only their rows of ``table`` are copied. The salt is the partition that a
     row comes from: it parts even exact copies, and a retried task gives it the same value.
+
+    In a chain of lookups, pass its input as ``skew_of``, so that the sketch repeats no join.
     """
-    hot = _hot_hashes(rows, keys)
+    hot = _hot_hashes(rows if skew_of is None else skew_of, keys)
     if not hot:
         return lookup(rows, table, keys, how)
     salts = _task_count(rows)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import salted_lookup
 from weirhouse.operators.sequences import Sequences, sum_before
+from weirhouse.session import cached, written_for_now
+
+# Spark's increasing ids hold the partition above these bits, and the row's place in it below.
+_PLACE_BITS = 33
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,3 +47,22 @@ def rank_descending(rows: DataFrame, score: str, name: str) -> DataFrame:
     ahead = Sequences.by_ranges(ties, "_all", ["_negated"]).scan(ahead=sum_before(F.col("count")))
     ranks = ahead.rows.select(score, (F.col("ahead") + 1).alias(name))
     return salted_lookup(rows, ranks, [score])
+
+
+@contextmanager
+def numbered(
+    rows: DataFrame, order: Sequence[Column], name: str, first: int = 1
+) -> Iterator[DataFrame]:
+    """For the length of a block, ``rows`` with gapless numbers from ``first`` in column ``name``.
+
+    Equals ``row_number()`` over all rows, by an ``order`` that tells them apart. The sort is
+    distributed, and only the size of each of its ranges is fetched. No copy outlasts the block.
+    """
+    placed = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    part, place = F.shiftright(name, _PLACE_BITS).cast("int"), F.col(name) % (1 << _PLACE_BITS)
+    # Sorting samples the rows first, to choose its ranges. The written copy pins that choice.
+    with cached(rows), written_for_now(placed) as pinned:
+        sizes = dict(pinned.groupBy(part).count().collect())
+        in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+        starts = F.expr(f"array({', '.join(map(str, accumulate(in_order, initial=first)))})")
+        yield pinned.withColumn(name, starts[part] + place)

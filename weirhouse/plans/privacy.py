@@ -14,6 +14,7 @@ from weirhouse.operators.constants import constant_table
 from weirhouse.operators.joins import salted_lookup, side_by_side, union_all
 from weirhouse.operators.messages import key_text, message_day, pick
 from weirhouse.plans.marts import Marts, rows_per_country
+from weirhouse.plans.star import UserStar
 from weirhouse.quality.users import FAILURES
 from weirhouse.schemas import LOG_POSITION, STORED_USER, USER_TOPIC
 from weirhouse.session import cached, checkpoint, written_for_now
@@ -70,10 +71,11 @@ def _require_no_clear_text(schema: StructType) -> None:
 def erase(raw: Table, uids: DataFrame, marts: Marts) -> DataFrame:
     """Remove all rows of the users in the column ``uid`` from ``raw`` and the tables built on it.
 
-    Those are staging, both marts and, where they exist, masked staging and the rows that failed a
-    test. Returns ``rows_erased`` and ``users_erased`` per country; a rerun returns no rows. Of a
-    divided table only the partitions that hold such rows are rewritten. Let the table's stream
-    finish its batch and stop first. Topics and other tables do not change; see ``erase_messages``.
+    Those are staging, both marts and, where they exist, masked staging, the star schema and the
+    rows that failed a test. Returns ``rows_erased`` and ``users_erased`` per country; a rerun
+    returns no rows. Of a divided table only the partitions that hold such rows are rewritten. Let
+    the table's stream finish its batch and stop first. Topics and other tables do not change; see
+    ``erase_messages``.
     """
     optional = marts.warehouse.staging.table(MASKED_STAGING), marts.warehouse.marts.table(FAILURES)
     copies = [table for table in optional if table.exists()]
@@ -88,7 +90,11 @@ def erase(raw: Table, uids: DataFrame, marts: Marts) -> DataFrame:
             table.delete_matching(unwanted)
         marts.refresh(raw.read())
 
-        layers = raw, marts.staging, marts.dimension, *copies
+        layers = [raw, marts.staging, marts.dimension, *copies]
+        star = UserStar(marts.warehouse)
+        if star.users.table.exists():
+            star.erase(unwanted)
+            layers.append(star.users.table)
         held = union_all(*(t.read().select("uid", F.lit(t.name).alias("layer")) for t in layers))
         left_in = _rows_of(unwanted, held).select("layer").distinct().collect()
     if left_in:

@@ -56,6 +56,10 @@ def _partition_of(file: str) -> dict[str, str | None]:
     return {name: None if value == _NULL_FOLDER else value for name, value in pairs}
 
 
+def _appends(work_folder: SharedPath) -> AppliedChanges:
+    return AppliedChanges(work_folder / "appended")
+
+
 def deliver_once(
     work_folder: SharedPath,
     change_id: str,
@@ -66,7 +70,7 @@ def deliver_once(
 
     A retry writes nothing anew. It is ``resumed`` with the files that have not been moved yet.
     """
-    applied = AppliedChanges(work_folder / "appended")
+    applied = _appends(work_folder)
     if change_id in applied:
         return
     staged = work_folder / "appends" / change_id
@@ -240,6 +244,11 @@ class Table:
             writer = layout.writer(rows).options(txnAppId=change_id, txnVersion=0)
             writer.mode("append").save(str(layout.folder))
             self._refresh(layout)
+            _appends(self.work_folder).add(change_id)
+
+    def has_appended(self, change_id: str) -> bool:
+        """Whether the append named ``change_id`` has finished."""
+        return change_id in _appends(self.work_folder)
 
     def adopt_files(self, layout: Layout, folder: SharedPath, resumed: bool) -> None:
         """Move in the files of ``folder``, and tell the catalog of just their partitions."""

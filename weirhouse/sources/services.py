@@ -21,11 +21,10 @@ from weirhouse.session import checkpoint, ship_with_tasks
 ship_with_tasks(__name__)
 
 TIME_LIMIT_SECONDS = 10
+HEADERS = "array<struct<header_name string, header_value string>>"
 
 _READ_BYTES = 1 << 16
-_REQUEST = (
-    "request_id bigint, url string, headers array<struct<header_name string, header_value string>>"
-)
+_REQUEST = f"request_id bigint, url string, headers {HEADERS}"
 _ATTEMPT = pa.schema(
     {
         "request_id": pa.int64(),

@@ -1,7 +1,7 @@
 """The commands, each with a catalog that has forgotten the tables of the one before."""
 
 import uuid
-from functools import partial
+from dataclasses import make_dataclass
 from unittest import mock
 
 import pytest
@@ -25,6 +25,12 @@ def stored(spark, tmp_path):
     return lambda folder: spark.read.parquet(str(tmp_path / "warehouse" / folder))
 
 
+def answering(transport):
+    """The class of the HTTP service, with a made-up API in place of the network."""
+    field = "transport", "Transport", transport
+    return make_dataclass("Answering", [field], bases=(cli.HttpService,), frozen=True)
+
+
 def test_generated_users_reach_the_marts(run, stored, tmp_path, monkeypatch):
     run("generate", "--count", 30)
     run("generate", "--count", 20, "--seed", 2, "--dump", tmp_path / "dump")
@@ -65,7 +71,7 @@ def test_a_chart_is_collected_from_an_api_with_the_given_settings(run, stored, m
     def answer(url, _, time_limit):
         return (200, f'[{{"Pos": {time_limit:.0f}}}]') if url.endswith("chart") else (503, "")
 
-    monkeypatch.setattr(cli, "HttpService", partial(cli.HttpService, transport=answer))
+    monkeypatch.setattr(cli, "HttpService", answering(answer))
     urls = "--url", "http://api.example/chart", "--url", "http://api.example/down"
     run("collect", *urls, "--topic", "daily", "--time-limit", 7, "--attempts", 3, "--retry-wait", 0)
     run("stream", "chart")
@@ -74,6 +80,29 @@ def test_a_chart_is_collected_from_an_api_with_the_given_settings(run, stored, m
     assert dict(outcomes.collect()) == {"ok": 1, "http_error": 3}
 
 
+def test_charts_are_collected_for_a_range_of_days(run, stored, monkeypatch):
+    def answer(url, *_):
+        return (200, f'[{{"Pos": {url[-1]}}}]') if "/pop/" in url else (503, "")
+
+    monkeypatch.setattr(cli, "HttpService", answering(answer))
+    calls = "http://api.example/{chart}/{day}", "2025-03-03", "2025-03-04", "pop", "down"
+    run("collect-charts", *calls, "--retries", 2, "--retry-wait", 0, "--callers", 2)
+    run("stream", "chart")
+    assert sorted(stored("raw/daily").select("Pos").collect()) == [(3,), (4,)]
+    outcomes = stored("raw/fetch_outcomes").select("outcome", "attempts")
+    assert dict(outcomes.collect()) == {"ok": 1, "http_error": 3}
+
+
+def test_the_star_takes_each_load_once(spark, run, stored, datasets):
+    records = datasets / "sf0.001" / "user_records.parquet"
+    for load_number in (1, 1, 2):
+        run("load-star", records, load_number)
+    users = spark.read.parquet(str(records))
+    assert stored("raw_marts/fct_user_loads").count() == 2 * users.count()
+    uids = users.select("uid").dropna().distinct()
+    assert stored("raw_marts/dim_user_keys").count() == uids.count()
+
+
 def test_delta_and_a_metastore_reach_the_sessions_settings():
     words = ["--format", "delta", "--metastore", "thrift://catalog.example:9083", "list"]
     with mock.patch.object(SparkSession.Builder, "getOrCreate", lambda builder: builder._options):

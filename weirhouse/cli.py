@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from weirhouse import catalogue
 from weirhouse.functions.nested import plain_name
-from weirhouse.plans import collect, dimensions, flows, maintenance, privacy, publish
+from weirhouse.plans import chart_calls, collect, dimensions, flows, maintenance, privacy, publish
 from weirhouse.plans.marts import Marts
+from weirhouse.plans.star import UserStar
 from weirhouse.quality.users import FAILURES, check_dimension
 from weirhouse.schemas import CHART_TOPIC, USER_TOPIC
 from weirhouse.session import build_session
@@ -157,16 +158,20 @@ _DAILY_TABLE = _option("--table", default=f"{USER_TOPIC}_by_day", help="a raw ta
 _ROWS = _option("rows", help="a Parquet file or folder")
 _KEY = _option("--key", help="the column that gives the message key")
 _EVERY = _option("--every", help="run until stopped at this interval, such as '30 seconds'")
+_HTTP = (
+    _pairs("--header", "sent to each URL that the command names"),
+    _option("--time-limit", type=float, default=HttpService.time_limit, help="seconds per call"),
+    _option("--retry-wait", type=float, default=HttpService.retry_wait_seconds, help="in seconds"),
+    _option("--callers", type=int, help="calls under way at once; by default one per core"),
+)
 _CALLS = (
     _option("--url", action="append", help="a URL to call; may be repeated"),
-    _pairs("--header", "sent with each --url"),
     _option("--requests", help="Parquet rows of request_id, url and headers"),
     _option("--recording", help="Parquet responses to use instead of calling the service"),
-    _option("--time-limit", type=float, default=HttpService.time_limit, help="seconds per call"),
     _option("--attempts", type=int, default=HttpService.attempts, help="tries per request"),
-    _option("--retry-wait", type=float, default=HttpService.retry_wait_seconds, help="in seconds"),
-    _option("--callers", type=int, help="calls under way at once; by default one per core"),
+    *_HTTP,
 )
+_DAYS = _option("first_day", type=date.fromisoformat), _option("last_day", type=date.fromisoformat)
 
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[Option]]] = {}
 
@@ -203,6 +208,31 @@ def _collect(run: Run) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+@_command(
+    "collect-charts",
+    _option("url", help="with {chart} and {day} where the name and the date go"),
+    *_DAYS,
+    _option("charts", nargs="+", metavar="CHART"),
+    _option("--retries", type=int, default=HttpService.attempts - 1, help="after a failed call"),
+    *_HTTP,
+    _CHART_TOPIC,
+)
+def _collect_charts(run: Run) -> None:
+    """Call the chart API for every chart and day, and publish the entries that it returns."""
+    args = run.args
+    days = chart_calls.chart_days(run.spark, args.charts, args.first_day, args.last_day)
+    outcomes = chart_calls.collect_charts(
+        chart_calls.chart_requests(days, args.url, args.header),
+        run.broker,
+        run.warehouse,
+        args.topic,
+        retries=args.retries,
+        retry_wait_seconds=args.retry_wait,
+        service=HttpService(args.time_limit, tasks=args.callers),
+    )
+    outcomes.groupBy("outcome").count().show()
+
+
 @_command("publish", _ROWS, _USER_TOPIC, _KEY)
 def _publish(run: Run) -> None:
     """Publish rows of any schema as JSON messages."""
@@ -306,6 +336,12 @@ def _merge_users(run: Run) -> None:
     dimensions.merge_users(Marts(run.warehouse).dimension, run.rows)
 
 
+@_command("load-star", _ROWS, _option("load_number", type=int))
+def _load_star(run: Run) -> None:
+    """Add a batch of user records to the star schema. Repeating a load adds nothing."""
+    UserStar(run.warehouse).load(run.rows, run.args.load_number)
+
+
 @_command("test-marts")
 def _test_marts(run: Run) -> None:
     """Test the user dimension, keep the failing rows, and fail if there are any."""
@@ -350,13 +386,7 @@ def _erase(run: Run) -> None:
         privacy.erase_messages(run.warehouse.raw.table(name), uids)
 
 
-@_command(
-    "backfill",
-    _option("first_day", type=date.fromisoformat),
-    _option("last_day", type=date.fromisoformat),
-    _DAILY_TABLE,
-    _USER_TOPIC,
-)
+@_command("backfill", *_DAYS, _DAILY_TABLE, _USER_TOPIC)
 def _backfill(run: Run) -> None:
     """Rebuild a range of days from the topic, with their coordinates."""
     messages = run.broker.read(run.args.topic)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.nested import quoted
@@ -67,13 +67,18 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: str)
     dealt over the tasks by the column ``by``, and its right rows are copied only to the tasks that
     got some. ``left`` is read twice.
     """
-    tiles = left.withColumn("_tile", F.pmod(F.xxhash64(by), F.lit(_task_count(left))))
+    tiles = left.withColumn("_tile", salt_from(left, by))
     copies = tiles.select(*keys, "_tile").distinct().join(right, list(keys))
     # A fixed number of tasks keeps adaptive execution from merging the small inputs again.
     spread = tiles.repartition(_task_count(left), *keys, "_tile")
     return spread.join(copies, [*keys, "_tile"]).drop("_tile")
 
 
+def salt_from(rows: DataFrame, column: str) -> Column:
+    """A repeatable number that deals ``rows`` over the tasks by their ``column``."""
+    return F.pmod(F.xxhash64(column), F.lit(_task_count(rows)))
+
+
 def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -15,7 +15,7 @@ from weirhouse.functions.payloads import (
     json_records,
     json_type,
 )
-from weirhouse.operators.joins import salted_lookup
+from weirhouse.operators.joins import salt_from
 from weirhouse.operators.messages import key_text, pick
 from weirhouse.schemas import SENT_USER, USER_TOPIC
 from weirhouse.session import checkpoint
@@ -75,14 +75,16 @@ def _deciding_responses(responses: DataFrame) -> DataFrame:
     counted = F.when(has_good_status(), json_record_count(F.col("body")))
     judged = checkpoint(
         responses.withColumn("record_count", counted).select("request_id", *_RESPONSE).distinct()
-    )
+    ).withColumn("salt", salt_from(responses, "response_id"))
     response = F.struct(*_RESPONSE)
     first_success = F.min(F.when(F.col("record_count").isNotNull(), response))
+    # A verdict is copied only to the salts of its request, so a busy request fills no single task.
     deciding = judged.groupBy("request_id").agg(
-        F.coalesce(first_success, F.max(response)).alias("deciding")
+        F.coalesce(first_success, F.max(response)).alias("deciding"),
+        F.collect_set("salt").alias("salt"),
     )
     return (
-        salted_lookup(judged, deciding, ["request_id"])
+        judged.join(deciding.withColumn("salt", F.explode("salt")), ["request_id", "salt"])
         .groupBy("request_id", "deciding")
         .agg(F.count_if(response <= F.col("deciding")).cast("int").alias("attempts"))
         .select("request_id", "attempts", "deciding.*")

@@ -177,7 +177,8 @@ def test_calls_match_whichever_side_arrives_first(spark, warehouse):
         for table, columns, values in ((requests, request, calls), (responses, response, answers)):
             rows = frame(spark, columns, values)
             table.create(rows.schema).append(rows)
-        start_call_matching(requests.stream(), responses.stream(), seen, matches).awaitTermination()
+        sides = requests.stream(), responses.stream()
+        start_call_matching(*sides, seen, matches, compact_every=4).awaitTermination()
         return bag(current_matches(matches), "request_id", "response_id", "wait_ms")
 
     early = (20, 2, at(DAY))
@@ -189,6 +190,10 @@ def test_calls_match_whichever_side_arrives_first(spark, warehouse):
     assert after([], [(21, 2, at(DAY + 1))]) == bag([(1, 10, 600_000), (2, 20, 0), (2, 21, 60_000)])
     assert matches.read().count() == stored + 1
 
+    compacted = bag([(1, 10, 600_000), (2, 20, 0), (2, 21, 60_000), (3, None, None)])
+    assert after([(3, at(DAY))], []) == compacted
+    assert bag(matches.read(), "request_id", "response_id", "wait_ms") == compacted
+
 
 def test_closed_hours_never_change_and_late_messages_are_kept(warehouse, feed):
     tables = _, late, _ = list(map(warehouse.raw.table, ["hourly", "late", "clocks"]))

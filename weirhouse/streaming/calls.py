@@ -20,7 +20,13 @@ from weirhouse.session import cached
 from weirhouse.sources.datasets import stream_table
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
-from weirhouse.streaming.sinks import for_each_batch, partitions_of, position_of
+from weirhouse.streaming.sinks import (
+    COMPACT_EVERY,
+    accumulate,
+    for_each_batch,
+    partitions_of,
+    position_of,
+)
 
 EVENTS = "call_events"
 MATCHES = "call_matches"
@@ -65,13 +71,15 @@ def start_call_matching(
     matches: Table,
     *,
     patience: timedelta = COLLECTION_INTERVAL,
+    compact_every: int = COMPACT_EVERY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Match every call so far, whichever side arrives first; ``current_matches`` reads them.
 
     Both sides wait in ``seen``, without their bodies. A stream-to-stream outer join would hold
     back the latest calls and drop late answers. Here a call shows as unmatched at once. A batch
-    fetches only the other side of its own requests, and appends what it finds.
+    fetches only the other side of its own requests, and appends what it finds. Superseded rows go
+    every ``compact_every`` batches.
     """
     events = call_events(requests, responses, patience)
     seen.create(events.schema, partition_by=[_DAY])
@@ -83,14 +91,18 @@ def start_call_matching(
             concerned = union_all(batch, _counterparts(seen.read(), batch)).distinct()
             with cached(concerned):
                 found = matched_calls(concerned, patience)
-                matches.append(found.hint("rebalance", _DAY), change_id)
+                accumulate(matches, found, _settled, change_id, compact_every)
 
     return for_each_batch(events, position_of(matches), match, every=every)
 
 
 def current_matches(matches: Table) -> DataFrame:
     """One row per match so far, and one with a null response for each call that has none."""
-    rows = matches.read().drop(_DAY).distinct()
+    return _settled(matches.read()).drop(_DAY)
+
+
+def _settled(appended: DataFrame) -> DataFrame:
+    rows = appended.distinct()
     is_match = F.col("response_id").isNotNull()
     answered = rows.where(is_match).select("request_id").distinct()
     unanswered = rows.where(~is_match).join(answered, "request_id", "left_anti")

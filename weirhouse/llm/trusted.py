@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.frames import staged
+from weirhouse.operators.joins import lookup, salt_from
 from weirhouse.operators.ranking import top_per_group
 
 
@@ -26,9 +27,23 @@ def trusted_sample(
     """
     draw = F.xxhash64("doc_id")
     eligible = documents.select("doc_id", "lang").join(trusted.where(draw % 2 == 0), "doc_id")
-    ranked = top_per_group(eligible.distinct(), ["lang"], [draw], per_language, "place")
+    shortlist = _shortlisted(eligible.distinct(), draw, per_language)
+    ranked = top_per_group(shortlist, ["lang"], [draw], per_language, "place")
     chosen = ranked.orderBy("place", draw).limit(most).select("doc_id")
     sample = documents.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "semi")
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = sample.dropna(subset="text").select("lang", "text")
     return staged(texts.distinct().repartition(tasks, "text"))
+
+
+def _shortlisted(eligible: DataFrame, draw: Column, wanted: int) -> DataFrame:
+    """About twice the ``wanted`` rows of each language, those with the least 64-bit ``draw``.
+
+    So the task that ranks a language holds as many rows at any corpus size. The chance that the
+    list falls short of ``wanted``, where there are that many, is below 1 in 10**20.
+    """
+    salted = eligible.withColumn("salt", salt_from(eligible, "doc_id"))
+    sizes = salted.groupBy("lang").agg(F.count("*").alias("n"), F.collect_set("salt").alias("salt"))
+    sized = lookup(salted, sizes.withColumn("salt", F.explode("salt")), ["lang", "salt"], "inner")
+    expected_place = (draw / 2.0**64 + 0.5) * F.col("n")
+    return sized.where(expected_place <= 2 * wanted + 50).drop("salt", "n")

@@ -96,16 +96,12 @@ class UserStar:
         """
         change_id = f"load-{load_number}"
         self.fact.create(StructType.fromDDL(_FACT_COLUMNS), ["load_number"])
-        narrow = users.select("id", "uid", *(f"address.{name}" for name in self.places.columns))
-        # One copy serves all steps, so they see the same rows even if the source moves on.
-        with written_for_now(narrow) as rows:
-            self._begin(change_id)
-            additions = (partial(each.add_members, rows, change_id) for each in self._dimensions)
-            concurrently(self.fact.spark, *additions)
-            facts = rows.withColumn("load_number", F.lit(load_number))
-            for dimension in self._dimensions:
-                facts = dimension.keyed(facts, skew_of=rows)
-            self.fact.append(facts, change_id)
+        if not self.fact.has_appended(change_id):
+            place = (f"address.{name}" for name in self.places.columns)
+            # One copy serves all steps, so they see the same rows even if the source moves on.
+            with written_for_now(users.select("id", "uid", *place)) as rows:
+                self._begin(change_id)
+                self._add(rows.withColumn("load_number", F.lit(load_number)), change_id)
         self.check()
         return self
 
@@ -131,7 +127,8 @@ class UserStar:
         keys = lookup(members.read(), uids, ["uid"], "left_semi").select(key)
         if keys.isEmpty():
             return
-        self.fact.delete_matching(keys)
+        if self.fact.exists():
+            self.fact.delete_matching(keys)
         marks = uids.withColumn("erased", F.lit(True))
         uid = F.when(F.col("erased").isNull(), F.col("uid")).alias("uid")
         members.rewrite(lambda stored: salted_lookup(stored, marks, ["uid"]).select(key, uid))
@@ -145,6 +142,15 @@ class UserStar:
                 raise StarError(f"{other} stopped half-way. Repeat it before any other load.")
         (begun / change_id).make_folder()
 
+    def _add(self, rows: DataFrame, change_id: str) -> None:
+        """Members come first, so that no reader meets a fact row without them."""
+        additions = (partial(each.add_members, rows, change_id) for each in self._dimensions)
+        concurrently(self.fact.spark, *additions)
+        facts = rows
+        for dimension in self._dimensions:
+            facts = dimension.keyed(facts, skew_of=rows)
+        self.fact.append(facts, change_id)
+
 
 def user_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ``raw_users`` and then ``user_records`` into a star, and return the joined fact."""

@@ -15,11 +15,12 @@ from tests.llm.corpus import (
     cluttered,
     documents,
     labelled,
+    numbered,
     prose,
     words_of,
 )
 from tests.making import bag, frame
-from weirhouse.llm.cross_entropy import fit_matched_models, score_against_target
+from weirhouse.llm.cross_entropy import fit_matched_models, score_against_target, text_fold
 from weirhouse.llm.frames import attach
 from weirhouse.llm.kneser_ney import discounts, fit_kneser_ney
 from weirhouse.llm.ngrams import BOUNDARY, STUTTER, NgramReader
@@ -170,18 +171,19 @@ def test_a_trusted_sample_is_bounded_balanced_and_undisputed(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_each_text_is_scored_by_textbook_models_of_the_other_fold(spark, monkeypatch):
-    monkeypatch.setattr("weirhouse.llm.cross_entropy._PAIRS_PER_FULL_SHARD", 50_000)
+def test_each_text_is_scored_by_textbook_models_of_the_other_fold(spark):
     rows = CLEAN + JUNK + ODD_DOCUMENTS
     corpus = cluttered(documents(spark, rows), "score")
-    models = fit_matched_models(documents(spark, CLEAN[:30]), corpus, 300, shard_bytes=50_000)
-    reader = models.reader
-    assert reader.size == 300 and models.shards.count > 1
-    fold = dict(corpus.select("text", reader.fold()).collect())
-    pairs = {text: grams_of(tokens_of(text, reader.words), 2) for text in fold}
+    models = fit_matched_models(documents(spark, CLEAN[:30]), corpus, shard_bytes=50_000)
+    counts = Counter(word for _, text, _ in CLEAN[:30] for word in words_of(text))
+    words = split_words(pa.array([word for word in counts if counts[word] >= 5]), SPACED).hashes
+    size = NgramReader(words, 2).size
+    assert models.vocabulary.size == size and max(own.shards.count for own in models.for_fold) > 1
+    fold = dict(corpus.select("text", text_fold()).collect())
+    pairs = {text: grams_of(tokens_of(text, words), 2) for text in fold}
     textbook = {
         own: [
-            witten_bell([p for _, t, _ in source if fold[t] != own for p in pairs[t]], 299)
+            witten_bell([p for _, t, _ in source if fold[t] != own for p in pairs[t]], size - 1)
             for source in (CLEAN[:30], rows)
         ]
         for own in (0, 1)
@@ -196,6 +198,16 @@ def test_each_text_is_scored_by_textbook_models_of_the_other_fold(spark, monkeyp
     assert_clutter_kept(result)
 
 
+def test_the_rarest_words_of_a_large_vocabulary_are_told_from_unknown_ones(spark):
+    common, rare, unknown = numbered(0, 70_000), numbered(70_000, 50), numbered(80_000, 50)
+    texts = [common] * 13 + [rare] * 12
+    target = documents(spark, [(n, text + " " * n, "en") for n, text in enumerate(texts)])
+    probes = documents(spark, [(0, rare, "en"), (1, unknown, "en")])
+    scored = score_against_target(probes, fit_matched_models(target, target))
+    losses = dict(scored.select("text", "target_loss").collect())
+    assert losses[rare] < 1 and losses[unknown] > 10
+
+
 def test_junk_scores_worse_than_good_text(spark, datasets):
     folder = str(datasets / "sf0.01")
     scored = cross_entropy_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")

@@ -6,115 +6,272 @@ count every bigram of every document, with no pruning.
 
 A model flatters the texts that it was trained on. So texts fall into two folds by their hash, and
 each fold is scored by the pair of models that counted the other.
+
+The vocabulary and each token's counts are Spark tables, and the bigrams are sharded by their hash,
+so all three grow with the input. As in ``sharded_model``, a loss is a plain sum of weights.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.arrays import totals
-from weirhouse.llm.frames import Batches, attach, map_groups, parts_needed, staged
-from weirhouse.llm.ngrams import NgramReader, frequent_words
-from weirhouse.llm.parcels import PARCELS, Shards, streamed, summed, unpacked
-from weirhouse.llm.sharded_model import UNITS_PER_NAT, ShardedModel, cross_entropies, shard_of_grams
-from weirhouse.llm.words import text_blocks
+from weirhouse.llm.arrays import bounds_of, run_totals, spread, totals
+from weirhouse.llm.frames import (
+    Batches,
+    attach,
+    document_key,
+    map_groups,
+    parts_needed,
+    staged,
+    staged_for_now,
+)
+from weirhouse.llm.ngrams import BOUNDARY
+from weirhouse.llm.parcels import (
+    PARCELS,
+    Entries,
+    Shards,
+    join_by_shard,
+    regrouped,
+    streamed,
+    summed,
+    unpacked,
+)
+from weirhouse.llm.sharded_model import UNITS_PER_NAT, copied_to_slices, mean_losses
+from weirhouse.llm.vocabulary import Vocabulary, tokenized, whole_vocabulary
+from weirhouse.operators.joins import union_all
+
+# A pair is one integer, with its second token in the lower half.
+_TOKEN_BITS = 32
+_TOKEN_MASK = (1 << _TOKEN_BITS) - 1
 
-# What a shard holds at most, once a corpus has every pair of tokens.
-_PAIRS_PER_FULL_SHARD = 1 << 20
-_POSITIONS_PER_TASK = 16 * _PAIRS_PER_FULL_SHARD
+_POSITIONS_PER_TASK = 16 << 20
 
 _MARGINS = "target_count", "background_count", "target_followers", "background_followers"
+_LOSSES = "target_loss", "background_loss"
+
+
+class FoldModels(NamedTuple):
+    """The target's and the background's model of one fold.
+
+    ``margins`` has each seen token's occurrences and distinct followers. A token on its own has the
+    probability of its occurrences plus 1, over its model's entry of ``denominators``. ``table``
+    holds routed parcels of the pairs, each with its gain over backing off in both models.
+    """
+
+    margins: DataFrame
+    denominators: np.ndarray
+    shards: Shards
+    table: DataFrame
+
+
+class MatchedModels(NamedTuple):
+    """The shared vocabulary, and for each fold the models that score it."""
+
+    vocabulary: Vocabulary
+    for_fold: list[FoldModels]
+    shard_bytes: int
+
+
+def text_fold() -> Column:
+    """The fold of a row's ``text``, 0 or 1. Copies share one."""
+    return F.pmod(F.xxhash64("text"), F.lit(2))
 
 
 def fit_matched_models(
     target: DataFrame,
     background: DataFrame,
-    vocabulary_size: int = 1 << 15,
+    *,
     least_word_count: int = 5,
     shard_bytes: int = 48 << 20,
-) -> ShardedModel:
+) -> MatchedModels:
     """Models of every ``text`` of ``target`` and of ``background``, which are read a few times.
 
-    A model without any text finds all tokens equally likely. A shard counts the pairs of about
-    ``shard_bytes`` of text. Shards are large because each sends back a partial sum per document.
+    Every word that the target has ``least_word_count`` times is a token of its own. A model without
+    any text finds all tokens equally likely. A shard counts the pairs of about ``shard_bytes`` of
+    text. Shards are large because each sends back a partial sum per document.
     """
-    reader = NgramReader(frequent_words(target, vocabulary_size, least_word_count), 2, folds=2)
-    other_fold = (1 - reader.fold()).alias("fold")
-    texts = target.select("text", other_fold, F.lit(1).alias("in_target")).union(
-        background.select("text", other_fold, F.lit(0))
-    )
-    enough_for_all = math.ceil(reader.id_count * reader.size / _PAIRS_PER_FULL_SHARD)
-    shards = Shards(min(parts_needed(texts, shard_bytes), enough_for_all))
-    seen = shards.route(texts.mapInArrow(partial(_count, reader, shards), PARCELS))
-    counts = staged(map_groups(seen, "shard", partial(_add_counts, shards), PARCELS))
-
-    occurrences, followers = _margins(counts, reader)
-    by_fold = occurrences.reshape(2, reader.folds, reader.size)
-    alone = ((by_fold + 1) / (by_fold.sum(axis=2, keepdims=True) + reader.size - 1)).reshape(2, -1)
-    token_weights = _in_units(np.log(alone * followers / (occurrences + followers)))
-    table = counts.mapInArrow(partial(_weigh, reader, shards, alone, followers), PARCELS)
-    return ShardedModel(reader, token_weights, shards, table, _POSITIONS_PER_TASK)
-
-
-def score_against_target(documents: DataFrame, models: ShardedModel) -> DataFrame:
+    vocabulary = whole_vocabulary(target, least_word_count)
+    if vocabulary.size > 1 << _TOKEN_BITS - 1:
+        raise ValueError(f"A pair of {vocabulary.size} tokens does not fit in 63 bits.")
+    texts = target.select(F.lit(1).alias("key"), "text").union(background.select(F.lit(0), "text"))
+    models = [_fit(texts.where(text_fold() != fold), vocabulary, shard_bytes) for fold in (0, 1)]
+    return MatchedModels(vocabulary, models, shard_bytes)
+
+
+def score_against_target(documents: DataFrame, models: MatchedModels) -> DataFrame:
     """Add ``n_words``, ``target_loss``, ``background_loss`` and their difference, the ``score``.
 
     Losses are in nats per token, and a lower score means more like the target. A null or empty text
     is scored on its end alone. Every row is returned, repeated or not, with its other columns;
     those named like the new ones are replaced.
     """
-    losses = cross_entropies(documents, models, ["target_loss", "background_loss"])
+    losses = []
+    for fold, own in enumerate(models.for_fold):
+        texts = documents.select(document_key().alias("key"), "text").where(text_fold() == fold)
+        shards = Shards(parts_needed(texts, models.shard_bytes))
+        with tokenized(texts, models.vocabulary, shards) as tokens:
+            losses.append(staged(_losses(tokens, shards, own)))
     score = F.col("target_loss") - F.col("background_loss")
-    return attach(documents, losses.withColumn("score", score))
+    return attach(documents, union_all(*losses).withColumn("score", score))
 
 
-def _margins(counts: DataFrame, reader: NgramReader) -> tuple[np.ndarray, np.ndarray]:
+def _fit(texts: DataFrame, vocabulary: Vocabulary, shard_bytes: int) -> FoldModels:
+    """Count ``texts``, whose ``key`` is 1 in the target and 0 in the background."""
+    shards = Shards(parts_needed(texts, shard_bytes))
+    with tokenized(texts, vocabulary, shards) as tokens:
+        seen = shards.route(tokens.mapInArrow(partial(_count, shards), PARCELS))
+        added = map_groups(seen, "shard", partial(_add_counts, shards), PARCELS)
+        with staged_for_now(added) as counts:
+            margins = staged(_margins(counts))
+            positions = margins.agg(*(F.zeroifnull(F.sum(name)) for name in _MARGINS[:2])).first()
+            denominators = np.array(positions) + vocabulary.size - 1
+            asked = counts.mapInArrow(_tokens_of_pairs, "shard long, token long")
+            needed = shards.deliver(asked.join(margins, "token"), "token", *_MARGINS)
+            weigh = partial(_weigh, shards, denominators)
+            table = staged(join_by_shard(counts, F.col("shard"), needed, weigh, PARCELS))
+    return FoldModels(margins, denominators, shards, table)
+
+
+def _margins(counts: DataFrame) -> DataFrame:
     """For both models, each token's occurrences and its distinct followers, at least 1."""
     schema = ", ".join(f"{name} long" for name in ("token", *_MARGINS))
-    parts = counts.mapInArrow(partial(_add_by_context, reader), schema)
-    tokens, *columns = parts.groupBy("token").sum(*_MARGINS).toArrow().columns
-    margins = np.zeros((len(_MARGINS), reader.id_count), np.int64)
-    margins[:, tokens.to_numpy()] = [column.to_numpy() for column in columns]
-    return margins[:2], np.maximum(margins[2:], 1)
+    occurrences = [F.sum(name).alias(name) for name in _MARGINS[:2]]
+    followers = [F.greatest(F.sum(name), F.lit(1)).alias(name) for name in _MARGINS[2:]]
+    return counts.mapInArrow(_add_by_context, schema).groupBy("token").agg(*occurrences, *followers)
+
+
+def _losses(tokens: DataFrame, shards: Shards, models: FoldModels) -> DataFrame:
+    """Per ``document_key``: what backing off at every token costs, less the gains of seen pairs."""
+    asked = tokens.mapInArrow(_tokens_of_texts, "shard long, token long").distinct()
+    needed = shards.deliver(asked.join(models.margins, "token"), "token", *_MARGINS)
+    costs = join_by_shard(tokens, F.col("shard"), needed, partial(_add_costs, shards), PARCELS)
+
+    slice_bounds = _slice_bounds(tokens, models.shards)
+    slices = Shards(int(slice_bounds[-1]))
+    pairs = tokens.mapInArrow(partial(_ask, models.shards, slice_bounds, slices), PARCELS)
+    table = copied_to_slices(models.table, slice_bounds)
+    add_gains = partial(_add_gains, shards)
+    gains = join_by_shard(slices.route(pairs), F.col("shard"), table, add_gains, PARCELS)
+
+    schema = ", ".join(["document_key long, n_words long", *(f"{name} double" for name in _LOSSES)])
+    means = shards.reduce(staged(costs).union(gains), partial(mean_losses, _LOSSES), schema)
+    unseen = zip(_LOSSES, np.log(models.denominators).tolist(), strict=True)
+    return means.withColumns({name: F.col(name) + nats for name, nats in unseen})
+
+
+def _slice_bounds(tokens: DataFrame, shards: Shards) -> np.ndarray:
+    """Give each shard as many tasks as its load needs, for a common word pair makes one hot."""
+    loads = tokens.mapInArrow(partial(_count_load, shards), "shard long, n long")
+    slices = np.ones(shards.count, np.int64)
+    for shard, load in loads.groupBy("shard").sum("n").collect():
+        slices[shard] += load // _POSITIONS_PER_TASK
+    return bounds_of(slices)
 
 
 def _in_units(nats: np.ndarray) -> np.ndarray:
     return np.rint(nats * UNITS_PER_NAT).astype(np.int64)
 
 
-def _count(reader: NgramReader, shards: Shards, batches: Batches) -> Batches:
-    for block in text_blocks(batches):
-        rows, pairs = reader.read(block)
-        in_target = block["in_target"].to_numpy()[rows].astype(np.int64)
-        pairs, *counts = totals(pairs, in_target, 1 - in_target)
-        yield shards.pack(shard_of_grams(reader, shards, pairs), pairs, *counts)
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """Each token of some whole texts with the one before it. Any text's end serves as a start."""
+    return np.roll(tokens, 1) << _TOKEN_BITS | tokens
+
+
+def _each_parcel(parcels: Batches, width: int) -> Iterator[tuple[int, Entries]]:
+    for batch in parcels:
+        for place, shard in enumerate(batch["shard"].to_pylist()):
+            yield shard, unpacked([batch.slice(place, 1)], width)
+
+
+def _count(shards: Shards, parcels: Batches) -> Batches:
+    for in_target, tokens in streamed(parcels):
+        pairs, *counts = totals(_pairs(tokens), in_target, 1 - in_target)
+        yield shards.pack(shards.of(pairs), pairs, *counts)
 
 
 def _add_counts(shards: Shards, shard: int, parcels: Batches) -> Batches:
     yield shards.keep(shard, *summed(parcels, 3))
 
 
-def _add_by_context(reader: NgramReader, parcels: Batches) -> Batches:
+def _add_by_context(parcels: Batches) -> Batches:
     # Every token is followed by another, because one boundary stands for both start and end.
-    margins = np.zeros((len(_MARGINS), reader.id_count), np.int64)
     for pairs, *counts in streamed(parcels):
-        for margin, values in zip(margins, [*counts, *np.sign(counts)], strict=True):
-            np.add.at(margin, pairs >> reader.bits, values)
-    tokens = np.flatnonzero(margins.any(axis=0))
-    yield pa.record_batch([tokens, *margins[:, tokens]], ["token", *_MARGINS])
+        margins = run_totals(pairs >> _TOKEN_BITS, *counts, *np.sign(counts))
+        yield pa.record_batch(margins, ["token", *_MARGINS])
+
+
+def _wanted(shard: int, tokens: np.ndarray) -> pa.RecordBatch:
+    tokens = pd.unique(tokens)
+    return pa.record_batch([np.full(len(tokens), shard), tokens], ["shard", "token"])
+
+
+def _tokens_of_pairs(parcels: Batches) -> Batches:
+    for shard, (pairs, *_) in _each_parcel(parcels, 3):
+        yield _wanted(shard, np.append(pd.unique(pairs >> _TOKEN_BITS), pairs & _TOKEN_MASK))
+
+
+def _tokens_of_texts(parcels: Batches) -> Batches:
+    return (_wanted(shard, tokens) for shard, (_, tokens) in _each_parcel(parcels, 2))
+
+
+def _held_margins(parcels: list[pa.RecordBatch]) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    tokens, *margins = unpacked(parcels, 1 + len(_MARGINS))
+    return pd.Index(tokens), np.array(margins[:2]), np.array(margins[2:])
 
 
 def _weigh(
-    reader: NgramReader, shards: Shards, alone: np.ndarray, followers: np.ndarray, batches: Batches
+    shards: Shards, denominators: np.ndarray, margins: list[pa.RecordBatch], parcels: Batches
 ) -> Batches:
-    for batch in batches:
-        for place, shard in enumerate(batch["shard"].to_pylist()):
-            pairs, *counts = unpacked([batch.slice(place, 1)], 3)
-            backed_off = followers[:, pairs >> reader.bits] * alone[:, pairs & reader.mask(1)]
-            yield shards.keep(shard, pairs, *_in_units(np.log1p(counts / backed_off)))
+    tokens, occurrences, followers = _held_margins(margins)
+    alone = (occurrences + 1) / denominators[:, None]
+    for shard, (pairs, *counts) in _each_parcel(parcels, 3):
+        firsts = tokens.get_indexer(pairs >> _TOKEN_BITS)
+        seconds = tokens.get_indexer(pairs & _TOKEN_MASK)
+        gains = [
+            _in_units(np.log1p(seen / (followers[model, firsts] * alone[model, seconds])))
+            for model, seen in enumerate(counts)
+        ]
+        yield shards.keep(shard, pairs, *gains)
+
+
+def _count_load(shards: Shards, parcels: Batches) -> Batches:
+    for _, tokens in streamed(parcels):
+        asked = shards.of(_pairs(tokens))
+        yield pa.record_batch(list(np.unique(asked, return_counts=True)), ["shard", "n"])
+
+
+def _ask(shards: Shards, slice_bounds: np.ndarray, slices: Shards, parcels: Batches) -> Batches:
+    slice_counts = np.diff(slice_bounds)
+    for keys, tokens in streamed(parcels):
+        pairs = _pairs(tokens)
+        asked = shards.of(pairs)
+        yield slices.pack(slice_bounds[asked] + spread(keys, slice_counts[asked]), keys, pairs)
+
+
+def _add_costs(shards: Shards, margins: list[pa.RecordBatch], parcels: Batches) -> Batches:
+    """Each document's ends and positions, and what its tokens cost compared with unseen ones."""
+    known, occurrences, followers = _held_margins(margins)
+    costs = _in_units(np.log((occurrences + followers) / (occurrences + 1) / followers))
+    costs = np.pad(costs, [(0, 0), (0, 1)])
+    for keys, tokens in streamed(parcels):
+        ends = (tokens == BOUNDARY).astype(np.int64)
+        sums = run_totals(keys, ends, np.ones_like(keys), *costs[:, known.get_indexer(tokens)])
+        yield shards.pack(shards.of(sums[0]), *sums)
+
+
+def _add_gains(shards: Shards, table: list[pa.RecordBatch], requests: Batches) -> Batches:
+    """What the pairs of one shard take off each document's losses."""
+    known, *gains = unpacked(table, 3)
+    known, gains = pd.Index(known), np.pad(gains, [(0, 0), (0, 1)])
+    sums = (run_totals(keys, *-gains[:, known.get_indexer(p)]) for keys, p in streamed(requests))
+    for keys, *losses in regrouped(sums):
+        uncounted = np.zeros_like(keys)
+        yield shards.pack(shards.of(keys), keys, uncounted, uncounted, *losses)

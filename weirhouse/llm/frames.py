@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby, pairwise
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.llm.arrays import run_bounds
-from weirhouse.session import written
+from weirhouse.session import new_folder, written
+from weirhouse.sources.paths import SharedPath
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,7 +32,7 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Keep ``rows`` in the shared folder, and free the shuffle files that were needed to get them.
 
     Later steps survive any lost executor, and a job needs only the disk of its largest step.
@@ -39,11 +41,21 @@ def staged(rows: DataFrame) -> DataFrame:
     before = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return written(rows)
+        return written(rows, folder)
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
 
+@contextmanager
+def staged_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """``staged`` in a new folder for the length of a block, after which that folder is removed."""
+    folder = new_folder(rows.sparkSession)
+    try:
+        yield staged(rows, folder.path / "rows")
+    finally:
+        folder.remove()
+
+
 def document_key() -> Column:
     """A 64-bit name for a document that also tells apart rows with a null or repeated id."""
     return F.xxhash64("doc_id", F.col("text").isNull(), "text")

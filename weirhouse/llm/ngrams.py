@@ -30,7 +30,7 @@ _KIND_OF = np.array([sum(n for n, own in enumerate(_KINDS, 1) if b in own) for b
 
 # Token ids. No token is 0, so that an n-gram's key also tells its length.
 BOUNDARY, STUTTER, _FIRST_SHAPE = 1, 2, 3
-_FIRST_WORD = _FIRST_SHAPE + _KIND_COUNT**3
+FIRST_WORD = _FIRST_SHAPE + _KIND_COUNT**3
 
 _LONGEST_NATURAL_RUN = 3
 _SHARD_BYTES = 32 << 20
@@ -61,7 +61,7 @@ class NgramReader:
     @property
     def size(self) -> int:
         """The ids of one fold, 0 included."""
-        return _FIRST_WORD + len(self.words)
+        return FIRST_WORD + len(self.words)
 
     @property
     def id_count(self) -> int:
@@ -102,23 +102,38 @@ class NgramReader:
         return pd.Index(self.words)
 
     def _tokens(self, words: Words) -> np.ndarray:
-        shapes = 0
-        for byte in words.starts, np.minimum(words.starts + 1, words.ends - 1), words.ends - 1:
-            shapes = shapes * _KIND_COUNT + _KIND_OF[words.data[byte]]
         places = self._places.get_indexer(words.hashes)
-        tokens = np.where(places < 0, _FIRST_SHAPE + shapes, _FIRST_WORD + places)
+        tokens = np.where(places < 0, shapes_of(words), FIRST_WORD + places)
         if self.stutters:
-            runs = run_bounds(words.hashes, np.repeat(words.bounds[:-1], words.counts))
-            tokens[ranges(0, np.diff(runs)) >= _LONGEST_NATURAL_RUN] = STUTTER
+            tokens[is_stutter(words)] = STUTTER
         return tokens
 
 
-def frequent_words(documents: DataFrame, vocabulary_size: int, least_count: int) -> np.ndarray:
-    """The hashes of the commonest words of all ``documents``, as many as leave room for shapes."""
+def shapes_of(words: Words) -> np.ndarray:
+    """The token that stands for each word if it has none of its own."""
+    shapes = 0
+    for byte in words.starts, np.minimum(words.starts + 1, words.ends - 1), words.ends - 1:
+        shapes = shapes * _KIND_COUNT + _KIND_OF[words.data[byte]]
+    return _FIRST_SHAPE + shapes
+
+
+def is_stutter(words: Words) -> np.ndarray:
+    """Whether each word equals the three before it in its text."""
+    runs = run_bounds(words.hashes, np.repeat(words.bounds[:-1], words.counts))
+    return ranges(0, np.diff(runs)) >= _LONGEST_NATURAL_RUN
+
+
+def word_counts(documents: DataFrame, least_count: int) -> DataFrame:
+    """The hash and the ``count`` of each ``word`` that occurs at least ``least_count`` times."""
     shards = Shards(parts_needed(documents, _SHARD_BYTES))
     parcels = documents.select("text").mapInArrow(partial(_count_words, shards), PARCELS)
-    counts = shards.reduce(parcels, partial(_add_counts, least_count), "word long, count long")
-    top = counts.orderBy(F.desc("count"), "word").limit(max(0, vocabulary_size - _FIRST_WORD))
+    return shards.reduce(parcels, partial(_add_counts, least_count), "word long, count long")
+
+
+def frequent_words(documents: DataFrame, vocabulary_size: int, least_count: int) -> np.ndarray:
+    """The hashes of the commonest words of all ``documents``, as many as leave room for shapes."""
+    counts = word_counts(documents, least_count)
+    top = counts.orderBy(F.desc("count"), "word").limit(max(0, vocabulary_size - FIRST_WORD))
     ranked = staged(top).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     return ranked["word"].to_numpy()
 

@@ -61,6 +61,15 @@ class Shards:
             parcels = map_groups(parcels, "shard", partial(self._repack, stride), PARCELS)
         return parcels
 
+    def deliver(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Routed parcels that take the integer ``columns`` of each row to its ``shard``."""
+
+        def pack(batches: Batches) -> Batches:
+            parts = ([column.to_numpy() for column in batch.columns] for batch in batches)
+            return (self.pack(*entries) for entries in regrouped(parts))
+
+        return self.route(rows.select("shard", *columns).mapInArrow(pack, PARCELS))
+
     def reduce(
         self, parcels: DataFrame, function: Callable[[Batches], Batches], schema: str
     ) -> DataFrame:

@@ -74,12 +74,12 @@ def cross_entropies(documents: DataFrame, model: ShardedModel, names: Sequence[s
     parts = join_by_shard(
         slices.route(texts.mapInArrow(ask, PARCELS)),
         F.col("shard"),
-        _copied_to_slices(model.table, slice_bounds),
+        copied_to_slices(model.table, slice_bounds),
         partial(_answer, reader, model.token_weights, slices),
         PARCELS,
     )
     schema = ", ".join(["document_key long, n_words long", *(f"{name} double" for name in names)])
-    return staged(slices.reduce(parts, partial(_average, names), schema))
+    return staged(slices.reduce(parts, partial(mean_losses, names), schema))
 
 
 def _slice_bounds(texts: DataFrame, model: ShardedModel) -> np.ndarray:
@@ -96,7 +96,8 @@ def _slice_bounds(texts: DataFrame, model: ShardedModel) -> np.ndarray:
     return bounds_of(slices)
 
 
-def _copied_to_slices(table: DataFrame, slice_bounds: np.ndarray) -> DataFrame:
+def copied_to_slices(table: DataFrame, slice_bounds: np.ndarray) -> DataFrame:
+    """Each parcel of ``table``, once for every slice of its shard."""
     bounds = slice_bounds.tolist()
     spans = [(shard, bounds[shard], end - 1) for shard, end in enumerate(bounds[1:])]
     slices = constant_table(table.sparkSession, spans, "shard int, first int, last int")
@@ -144,7 +145,8 @@ def _answer(
     return (slices.pack(slices.of(entries[0]), *entries) for entries in regrouped(sums()))
 
 
-def _average(names: Sequence[str], parcels: Batches) -> Batches:
+def mean_losses(names: Sequence[str], parcels: Batches) -> Batches:
+    """Turn the partial sums of ends, positions and losses into one row per document."""
     # A repeated row adds all its sums once more, which its number of ends shows.
     keys, ends, positions, *losses = summed(parcels, 3 + len(names))
     means = [loss / positions / UNITS_PER_NAT for loss in losses]

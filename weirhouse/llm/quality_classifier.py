@@ -27,15 +27,16 @@ def classify_quality(
     trusted_quantile: float = 0.9,
     tolerance: float = 3.0,
     forgiven_nats: float = 10.0,
+    min_trusted_texts: int = 20,
 ) -> DataFrame:
     """Add ``n_words``, ``perplexity``, the language's ``perplexity_limit``, and ``kept``.
 
     Unless a ``model`` is given, a Kneser-Ney model is fitted to a bounded sample of the documents
-    that ``labels`` call good. The limit is ``tolerance`` times the greater of two quantiles, one
-    over all documents of the ``lang`` and one over all its trusted documents. The first serves a
-    language without labels, and the second holds however much of a language is copies. The
-    tolerance keeps a clean corpus from losing a fixed share. Each text may exceed the limit by
-    ``forgiven_nats`` in total, so that one rare word does not sink a text of five.
+    that ``labels`` call good. The limit is ``tolerance`` times a quantile over all trusted texts of
+    the ``lang``, so no amount of unlabelled junk moves it. With fewer than ``min_trusted_texts``,
+    a quantile over all texts of the language is taken instead if it is greater. Exact copies count
+    once in both. The tolerance keeps a clean corpus from losing a fixed share. Each text may exceed
+    the limit by ``forgiven_nats`` in total, so that one rare word does not sink a text of five.
 
     A null ``lang`` is a language of its own, and a text without words is rejected. Without trusted
     text all others are kept. Every row is returned, repeated or not, with its other columns; those
@@ -45,9 +46,12 @@ def classify_quality(
     if model is None:
         model = fit_kneser_ney(trusted_sample(documents, trusted, training_documents_per_language))
     losses = cross_entropies(documents, model, ["loss"])
-    described = documents.select(document_key().alias("document_key"), "doc_id", "lang").distinct()
+    keys = document_key().alias("document_key"), F.xxhash64("text").alias("text_key")
+    described = documents.select(*keys, "doc_id", "lang").distinct()
     known = described.join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
-    limits = _limits(known.join(losses, "document_key"), corpus_quantile, trusted_quantile)
+    copies = known.join(losses, "document_key").groupBy("lang", "text_key")
+    texts = copies.agg(F.max("loss").alias("loss"), F.max("trusted").alias("trusted"))
+    limits = _limits(texts, corpus_quantile, trusted_quantile, min_trusted_texts)
     limits = limits.select("lang", (tolerance * F.exp("loss")).alias("perplexity_limit"))
 
     perplexities = losses.select("document_key", "n_words", F.exp("loss").alias("perplexity"))
@@ -58,8 +62,10 @@ def classify_quality(
     return attach(limited, perplexities).withColumn("kept", kept)
 
 
-def _limits(scored: DataFrame, corpus_quantile: float, trusted_quantile: float) -> DataFrame:
-    """The greater of the two quantiles of ``loss``, for each language."""
+def _limits(
+    scored: DataFrame, corpus_quantile: float, trusted_quantile: float, min_trusted_texts: int
+) -> DataFrame:
+    """Each language's trusted quantile of ``loss``, or the greater of both if few are trusted."""
     steps = scored.groupBy("lang", F.ceil(F.col("loss") * _STEPS_PER_NAT).alias("step")).agg(
         F.count("*").alias("all"), F.count("trusted").alias("trusted")
     )
@@ -68,6 +74,7 @@ def _limits(scored: DataFrame, corpus_quantile: float, trusted_quantile: float)
     def reaches(count: str, quantile: float) -> Column:
         return F.sum(count).over(language.orderBy("step")) >= quantile * F.sum(count).over(language)
 
-    beyond = reaches("all", corpus_quantile) & reaches("trusted", trusted_quantile)
+    enough = F.sum("trusted").over(language) >= max(1, min_trusted_texts)
+    beyond = (enough | reaches("all", corpus_quantile)) & reaches("trusted", trusted_quantile)
     upper = steps.withColumn("beyond", beyond).where("beyond")
     return upper.groupBy("lang").agg((F.min("step") / _STEPS_PER_NAT).alias("loss"))

@@ -87,6 +87,19 @@ def test_each_rule_rejects_on_its_own(spark, references):
     assert verdicts == cases | {numbered(0, 90): (False, True)}
 
 
+def test_each_language_is_held_to_the_spread_of_its_own_trusted_texts(spark):
+    # The junk is made up for the test: prose with a bar after every second word.
+    def barred(seed):
+        return regex.sub(r"(\S+ \S+) ", r"\1 | ", prose(seed, 400))
+
+    trusted = [(n, prose(n, 400), "plain") for n in range(120)]
+    trusted += [(n, prose(n, 400) if n % 10 else barred(n), "mixed") for n in range(120)]
+    rows = [(1, prose(200, 400), "plain"), (2, barred(201), "plain"), (3, barred(201), "mixed")]
+    known = language_references(documents(spark, trusted))
+    judged = apply_quality_rules(documents(spark, rows), known)
+    assert bag(judged, "doc_id", "kept") == bag([(1, True), (2, False), (3, True)])
+
+
 def test_held_out_documents_are_judged_rightly_without_python_or_a_shuffle(spark, datasets):
     corpus, labels = labelled(spark, datasets)
     held_out = F.col("doc_id") % 3 == 0

@@ -27,6 +27,9 @@ _SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{M}"
 _RARER_CLASSES = r"\p{Lu}\p{Lt}", r"\p{N}", r""".,:;!?'"()\p{Pd}\p{Pi}\p{Pf}"""
 _CLASS_COUNT = len(_RARER_CLASSES) + 3
 
+# Distances are rounded up to these steps, so that a quantile of any number takes little memory.
+_DISTANCE_STEPS = 1024
+
 _LONGEST_COMMON_WORD = 40
 _WINDOW = "one", "two", "three"
 
@@ -37,8 +40,12 @@ class Rules:
 
     The base rules ask for ``min_words``, with at most ``max_repeat_percent`` of them in repeated
     three-word windows. A histogram is judged only from ``min_characters`` or ``min_counted_words``
-    on. It may then lie at its distance from the reference, plus ``chance_margin`` times the
+    on. It may then lie at its language's limit from the reference, plus ``chance_margin`` times the
     divergence that a sample of its size shows by chance.
+
+    A limit is ``tolerance`` times the one that would just keep ``trusted_quantile`` of the trusted
+    texts. Where fewer than ``min_trusted_texts`` are long enough to be judged, it is
+    ``max_character_distance`` or ``max_word_distance``.
     """
 
     min_words: int = 50
@@ -48,14 +55,21 @@ class Rules:
     max_character_distance: float = 0.25
     max_word_distance: float = 0.25
     chance_margin: float = 2.0
+    trusted_quantile: float = 0.99
+    tolerance: float = 2.0
+    min_trusted_texts: int = 100
 
 
 def language_references(
-    trusted: DataFrame, common_words: int = 16, min_reference_words: int = 500
+    trusted: DataFrame,
+    common_words: int = 16,
+    min_reference_words: int = 500,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Per ``lang`` of ``trusted``: its ``common_words``, their counts, and its character counts.
 
-    A language with fewer than ``min_reference_words`` gets no row.
+    A language with fewer than ``min_reference_words`` gets no row. ``character_limit`` and
+    ``word_limit`` follow from all its texts by ``rules``, and are null if there are too few.
     """
     texts = _with_words(trusted.select("lang", "text"))
     counts = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
@@ -66,7 +80,7 @@ def language_references(
     sizes = texts.withColumn("classes", _class_counts()).groupBy("lang")
     sizes = sizes.agg(classes.alias("class_counts"), F.sum(F.size("words")).alias("n_words"))
     references = lookup(sizes, ranked.groupBy("lang").agg(common), ["lang"], "inner")
-    return staged(
+    references = staged(
         references.where(F.col("n_words") >= min_reference_words).select(
             "lang",
             F.col("common.word").alias("common_words"),
@@ -74,6 +88,7 @@ def language_references(
             "class_counts",
         )
     )
+    return staged(lookup(references, _limits(trusted, references, rules), ["lang"]))
 
 
 def apply_quality_rules(
@@ -90,34 +105,22 @@ def apply_quality_rules(
     ``lang`` is a language of its own. Every row is returned, repeated or not, with its other
     columns; those named like the new ones are replaced.
     """
-    n_words, n_characters = F.size("words"), F.length("text")
-    word_counts = _with_rest(_occurrences(F.col("common_words")), n_words)
     measures = {
-        "n_words": n_words.cast("long"),
+        "n_words": F.size("words").cast("long"),
         "word_chars": F.col("word_chars").cast("long"),
         "n_symbols": _count_in_rest(_SYMBOLS).cast("long"),
         "n_dup_lines": _repeated_lines().cast("long"),
         "n_repeat_words": _repeated_words().cast("long"),
-        "character_distance": F.when(
-            n_characters >= max(1, rules.min_characters),
-            jensen_shannon(_class_counts(), F.col("class_counts")),
-        ),
-        "word_distance": F.when(
-            n_words >= max(1, rules.min_counted_words),
-            jensen_shannon(word_counts, F.col("word_counts")),
-        ),
+        **_distances(rules),
     }
     rows = documents.drop(*measures, "base_failed", "kept")
     texts = lookup(rows.select(F.struct("*").alias("row"), "lang", "text"), references, ["lang"])
     windowed = _with_words(texts).withColumn("windows", _sorted_windows())
     # A generator keeps a later filter on the verdict from computing every measure a second time.
-    once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in measures.items()))))
-    sizes = n_characters.alias("n_characters"), F.size("word_counts").alias("word_cells")
-    measured = windowed.select("row", *sizes, once)
+    measured = windowed.select("row", "character_limit", "word_limit", _once(measures | _chances()))
 
-    def diverges(distance: str, limit: float, cells: Column | int, size: str) -> Column:
-        by_chance = F.try_divide(F.lit(cells - 1), 8 * math.log(2) * F.col(size))
-        too_far = F.col(distance) ** 2 > limit**2 + rules.chance_margin * by_chance
+    def diverges(kind: str, usual_limit: float) -> Column:
+        too_far = _beyond_chance(kind, rules) > F.coalesce(f"{kind}_limit", F.lit(usual_limit))
         return F.coalesce(too_far, F.lit(False))
 
     base_failed = (F.col("n_words") < rules.min_words) | (
@@ -125,8 +128,8 @@ def apply_quality_rules(
     )
     kept = ~(
         base_failed
-        | diverges("character_distance", rules.max_character_distance, _CLASS_COUNT, "n_characters")
-        | diverges("word_distance", rules.max_word_distance, F.col("word_cells"), "n_words")
+        | diverges("character", rules.max_character_distance)
+        | diverges("word", rules.max_word_distance)
     )
     return measured.select("row.*", *measures, base_failed.alias("base_failed"), kept.alias("kept"))
 
@@ -145,6 +148,52 @@ def jensen_shannon(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)) / 2)
 
 
+def _limits(trusted: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
+    texts = _with_words(lookup(trusted.select("lang", "text"), references, ["lang"], "inner"))
+    measured = texts.select("lang", _once(_distances(rules) | _chances()))
+
+    def limit(kind: str) -> Column:
+        step = F.ceil(_beyond_chance(kind, rules) * _DISTANCE_STEPS)
+        typical = F.percentile(step, rules.trusted_quantile) / _DISTANCE_STEPS
+        enough = F.count(step) >= rules.min_trusted_texts
+        return F.when(enough, rules.tolerance * typical).alias(f"{kind}_limit")
+
+    return measured.groupBy("lang").agg(limit("character"), limit("word"))
+
+
+def _distances(rules: Rules) -> dict[str, Column]:
+    word_counts = _with_rest(_occurrences(F.col("common_words")), F.size("words"))
+    return {
+        "character_distance": F.when(
+            F.length("text") >= max(1, rules.min_characters),
+            jensen_shannon(_class_counts(), F.col("class_counts")),
+        ),
+        "word_distance": F.when(
+            F.size("words") >= max(1, rules.min_counted_words),
+            jensen_shannon(word_counts, F.col("word_counts")),
+        ),
+    }
+
+
+def _chances() -> dict[str, Column]:
+    """The divergences that a sample of a text's size shows by chance."""
+    scale = 8 * math.log(2)
+    return {
+        "character_chance": F.try_divide(F.lit(_CLASS_COUNT - 1), scale * F.length("text")),
+        "word_chance": F.try_divide(F.size("word_counts") - 1, scale * F.size("words")),
+    }
+
+
+def _beyond_chance(kind: str, rules: Rules) -> Column:
+    """The least limit that keeps a text, or null if it has no distance of that ``kind``."""
+    excess = F.col(f"{kind}_distance") ** 2 - rules.chance_margin * F.col(f"{kind}_chance")
+    return F.when(excess <= 0, 0.0).otherwise(F.sqrt(excess))
+
+
+def _once(columns: dict[str, Column]) -> Column:
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -50,6 +50,24 @@ def test_the_whole_article_and_nothing_else_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("lighter_first", [False, True])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{}</div>{}<div>{}</div>",
+        "<div class=lead>{}</div>{}<div class=rest>{}</div>",
+        "<div><div>{}</div></div>{}<div><div>{}</div></div>",
+        "<article>{}</article>{}<article>{}</article>",
+    ],
+)
+def test_an_article_split_over_unlike_siblings_is_kept_whole(layout, lighter_first):
+    parts = sorted([PARAGRAPHS, [prose(6, 40), prose(7, 30)]], key=len, reverse=not lighter_first)
+    first, second = ("".join(f"<p>{line}</p>" for line in part) for part in parts)
+    article = layout.format(first, f"<div class=ad>{LONG_OTHER * 2}</div>", second)
+    page = f"<div>{LINKS}</div>{article}<div>{REMARK * 3}</div>"
+    assert main_text(page) == "\n".join(parts[0] + parts[1])
+
+
 @pytest.mark.parametrize(
     "html, text",
     [

@@ -89,10 +89,13 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     lengths = np.array([0 if line.is_furniture() else len(line.text) for line in page.lines])
     if not lengths.any():
         return ""
-    ratios = smoothed(lengths / [max(1, line.tags) for line in page.lines], smoothing)
+    own_ratios = lengths / [max(1, line.tags) for line in page.lines]
+    ratios = smoothed(own_ratios, smoothing)
     # The best line counts as dense in any case, however its neighbours outshine it when smoothed.
-    dense = (lengths > 0) & (ratios >= min(cluster_threshold(ratios), ratios[lengths > 0].max()))
-    region = page.region(np.ceil(lengths * ratios * dense).astype(np.int64))
+    threshold = min(cluster_threshold(ratios), ratios[lengths > 0].max())
+    dense = (lengths > 0) & (ratios >= threshold)
+    weights = np.ceil(lengths * ratios * dense).astype(np.int64)
+    region = page.region(weights, dense & (own_ratios >= threshold))
     kept = [number for number in region if lengths[number]]
     # A last heading with only furniture after it is the heading of that furniture.
     if len(kept) > 1 and kept[-1] < region[-1] and page.lines[kept[-1]].block.tag in _HEADINGS:
@@ -173,11 +176,12 @@ class _Page(HTMLParser):
         self._close_through(root)
         self._settle_blocks()
 
-    def region(self, weights: np.ndarray) -> list[int]:
+    def region(self, weights: np.ndarray, paragraphs: np.ndarray) -> list[int]:
         """The lines of the innermost container that holds most of the ``weights`` of dense lines.
 
         An article is taken whole. Any other container brings along its like siblings and a title
-        just before it, but not the containers within it that have no dense line.
+        just before it, but not the containers within it that have no dense line. Both bring along
+        their neighbours with ``paragraphs``, the lines that are dense even without smoothing.
         """
         sums = bounds_of(weights).tolist()
         held = Counter()
@@ -186,8 +190,11 @@ class _Page(HTMLParser):
         filled = (block for block in reversed(self._blocks) if sums[block.end] > sums[block.first])
         holder = next(block for block in filled if held[block.family] > sums[-1] / 2)
         if holder.article:
-            return list(range(holder.article.first, holder.article.end))
+            in_article = [line.block.article is not None for line in self.lines]
+            parts = self._with_neighbours([holder.article], paragraphs & in_article)
+            return [n for part in parts for n in range(part.first, part.end) if in_article[n]]
         parts = [block for block in self._blocks if block.family == holder.container.family]
+        parts = self._with_neighbours(parts, paragraphs)
         dense = {*parts, *(self.lines[n].block.container for n in np.flatnonzero(weights))}
         inside = (number for part in parts for number in range(part.first, part.end))
         body = [number for number in inside if self.lines[number].block.container in dense]
@@ -222,6 +229,29 @@ class _Page(HTMLParser):
         elif not self._unlinked:
             self._unlinked = any(map(str.isalnum, data))
 
+    def _with_neighbours(self, parts: list[_Element], paragraphs: np.ndarray) -> list[_Element]:
+        """``parts`` and the containers beside them that continue their text, in page order.
+
+        One with a line of links for every paragraph is a list of teasers or remarks. Several parts
+        of one class show where the article begins and ends, so only what lies between is added.
+        """
+        outer = parts[0]
+        while outer.parent and (outer.parent.first, outer.parent.end) == (outer.first, outer.end):
+            outer = outer.parent
+        first, end = (parts[0].first, parts[-1].end) if parts[1:] else (0, len(self.lines))
+        links = [line.is_furniture() and not line.block.suspect for line in self.lines]
+        surplus = bounds_of(paragraphs.astype(np.int64) - links)
+        own = {outer, *parts}
+        beside = (b for b in self._blocks if b.parent is outer.parent and b not in own)
+        neighbours = [
+            block
+            for block in beside
+            if (block.container is block or block.tag in ("article", "section"))
+            and first <= block.first < end
+            and surplus[block.end] > surplus[block.first]
+        ]
+        return sorted([*parts, *neighbours], key=lambda block: block.first)
+
     def _push(self, tag: str, attrs: dict) -> None:
         parent = self._open[-1]
         element = _Element(tag, parent.block, len(self.lines), has_title=tag in ("h1", "main"))

@@ -76,6 +76,14 @@ def test_without_trusted_text_every_document_with_words_is_kept(spark, tmp_path)
     assert kept == [True] * len(ODD_DOCUMENTS)
 
 
+def test_every_trusted_document_counts_towards_its_languages_reference(spark, tmp_path):
+    rows = [(n, prose(n, 50), "rare") for n in range(10)] + [(10, prose(10, 300).upper(), "rare")]
+    folder = write_tables(tmp_path, {"documents": rows, "labels": [(n, 1, 0) for n in range(10)]})
+    verdicts = queries.divergence_verdicts(spark, folder).collect()
+    assert all(row.word_distance is not None for row in verdicts)
+    assert {row.doc_id for row in verdicts if row.kept} == set(range(10))
+
+
 def test_the_command_line_writes_a_report(spark, odd, tmp_path):
     main(["page_texts", odd, str(tmp_path / "report")])
     assert spark.read.parquet(str(tmp_path / "report")).where("n_chars > 0").count() == 3

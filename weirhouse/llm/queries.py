@@ -22,7 +22,7 @@ from weirhouse.llm.sieve import sieved
 from weirhouse.llm.spans import spanned_words, without_spans
 from weirhouse.llm.substrings import find_repeated_spans
 from weirhouse.llm.tokens import token_pieces, tokenizer_file
-from weirhouse.llm.trusted import trusted_ids, trusted_sample
+from weirhouse.llm.trusted import trusted_ids, trusted_texts
 from weirhouse.llm.warc import read_archives, resolve_revisits, write_archives
 from weirhouse.llm.words import WHITE_SPACE_CLASS
 from weirhouse.session import scratch_folder
@@ -72,7 +72,7 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and distances from its language, and whether it is kept."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    trusted = trusted_sample(documents, trusted_ids(read_table(spark, data_dir, "labels")))
+    trusted = trusted_texts(documents, trusted_ids(read_table(spark, data_dir, "labels")))
     return apply_quality_rules(documents, language_references(trusted)).drop("lang", "text")
 
 

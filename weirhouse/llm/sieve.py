@@ -5,8 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.frames import Batches, staged, unnested
@@ -21,15 +22,29 @@ def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
     A hashed bitset of the keys, at most 32 MB, is broadcast and drops most other rows before the
     exact join. The more keys there are beyond some ten million, the fewer rows it drops.
     """
+    keys, bit, bitset = _hashed(rows, keys)
+    shared = rows.sparkSession.sparkContext.broadcast(bitset)
+    nested = rows.select(F.struct("*").alias("row"), bit)
+    return nested.mapInArrow(partial(_sieve, shared), rows.schema).join(keys, keys.columns, "semi")
+
+
+def sieved_natively(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``sieved`` for a job without Python workers. Each task then holds its own bitset."""
+    keys, bit, bitset = _hashed(rows, keys)
+    words = staged(rows.sparkSession.createDataFrame(pa.table({"words": [bitset]}))).scalar()
+    word = F.get(words, F.shiftright(bit, 6).cast("int"))
+    return rows.where(F.getbit(word, (bit % 64).cast("int")) == 1).join(keys, keys.columns, "semi")
+
+
+def _hashed(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column, np.ndarray]:
+    """The ``keys`` in the types of ``rows``, the bit that stands for a key, and all their bits."""
     keys = staged(keys.to(rows.select(keys.columns).schema.toNullable()))
     bitset = np.zeros(min(_BITS_PER_KEY * keys.count(), _MOST_BITS) // 64 + 1, np.int64)
     bit = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * len(bitset))).alias("bit")
     by_word = keys.select(bit).groupBy(F.shiftright("bit", 6))
     places, words = by_word.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow().columns
     bitset[places.to_numpy()] = words.to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(bitset)
-    nested = rows.select(F.struct("*").alias("row"), bit)
-    return nested.mapInArrow(partial(_sieve, shared), rows.schema).join(keys, keys.columns, "semi")
+    return keys, bit, bitset
 
 
 def _sieve(bitset: Broadcast, batches: Batches) -> Batches:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.frames import staged
+from weirhouse.llm.sieve import sieved_natively
 from weirhouse.operators.joins import lookup, salt_from
 from weirhouse.operators.ranking import top_per_group
 
@@ -17,6 +18,12 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return verdicts.where("trusted").select("doc_id")
 
 
+def trusted_texts(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Distinct ``(lang, text)`` of all ``trusted`` ids."""
+    chosen = sieved_natively(documents.select("doc_id", "lang", "text"), trusted)
+    return staged(chosen.dropna(subset="text").select("lang", "text").distinct())
+
+
 def trusted_sample(
     documents: DataFrame, trusted: DataFrame, per_language: int = 500, most: int = 50_000
 ) -> DataFrame:

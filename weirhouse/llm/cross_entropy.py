@@ -8,12 +8,12 @@ A model flatters the texts that it was trained on. So texts fall into two folds
 each fold is scored by the pair of models that counted the other.
 
 The vocabulary and each token's counts are Spark tables, and the bigrams are sharded by their hash,
-so all three grow with the input. As in ``sharded_model``, a loss is a plain sum of weights.
+so all three grow with the input. As in ``sharded_model``, a loss is a plain sum of weights. A block
+of texts fetches those of its distinct tokens and pairs, and adds them up itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -23,28 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.arrays import bounds_of, run_totals, spread, totals
-from weirhouse.llm.frames import (
-    Batches,
-    attach,
-    document_key,
-    map_groups,
-    parts_needed,
-    staged,
-    staged_for_now,
-)
+from weirhouse.llm.arrays import run_bounds, run_totals
+from weirhouse.llm.frames import Batches, attach, document_key, map_groups, parts_needed, staged
+from weirhouse.llm.lookups import ShardedTable, sharded_table, staged_blocks
 from weirhouse.llm.ngrams import BOUNDARY
-from weirhouse.llm.parcels import (
-    PARCELS,
-    Entries,
-    Shards,
-    join_by_shard,
-    regrouped,
-    streamed,
-    summed,
-    unpacked,
-)
-from weirhouse.llm.sharded_model import UNITS_PER_NAT, copied_to_slices, mean_losses
+from weirhouse.llm.parcels import PARCELS, Shards, streamed, summed, unpacked
+from weirhouse.llm.sharded_model import UNITS_PER_NAT
 from weirhouse.llm.vocabulary import Vocabulary, tokenized, whole_vocabulary
 from weirhouse.operators.joins import union_all
 
@@ -52,9 +36,8 @@ from weirhouse.operators.joins import union_all
 _TOKEN_BITS = 32
 _TOKEN_MASK = (1 << _TOKEN_BITS) - 1
 
-_POSITIONS_PER_TASK = 16 << 20
-
 _MARGINS = "target_count", "background_count", "target_followers", "background_followers"
+_MARGIN_ROWS = ", ".join(f"{name} long" for name in ("token", *_MARGINS))
 _LOSSES = "target_loss", "background_loss"
 
 
@@ -63,7 +46,8 @@ class FoldModels(NamedTuple):
 
     ``margins`` has each seen token's occurrences and distinct followers. A token on its own has the
     probability of its occurrences plus 1, over its model's entry of ``denominators``. ``table``
-    holds routed parcels of the pairs, each with its gain over backing off in both models.
+    holds routed parcels of the pairs, each with its gain over backing off in both models, and of
+    the tokens, each with its gain over an unseen one. No token is 0, so none equals a pair.
     """
 
     margins: DataFrame
@@ -96,7 +80,7 @@ def fit_matched_models(
 
     Every word that the target has ``least_word_count`` times is a token of its own. A model without
     any text finds all tokens equally likely. A shard counts the pairs of about ``shard_bytes`` of
-    text. Shards are large because each sends back a partial sum per document.
+    text.
     """
     vocabulary = whole_vocabulary(target, least_word_count)
     if vocabulary.size > 1 << _TOKEN_BITS - 1:
@@ -118,7 +102,7 @@ def score_against_target(documents: DataFrame, models: MatchedModels) -> DataFra
         texts = documents.select(document_key().alias("key"), "text").where(text_fold() == fold)
         shards = Shards(parts_needed(texts, models.shard_bytes))
         with tokenized(texts, models.vocabulary, shards) as tokens:
-            losses.append(staged(_losses(tokens, shards, own)))
+            losses.append(staged(_losses(tokens, own)))
     score = F.col("target_loss") - F.col("background_loss")
     return attach(documents, union_all(*losses).withColumn("score", score))
 
@@ -129,51 +113,43 @@ def _fit(texts: DataFrame, vocabulary: Vocabulary, shard_bytes: int) -> FoldMode
     with tokenized(texts, vocabulary, shards) as tokens:
         seen = shards.route(tokens.mapInArrow(partial(_count, shards), PARCELS))
         added = map_groups(seen, "shard", partial(_add_counts, shards), PARCELS)
-        with staged_for_now(added) as counts:
-            margins = staged(_margins(counts))
+        with staged_blocks(added) as counts:
+            margins = staged(_margins(counts, shards))
             positions = margins.agg(*(F.zeroifnull(F.sum(name)) for name in _MARGINS[:2])).first()
             denominators = np.array(positions) + vocabulary.size - 1
-            asked = counts.mapInArrow(_tokens_of_pairs, "shard long, token long")
-            needed = shards.deliver(asked.join(margins, "token"), "token", *_MARGINS)
-            weigh = partial(_weigh, shards, denominators)
-            table = staged(join_by_shard(counts, F.col("shard"), needed, weigh, PARCELS))
+            by_token = sharded_table(margins, shards)
+            needed = by_token.answers(counts, _tokens_of_pairs)
+            pairs = by_token.apply(counts, needed, partial(_weigh, shards, denominators), PARCELS)
+            alone = sharded_table(_token_gains(margins), shards).parcels
+            table = staged(pairs.union(alone))
     return FoldModels(margins, denominators, shards, table)
 
 
-def _margins(counts: DataFrame) -> DataFrame:
+def _margins(counts: DataFrame, shards: Shards) -> DataFrame:
     """For both models, each token's occurrences and its distinct followers, at least 1."""
-    schema = ", ".join(f"{name} long" for name in ("token", *_MARGINS))
-    occurrences = [F.sum(name).alias(name) for name in _MARGINS[:2]]
-    followers = [F.greatest(F.sum(name), F.lit(1)).alias(name) for name in _MARGINS[2:]]
-    return counts.mapInArrow(_add_by_context, schema).groupBy("token").agg(*occurrences, *followers)
+    parts = counts.mapInArrow(partial(_add_by_context, shards), PARCELS)
+    margins = shards.reduce(parts, _add_margins, _MARGIN_ROWS)
+    return margins.withColumns({name: F.greatest(name, F.lit(1)) for name in _MARGINS[2:]})
 
 
-def _losses(tokens: DataFrame, shards: Shards, models: FoldModels) -> DataFrame:
-    """Per ``document_key``: what backing off at every token costs, less the gains of seen pairs."""
-    asked = tokens.mapInArrow(_tokens_of_texts, "shard long, token long").distinct()
-    needed = shards.deliver(asked.join(models.margins, "token"), "token", *_MARGINS)
-    costs = join_by_shard(tokens, F.col("shard"), needed, partial(_add_costs, shards), PARCELS)
+def _token_gains(margins: DataFrame) -> DataFrame:
+    """How much less each token costs than an unseen one, backing off after it included."""
 
-    slice_bounds = _slice_bounds(tokens, models.shards)
-    slices = Shards(int(slice_bounds[-1]))
-    pairs = tokens.mapInArrow(partial(_ask, models.shards, slice_bounds, slices), PARCELS)
-    table = copied_to_slices(models.table, slice_bounds)
-    add_gains = partial(_add_gains, shards)
-    gains = join_by_shard(slices.route(pairs), F.col("shard"), table, add_gains, PARCELS)
+    def gain(model: str) -> Column:
+        seen, followers = F.col(f"{model}_count"), F.col(f"{model}_followers")
+        cost = F.log((seen + followers) / (seen + 1) / followers)
+        return F.rint(-cost * UNITS_PER_NAT).cast("long").alias(model)
 
-    schema = ", ".join(["document_key long, n_words long", *(f"{name} double" for name in _LOSSES)])
-    means = shards.reduce(staged(costs).union(gains), partial(mean_losses, _LOSSES), schema)
-    unseen = zip(_LOSSES, np.log(models.denominators).tolist(), strict=True)
-    return means.withColumns({name: F.col(name) + nats for name, nats in unseen})
+    return margins.select("token", gain("target"), gain("background"))
 
 
-def _slice_bounds(tokens: DataFrame, shards: Shards) -> np.ndarray:
-    """Give each shard as many tasks as its load needs, for a common word pair makes one hot."""
-    loads = tokens.mapInArrow(partial(_count_load, shards), "shard long, n long")
-    slices = np.ones(shards.count, np.int64)
-    for shard, load in loads.groupBy("shard").sum("n").collect():
-        slices[shard] += load // _POSITIONS_PER_TASK
-    return bounds_of(slices)
+def _losses(tokens: DataFrame, models: FoldModels) -> DataFrame:
+    """Per ``document_key``: what unseen tokens would cost, less the gains of all that was seen."""
+    table = ShardedTable(models.table, models.shards, len(_LOSSES))
+    schema = ", ".join(["document_key long, n_words long", *(f"{name} double" for name in _LOSSES)])
+    add_gains = partial(_add_gains, np.log(models.denominators))
+    losses = table.apply(tokens, table.answers(tokens, _tokens_and_pairs), add_gains, schema)
+    return losses.dropDuplicates(["document_key"])
 
 
 def _in_units(nats: np.ndarray) -> np.ndarray:
@@ -185,93 +161,86 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return np.roll(tokens, 1) << _TOKEN_BITS | tokens
 
 
-def _each_parcel(parcels: Batches, width: int) -> Iterator[tuple[int, Entries]]:
-    for batch in parcels:
-        for place, shard in enumerate(batch["shard"].to_pylist()):
-            yield shard, unpacked([batch.slice(place, 1)], width)
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and how often each occurs."""
+    keys = np.sort(keys)
+    bounds = run_bounds(keys)
+    return keys[bounds[:-1]], np.diff(bounds)
+
+
+def _ranks(tokens: np.ndarray) -> np.ndarray:
+    """Each token's place among the distinct ones, in their order."""
+    return pd.factorize(tokens, sort=True, size_hint=len(tokens) // 8)[0]
 
 
 def _count(shards: Shards, parcels: Batches) -> Batches:
-    for in_target, tokens in streamed(parcels):
-        pairs, *counts = totals(_pairs(tokens), in_target, 1 - in_target)
-        yield shards.pack(shards.of(pairs), pairs, *counts)
+    for keys, tokens in streamed(parcels):
+        every_pair = _pairs(tokens)
+        for in_target in 0, 1:
+            pairs, counts = _counted(every_pair[keys == in_target])
+            yield shards.pack(shards.of(pairs), pairs, counts * in_target, counts * (1 - in_target))
 
 
 def _add_counts(shards: Shards, shard: int, parcels: Batches) -> Batches:
     yield shards.keep(shard, *summed(parcels, 3))
 
 
-def _add_by_context(parcels: Batches) -> Batches:
+def _add_by_context(shards: Shards, parcels: Batches) -> Batches:
     # Every token is followed by another, because one boundary stands for both start and end.
     for pairs, *counts in streamed(parcels):
         margins = run_totals(pairs >> _TOKEN_BITS, *counts, *np.sign(counts))
-        yield pa.record_batch(margins, ["token", *_MARGINS])
-
+        yield shards.pack(shards.of(margins[0]), *margins)
 
-def _wanted(shard: int, tokens: np.ndarray) -> pa.RecordBatch:
-    tokens = pd.unique(tokens)
-    return pa.record_batch([np.full(len(tokens), shard), tokens], ["shard", "token"])
 
+def _add_margins(parcels: Batches) -> Batches:
+    yield pa.record_batch(summed(parcels, 1 + len(_MARGINS)), ["token", *_MARGINS])
 
-def _tokens_of_pairs(parcels: Batches) -> Batches:
-    for shard, (pairs, *_) in _each_parcel(parcels, 3):
-        yield _wanted(shard, np.append(pd.unique(pairs >> _TOKEN_BITS), pairs & _TOKEN_MASK))
 
+def _halves(pairs: np.ndarray) -> np.ndarray:
+    """All first tokens, then all second ones."""
+    return np.append(pairs >> _TOKEN_BITS, pairs & _TOKEN_MASK)
 
-def _tokens_of_texts(parcels: Batches) -> Batches:
-    return (_wanted(shard, tokens) for shard, (_, tokens) in _each_parcel(parcels, 2))
 
-
-def _held_margins(parcels: list[pa.RecordBatch]) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-    tokens, *margins = unpacked(parcels, 1 + len(_MARGINS))
-    return pd.Index(tokens), np.array(margins[:2]), np.array(margins[2:])
+def _tokens_of_pairs(row: pa.RecordBatch) -> np.ndarray:
+    return np.sort(pd.unique(_halves(unpacked([row], 3)[0])))
 
 
 def _weigh(
-    shards: Shards, denominators: np.ndarray, margins: list[pa.RecordBatch], parcels: Batches
-) -> Batches:
-    tokens, occurrences, followers = _held_margins(margins)
-    alone = (occurrences + 1) / denominators[:, None]
-    for shard, (pairs, *counts) in _each_parcel(parcels, 3):
-        firsts = tokens.get_indexer(pairs >> _TOKEN_BITS)
-        seconds = tokens.get_indexer(pairs & _TOKEN_MASK)
-        gains = [
-            _in_units(np.log1p(seen / (followers[model, firsts] * alone[model, seconds])))
-            for model, seen in enumerate(counts)
-        ]
-        yield shards.keep(shard, pairs, *gains)
-
-
-def _count_load(shards: Shards, parcels: Batches) -> Batches:
-    for _, tokens in streamed(parcels):
-        asked = shards.of(_pairs(tokens))
-        yield pa.record_batch(list(np.unique(asked, return_counts=True)), ["shard", "n"])
-
-
-def _ask(shards: Shards, slice_bounds: np.ndarray, slices: Shards, parcels: Batches) -> Batches:
-    slice_counts = np.diff(slice_bounds)
-    for keys, tokens in streamed(parcels):
-        pairs = _pairs(tokens)
-        asked = shards.of(pairs)
-        yield slices.pack(slice_bounds[asked] + spread(keys, slice_counts[asked]), keys, pairs)
-
-
-def _add_costs(shards: Shards, margins: list[pa.RecordBatch], parcels: Batches) -> Batches:
-    """Each document's ends and positions, and what its tokens cost compared with unseen ones."""
-    known, occurrences, followers = _held_margins(margins)
-    costs = _in_units(np.log((occurrences + followers) / (occurrences + 1) / followers))
-    costs = np.pad(costs, [(0, 0), (0, 1)])
-    for keys, tokens in streamed(parcels):
-        ends = (tokens == BOUNDARY).astype(np.int64)
-        sums = run_totals(keys, ends, np.ones_like(keys), *costs[:, known.get_indexer(tokens)])
-        yield shards.pack(shards.of(sums[0]), *sums)
-
-
-def _add_gains(shards: Shards, table: list[pa.RecordBatch], requests: Batches) -> Batches:
-    """What the pairs of one shard take off each document's losses."""
-    known, *gains = unpacked(table, 3)
-    known, gains = pd.Index(known), np.pad(gains, [(0, 0), (0, 1)])
-    sums = (run_totals(keys, *-gains[:, known.get_indexer(p)]) for keys, p in streamed(requests))
-    for keys, *losses in regrouped(sums):
-        uncounted = np.zeros_like(keys)
-        yield shards.pack(shards.of(keys), keys, uncounted, uncounted, *losses)
+    shards: Shards,
+    denominators: np.ndarray,
+    row: pa.RecordBatch,
+    places: np.ndarray,
+    *margins: np.ndarray,
+) -> pa.RecordBatch:
+    pairs, *counts = unpacked([row], 3)
+    # Every token of a counted pair has margins, so no place is missing.
+    firsts, seconds = np.argsort(places)[_ranks(_halves(pairs))].reshape(2, -1)
+    gains = []
+    for model, seen in enumerate(counts):
+        alone, followers = (margins[model] + 1) / denominators[model], margins[2 + model]
+        gains.append(_in_units(np.log1p(seen / (followers[firsts] * alone[seconds]))))
+    return shards.keep(row["shard"][0].as_py(), pairs, *gains)
+
+
+def _tokens_and_pairs(row: pa.RecordBatch) -> np.ndarray:
+    _, tokens = unpacked([row], 2)
+    return np.append(np.sort(pd.unique(tokens)), _counted(_pairs(tokens))[0])
+
+
+def _add_gains(
+    unseen: np.ndarray, row: pa.RecordBatch, places: np.ndarray, *found: np.ndarray
+) -> pa.RecordBatch:
+    """The mean losses of a block's texts, from the gains that were found for it."""
+    keys, tokens = unpacked([row], 2)
+    ends = np.flatnonzero(tokens == BOUNDARY)
+    lengths = np.diff(ends, prepend=-1)
+    token_places = _ranks(tokens)
+    pair_places = np.unique(_pairs(tokens), return_inverse=True)[1] + token_places.max() + 1
+    losses = []
+    for nats, own in zip(unseen, found, strict=True):
+        gains = np.zeros(pair_places.max() + 1, np.int64)
+        gains[places] = own
+        sums = np.add.reduceat(gains[token_places] + gains[pair_places], ends - lengths + 1)
+        losses.append(nats - sums / lengths / UNITS_PER_NAT)
+    names = ["document_key", "n_words", *_LOSSES]
+    return pa.record_batch([keys[ends], lengths - 1, *losses], names)

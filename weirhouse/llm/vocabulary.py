@@ -13,12 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.frames import Batches, staged, staged_for_now
+from weirhouse.llm.frames import Batches, staged
+from weirhouse.llm.lookups import sharded_table, staged_blocks
 from weirhouse.llm.ngrams import BOUNDARY, FIRST_WORD, STUTTER, is_stutter, shapes_of, word_counts
-from weirhouse.llm.parcels import PARCELS, Shards, join_by_shard, unpacked
+from weirhouse.llm.parcels import PARCELS, Shards, unpacked
 from weirhouse.llm.words import SPACED, split_words, text_blocks
 from weirhouse.operators.ranking import numbered
 
+# The text that shares its lookups. The more it is, the fewer of its words are distinct.
+_BLOCK_BYTES = 8 << 20
+
 
 class Vocabulary(NamedTuple):
     """A table of each ``word`` hash and its ``token``. Tokens and shapes are below ``size``."""
@@ -38,45 +42,49 @@ def whole_vocabulary(documents: DataFrame, least_count: int) -> Vocabulary:
 def tokenized(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> Iterator[DataFrame]:
     """For the length of a block, parcels of the ``key`` and token of each word and end of ``text``.
 
-    A parcel holds whole texts, in order. Unknown words and stutters are read as by ``NgramReader``.
-    A block of texts looks up each of its words once, so the join has no hot keys.
+    They are ``staged_blocks`` of whole texts, in order. Unknown words and stutters are read as by
+    ``NgramReader``.
     """
-    indexed = (
-        texts.mapInArrow(partial(_index, shards), f"{PARCELS}, words array<long>, shapes binary")
-        .withColumn("block", F.monotonically_increasing_id())
-        .withColumn("shard", F.pmod(F.xxhash64("block"), F.lit(shards.count)))
-    )
+    table = sharded_table(vocabulary.words, shards)
+    schema = f"{PARCELS}, words binary, shapes binary"
     with ExitStack() as stack:
-        with staged_for_now(indexed) as blocks:
-            asked = blocks.select("shard", "block", F.posexplode("words").alias("place", "word"))
-            found = asked.join(vocabulary.words, "word")
-            known = shards.deliver(found, "block", "place", "token")
-            resolve = partial(_resolve, shards)
-            resolved = join_by_shard(blocks.drop("words"), F.col("shard"), known, resolve, PARCELS)
-            tokens = stack.enter_context(staged_for_now(resolved))
+        with staged_blocks(texts.mapInArrow(partial(_index, shards), schema)) as blocks:
+            known = table.answers(blocks.select("block", "words"), _words)
+            resolved = table.apply(blocks.drop("words"), known, partial(_resolve, shards), PARCELS)
+            tokens = stack.enter_context(staged_blocks(resolved))
         yield tokens
 
 
 def _index(shards: Shards, batches: Batches) -> Batches:
     """One row per block: its distinct words, their shapes, and its texts as places among them."""
-    for block in text_blocks(batches):
-        words = split_words(block["text"], SPACED)
-        places, distinct = pd.factorize(words.hashes)
-        shapes = np.zeros(len(distinct), np.uint8)
-        shapes[places] = shapes_of(words)
-        codes = np.where(is_stutter(words), STUTTER, FIRST_WORD + places)
-        keys = np.repeat(block["key"].to_numpy(), words.counts + 1)
-        row = shards.keep(0, keys, np.insert(codes, words.bounds[1:], BOUNDARY))
-        row = row.append_column("words", pa.array([distinct], pa.list_(pa.int64())))
-        yield row.append_column("shapes", pa.array([shapes.tobytes()]))
-
-
-def _resolve(shards: Shards, known: list[pa.RecordBatch], batches: Batches) -> Batches:
-    blocks, places, found = unpacked(known, 3)
-    for batch in batches:
-        for number, row in enumerate(batch.drop_columns("parcel").to_pylist()):
-            tokens = np.append(np.arange(FIRST_WORD), np.frombuffer(row["shapes"], np.uint8))
-            own = blocks == row["block"]
-            tokens[FIRST_WORD + places[own]] = found[own]
-            keys, codes = unpacked([batch.slice(number, 1)], 2)
-            yield shards.keep(row["shard"], keys, tokens[codes])
+    return (_indexed(shards, block) for block in text_blocks(batches, _BLOCK_BYTES))
+
+
+def _indexed(shards: Shards, block: pa.RecordBatch) -> pa.RecordBatch:
+    parts = zip(*map(_read, text_blocks([block])), strict=True)
+    counts, hashes, every_shape, stutters = map(np.concatenate, parts)
+    places, distinct = pd.factorize(hashes, sort=True, size_hint=len(hashes) // 4)
+    shapes = np.zeros(len(distinct), np.uint8)
+    shapes[places] = every_shape
+    codes = np.insert(np.where(stutters, STUTTER, FIRST_WORD + places), counts.cumsum(), BOUNDARY)
+    row = shards.keep(0, np.repeat(block["key"].to_numpy(), counts + 1), codes)
+    row = row.append_column("words", pa.array([distinct.astype("<i8").tobytes()]))
+    return row.append_column("shapes", pa.array([shapes.tobytes()]))
+
+
+def _read(texts: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    words = split_words(texts["text"], SPACED)
+    return words.counts, words.hashes, shapes_of(words).astype(np.uint8), is_stutter(words)
+
+
+def _words(row: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(row["words"][0].as_py(), "<i8")
+
+
+def _resolve(
+    shards: Shards, row: pa.RecordBatch, places: np.ndarray, found: np.ndarray
+) -> pa.RecordBatch:
+    tokens = np.append(np.arange(FIRST_WORD), np.frombuffer(row["shapes"][0].as_py(), np.uint8))
+    tokens[FIRST_WORD + places] = found
+    keys, codes = unpacked([row], 2)
+    return shards.keep(0, keys, tokens[codes])

@@ -1,11 +1,14 @@
-"""Blocks find exactly their own keys."""
+"""Blocks find exactly their own keys, and a shard of pairs is counted in bounded memory."""
+
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
 from tests.making import bag, frame
+from weirhouse.llm.cross_entropy import _add_counts
 from weirhouse.llm.lookups import sharded_table, staged_blocks
-from weirhouse.llm.parcels import Shards
+from weirhouse.llm.parcels import Shards, unpacked
 
 
 def test_each_block_gets_the_values_of_its_keys_through_several_routing_steps(spark):
@@ -22,3 +25,19 @@ def test_each_block_gets_the_values_of_its_keys_through_several_routing_steps(sp
         found = bag(table.apply(rows, answers, use, "name long, place long, value long"))
     places = ((name, *own) for name, keys in enumerate(asked) for own in enumerate(keys))
     assert found == bag([(name, at, values[key]) for name, at, key in places if key in values])
+
+
+def test_a_full_shard_of_pairs_is_added_up_in_small_parts():
+    shards, pairs = Shards(1), np.arange(1 << 21) // 64 << 32 | np.arange(1 << 21) % 64
+    ones = np.ones(1 << 17, np.int64)
+    parcels = [shards.keep(0, own, ones, 2 * ones) for own in np.split(pairs, 16)] * 2
+    tracemalloc.start()
+    try:
+        added = list(_add_counts(shards, 0, iter(parcels)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    found, target, background = unpacked(added, 3)
+    assert np.array_equal(np.sort(found), pairs) and (target == 2).all() and (background == 4).all()
+    assert peak < 220 << 20
+    assert max(len(unpacked([parcel], 3)[0]) for parcel in added) <= 1 << 20

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.arrays import run_bounds, run_totals
+from weirhouse.llm.arrays import run_bounds, run_totals, totals
 from weirhouse.llm.frames import Batches, attach, document_key, map_groups, parts_needed, staged
 from weirhouse.llm.lookups import ShardedTable, sharded_table, staged_blocks
 from weirhouse.llm.ngrams import BOUNDARY
@@ -36,6 +36,9 @@ from weirhouse.operators.joins import union_all
 _TOKEN_BITS = 32
 _TOKEN_MASK = (1 << _TOKEN_BITS) - 1
 
+# A shard's pairs are added up, stored and weighed in parts of about this many.
+_PAIRS_PER_PART = 1 << 20
+
 _MARGINS = "target_count", "background_count", "target_followers", "background_followers"
 _MARGIN_ROWS = ", ".join(f"{name} long" for name in ("token", *_MARGINS))
 _LOSSES = "target_loss", "background_loss"
@@ -182,7 +185,13 @@ def _count(shards: Shards, parcels: Batches) -> Batches:
 
 
 def _add_counts(shards: Shards, shard: int, parcels: Batches) -> Batches:
-    yield shards.keep(shard, *summed(parcels, 3))
+    held = list(streamed(parcels))
+    part_count = sum(len(pairs) for pairs, *_ in held) // _PAIRS_PER_PART + 1
+    parts = [(pairs >> _TOKEN_BITS).astype(np.int32) % part_count for pairs, *_ in held]
+    for part in range(part_count):
+        places = [np.flatnonzero(own == part) for own in parts]
+        columns = (list(map(np.take, column, places)) for column in zip(*held, strict=True))
+        yield shards.keep(shard, *totals(*map(np.concatenate, columns)))
 
 
 def _add_by_context(shards: Shards, parcels: Batches) -> Batches:

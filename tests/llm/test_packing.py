@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_DOCUMENTS, assert_clutter_kept, cluttered, documents, prose
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    assert_clutter_kept,
+    cluttered,
+    documents,
+    numbered,
+    prose,
+)
 from tests.making import bag, frame
 from weirhouse.llm.packing import OpenBins, pack, sequences
 from weirhouse.llm.queries import packed_documents
@@ -36,6 +44,27 @@ def test_remembered_words_give_the_ids_of_whole_texts(both_ways, texts):
     assert list(map(ids_of, encoder([text.encode() for text in texts]))) == expected
 
 
+def test_a_common_word_is_encoded_once_although_rare_ones_fill_the_memory(monkeypatch):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file()))
+    watched = Mock(wraps=tokenizer)
+    monkeypatch.setattr("weirhouse.llm.tokens.Tokenizer", Mock(from_str=lambda _: watched))
+    monkeypatch.setattr("weirhouse.llm.tokens._CACHE_BYTES", 150_000)
+    encoder = Encoder("")
+    for first in range(0, 7000, 700):
+        text = f" common {numbered(first, 700)} common\n"
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(map(ids_of, encoder([b"", text.encode()]))) == [[], expected]
+    assert sum(call.args[0].count("common") for call in watched.mock_calls if call.args) == 1
+
+
+def test_bytes_that_are_no_utf_8_are_read_as_replacement_characters(both_ways):
+    encoder, tokenizer = both_ways
+    # The broken text is made up for the test.
+    text = b"caf\xc3 \xff\xfe one\x85two \xa0"
+    expected = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    assert ids_of(encoder([text])[0]) == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 12)), st.integers(1, 4))
 def test_bins_are_chosen_and_closed_as_by_a_search_of_all(lengths, limit):

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
-from itertools import chain
+from itertools import islice, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,12 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _CACHE_BYTES = 128 << 20
 _BYTES_PER_CACHED_WORD = 110
 _BLOCK_BYTES = 256 << 10
+_WORDS_PER_CALL = 512
+
+# Word by word, the tokenizer never sees a whole block, and a larger one has fewer words to look up.
+_WORD_BLOCK_BYTES = 4 << 20
+
+_BYTES = pa.large_binary()
 
 # A tokenizer that gives these words the same ids together as apart ignores white space.
 _PROBE = b" It's  two\twords,\n\nor 12 more. "
@@ -65,19 +73,42 @@ class Encoder:
         self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
+        self.block_bytes = _WORD_BLOCK_BYTES if self._by_word else _BLOCK_BYTES
 
     def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text."""
         if not self._by_word:
             return self._encode(texts)
         if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        ids = self._encode(new)
-        self._known.update(zip(new, ids, strict=True))
-        self._known_bytes += sum(map(len, new + ids)) + _BYTES_PER_CACHED_WORD * len(new)
-        return [b"".join(map(self._known.__getitem__, own)) for own in words]
+            # Common words are met early, so the later half is the one to forget.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = _cached_bytes(self._known, self._known.values())
+        split = pc.ascii_split_whitespace(pa.array(texts, _BYTES).view(pa.large_string()))
+        words = split.flatten().view(_BYTES).dictionary_encode()
+        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        by_text = pa.ListArray.from_arrays(split.offsets, ids)
+        return pc.binary_join(by_text, pa.scalar(b"", _BYTES)).to_pylist()
+
+    def _ids_of(self, words: np.ndarray) -> pa.Array:
+        """The packed ids of distinct ``words``, which are remembered from now on."""
+        ids = np.fromiter(map(self._known.get, words), object, len(words))
+        unknown = np.flatnonzero(np.equal(ids, None))
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[start : start + _WORDS_PER_CALL]
+            new = words[places].tolist()
+            found = self._encode_words(new)
+            ids[places] = np.array(found, object)
+            self._known.update(zip(new, found, strict=True))
+            self._known_bytes += _cached_bytes(new, found)
+        return pa.array(ids, _BYTES)
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """Like ``_encode``, but the tokenizer builds one encoding for all the words."""
+        decoded = [word.decode(errors="replace") for word in words]
+        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        packed = np.array(encoding.ids, "<u4").tobytes()
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_BYTES
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
     def _encode(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
@@ -85,13 +116,17 @@ class Encoder:
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
 
+def _cached_bytes(words: Collection[bytes], ids: Collection[bytes]) -> int:
+    return sum(map(len, words)) + sum(map(len, ids)) + _BYTES_PER_CACHED_WORD * len(words)
+
+
 def _cut(shared: Broadcast, piece_length: int, end_id: int, batches: Batches) -> Batches:
     # A worker keeps a broadcast value from task to task, and with it the words that it knows.
     state = shared.value
     if "encoder" not in state:
         state["encoder"] = Encoder(state["definition"])
     end = struct.pack("<I", end_id)
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(batches, state["encoder"].block_bytes):
         texts = block["text"].fill_null("").cast(pa.large_binary()).to_pylist()
         pieces = []
         for doc_id, ids in zip(block["doc_id"].to_pylist(), state["encoder"](texts), strict=True):

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
-from tests.making import bag
-from weirhouse.llm.trusted import trusted_sample
+from tests.making import bag, frame
+from weirhouse.llm.trusted import trusted_sample, trusted_texts
+from weirhouse.session import written
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -17,3 +18,32 @@ def test_each_language_gives_its_least_draws_however_large_it_is(spark):
     firsts = ([row for row in eligible if row[0] == lang][:10] for lang in set(languages))
     sample = trusted_sample(corpus, corpus.select("doc_id"), per_language=10)
     assert bag(sample) == bag([row for rows in firsts for row in rows])
+
+
+def shuffles_of_text(node):
+    children = node.children()
+    below = sum(shuffles_of_text(children.apply(n)) for n in range(children.size()))
+    if node.nodeName() != "Exchange":
+        return below
+    strings = {f.name() for f in node.schema().fields() if f.dataType().typeName() == "string"}
+    return below + bool(strings - {"_digest"})
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_trusted_texts_are_exact_and_shuffled_once(spark, settings, monkeypatch):
+    settings("spark.sql.adaptive.enabled", "false")
+    shuffles = []
+
+    def watched(rows, folder):
+        shuffles.append(shuffles_of_text(rows._jdf.queryExecution().executedPlan()))
+        return written(rows, folder)
+
+    monkeypatch.setattr("weirhouse.llm.frames.written", watched)
+    rows = [(n, str(n % 1500), "en") for n in range(3000)]
+    rows += [(0, "0", None), (0, "0", ""), (0, "0", "en"), (0, None, "en"), (None, "none", "en")]
+    ids = {*range(0, 3000, 100), *range(1501, 3000, 100)}
+    trusted = frame(spark, "doc_id long", [(n,) for n in ids])
+    texts = trusted_texts(documents(spark, rows), trusted)
+    expected = {(lang, text) for n, text, lang in rows if n in ids and text is not None}
+    assert bag(texts) == bag(list(expected))
+    assert sum(shuffles) == 1

@@ -28,12 +28,21 @@ def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return nested.mapInArrow(partial(_sieve, shared), rows.schema).join(keys, keys.columns, "semi")
 
 
-def sieved_natively(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``sieved`` for a job without Python workers. Each task then holds its own bitset."""
+def sieved_natively(rows: DataFrame, keys: DataFrame, digest: Column) -> DataFrame:
+    """The distinct other columns of the ``sieved`` rows, which ``digest`` must tell apart.
+
+    Keys are matched on digests alone, so the other columns are shuffled once, by their digest. No
+    Python worker is needed, and each task holds its own bitset.
+    """
     keys, bit, bitset = _hashed(rows, keys)
     words = staged(rows.sparkSession.createDataFrame(pa.table({"words": [bitset]}))).scalar()
     word = F.get(words, F.shiftright(bit, 6).cast("int"))
-    return rows.where(F.getbit(word, (bit % 64).cast("int")) == 1).join(keys, keys.columns, "semi")
+    likely = rows.where(F.getbit(word, (bit % 64).cast("int")) == 1).withColumn("_digest", digest)
+    # Unless digests are stored first, Spark joins the whole rows and computes them afterwards.
+    digests = staged(likely.select(*keys.columns, "_digest"))
+    wanted = digests.join(keys, keys.columns, "semi").select("_digest").distinct()
+    distinct = likely.drop(*keys.columns).dropDuplicates(["_digest"])
+    return distinct.join(wanted, "_digest", "semi").drop("_digest")
 
 
 def _hashed(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column, np.ndarray]:

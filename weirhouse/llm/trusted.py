@@ -20,8 +20,8 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 def trusted_texts(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Distinct ``(lang, text)`` of all ``trusted`` ids."""
-    chosen = sieved_natively(documents.select("doc_id", "lang", "text"), trusted)
-    return staged(chosen.dropna(subset="text").select("lang", "text").distinct())
+    texts = documents.select("doc_id", "lang", "text").dropna(subset="text")
+    return staged(sieved_natively(texts, trusted, F.concat_ws(":", F.sha2("text", 256), "lang")))
 
 
 def trusted_sample(

@@ -1,15 +1,18 @@
 """Tables that streams keep current, under late messages, restarts and stops."""
 
+import re
 from datetime import timedelta
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.making import DAY, MONDAY, bag, frame, local, message, stopped_after, user
+from tests.making import DAY, MONDAY, bag, frame, local, message, plan_of, stopped_after, user
 from weirhouse.plans.marts import Marts
 from weirhouse.schemas import STORED_USER
 from weirhouse.sources.datasets import in_batches, user_log
+from weirhouse.sources.rewrites import batch_change_id
 from weirhouse.sources.tables import Table
 from weirhouse.streaming import counts
 from weirhouse.streaming.bursts import start_key_sessions, stored_sessions
@@ -17,7 +20,8 @@ from weirhouse.streaming.calls import current_matches, start_call_matching
 from weirhouse.streaming.cutoff import hourly_report, start_hourly_counts
 from weirhouse.streaming.increments import start_incremental_refresh
 from weirhouse.streaming.known_users import start_known_user_lookup
-from weirhouse.streaming.sinks import for_each_batch
+from weirhouse.streaming.retractions import retractions
+from weirhouse.streaming.sinks import for_each_batch, position_of
 from weirhouse.streaming.upserts import (
     current_entries,
     current_users,
@@ -131,6 +135,53 @@ def test_a_batch_emits_steps_only_for_the_users_that_it_changes(warehouse, feed)
     assert bag(steps) == bag([(None, -1, 0), ("Y", 1, 0)])
 
 
+def test_users_are_counted_without_python_on_the_executors(warehouse, feed):
+    table = warehouse.marts.table("users")
+    query = counts.start_current_country_counts(feed.send(message(user("a", "X"))), table)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "FileScan" in plan and not re.search("Python|Pandas|Arrow", plan)
+    assert bag(table.read()) == bag([("X", 1, 0)])
+
+
+@pytest.mark.parametrize("last_step", ["_overwrite", "adopt_files", "append"])
+def test_counts_and_user_states_stay_in_step_over_a_stop(warehouse, feed, last_step):
+    table = warehouse.marts.table("users")
+
+    def after(*messages):
+        stream = feed.send(*messages)
+        counts.start_current_country_counts(stream, table, compact_every=2).awaitTermination()
+        return bag(table.read())
+
+    after(message(user("a", "X"), 1), message(user("b", None), 1), message(user(None, "X"), 1))
+    with stopped_after(Table, last_step):
+        after(message(user("a", "Y"), 2), message(None, 2, "c"), message(None, 2))
+    assert after() == bag([("Y", 1, 0), (None, 1, 0)])
+    assert table.companion("states", position_of(table)).read().count() == 3
+    later = message(user("a", ""), 3), message(user("c", "late"), 1)
+    assert after(*later) == bag([("", 1, 0), (None, 1, 0)])
+
+
+def test_steps_for_null_keys_ties_repeats_and_empty_batches(spark, warehouse):
+    schema = StructType.fromDDL("key string, sent long, value string")
+    stored = warehouse.marts.table("states").create(schema)
+    batches = [
+        ([(None, 1, None), ("a", 1, "M"), ("a", 1, "M"), ("a", 0, "Z")], [(None, 1), ("M", 1)]),
+        ([], []),
+        ([(None, 2, None), ("a", 1, "Z")], []),
+        ([(None, 1, "late"), ("a", 1, "A")], []),
+        ([(None, 3, ""), ("a", 2, None)], [(None, -1), ("", 1), ("M", -1), (None, 1)]),
+    ]
+    for number, (rows, expected) in enumerate(batches):
+        states, change_id = frame(spark, schema, rows), batch_change_id("query", number)
+        with retractions(states, "key", ["sent"], stored, change_id) as steps:
+            assert bag(steps) == bag(expected)
+            plan = plan_of(steps)
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan)
+    assert not re.search("Python|Pandas|InArrow", plan)
+    assert stored.read().count() == 5
+
+
 def test_a_late_message_joins_sessions_even_across_midnight(warehouse, feed):
     table = warehouse.marts.table("sessions")
 

stream_current_country_counts: compare user states with a join

Symptom: Counting users by present country took 4449 CPU s a GB on 0.05 GB of messages.
Evidence: The stage that calls Python and builds pandas frames once per user took 212 task seconds; reading and parsing all messages took 9.
Fix: Each batch's latest row per user is joined to a table of stored states, and only newer rows are appended. Every batch scans that table. compact_every replaces state_partitions, and a stream started before this change must be rebuilt in a new table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2464 -> 433 s, shuffle 0.12 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.76 GB, longest task 195 -> 16 s, peak JVM execution memory of a task 72 -> 42 MB; at 6 GB of input CPU 17565 -> 856 s, shuffle 0.71 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 4.55 GB, longest task 1486 -> 23 s, peak JVM execution memory of a task 202 -> 84 MB; with hot keys, at 1 GB of input CPU 3306 -> 420 s, shuffle 0.12 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.76 GB, longest task 263 -> 16 s, peak JVM execution memory of a task 72 -> 42 MB.

@@ -151,6 +151,12 @@ class Table:
         self._home = namespace.folder / name
         self._rewrites = RewriteNotes(self.work_folder / "rewrites")
 
+    def companion(self, suffix: str, folder: SharedPath) -> Table:
+        """A table that is named after this existing one, and whose files lie in ``folder``."""
+        own = self._namespace
+        moved = Namespace(self.spark, own.name, folder, own.table_format)
+        return moved.table(f"{self._home.name}_{suffix}")
+
     def exists(self) -> bool:
         """Whether the table exists. Files that the catalog has forgotten are registered again."""
         if self.spark.catalog.tableExists(self.name):

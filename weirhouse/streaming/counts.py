@@ -5,25 +5,27 @@ None of them has a watermark, because every message must count however late it c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from weirhouse.functions.payloads import is_json_object
 from weirhouse.functions.times import COLLECTION_INTERVAL, floor_to, utc_day
 from weirhouse.operators.joins import side_by_side
 from weirhouse.operators.messages import pick, value_text
 from weirhouse.schemas import ACTIVE, STORED_USER, TIME_ORDER, USER_TOPIC
-from weirhouse.session import cached
 from weirhouse.sources.datasets import user_log
 from weirhouse.sources.feeds import user_events
 from weirhouse.sources.tables import Table
 from weirhouse.sources.warehouse import Warehouse
 from weirhouse.streaming.retractions import retractions
 from weirhouse.streaming.sinks import (
-    STATE_ON_DISK,
+    COMPACT_EVERY,
     STATE_PARTITIONS,
     for_each_batch,
     merge,
@@ -34,6 +36,7 @@ from weirhouse.streaming.sinks import (
 _SMALL_STATE = {STATE_PARTITIONS: "4"}
 
 _WINDOW = ("window_date", "topic", "window_start")
+_USER_COUNTS = "country string, user_count bigint, active_users bigint"
 
 
 def start_country_counts(
@@ -85,14 +88,15 @@ def start_current_country_counts(
     messages: DataFrame,
     table: Table,
     *,
-    state_partitions: int | None = None,
+    compact_every: int = COMPACT_EVERY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the number of users, and of active ones, by the country of their latest state.
 
-    Each user's state lies on disk in one of ``state_partitions``, by default one per core. A batch
-    reads only the users that it names. One who changes takes 1 from their old count and adds 1 to
-    the new, and the sums of those steps are added to the stored counts.
+    The users' states lie in a table inside the stream's position. A batch scans it for the users
+    that it names and appends theirs; superseded rows go every ``compact_every`` batches. One who
+    changes takes 1 from their old count and adds 1 to the new, and the sums of those steps are
+    added to the stored counts.
     """
     events = user_events(messages, ["address.country", "subscription.status"], *TIME_ORDER)
     states = events.select(
@@ -103,24 +107,23 @@ def start_current_country_counts(
         "country",
         F.col("status").eqNullSafe(ACTIVE).alias("active"),
     )
-    steps = (
-        retractions(states, "uid", ["sent_at", "message_id"])
-        .where(~F.col("deleted"))
-        .selectExpr("country", "step AS user_count", "step * int(active) AS active_users")
-    )
-
-    def add(batch: DataFrame, change_id: str) -> None:
-        with cached(side_by_side("country", batch)) as sums:
-            # The states are saved only by running the batch, even one that is counted already.
-            sums.count()
-            table.rewrite(
-                lambda old: side_by_side("country", old, sums).where("user_count > 0"), change_id
+    position = position_of(table.create(StructType.fromDDL(_USER_COUNTS)))
+    stored = table.companion("states", position).create(states.schema)
+
+    @contextmanager
+    def as_steps(batch: DataFrame, change_id: str) -> Iterator[DataFrame]:
+        order = "sent_at", "message_id"
+        with retractions(batch, "uid", order, stored, change_id, compact_every) as steps:
+            yield steps.where(~F.col("deleted")).selectExpr(
+                "country", "step AS user_count", "step * int(active) AS active_users"
             )
 
-    partitions = state_partitions or table.spark.sparkContext.defaultParallelism
-    settings = {**STATE_ON_DISK, STATE_PARTITIONS: str(partitions)}
-    position = position_of(table.create(steps.schema))
-    return for_each_batch(steps, position, add, state_settings=settings, every=every)
+    def add(steps: DataFrame, change_id: str) -> None:
+        table.rewrite(
+            lambda old: side_by_side("country", old, steps).where("user_count > 0"), change_id
+        )
+
+    return for_each_batch(states, position, add, through=as_steps, every=every)
 
 
 def stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,57 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
-
-from weirhouse.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-
-def retractions(states: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+from pyspark.sql import functions as F
+
+from weirhouse.operators.joins import lookup
+from weirhouse.operators.ranking import latest
+from weirhouse.session import cached
+from weirhouse.sources.tables import Table
+from weirhouse.streaming.sinks import COMPACT_EVERY, accumulate
+
+
+@contextmanager
+def retractions(
+    states: DataFrame,
+    key: str,
+    order: Sequence[str],
+    stored: Table,
+    change_id: str,
+    compact_every: int = COMPACT_EVERY,
+) -> Iterator[DataFrame]:
     """For each key whose latest values change: the old with ``step`` -1 and the new with +1.
 
-    The latest row is that with the greatest integer ``order``, whenever it arrives. The values are
-    the remaining columns, which hold text or booleans. Each task passes on only a key's latest row
-    of a chunk, so a busy key does not gather its messages in one place.
+    ``states`` is one batch, and ``stored`` holds what earlier ones left. The latest row is that
+    with the greatest ``order``, whenever it arrives; on a tie the stored one stays. The values are
+    the remaining columns. Each task passes on only a key's latest row, so a busy key does not
+    gather its messages in one place.
+
+    Newer rows are stored after the block, so a batch that stops in it gets the same steps again.
     """
-    states = states.select(key, *order, *states.drop(key, *order).columns)
-    _, *kept = states.schema.toNullable()
-    steps = StructType([*kept[len(order) :], StructField("step", LongType())])
-    return (
-        states.mapInArrow(partial(_latest_of_chunks, key, order), states.schema)
-        .groupBy(key)
-        .applyInPandasWithState(
-            partial(_replace, len(order), steps.names),
-            steps,
-            StructType(kept),
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
-def _latest_of_chunks(
-    key: str, order: Sequence[str], chunks: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        chunk = chunk.sort_by([(name, "descending") for name in order])
-        yield chunk.filter(~chunk[key].to_pandas().duplicated().to_numpy())
-
-
-def _replace(
-    order_width: int, names: list[str], _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    old = [tuple(state.get)] if state.exists else []
-    arrived = (tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy(object, na_value=None))
-    new = max([*old, *arrived], key=lambda row: row[:order_width])
-    state.update(new)
-    before, after = [row[order_width:] for row in old], new[order_width:]
-    if before != [after]:
-        yield pd.DataFrame([*((*values, -1) for values in before), (*after, 1)], columns=names)
+    winners = partial(latest, keys=[key], order=order)
+    position, values = F.struct(*order), F.struct(*states.drop(key, *order).columns)
+    with cached(winners(states)) as arrived:
+        # Filling the cache tells Spark the batch's true size. If that is small, it broadcasts the
+        # keys, and the stored rows are scanned without being shuffled.
+        arrived.count()
+        known = winners(lookup(stored.read(), arrived.select(key), [key], "left_semi"))
+        before = known.select(key, position.alias("_old_position"), values.alias("_old"))
+        old = F.col("_old")
+        is_newer = old.isNull() | (position > F.col("_old_position"))
+        with cached(lookup(arrived, before, [key]).where(is_newer)) as newer:
+            changed = newer.where(~old.eqNullSafe(values)).withColumn("_new", values)
+            steps = changed.selectExpr("stack(2, _old, -1L, _new, 1L) AS (state, step)")
+            yield steps.where("state IS NOT NULL").select("state.*", "step")
+            accumulate(stored, newer.select(states.columns), winners, change_id, compact_every)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,6 @@ COMPACT_EVERY = 50
 
 STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Keeps large state off the heap, and uploads only what each batch changed.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # Spark puts one UUID into the names of all files of a write.
 _WRITE_ID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
@@ -82,17 +74,21 @@ def for_each_batch(
     *,
     mode: str = "append",
     state_settings: Mapping[str, str] | None = None,
+    through: Callable[[DataFrame, str], AbstractContextManager[DataFrame]] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``apply(batch, change_id)``. A batch that is retried keeps its change id.
 
-    ``state_settings`` are fixed at the stream's first start.
+    ``state_settings`` are fixed at the stream's first start. With ``through``, the call is made
+    inside the block of ``through(batch, change_id)``, on the rows that this gives.
     """
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         # Batch numbers start again when a position is lost, so the id also names the query.
         query_id = json.loads((position / "metadata").read_text())["id"]
-        apply(batch, batch_change_id(query_id, batch_no))
+        change_id = batch_change_id(query_id, batch_no)
+        with through(batch, change_id) if through else nullcontext(batch) as changes:
+            apply(changes, change_id)
 
     writer = _writer(rows, position, every).outputMode(mode).foreachBatch(apply_batch)
     with _starting_with(rows.sparkSession, state_settings or {}):

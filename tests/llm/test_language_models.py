@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from weirhouse.llm.quality_classifier import classify_quality
 from weirhouse.llm.queries import cross_entropy_scores
 from weirhouse.llm.sharded_model import cross_entropies
 from weirhouse.llm.trusted import trusted_ids, trusted_sample
+from weirhouse.llm.vocabulary import tokenized
 from weirhouse.llm.words import SPACED, split_words
 from weirhouse.sources.datasets import read_table
 
@@ -198,6 +200,18 @@ def test_each_text_is_scored_by_textbook_models_of_the_other_fold(spark):
     assert_clutter_kept(result)
 
 
+def test_the_background_is_scored_from_the_tokens_of_the_fit(spark):
+    rows = CLEAN[:20] + CLEAN[:2] + JUNK + ODD_DOCUMENTS
+    corpus = documents(spark, rows)
+    models = fit_matched_models(documents(spark, CLEAN[10:30]).select("text"), corpus)
+    with mock.patch("weirhouse.llm.cross_entropy.tokenized", wraps=tokenized) as reading:
+        scored = score_against_target(corpus, models)
+        assert not reading.called
+        assert bag(scored) == bag(score_against_target(documents(spark, rows), models))
+        assert reading.called
+    assert bag(scored, "doc_id", "text", "lang") == bag(rows)
+
+
 def test_the_rarest_words_of_a_large_vocabulary_are_told_from_unknown_ones(spark):
     common, rare, unknown = numbered(0, 70_000), numbered(70_000, 50), numbered(80_000, 50)
     texts = [common] * 13 + [rare] * 12

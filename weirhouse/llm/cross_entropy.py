cross_entropy_scores: score the corpus from the tokens of the fit

Symptom: Scoring 0.51 GB of documents wrote and read 3357 MB of shuffle.
Evidence: Every document was tokenized twice, once for counting and once for scoring. The second lookup of its words shuffled 586 MB.
Fix: The fit keeps the background's tokens in the shared folder, and scoring that same frame uses them. Other frames are tokenized as before.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 1427 -> 1317 s, shuffle 3.51 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 7.68 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7435 -> 6642 s, shuffle 41.99 -> 26.79 GB, spill 0.00 -> 0.00 GB, read 99.28 -> 75.75 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 101 -> 135 MB; with hot keys, at 0.6 GB of input CPU 866 -> 869 s, shuffle 0.90 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -14,6 +14,7 @@ of texts fetches those of its distinct tokens and pairs, and adds them up itself
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -60,11 +61,16 @@ class FoldModels(NamedTuple):
 
 
 class MatchedModels(NamedTuple):
-    """The shared vocabulary, and for each fold the models that score it."""
+    """The shared vocabulary, and for each fold the models that score it.
+
+    ``background_tokens`` has each fold's texts of ``background``, as they were read for counting.
+    """
 
     vocabulary: Vocabulary
     for_fold: list[FoldModels]
     shard_bytes: int
+    background: DataFrame
+    background_tokens: list[DataFrame]
 
 
 def text_fold() -> Column:
@@ -88,9 +94,19 @@ def fit_matched_models(
     vocabulary = whole_vocabulary(target, least_word_count)
     if vocabulary.size > 1 << _TOKEN_BITS - 1:
         raise ValueError(f"A pair of {vocabulary.size} tokens does not fit in 63 bits.")
-    texts = target.select(F.lit(1).alias("key"), "text").union(background.select(F.lit(0), "text"))
-    models = [_fit(texts.where(text_fold() != fold), vocabulary, shard_bytes) for fold in (0, 1)]
-    return MatchedModels(vocabulary, models, shard_bytes)
+    key = document_key() if "doc_id" in background.columns else F.lit(0)
+    targets, backgrounds = _folds(target, F.lit(0)), _folds(background, key)
+    counted, kept = [], []
+    for own_target, own_background in zip(targets, backgrounds, strict=True):
+        shards = Shards(parts_needed(own_target.union(own_background), shard_bytes))
+        keep = partial(staged_blocks, lasting=True)
+        with (
+            tokenized(own_background, vocabulary, shards, keep) as background_tokens,
+            tokenized(own_target, vocabulary, shards) as target_tokens,
+        ):
+            counted.append(_fit(target_tokens, background_tokens, vocabulary, shards))
+            kept.append(background_tokens)
+    return MatchedModels(vocabulary, counted[::-1], shard_bytes, background, kept)
 
 
 def score_against_target(documents: DataFrame, models: MatchedModels) -> DataFrame:
@@ -99,32 +115,47 @@ def score_against_target(documents: DataFrame, models: MatchedModels) -> DataFra
     Losses are in nats per token, and a lower score means more like the target. A null or empty text
     is scored on its end alone. Every row is returned, repeated or not, with its other columns;
     those named like the new ones are replaced.
+
+    Given the very frame that was the background, it uses the tokens of the fit.
     """
     losses = []
-    for fold, own in enumerate(models.for_fold):
-        texts = documents.select(document_key().alias("key"), "text").where(text_fold() == fold)
-        shards = Shards(parts_needed(texts, models.shard_bytes))
-        with tokenized(texts, models.vocabulary, shards) as tokens:
+    for fold, texts in enumerate(_folds(documents, document_key())):
+        own = models.for_fold[fold]
+        if documents is models.background:
+            reading = nullcontext(models.background_tokens[fold])
+        else:
+            shards = Shards(parts_needed(texts, models.shard_bytes))
+            reading = tokenized(texts, models.vocabulary, shards)
+        with reading as tokens:
             losses.append(staged(_losses(tokens, own)))
     score = F.col("target_loss") - F.col("background_loss")
     return attach(documents, union_all(*losses).withColumn("score", score))
 
 
-def _fit(texts: DataFrame, vocabulary: Vocabulary, shard_bytes: int) -> FoldModels:
-    """Count ``texts``, whose ``key`` is 1 in the target and 0 in the background."""
-    shards = Shards(parts_needed(texts, shard_bytes))
-    with tokenized(texts, vocabulary, shards) as tokens:
-        seen = shards.route(tokens.mapInArrow(partial(_count, shards), PARCELS))
-        added = map_groups(seen, "shard", partial(_add_counts, shards), PARCELS)
-        with staged_blocks(added) as counts:
-            margins = staged(_margins(counts, shards))
-            positions = margins.agg(*(F.zeroifnull(F.sum(name)) for name in _MARGINS[:2])).first()
-            denominators = np.array(positions) + vocabulary.size - 1
-            by_token = sharded_table(margins, shards)
-            needed = by_token.answers(counts, _tokens_of_pairs)
-            pairs = by_token.apply(counts, needed, partial(_weigh, shards, denominators), PARCELS)
-            alone = sharded_table(_token_gains(margins), shards).parcels
-            table = staged(pairs.union(alone))
+def _folds(documents: DataFrame, key: Column) -> list[DataFrame]:
+    """The ``key`` and ``text`` of each fold's rows."""
+    texts = documents.select(key.alias("key"), "text")
+    return [texts.where(text_fold() == fold) for fold in (0, 1)]
+
+
+def _fit(
+    target: DataFrame, background: DataFrame, vocabulary: Vocabulary, shards: Shards
+) -> FoldModels:
+    """Count one fold's ``tokenized`` texts."""
+    seen = union_all(
+        target.mapInArrow(partial(_count, shards, True), PARCELS),
+        background.mapInArrow(partial(_count, shards, False), PARCELS),
+    )
+    added = map_groups(shards.route(seen), "shard", partial(_add_counts, shards), PARCELS)
+    with staged_blocks(added) as counts:
+        margins = staged(_margins(counts, shards))
+        positions = margins.agg(*(F.zeroifnull(F.sum(name)) for name in _MARGINS[:2])).first()
+        denominators = np.array(positions) + vocabulary.size - 1
+        by_token = sharded_table(margins, shards)
+        needed = by_token.answers(counts, _tokens_of_pairs)
+        pairs = by_token.apply(counts, needed, partial(_weigh, shards, denominators), PARCELS)
+        alone = sharded_table(_token_gains(margins), shards).parcels
+        table = staged(pairs.union(alone))
     return FoldModels(margins, denominators, shards, table)
 
 
@@ -176,12 +207,10 @@ def _ranks(tokens: np.ndarray) -> np.ndarray:
     return pd.factorize(tokens, sort=True, size_hint=len(tokens) // 8)[0]
 
 
-def _count(shards: Shards, parcels: Batches) -> Batches:
-    for keys, tokens in streamed(parcels):
-        every_pair = _pairs(tokens)
-        for in_target in 0, 1:
-            pairs, counts = _counted(every_pair[keys == in_target])
-            yield shards.pack(shards.of(pairs), pairs, counts * in_target, counts * (1 - in_target))
+def _count(shards: Shards, in_target: bool, parcels: Batches) -> Batches:
+    for _, tokens in streamed(parcels):
+        pairs, counts = _counted(_pairs(tokens))
+        yield shards.pack(shards.of(pairs), pairs, counts * in_target, counts * (not in_target))
 
 
 def _add_counts(shards: Shards, shard: int, parcels: Batches) -> Batches:

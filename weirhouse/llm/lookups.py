@@ -7,7 +7,7 @@ shuffled per block does not grow with the number of shards.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.frames import Batches, staged_for_now
+from weirhouse.llm.frames import Batches, staged, staged_for_now
 from weirhouse.llm.parcels import PARCELS, Shards, join_by_shard, regrouped, streamed, unpacked
 
 # Answers meet their block in a home. With this many, few blocks share one and its memory.
@@ -57,9 +57,10 @@ def sharded_table(rows: DataFrame, shards: Shards) -> ShardedTable:
     return ShardedTable(parcels, shards, len(rows.columns) - 1)
 
 
-def staged_blocks(rows: DataFrame) -> AbstractContextManager[DataFrame]:
-    """``staged_for_now``, with a number ``block`` that tells the rows apart."""
-    return staged_for_now(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+def staged_blocks(rows: DataFrame, *, lasting: bool = False) -> AbstractContextManager[DataFrame]:
+    """``staged_for_now``, or for good if ``lasting``, with a number ``block`` for each row."""
+    blocks = rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
+    return nullcontext(staged(blocks)) if lasting else staged_for_now(blocks)
 
 
 def _each_row(batches: Batches) -> Batches:

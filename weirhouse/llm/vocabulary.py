@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -39,11 +39,16 @@ def whole_vocabulary(documents: DataFrame, least_count: int) -> Vocabulary:
 
 
 @contextmanager
-def tokenized(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> Iterator[DataFrame]:
+def tokenized(
+    texts: DataFrame,
+    vocabulary: Vocabulary,
+    shards: Shards,
+    stage: Callable[[DataFrame], AbstractContextManager[DataFrame]] = staged_blocks,
+) -> Iterator[DataFrame]:
     """For the length of a block, parcels of the ``key`` and token of each word and end of ``text``.
 
-    They are ``staged_blocks`` of whole texts, in order. Unknown words and stutters are read as by
-    ``NgramReader``.
+    Each holds whole texts, in order, and ``stage`` stores them. Unknown words and stutters are read
+    as by ``NgramReader``.
     """
     table = sharded_table(vocabulary.words, shards)
     schema = f"{PARCELS}, words binary, shapes binary"
@@ -51,7 +56,7 @@ def tokenized(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> Itera
         with staged_blocks(texts.mapInArrow(partial(_index, shards), schema)) as blocks:
             known = table.answers(blocks.select("block", "words"), _words)
             resolved = table.apply(blocks.drop("words"), known, partial(_resolve, shards), PARCELS)
-            tokens = stack.enter_context(staged_blocks(resolved))
+            tokens = stack.enter_context(stage(resolved))
         yield tokens
 
 

@@ -1,10 +1,12 @@
 """The sample that models learn from, against a ranking of all rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
-from tests.making import bag, frame
+from tests.making import bag, frame, shuffled_bytes
 from weirhouse.llm.trusted import trusted_sample, trusted_texts
 from weirhouse.session import written
 
@@ -47,3 +49,19 @@ def test_trusted_texts_are_exact_and_shuffled_once(spark, settings, monkeypatch)
     expected = {(lang, text) for n, text, lang in rows if n in ids and text is not None}
     assert bag(texts) == bag(list(expected))
     assert sum(shuffles) == 1
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_trusted_texts_without_a_copy_are_not_shuffled(spark):
+    # The texts are made up for the test: random digits, which a shuffle cannot compress much.
+    rows = [(n, random.Random(n).randbytes(2000).hex(), "en") for n in range(2000)]
+    rows += [(2000, rows[0][1], "en"), (2001, rows[2][1], "en"), (2002, rows[1][1], None), rows[4]]
+    rows += [(6, "", "en"), (8, None, "en"), (None, "no id", "en")]
+    ids = range(0, 2004, 2)
+    corpus, trusted = documents(spark, rows), frame(spark, "doc_id long", [(n,) for n in ids])
+    before = shuffled_bytes(spark)
+    texts = trusted_texts(corpus, trusted)
+    expected = {(lang, text) for n, text, lang in rows if n in ids and text is not None}
+    assert shuffled_bytes(spark) - before < sum(len(text) for _, text in expected) / 5
+    assert bag(texts) == bag(list(expected))
+    assert not trusted_texts(corpus, trusted.limit(0)).collect()

@@ -109,6 +109,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the local session's tasks have written to shuffles so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    return executor.head().metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
 @contextmanager
 def stopped_after(owner: type, method: str) -> Iterator[None]:
     """Expect the block to die right after a call of ``method`` has done its work."""

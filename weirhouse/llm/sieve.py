divergence_verdicts: shuffle only the trusted texts that are in doubt

Symptom: Judging 0.51 GB of documents wrote and read 323 MB of shuffle.
Evidence: 197 MB of it were whole texts, shuffled to drop copies and chance hits of the id bitset, although most texts are neither.
Fix: The stored digests now name the rows that have a copy or an untrusted id. A second bitset, of 32 MB at most, sends only those through the exact join; all other texts are written where they are read.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 913 -> 894 s, shuffle 0.35 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 3.19 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 80 -> 69 MB; at 6 GB of input CPU 6365 -> 5565 s, shuffle 3.05 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 23.83 -> 31.91 GB, longest task 95 -> 82 s, peak JVM execution memory of a task 185 -> 103 MB; with hot keys, at 0.6 GB of input CPU 467 -> 485 s, shuffle 0.12 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.95 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 73 -> 69 MB.

@@ -31,18 +31,34 @@ def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def sieved_natively(rows: DataFrame, keys: DataFrame, digest: Column) -> DataFrame:
     """The distinct other columns of the ``sieved`` rows, which ``digest`` must tell apart.
 
-    Keys are matched on digests alone, so the other columns are shuffled once, by their digest. No
-    Python worker is needed, and each task holds its own bitset.
+    Keys are matched on digests alone. That shows which rows are in doubt: those that passed the
+    bitset by chance, and those that have a copy. A second bitset sets them apart, and only they are
+    shuffled, once, by their digest. No Python worker is needed, and each task holds both bitsets.
     """
+    keys, may_match = _bit_test(rows, keys)
+    names = keys.columns
+    likely = rows.where(may_match).withColumn("_digest", digest)
+    # Unless digests are stored first, Spark joins the whole rows and computes them afterwards.
+    digests = staged(likely.select(*names, "_digest"))
+    # A short hash will do to find copies, since a collision only puts more rows in doubt.
+    hashes = digests.select(*names, F.xxhash64("_digest").alias("_hash"))
+    repeated = staged(hashes.groupBy("_hash").count().where("count > 1"))
+    copies = hashes.join(repeated, "_hash", "semi")
+    strays = digests.select(names).join(keys, names, "anti")
+    _, in_doubt = _bit_test(rows, strays.union(copies.select(names)))
+
+    wanted = digests.where(in_doubt).join(keys, names, "semi").select("_digest").distinct()
+    distinct = likely.where(in_doubt).drop(*names).dropDuplicates(["_digest"])
+    settled = distinct.join(wanted, "_digest", "semi").drop("_digest")
+    return settled.unionByName(likely.where(~in_doubt).drop(*names, "_digest"))
+
+
+def _bit_test(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The ``keys`` in the types of ``rows``, and a test that they and a few other keys pass."""
     keys, bit, bitset = _hashed(rows, keys)
     words = staged(rows.sparkSession.createDataFrame(pa.table({"words": [bitset]}))).scalar()
     word = F.get(words, F.shiftright(bit, 6).cast("int"))
-    likely = rows.where(F.getbit(word, (bit % 64).cast("int")) == 1).withColumn("_digest", digest)
-    # Unless digests are stored first, Spark joins the whole rows and computes them afterwards.
-    digests = staged(likely.select(*keys.columns, "_digest"))
-    wanted = digests.join(keys, keys.columns, "semi").select("_digest").distinct()
-    distinct = likely.drop(*keys.columns).dropDuplicates(["_digest"])
-    return distinct.join(wanted, "_digest", "semi").drop("_digest")
+    return keys, F.getbit(word, (bit % 64).cast("int")) == 1
 
 
 def _hashed(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column, np.ndarray]:

@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
-from tests.making import bag, plan_of
+from tests.making import bag, plan_of, shuffled_bytes
 from weirhouse.llm.quality_rules import apply_quality_rules, language_references
 from weirhouse.llm.trusted import trusted_ids, trusted_sample
 
@@ -72,6 +72,28 @@ def test_distances_are_those_to_the_documents_own_language(spark, references):
     assert_clutter_kept(result)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_common_words_are_exact_even_where_no_word_stands_out(spark):
+    flat = numbered(0, 30_000) + " " + numbered(20_000, 10) + (" " + "y" * 41) * 9
+    rows = [(1, flat, "flat"), (1, flat, None), (2, "b a b", "few"), *ODD_DOCUMENTS]
+    known = language_references(documents(spark, rows), min_reference_words=1).collect()
+    assert {row.lang for row in known} == {lang for _, _, lang in rows}
+    for row in known:
+        counts = Counter(w for _, text, lang in rows if lang == row.lang for w in words_of(text))
+        common = sorted((w for w in counts if len(w) <= 40), key=lambda w: (-counts[w], w))[:16]
+        assert row.common_words == common
+        assert row.word_counts[:-1] == [counts[word] for word in common]
+
+
+def test_rare_words_are_not_shuffled_to_find_the_common_ones(spark):
+    rows = [(n, numbered(1000 * n, 1000) + f" {numbered(0, 16)}" * 9, "en") for n in range(1, 900)]
+    trusted = documents(spark, rows).coalesce(2)
+    before = shuffled_bytes(spark)
+    known = language_references(trusted)
+    assert shuffled_bytes(spark) - before < sum(len(text) for _, text, _ in rows) / 10
+    assert known.first().common_words == sorted(words_of(numbered(0, 16)))
+
+
 def test_each_rule_rejects_on_its_own(spark, references):
     cases = {
         prose(20, 50): (False, True),

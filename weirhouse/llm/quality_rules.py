divergence_verdicts: keep rare words out of the word count's shuffle

Symptom: Finding the 16 commonest words of each language shuffled 114 MB on 0.51 GB of documents.
Evidence: Every task sent a count for each distinct word that it saw, 6.1 million rows in all.
Fix: Words are first counted in hash buckets. Only buckets that are full enough to hold a common word are then counted word by word, so the words and their counts stay exact.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 913 -> 894 s, shuffle 0.35 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 3.19 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 80 -> 69 MB; at 6 GB of input CPU 6365 -> 5565 s, shuffle 3.05 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 23.83 -> 31.91 GB, longest task 95 -> 82 s, peak JVM execution memory of a task 185 -> 103 MB; with hot keys, at 0.6 GB of input CPU 467 -> 485 s, shuffle 0.12 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.95 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 73 -> 69 MB.

@@ -33,6 +33,11 @@ _DISTANCE_STEPS = 1024
 _LONGEST_COMMON_WORD = 40
 _WINDOW = "one", "two", "three"
 
+# For each common word sought: the buckets that words fall into, and those that are opened first.
+# Both steer the work and have no effect on any result.
+_BUCKETS_PER_WORD = 256
+_OPENED_PER_WORD = 4
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -72,9 +77,7 @@ def language_references(
     ``word_limit`` follow from all its texts by ``rules``, and are null if there are too few.
     """
     texts = _with_words(trusted.select("lang", "text"))
-    counts = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
-    short = counts.where(F.length("word") <= _LONGEST_COMMON_WORD)
-    ranked = top_per_group(short, ["lang"], [F.desc("count"), F.col("word")], common_words, "rank")
+    ranked = _commonest(texts, common_words)
     common = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common")
     classes = F.array(*(F.sum(F.col("classes")[n]) for n in range(_CLASS_COUNT)))
     sizes = texts.withColumn("classes", _class_counts()).groupBy("lang")
@@ -148,6 +151,34 @@ def jensen_shannon(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)) / 2)
 
 
+def _commonest(texts: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` commonest short words of each ``lang``, with exact ``count`` and ``rank``.
+
+    Most words are rare, so they are first counted in buckets of their hash. No word is commoner
+    than its bucket is full. The words of the fullest buckets show which count it takes to rank, and
+    of the other buckets only those that reach it need counting word by word.
+    """
+    bucket = F.pmod(F.xxhash64("word"), F.lit(_BUCKETS_PER_WORD * max(1, wanted)))
+    words = texts.select("lang", F.explode("words").alias("word")).withColumn("bucket", bucket)
+    words, keys = words.where(F.length("word") <= _LONGEST_COMMON_WORD), ["lang", "bucket"]
+
+    def top(counts: DataFrame, name: str, how_many: int) -> DataFrame:
+        return top_per_group(counts, ["lang"], [F.desc("count"), F.col(name)], how_many, "rank")
+
+    def counts_in(buckets: DataFrame) -> DataFrame:
+        return lookup(words, buckets, keys, "left_semi").groupBy("lang", "word").count()
+
+    totals = staged(words.groupBy(*keys).count())
+    fullest = staged(top(totals, "bucket", _OPENED_PER_WORD * wanted).select(keys))
+    leaders = staged(top(counts_in(fullest), "word", wanted))
+    bar = leaders.where(F.col("rank") == wanted).select("lang", F.col("count").alias("bar"))
+    high_enough = lookup(totals, bar, ["lang"], "inner").where("count >= bar").select(keys)
+    others = staged(lookup(high_enough, fullest, keys, "left_anti"))
+    if others.isEmpty():
+        return leaders
+    return top(leaders.drop("rank").union(counts_in(others)), "word", wanted)
+
+
 def _limits(trusted: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
     texts = _with_words(lookup(trusted.select("lang", "text"), references, ["lang"], "inner"))
     measured = texts.select("lang", _once(_distances(rules) | _chances()))

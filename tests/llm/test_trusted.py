@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
 from tests.making import bag, frame, shuffled_bytes
+from weirhouse.llm.sieve import sieved
 from weirhouse.llm.trusted import trusted_sample, trusted_texts
 from weirhouse.session import written
 
@@ -65,3 +66,15 @@ def test_trusted_texts_without_a_copy_are_not_shuffled(spark):
     assert shuffled_bytes(spark) - before < sum(len(text) for _, text in expected) / 5
     assert bag(texts) == bag(list(expected))
     assert not trusted_texts(corpus, trusted.limit(0)).collect()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_most_sieved_rows_are_not_shuffled_and_repeats_are_kept(spark):
+    # The texts are made up for the test: random digits, which a shuffle cannot compress much.
+    rows = [(n, random.Random(n).randbytes(2000).hex(), "en") for n in range(2000)]
+    rows += [rows[0], rows[1], (2, None, None), (4, "", "en"), (None, "no id", "en")]
+    ids = range(0, 2000, 2)
+    keys = frame(spark, "doc_id long", [(n,) for n in (*ids, 0, None)])
+    before = shuffled_bytes(spark)
+    assert bag(sieved(documents(spark, rows), keys)) == bag([row for row in rows if row[0] in ids])
+    assert shuffled_bytes(spark) - before < len(ids) * 4000 / 5

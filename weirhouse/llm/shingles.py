cross_entropy_scores: pick the target texts without shuffling them

Symptom: Picking the trusted documents out of 0.51 GB shuffled 193 MB.
Evidence: All 83,215 texts that passed the id bitset went through the exact join, although few of them had passed by chance.
Fix: sieved first finds the chance hits from the ids alone. A second bitset, of 32 MB at most, sends only rows in doubt through the join. The search for near copies shuffles its result anyway and keeps its plan.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 1427 -> 1317 s, shuffle 3.51 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 7.68 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7435 -> 6642 s, shuffle 41.99 -> 26.79 GB, spill 0.00 -> 0.00 GB, read 99.28 -> 75.75 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 101 -> 135 MB; with hot keys, at 0.6 GB of input CPU 866 -> 869 s, shuffle 0.90 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -76,7 +76,7 @@ def candidate_sets(
         .where((size - F.zeroifnull("unshared")) * whole >= size * part)
         .select("document_key")
     )
-    sets = sieved(texts, chosen).dropDuplicates(["document_key"])
+    sets = sieved(texts, chosen, keys_first=False).dropDuplicates(["document_key"])
     schema = f"{_DESCRIPTION}, shingles array<long>"
     return staged(sets.mapInArrow(partial(_describe, similarity, True), schema))
 

@@ -16,16 +16,28 @@ _BITS_PER_KEY = 32
 _MOST_BITS = 1 << 28
 
 
-def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def sieved(rows: DataFrame, keys: DataFrame, *, keys_first: bool = True) -> DataFrame:
     """The ``rows`` that match one of ``keys`` in its columns.
 
     A hashed bitset of the keys, at most 32 MB, is broadcast and drops most other rows before the
     exact join. The more keys there are beyond some ten million, the fewer rows it drops.
+
+    With ``keys_first``, a pass over the key columns finds the rows that get through by chance, and
+    a second bitset spares most others the join. Turn it off if the result is shuffled anyway.
     """
     keys, bit, bitset = _hashed(rows, keys)
     shared = rows.sparkSession.sparkContext.broadcast(bitset)
-    nested = rows.select(F.struct("*").alias("row"), bit)
-    return nested.mapInArrow(partial(_sieve, shared), rows.schema).join(keys, keys.columns, "semi")
+
+    def likely(some: DataFrame) -> DataFrame:
+        nested = some.select(F.struct("*").alias("row"), bit)
+        return nested.mapInArrow(partial(_sieve, shared), some.schema)
+
+    if not keys_first:
+        return likely(rows).join(keys, keys.columns, "semi")
+    strays = likely(rows.select(keys.columns)).join(keys, keys.columns, "anti")
+    _, in_doubt = _bit_test(rows, strays)
+    settled = likely(rows.where(in_doubt)).join(keys, keys.columns, "semi")
+    return settled.unionByName(likely(rows.where(~in_doubt)))
 
 
 def sieved_natively(rows: DataFrame, keys: DataFrame, digest: Column) -> DataFrame:

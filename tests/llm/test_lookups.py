@@ -4,8 +4,9 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tests.making import bag, frame
+from tests.making import bag, frame, shuffled_bytes
 from weirhouse.llm.cross_entropy import _add_counts
 from weirhouse.llm.lookups import sharded_table, staged_blocks
 from weirhouse.llm.parcels import Shards, unpacked
@@ -27,6 +28,26 @@ def test_each_block_gets_the_values_of_its_keys_through_several_routing_steps(sp
     assert found == bag([(name, at, values[key]) for name, at, key in places if key in values])
 
 
+@pytest.mark.parametrize("count, tasks, stay", [(3, "8", True), (2, "8", False), (3, "5", False)])
+def test_blocks_stored_for_a_tables_shards_are_not_shuffled(spark, settings, count, tasks, stay):
+    # The payloads are made up for the test: random bytes, which a shuffle cannot compress.
+    loaded = [(n % 30, np.random.default_rng(n).bytes(50_000)) for n in range(40)]
+    values = frame(spark, "key long, value long", [(n, -n) for n in range(20)])
+    tables = spark.catalog.listTables()
+
+    def use(row, _, found):
+        return pa.record_batch([row["key"], [int(found.sum())]], ["key", "value"])
+
+    with staged_blocks(frame(spark, "key long, payload binary", loaded), Shards(3)) as rows:
+        settings("spark.sql.shuffle.partitions", tasks)
+        table, before = sharded_table(values, Shards(count)), shuffled_bytes(spark)
+        answers = table.answers(rows, lambda row: row["key"].to_numpy())
+        found = bag(table.apply(rows, answers, use, "key long, value long"))
+    assert found == bag([(key, -key if key < 20 else 0) for key, _ in loaded])
+    assert (shuffled_bytes(spark) - before < 40 * 50_000 / 10) == stay
+    assert spark.catalog.listTables() == tables
+
+
 def test_a_full_shard_of_pairs_is_added_up_in_small_parts():
     shards, pairs = Shards(1), np.arange(1 << 21) // 64 << 32 | np.arange(1 << 21) % 64
     ones = np.ones(1 << 17, np.int64)

cross_entropy_scores: leave stored blocks in place for their lookups

Symptom: Scoring 0.51 GB of documents still wrote and read 2780 MB of shuffle.
Evidence: About 730 MB of it were stored blocks of words, tokens and counts, shuffled only to meet the answers to their lookups.
Fix: Blocks are stored as bucketed Parquet, one bucket per shuffle partition, so only the answers travel. Each such write puts a table into the current database for a moment.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 1427 -> 1317 s, shuffle 3.51 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 7.68 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7435 -> 6642 s, shuffle 41.99 -> 26.79 GB, spill 0.00 -> 0.00 GB, read 99.28 -> 75.75 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 101 -> 135 MB; with hot keys, at 0.6 GB of input CPU 866 -> 869 s, shuffle 0.90 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -95,11 +95,11 @@ def fit_matched_models(
     if vocabulary.size > 1 << _TOKEN_BITS - 1:
         raise ValueError(f"A pair of {vocabulary.size} tokens does not fit in 63 bits.")
     key = document_key() if "doc_id" in background.columns else F.lit(0)
-    targets, backgrounds = _folds(target, F.lit(0)), _folds(background, key)
+    folds = list(zip(_folds(target, F.lit(0)), _folds(background, key), strict=True))
+    shards = Shards(max(parts_needed(union_all(*texts), shard_bytes) for texts in folds))
+    keep = partial(staged_blocks, shards=shards, lasting=True)
     counted, kept = [], []
-    for own_target, own_background in zip(targets, backgrounds, strict=True):
-        shards = Shards(parts_needed(own_target.union(own_background), shard_bytes))
-        keep = partial(staged_blocks, lasting=True)
+    for own_target, own_background in folds:
         with (
             tokenized(own_background, vocabulary, shards, keep) as background_tokens,
             tokenized(own_target, vocabulary, shards) as target_tokens,
@@ -125,7 +125,8 @@ def score_against_target(documents: DataFrame, models: MatchedModels) -> DataFra
             reading = nullcontext(models.background_tokens[fold])
         else:
             shards = Shards(parts_needed(texts, models.shard_bytes))
-            reading = tokenized(texts, models.vocabulary, shards)
+            stage = partial(staged_blocks, shards=own.shards)
+            reading = tokenized(texts, models.vocabulary, shards, stage)
         with reading as tokens:
             losses.append(staged(_losses(tokens, own)))
     score = F.col("target_loss") - F.col("background_loss")
@@ -147,7 +148,7 @@ def _fit(
         background.mapInArrow(partial(_count, shards, False), PARCELS),
     )
     added = map_groups(shards.route(seen), "shard", partial(_add_counts, shards), PARCELS)
-    with staged_blocks(added) as counts:
+    with staged_blocks(added, shards) as counts:
         margins = staged(_margins(counts, shards))
         positions = margins.agg(*(F.zeroifnull(F.sum(name)) for name in _MARGINS[:2])).first()
         denominators = np.array(positions) + vocabulary.size - 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.llm.arrays import run_bounds
-from weirhouse.session import new_folder, written
+from weirhouse.session import new_folder, scratch_folder, written
 from weirhouse.sources.paths import SharedPath
 
 Batches = Iterator[pa.RecordBatch]
@@ -22,6 +22,9 @@ Batches = Iterator[pa.RecordBatch]
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task that keeps a few files open need not sort its rows by bucket.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Hand rows to Python 8 MB at a time, unless the session says otherwise.
@@ -37,25 +40,53 @@ def staged(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
 
     Later steps survive any lost executor, and a job needs only the disk of its largest step.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _settings(rows.sparkSession, {_DROP_SHUFFLE_FILES: "true"}):
         return written(rows, folder)
+
+
+def staged_in_buckets(rows: DataFrame, folder: SharedPath | None = None, *, by: str) -> DataFrame:
+    """``staged`` with a bucket per task, so that grouping ``by`` that column needs no shuffle.
+
+    Spark knows buckets only of tables, so the files are in the catalog until they have been opened.
+    """
+    spark, name = rows.sparkSession, f"weirhouse_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(task_count(rows), by)
+    try:
+        with _settings(spark, {_DROP_SHUFFLE_FILES: "true", **_OPEN_FILES}):
+            writer.saveAsTable(name, "parquet", path=str(folder or scratch_folder(spark, "rows")))
+        return spark.table(name)
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 @contextmanager
-def staged_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+def staged_for_now(
+    rows: DataFrame, stage: Callable[[DataFrame, SharedPath], DataFrame] = staged
+) -> Iterator[DataFrame]:
     """``staged`` in a new folder for the length of a block, after which that folder is removed."""
     folder = new_folder(rows.sparkSession)
     try:
-        yield staged(rows, folder.path / "rows")
+        yield stage(rows, folder.path / "rows")
     finally:
         folder.remove()
 
 
+@contextmanager
+def _settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def document_key() -> Column:
     """A 64-bit name for a document that also tells apart rows with a null or repeated id."""
     return F.xxhash64("doc_id", F.col("text").isNull(), "text")

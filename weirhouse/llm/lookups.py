@@ -1,7 +1,8 @@
 """Joining rows that each hold a block of many keys to a table that no single task has to hold.
 
 A block asks for each of its keys once and gets one answer at most. So no key is hot, and what is
-shuffled per block does not grow with the number of shards.
+shuffled per block does not grow with the number of shards. Blocks that are stored for the table's
+shards stay where they lie, and only the answers travel.
 """
 
 from __future__ import annotations
@@ -16,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.frames import Batches, staged, staged_for_now
+from weirhouse.llm.frames import (
+    Batches,
+    staged,
+    staged_for_now,
+    staged_in_buckets,
+    task_count,
+    unnested,
+)
 from weirhouse.llm.parcels import PARCELS, Shards, join_by_shard, regrouped, streamed, unpacked
 
 # Answers meet their block in a home. With this many, few blocks share one and its memory.
@@ -35,20 +43,24 @@ class ShardedTable(NamedTuple):
     ) -> DataFrame:
         """What the table holds for ``keys_of(row)``, for each row of ``staged_blocks``."""
         asked = self.shards.route(blocks.mapInArrow(partial(_ask, self.shards, keys_of), PARCELS))
-        answer = partial(_answer, self._homes, self.width)
-        found = join_by_shard(asked, F.col("shard"), self.parcels, answer, PARCELS)
-        return self._homes.route(found)
+        homes = _homes(self.shards)
+        answer = partial(_answer, homes, self.width)
+        return homes.route(join_by_shard(asked, F.col("shard"), self.parcels, answer, PARCELS))
 
     def apply(
         self, blocks: DataFrame, answers: DataFrame, use: Callable[..., pa.RecordBatch], schema: str
     ) -> DataFrame:
         """Call ``use(row, places, *values)`` per block, with the places of the keys it found."""
-        home = F.pmod("block", F.lit(self._homes.count))
-        return join_by_shard(blocks, home, answers, partial(_apply, use, self.width), schema)
+        blocks, home = _with_home(blocks, self.shards)
+        sent = answers.withColumnRenamed("shard", home).repartition(task_count(blocks), home)
+        nested = blocks.select(home, F.struct("*").alias("row"))
+        width = self.width
 
-    @property
-    def _homes(self) -> Shards:
-        return Shards(self.shards.count * _HOMES_PER_SHARD, self.shards.fan_out * _HOMES_PER_SHARD)
+        def at_home(batches: Batches) -> Batches:
+            return _apply(use, width, batches)
+
+        both = sent.unionByName(nested, allowMissingColumns=True)
+        return both.groupBy(home).applyInArrow(at_home, schema)
 
 
 def sharded_table(rows: DataFrame, shards: Shards) -> ShardedTable:
@@ -57,10 +69,31 @@ def sharded_table(rows: DataFrame, shards: Shards) -> ShardedTable:
     return ShardedTable(parcels, shards, len(rows.columns) - 1)
 
 
-def staged_blocks(rows: DataFrame, *, lasting: bool = False) -> AbstractContextManager[DataFrame]:
-    """``staged_for_now``, or for good if ``lasting``, with a number ``block`` for each row."""
-    blocks = rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
-    return nullcontext(staged(blocks)) if lasting else staged_for_now(blocks)
+def staged_blocks(
+    rows: DataFrame, shards: Shards | None = None, *, lasting: bool = False
+) -> AbstractContextManager[DataFrame]:
+    """``staged_for_now``, or for good if ``lasting``, with a number ``block`` for each row.
+
+    The blocks meet a table of these ``shards`` without being shuffled.
+    """
+    blocks, stage = rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())), staged
+    if shards:
+        blocks, home = _with_home(blocks, shards)
+        stage = partial(staged_in_buckets, by=home)
+    return nullcontext(stage(blocks)) if lasting else staged_for_now(blocks, stage)
+
+
+def _homes(shards: Shards) -> Shards:
+    return Shards(shards.count * _HOMES_PER_SHARD, shards.fan_out * _HOMES_PER_SHARD)
+
+
+def _with_home(blocks: DataFrame, shards: Shards) -> tuple[DataFrame, str]:
+    """``blocks`` with the column of their homes for ``shards``, and its name."""
+    count = _homes(shards).count
+    name = f"home_of_{count}"
+    if name not in blocks.columns:
+        blocks = blocks.withColumn(name, F.pmod("block", F.lit(count)).cast("int"))
+    return blocks, name
 
 
 def _each_row(batches: Batches) -> Batches:
@@ -97,10 +130,9 @@ def _answer(homes: Shards, width: int, table: list[pa.RecordBatch], requests: Ba
         yield homes.pack(blocks % homes.count, blocks, places[hits], *answers)
 
 
-def _apply(
-    use: Callable[..., pa.RecordBatch], width: int, answers: list[pa.RecordBatch], batches: Batches
-) -> Batches:
-    blocks, *found = unpacked(answers, 2 + width)
-    for row in _each_row(batches):
+def _apply(use: Callable[..., pa.RecordBatch], width: int, batches: Batches) -> Batches:
+    held = list(_each_row(batches))
+    blocks, *found = unpacked((row for row in held if row["row"].null_count), 2 + width)
+    for row in unnested(row for row in held if row["parcel"].null_count):
         own = blocks == row["block"][0].as_py()
         yield use(row, *(column[own] for column in found))

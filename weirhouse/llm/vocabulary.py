@@ -53,7 +53,7 @@ def tokenized(
     table = sharded_table(vocabulary.words, shards)
     schema = f"{PARCELS}, words binary, shapes binary"
     with ExitStack() as stack:
-        with staged_blocks(texts.mapInArrow(partial(_index, shards), schema)) as blocks:
+        with staged_blocks(texts.mapInArrow(partial(_index, shards), schema), shards) as blocks:
             known = table.answers(blocks.select("block", "words"), _words)
             resolved = table.apply(blocks.drop("words"), known, partial(_resolve, shards), PARCELS)
             tokens = stack.enter_context(stage(resolved))
